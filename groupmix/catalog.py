@@ -50,7 +50,6 @@ _JOBS = (
     areas.area_supplier_rollup,
     areas.pcn_mix_classes,
     areas.area_market_concentration,
-    mapping_files.latest_in_csv_folder,
     layer.pcn_map_layer,
     layer.pcn_share_colors,
     layer.map_coverage_gaps,
@@ -91,6 +90,9 @@ _JOBS = (
 
 BATCH_JOBS = {job.__name__: job for job in _JOBS}
 
+# Like a batch job, but its data folder holds CSV files and not tables.
+FOLDER_JOBS = {"csv_folder_latest_supplier": mapping_files.latest_in_csv_folder}
+
 # These keep a store up to date. Each is listed with the tables that it takes.
 MERGES = {
     "upsert_latest_supplier": (merge_records, "supplier_records"),

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from groupmix.catalog import BATCH_JOBS, MERGES, STREAMS
+from groupmix.catalog import BATCH_JOBS, FOLDER_JOBS, MERGES, STREAMS
 from groupmix.sources.store import Store
 from groupmix.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_batch(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options) -> None:
-    job = BATCH_JOBS[name]
+    job = (BATCH_JOBS | FOLDER_JOBS)[name]
     store = Store(spark, output_dir)
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, data_dir, output_dir, **options)
@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for name, job in BATCH_JOBS.items():
+    for name, job in (BATCH_JOBS | FOLDER_JOBS).items():
         command = add(name, job, _run_batch)
         for option in _OPTIONS.keys() & inspect.signature(job).parameters.keys():
             flag = "--" + option.replace("_", "-")

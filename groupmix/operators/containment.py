@@ -25,7 +25,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     sized = stage(
         rings(shapes)
         .selectExpr("*", "array_min(ring.x) AS west", "array_max(ring.x) AS east")
-        .selectExpr("*", f"int(greatest(ceil(log(4, {extent} / 2)), {_FINEST_LEVEL})) AS level")
+        .selectExpr("*", f"int(greatest(ceil(log(4, {extent})), {_FINEST_LEVEL})) AS level")
     )
     edges = (
         segments(sized)
@@ -38,26 +38,29 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
         .selectExpr("x", "y", "explode(levels) AS level")
         .selectExpr("*", f"floor(x / {_WIDTH}) AS cell_x", f"floor(y / {_HEIGHT}) AS cell_y")
     )
-    # Exploding makes the edges many times larger than the planner's estimate, so rule out a broadcast.
-    level_with = (
+    # Exploded edges are many times larger than the planner's estimate, so rule out a broadcast.
+    in_the_way = (
         probes.join(edges.hint("merge"), ["cell_y", "cell_x", "level"])
         .where("x BETWEEN west AND east AND y BETWEEN south AND north")
         .selectExpr("*", "(x1 - x0) * (y - y0) - (y1 - y0) * (x - x0) AS side")
+        .where("side = 0 OR (side > 0) = (y1 > y0)")
+        .selectExpr("*", "xxhash64(x, y, shape_id) AS pair")
     )
-    polygon = ["x", "y", "shape_id", "polygon_no"]
+    pair = ["pair", "x", "y", "shape_id"]
+    polygon = [*pair, "polygon_no"]
     per_ring = aggregate(
-        level_with,
+        in_the_way.repartition("pair"),
         [*polygon, "ring_no"],
-        "count_if((y0 > y) != (y1 > y) AND (side > 0) = (y1 > y0)) & 1 = 1 AS enclosed",
+        "count_if((y0 > y) != (y1 > y)) & 1 = 1 AS enclosed",
         "bool_or(side = 0 AND x BETWEEN least(x0, x1) AND greatest(x0, x1)) AS on_border",
     )
     per_polygon = aggregate(
-        per_ring.repartition("x", "y", "shape_id"),
+        per_ring,
         polygon,
         "bool_or(ring_no = 1 AND (enclosed OR on_border)) AS in_shell",
         "bool_or(ring_no > 1 AND enclosed AND NOT on_border) AS in_hole",
     )
-    return per_polygon.where("in_shell AND NOT in_hole").select("x", "y", "shape_id").distinct()
+    return per_polygon.where("in_shell AND NOT in_hole").select(pair).distinct().drop("pair")
 
 
 def _cells(low: str, high: str, size: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from groupmix.operators import planar
 from groupmix.operators.joins import distribute, lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.shapes import segments
 from groupmix.sources.staging import stage
 
 # Coordinates are whole tenths of a millimetre, so that segment ends meet exactly.
@@ -27,13 +28,13 @@ _EDGES = "array<struct<ring_no: bigint, x0: bigint, y0: bigint, x1: bigint, y1:
 _OUTLINE = "struct<parts: array<array<array<struct<x: double, y: double>>>>, area: double>"
 
 
-def dissolve(segments: DataFrame) -> DataFrame:
-    """``(group, parts, area)`` from the segments, in metres, of each ``group``'s shapes.
+def dissolve(rings: DataFrame) -> DataFrame:
+    """``(group, parts, area)`` from the rings, in metres, of each ``group``'s shapes.
 
-    ``segments`` holds ``group, shape_id, polygon_no, ring_no, x0, y0, x1, y1``. In ``parts`` outer
-    rings run anticlockwise and holes clockwise. A group that covers no ground has no row.
+    ``rings`` holds ``group, shape_id, polygon_no, ring_no, ring`` and is read twice. In ``parts``
+    outer rings run anticlockwise and holes clockwise. A group that covers no ground has no row.
     """
-    pieces = stage(_tiled_polygons(segments))
+    pieces = stage(_tiled_polygons(rings))
     while not (crowded := _crowded_tiles(pieces)).isEmpty():
         marked = lookup(pieces, crowded, _TILE, "left")
         dealt = marked.where("n_lots IS NOT NULL").selectExpr(
@@ -52,21 +53,24 @@ def dissolve(segments: DataFrame) -> DataFrame:
     return assembled.select("group", "outline.*")
 
 
-def _tiled_polygons(segments: DataFrame) -> DataFrame:
+def _tiled_polygons(rings: DataFrame) -> DataFrame:
     """One row per polygon and tile that its bounding box touches, with the polygon's edges."""
     in_units = [f"bigint(rint({end} * {UNITS_PER_METRE})) AS {end}" for end in _ENDS]
-    polygon = ["group", "shape_id", "polygon_no"]
-    polygons = stage(
-        aggregate(
-            segments.selectExpr(*polygon, "bigint(ring_no) AS ring_no", *in_units),
-            polygon,
-            "collect_list(struct(ring_no, x0, y0, x1, y1)) AS edges",
-            *("min(x0) AS west", "max(x0) AS east", "min(y0) AS south", "max(y0) AS north"),
-        )
+    polygon = ["shape_id", "polygon_no", "group"]
+    polygons = aggregate(
+        segments(rings).selectExpr(*polygon, "bigint(ring_no) AS ring_no", *in_units),
+        polygon,
+        "collect_list(struct(ring_no, x0, y0, x1, y1)) AS edges",
+        "min(x0) AS west",
+        "max(x0) AS east",
+        "min(y0) AS south",
+        "max(y0) AS north",
     )
     # Relative to the root mean square extent, the copies made are few whatever the mix of sizes.
-    typical_extent = "sqrt(avg(pow(greatest(east - west, north - south, 1), 2)))"
-    sides = aggregate(polygons, ["group"], f"bigint(pow(2, ceil(log2(2 * {typical_extent})))) AS side")
+    spans = ", ".join(f"array_max(ring.{axis}) - array_min(ring.{axis})" for axis in "xy")
+    extent = f"sqrt(avg(pow(greatest({spans}), 2))) * {UNITS_PER_METRE}"
+    side = f"bigint(pow(2, ceil(log2(2 * {extent} + 1)))) AS side"
+    sides = aggregate(rings.where("ring_no = 1"), ["group"], side)
     return (
         lookup(polygons, sides, ["group"])
         .selectExpr("*", "explode(sequence(floor(west / side), floor(east / side))) AS tile_x")
@@ -109,15 +113,17 @@ def _axis_parallel_remainder(edges: DataFrame) -> DataFrame:
         f"lead(start) OVER ({along}) AS stop",
     ).where("flow != 0 AND start < stop")
     directed = flows.selectExpr(
-        *("group", "vertical", "line"),
+        "*",
         "IF(flow > 0, start, stop) AS tail",
         "IF(flow > 0, stop, start) AS head",
         "explode(sequence(1, abs(flow)))",
     )
     return directed.selectExpr(
         "group",
-        *("IF(vertical, line, tail) AS x0", "IF(vertical, tail, line) AS y0"),
-        *("IF(vertical, line, head) AS x1", "IF(vertical, head, line) AS y1"),
+        "IF(vertical, line, tail) AS x0",
+        "IF(vertical, tail, line) AS y0",
+        "IF(vertical, line, head) AS x1",
+        "IF(vertical, head, line) AS y1",
     )
 
 

@@ -29,10 +29,10 @@ def with_overall(rows: DataFrame, **aggregates: str) -> DataFrame:
     return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Deal a small scan over all cores before costly per-row work; leave a large one as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, id_column) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def distribute(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,26 +4,34 @@ These are aggregations and not windows, so each task reduces its own rows before
 key that holds much of the table costs no more than any other. Null is a key like any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order_by``, null values included."""
-    return _pick(rows, keys, order_by, F.max_by)
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], steady: Sequence[str] = ()
+) -> DataFrame:
+    """Each key's last row by ``order_by``, null values included.
+
+    To pick a text value, Spark has to sort the rows. ``steady`` names text columns that seldom
+    change within a key: grouping by them first needs no sort and leaves few rows to sort.
+    """
+    if steady:
+        rows = _pick(rows, [*keys, *steady], order_by, "max_by")
+    return _pick(rows, keys, order_by, "max_by")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's first row by ``order_by``, null values included."""
-    return _pick(rows, keys, order_by, F.min_by)
+    return _pick(rows, keys, order_by, "min_by")
 
 
 def unique_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is on no other row."""
     values = [f"first(`{name}`) AS `{name}`" for name in rows.columns if name not in keys]
-    return aggregate(rows, keys, "count(*) AS _n", *values).where("_n = 1").select(rows.columns)
+    return aggregate(rows, keys, "count(*) AS _n", *values).where("_n = 1").drop("_n")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
@@ -36,11 +44,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *expressions: str) -> DataFr
     return rows.groupBy(*keys).agg(*map(F.expr, expressions))
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], by: Callable[..., Column]
-) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], by: str) -> DataFrame:
     # One aggregate per column lets the optimizer prune unused columns down to the scan. A lone
     # order column must not be null; among several, null comes first.
-    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
-    values = [by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(rows.columns)
+    order = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
+    values = [f"{by}(`{name}`, {order}) AS `{name}`" for name in rows.columns if name not in keys]
+    return aggregate(rows, keys, *values)

@@ -31,27 +31,21 @@ FALSE_EASTING = 400000
 FALSE_NORTHING = -100000
 
 
-def to_grid(rows: DataFrame, *points: tuple[str, str]) -> DataFrame:
-    """Replace each pair of longitude and latitude columns by easting and northing.
+def to_grid(points: DataFrame) -> DataFrame:
+    """Turn the columns ``x`` and ``y`` from longitude and latitude into easting and northing.
 
     Every step is a projection of its own. They compile into one loop, whereas a single nested
     expression would repeat its shared terms many times over.
     """
-    replaced = {name: f"_{i}_{axis}" for i, pair in enumerate(points) for name, axis in zip(pair, "xy")}
-    kept = [f"`{name}`" for name in rows.columns if name not in replaced]
-    result = rows.withColumnsRenamed(replaced)
+    kept = [f"`{name}`" for name in points.columns if name not in ("x", "y")]
+    result = points.selectExpr(*kept, "x AS _x", "y AS _y")
     for step in _steps():
-        values = [
-            f"{formula} AS v.{name}".replace("v.", f"_{i}_")
-            for i in range(len(points))
-            for name, formula in step.items()
-        ]
-        result = result.selectExpr(*kept, *values)
-    return result.selectExpr(*[f"`{replaced.get(name, name)}` AS `{name}`" for name in rows.columns])
+        result = result.selectExpr(*kept, *[f"{value} AS {name}" for name, value in step.items()])
+    return result
 
 
 def _steps() -> list[dict[str, str]]:
-    """The formulas of each step, in which ``v.name`` is a value of the step before."""
+    """The formulas of each step, in terms of the values of the step before."""
 
     def d(number: float) -> str:
         return f"({number!r}D)"
@@ -65,53 +59,53 @@ def _steps() -> list[dict[str, str]]:
     lat0 = d(radians(ORIGIN_LAT))
 
     angles = {
-        "sin_lat": "sin(radians(v.y))",
-        "cos_lat": "cos(radians(v.y))",
-        "lon": "radians(v.x)",
+        "_sin_lat": "sin(radians(_y))",
+        "_cos_lat": "cos(radians(_y))",
+        "_lon": "radians(_x)",
     }
     direction = {
-        "radius": f"{stretch} * {d(WGS84_A)} / sqrt(1 - {d(wgs_e2)} * v.sin_lat * v.sin_lat)",
-        "x": "v.cos_lat * cos(v.lon)",
-        "y": "v.cos_lat * sin(v.lon)",
-        "z": f"v.sin_lat * {d(1 - wgs_e2)}",
+        "_radius": f"{stretch} * {d(WGS84_A)} / sqrt(1 - {d(wgs_e2)} * _sin_lat * _sin_lat)",
+        "_x": "_cos_lat * cos(_lon)",
+        "_y": "_cos_lat * sin(_lon)",
+        "_z": f"_sin_lat * {d(1 - wgs_e2)}",
     }
     shifted = {
-        "x": f"{tx} + v.radius * (v.x - {rz} * v.y + {ry} * v.z)",
-        "y": f"{ty} + v.radius * ({rz} * v.x + v.y - {rx} * v.z)",
-        "z": f"{tz} + v.radius * ({rx} * v.y - {ry} * v.x + v.z)",
+        "_x": f"{tx} + _radius * (_x - {rz} * _y + {ry} * _z)",
+        "_y": f"{ty} + _radius * ({rz} * _x + _y - {rx} * _z)",
+        "_z": f"{tz} + _radius * ({rx} * _y - {ry} * _x + _z)",
     }
     meridian_plane = {
-        "dlon": f"atan2(v.y, v.x) - {d(radians(ORIGIN_LON))}",
-        "p": "sqrt(v.x * v.x + v.y * v.y)",
-        "z": "v.z",
-        "r": f"sqrt(v.x * v.x + v.y * v.y + v.z * v.z * {d(1 / (1 - e2))})",
+        "_dlon": f"atan2(_y, _x) - {d(radians(ORIGIN_LON))}",
+        "_p": "sqrt(_x * _x + _y * _y)",
+        "_z": "_z",
+        "_r": f"sqrt(_x * _x + _y * _y + _z * _z * {d(1 / (1 - e2))})",
     }
     # Bowring's closed form, exact to well under a millimetre this close to the ellipsoid.
     latitude = {
-        "dlon": "v.dlon",
-        "t": f"""
-            (v.z + {d(e2 * AIRY_A / (1 - e2) ** 2)} * pow(v.z / v.r, 3))
-            / (v.p - {d(e2 * AIRY_A)} * pow(v.p / v.r, 3))""",
+        "_dlon": "_dlon",
+        "_t": f"""
+            (_z + {d(e2 * AIRY_A / (1 - e2) ** 2)} * pow(_z / _r, 3))
+            / (_p - {d(e2 * AIRY_A)} * pow(_p / _r, 3))""",
     }
-    # l is the longitude from the central meridian times cos(latitude).
+    # _l is the longitude from the central meridian times cos(latitude).
     curvature = {
-        "lat": "atan(v.t)",
-        "t": "v.t",
-        "t2": "v.t * v.t",
-        "l": "v.dlon / sqrt(1 + v.t * v.t)",
-        "l2": "v.dlon * v.dlon / (1 + v.t * v.t)",
-        "nu": f"{d(AIRY_A * GRID_SCALE)} / sqrt(1 - {d(e2)} * v.t * v.t / (1 + v.t * v.t))",
-        "eta2": f"{d(e2 / (1 - e2))} / (1 + v.t * v.t)",
+        "_lat": "atan(_t)",
+        "_t": "_t",
+        "_t2": "_t * _t",
+        "_l": "_dlon / sqrt(1 + _t * _t)",
+        "_l2": "_dlon * _dlon / (1 + _t * _t)",
+        "_nu": f"{d(AIRY_A * GRID_SCALE)} / sqrt(1 - {d(e2)} * _t * _t / (1 + _t * _t))",
+        "_eta2": f"{d(e2 / (1 - e2))} / (1 + _t * _t)",
     }
     meridian_arc = f"""{d(AIRY_B * GRID_SCALE)} * (
-        {d(1 + n + 5 / 4 * n**2 + 5 / 4 * n**3)} * (v.lat - {lat0})
-        - {d(3 * n + 3 * n**2 + 21 / 8 * n**3)} * sin(v.lat - {lat0}) * cos(v.lat + {lat0})
-        + {d(15 / 8 * (n**2 + n**3))} * sin(2 * (v.lat - {lat0})) * cos(2 * (v.lat + {lat0}))
-        - {d(35 / 24 * n**3)} * sin(3 * (v.lat - {lat0})) * cos(3 * (v.lat + {lat0})))"""
+        {d(1 + n + 5 / 4 * n**2 + 5 / 4 * n**3)} * (_lat - {lat0})
+        - {d(3 * n + 3 * n**2 + 21 / 8 * n**3)} * sin(_lat - {lat0}) * cos(_lat + {lat0})
+        + {d(15 / 8 * (n**2 + n**3))} * sin(2 * (_lat - {lat0})) * cos(2 * (_lat + {lat0}))
+        - {d(35 / 24 * n**3)} * sin(3 * (_lat - {lat0})) * cos(3 * (_lat + {lat0})))"""
     transverse_mercator = {
-        "x": f"""{FALSE_EASTING} + v.nu * v.l * (1 + v.l2 / 6 * (1 - v.t2 + v.eta2
-            + v.l2 / 20 * (5 - 18 * v.t2 + v.t2 * v.t2 + v.eta2 * (14 - 58 * v.t2))))""",
-        "y": f"""{FALSE_NORTHING} + {meridian_arc} + v.nu * v.t * v.l2 / 2 * (1 + v.l2 / 12 * (
-            5 - v.t2 + 9 * v.eta2 + v.l2 / 30 * (61 - 58 * v.t2 + v.t2 * v.t2)))""",
+        "x": f"""{FALSE_EASTING} + _nu * _l * (1 + _l2 / 6 * (1 - _t2 + _eta2
+            + _l2 / 20 * (5 - 18 * _t2 + _t2 * _t2 + _eta2 * (14 - 58 * _t2))))""",
+        "y": f"""{FALSE_NORTHING} + {meridian_arc} + _nu * _t * _l2 / 2 * (1 + _l2 / 12 * (
+            5 - _t2 + 9 * _eta2 + _l2 / 30 * (61 - 58 * _t2 + _t2 * _t2)))""",
     }
     return [angles, direction, shifted, meridian_plane, latitude, curvature, transverse_mercator]

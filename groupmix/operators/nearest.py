@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groupmix.operators.joins import distribute, lookup
 from groupmix.operators.keyed import aggregate, first_per_key
-from groupmix.operators.ordered import with_running_sum
+from groupmix.operators.ordered import with_running
 from groupmix.sources.staging import stage
 
 EARTH_RADIUS_M = 6371008.8
@@ -16,7 +16,8 @@ _BROADCAST_NODES = 100_000
 # Boxes are compared by chords of the unit sphere; the slack, under a millimetre, covers rounding.
 _SLACK = "1e-10"
 
-_PLACE = ["pool", "lon", "lat"]
+_PLACE = ["lon", "lat", "pool"]
+_SEEKER = ["place_no", *_PLACE, "x", "y", "z"]
 _UNIT_VECTOR = (
     "cos(radians(lat)) * cos(radians(lon)) AS x",
     "cos(radians(lat)) * sin(radians(lon)) AS y",
@@ -41,40 +42,54 @@ def nearest(seekers: DataFrame, targets: DataFrame) -> DataFrame:
 
     Targets are numbered along a Z-order curve, and every 16 consecutive nodes form a parent, which
     gives a balanced tree for any density. Going down one level per join, a seeker keeps only the
-    boxes that are no farther than the nearest target it has seen. There is no search radius.
+    boxes that are no farther than the nearest target it has seen, at first the one before it on the
+    curve. There is no search radius.
     """
-    leaves = stage(_numbered_along_curve(targets))
+    places = stage(_along_curve(seekers, targets))
+    leaves = places.where("target IS NOT NULL")
     n_leaves = leaves.count()
     n_levels = -(-max(n_leaves - 1, 1).bit_length() // _FAN_OUT_BITS)
 
-    places = distribute(seekers.select(_PLACE).distinct(), _PLACE)
-    search = places.selectExpr("*", *_UNIT_VECTOR, "0L AS parent", "double('inf') AS bound")
+    first_bound = f"coalesce({_length('(seen.{0} - {0})')} + {_SLACK}, double('inf')) AS bound"
+    starts = places.where("seeks").selectExpr(*_SEEKER, "0L AS parent", first_bound)
+    search = distribute(starts, ["place_no"])
     for level in range(n_levels - 1, 0, -1):
         shift = level * _FAN_OUT_BITS
         search = _descend(_join_children(search, _boxes(leaves, shift), n_leaves >> shift))
 
-    candidates = leaves.selectExpr(
-        "pool", f"rank >> {_FAN_OUT_BITS} AS parent", "target", "lon AS to_lon", "lat AS to_lat"
+    ends = leaves.selectExpr(
+        "pool", f"rank >> {_FAN_OUT_BITS} AS parent", "target", "struct(lon, lat, x, y, z) AS there"
     )
+    close = _join_children(search, ends, n_leaves).where(_length("(there.{0} - {0})") + " <= bound")
     haversine = """
-        pow(sin(radians(to_lat - lat) / 2), 2)
-        + cos(radians(lat)) * cos(radians(to_lat)) * pow(sin(radians(to_lon - lon) / 2), 2)"""
+        pow(sin(radians(there.lat - lat) / 2), 2)
+        + cos(radians(lat)) * cos(radians(there.lat)) * pow(sin(radians(there.lon - lon) / 2), 2)"""
     distance = f"2 * {EARTH_RADIUS_M}D * asin(least(sqrt({haversine}), 1)) AS distance_m"
-    measured = _join_children(search, candidates, n_leaves).selectExpr(*_PLACE, "target", distance)
-    return first_per_key(measured, _PLACE, ["distance_m", "target"])
+    measured = close.selectExpr("place_no", *_PLACE, "target", distance)
+    return first_per_key(measured, ["place_no", *_PLACE], ["distance_m", "target"]).drop("place_no")
 
 
-def _numbered_along_curve(targets: DataFrame) -> DataFrame:
-    """One row per pool and location, with its ``rank`` from 0 in the pool's Z order."""
-    places = aggregate(targets, _PLACE, "min(target) AS target").selectExpr(
+def _along_curve(seekers: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct places, each with the ``rank`` of the last target ``seen`` along the curve."""
+    both = seekers.selectExpr(*_PLACE, "true AS seeks").unionByName(
+        targets.select(*_PLACE, "target"), allowMissingColumns=True
+    )
+    distinct = aggregate(both, _PLACE, "min(target) AS target", "bool_or(seeks) AS seeks")
+    places = distinct.selectExpr(
         "*", "bigint((lon + 180) * 4e6) AS u", "bigint((lat + 90) * 8e6) AS v"
     )
     for shift, mask in _BIT_SPREAD:
         spaced = [f"({axis} | {axis} << {shift}) & {mask} AS {axis}" for axis in "uv"]
-        places = places.selectExpr(*_PLACE, "target", *spaced)
-    places = stage(places.selectExpr(*_PLACE, "target", "u | v << 1 AS curve"))
-    counted = with_running_sum(places, ["pool"], ["curve", "lon", "lat"], "nth", "1")
-    return counted.selectExpr(*_PLACE, "target", "nth - 1 AS rank", *_UNIT_VECTOR)
+        places = places.selectExpr(*distinct.columns, *spaced)
+    places = stage(places.selectExpr(*distinct.columns, "u | v << 1 AS curve", *_UNIT_VECTOR))
+    counted = with_running(
+        places,
+        ["pool"],
+        ["curve", "lon", "lat"],
+        sums={"place_no": "1", "n_seen": "int(target IS NOT NULL)"},
+        maxima={"seen": "IF(target IS NULL, NULL, struct(curve, x, y, z))"},
+    )
+    return counted.selectExpr(*_SEEKER, "seeks", "target", "seen", "n_seen - 1 AS rank")
 
 
 def _boxes(leaves: DataFrame, shift: int) -> DataFrame:
@@ -97,20 +112,16 @@ def _join_children(search: DataFrame, children: DataFrame, n_children: int) -> D
 
 def _descend(pairs: DataFrame) -> DataFrame:
     """Of each seeker's candidate nodes, keep those that may hold its nearest target."""
-
-    def length(component: str) -> str:
-        terms = (component.format(axis) for axis in "xyz")
-        return "sqrt(" + " + ".join(f"{term} * {term}" for term in terms) + ")"
-
-    measured = pairs.selectExpr(
-        *_PLACE,
-        *("x", "y", "z", "node", "bound"),
-        length("greatest(min_{0} - {0}, {0} - max_{0}, 0)") + " AS to_box",
-        length("(mid_{0} - {0})") + " AS to_target",
-    ).where("to_box <= bound")
-    tightened = measured.selectExpr(
-        *_PLACE,
-        *("x", "y", "z", "node AS parent", "to_box"),
-        f"least(bound, min(to_target) OVER (PARTITION BY lon, lat, pool) + {_SLACK}) AS bound",
+    to_box = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
+    to_best = f"min({_length('(mid_{0} - {0})')}) OVER (PARTITION BY place_no, pool)"
+    near = pairs.selectExpr("*", f"{to_box} AS to_box").where("to_box <= bound")
+    tightened = near.selectExpr(
+        *_SEEKER, "node AS parent", "to_box", f"least(bound, {to_best} + {_SLACK}) AS bound"
     )
     return tightened.where("to_box <= bound").drop("to_box")
+
+
+def _length(component: str) -> str:
+    """SQL for the length of the vector whose component along axis ``{0}`` is given."""
+    terms = (component.format(axis) for axis in "xyz")
+    return "sqrt(" + " + ".join(f"{term} * {term}" for term in terms) + ")"

@@ -9,13 +9,18 @@ partitioner; they decide where rows are processed and never what the result is.
 once, so stage it first if it is costly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DRAWS_PER_SLICE = 24
+from groupmix.operators.keyed import aggregate
+
+# A key with fewer rows than about this is not worth cutting.
+MIN_SLICE_ROWS = 10_000
+
 _MAX_SLICES = 8192
+_DRAWS_PER_SLICE = 24
 
 
 def with_previous(
@@ -27,68 +32,62 @@ def with_previous(
         # The row at a cut ends one slice, and a copy of it leads the next.
         copies = sliced.selectExpr("*", "explode(IF(_at_cut, array(0, 1), array(0))) AS _copy")
         sliced = copies.withColumn("_slice", F.expr("_slice + _copy"))
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    result = sliced.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
-    return (result.where("_copy = 0") if was_cut else result).select(*rows.columns, *columns)
+    lags = [f"lag({old}) OVER ({_window(keys, order_by)}) AS {new}" for new, old in columns.items()]
+    result = sliced.selectExpr("*", *lags)
+    return (result.where("_copy = 0") if was_cut else result).selectExpr(*rows.columns, *columns)
 
 
-def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str, value: str
-) -> DataFrame:
-    """Add the sum of the SQL expression ``value`` over the key's rows up to and including each."""
-    return _with_running(
-        rows, keys, order_by, name, f"coalesce({value}, 0)", "sum", "_own + coalesce(_carried, 0)"
-    )
-
-
-def with_running_max(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str, value: str
-) -> DataFrame:
-    """Add the greatest non-null ``value`` over the key's rows up to and including each."""
-    return _with_running(rows, keys, order_by, name, value, "max", "greatest(_own, _carried)")
-
-
-def _with_running(
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    name: str,
-    value: str,
-    function: str,
-    combined: str,
+    sums: Mapping[str, str] | None = None,
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
+    """Add aggregates over the key's rows up to and including each.
+
+    ``sums`` and ``maxima`` map each new column to the SQL value to add up, or to take the greatest
+    of. Null values are skipped, and a sum of none is 0.
+    """
+    specs = [(name, "sum", f"coalesce({value}, 0)") for name, value in (sums or {}).items()]
+    specs += [(name, "max", value) for name, value in (maxima or {}).items()]
     sliced, was_cut = _slice(rows, keys, order_by)
-    total = F.expr(f"{function}({value})")
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    result = sliced.withColumn("_own", total.over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = f"OVER ({_window(keys, order_by)} ROWS UNBOUNDED PRECEDING)"
+    own = sliced.selectExpr("*", *[f"{f}({value}) {so_far} AS {name}" for name, f, value in specs])
     if not was_cut:
-        return result.select(*rows.columns, F.col("_own").alias(name))
+        return own.drop("_slice")
 
     # One row per slice of a key that was cut: at most twice _MAX_SLICES rows in all.
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where("_was_cut")
-        .groupBy("_key", "_slice")
-        .agg(total.alias("_total"))
-        .select("_key", "_slice", F.expr(f"{function}(_total)").over(earlier).alias("_carried"))
+    earlier = "OVER (PARTITION BY _key ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = aggregate(
+        sliced.where("_was_cut"),
+        ["_key", "_slice"],
+        *[f"{f}({f}({value})) {earlier} AS _{name}" for name, f, value in specs],
+    )
+    return own.join(F.broadcast(carried), ["_key", "_slice"], "left").selectExpr(
+        *rows.columns,
+        *[f"{name} + coalesce(_{name}, 0) AS {name}" for name in sums or ()],
+        *[f"greatest({name}, _{name}) AS {name}" for name in maxima or ()],
     )
-    result = result.join(F.broadcast(carried), ["_key", "_slice"], "left")
-    return result.select(*rows.columns, F.expr(combined).alias(name))
+
+
+def _window(keys: Sequence[str], order_by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join([*keys, '_slice'])} ORDER BY {', '.join(order_by)}"
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, bool]:
     """Number each row's slice from 0 within its key, and say whether any key was cut."""
     spark = rows.sparkSession
-    keyed = rows.withColumns({"_key": F.struct(F.lit(0), *keys), "_place": F.struct(*order_by)})
+    key, place = f"struct({', '.join(keys or ['0'])})", f"struct({', '.join(order_by)})"
+    keyed = rows.selectExpr("*", f"{key} AS _key", f"{place} AS _place", "0 AS _slice")
     n_slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    cuts = _cuts(keyed.select("_key", "_place"), n_slices)
+    cuts = _cuts(keyed, n_slices)
     found = cuts.toArrow()
     if found.num_rows == 0:
-        return rows.withColumn("_slice", F.lit(0)), False
+        return keyed.drop("_key", "_place"), False
 
     # A binary search for the number of cuts before the row, as a chain of plain projections.
     sliced = keyed.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), "_key", "left")
-    sliced = sliced.withColumn("_slice", F.lit(0))
     for bit in reversed(range(max(len(places) for places in found["_cuts"]).bit_length())):
         further = f"_slice + {1 << bit}"
         step = f"IF(try_element_at(_cuts, {further}) < _place, {further}, _slice)"
@@ -101,15 +100,16 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tup
 
 def _cuts(places: DataFrame, n_slices: int) -> DataFrame:
     """For each large key, the places at which its slices end: at most ``n_slices`` in all."""
-    drawn = places.orderBy(F.xxhash64("_key", "_place")).limit(n_slices * _DRAWS_PER_SLICE)
+    drawn = (
+        places.selectExpr("_key", "_place", "xxhash64(_key, _place) / pow(2, 64) + 0.5 AS _lot")
+        .where(f"_lot < {_DRAWS_PER_SLICE / MIN_SLICE_ROWS}")
+        .orderBy("_lot")
+        .limit(n_slices * _DRAWS_PER_SLICE)
+    )
     every_nth = f"""
         transform(
             sequence({_DRAWS_PER_SLICE}, size(_drawn), {_DRAWS_PER_SLICE}),
             n -> element_at(_drawn, n)
         ) AS _cuts"""
-    return (
-        drawn.groupBy("_key")
-        .agg(F.expr("sort_array(collect_list(_place)) AS _drawn"))
-        .where(f"size(_drawn) >= {_DRAWS_PER_SLICE}")
-        .selectExpr("_key", every_nth)
-    )
+    per_key = aggregate(drawn, ["_key"], "sort_array(collect_list(_place)) AS _drawn")
+    return per_key.where(f"size(_drawn) >= {_DRAWS_PER_SLICE}").selectExpr("_key", every_nth)

@@ -33,7 +33,8 @@ def polygonal(features: DataFrame) -> DataFrame:
 
 def rings(shapes: DataFrame) -> DataFrame:
     """Replace ``shape`` by one row per ``ring``, with ``polygon_no`` and ``ring_no`` from 1."""
-    return _numbered(_numbered(shapes, "shape", "shape.parts", "polygon"), "polygon", "polygon", "ring")
+    polygons = _numbered(shapes, "shape", "shape.parts", "polygon")
+    return _numbered(polygons, "polygon", "polygon", "ring")
 
 
 def positions(ring_rows: DataFrame) -> DataFrame:
@@ -55,25 +56,23 @@ def segments(ring_rows: DataFrame) -> DataFrame:
     )
 
 
-def grid_segments(shapes: DataFrame) -> DataFrame:
-    """The segments of longitude and latitude shapes, in grid metres."""
-    return to_grid(segments(rings(shapes)), ("x0", "y0"), ("x1", "y1"))
+def grid_rings(shapes: DataFrame) -> DataFrame:
+    """Like :func:`rings`, but in grid metres. The other columns must identify the shape.
 
+    If the shapes are partitioned by their id, putting the positions back together needs no shuffle.
+    """
+    ring_rows = rings(shapes)
+    keys = [name for name in ring_rows.columns if name != "ring"]
+    return _gather(to_grid(positions(ring_rows)), keys, "position_no", "struct(x, y)", "ring")
 
-def reproject(features: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """The ``ids`` and the whole ``shape`` in grid metres of each well-formed ``geometry``.
 
-    The rows are shuffled once, as text. Putting positions back together then needs no shuffle.
-    """
+def reproject(features: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The ``ids`` and the whole ``shape`` in grid metres of each well-formed ``geometry``."""
     shapes = well_formed(distribute(features.select(*ids, "geometry"), ids))
-    points = to_grid(positions(rings(shapes.selectExpr("*", "shape.type"))), ("x", "y"))
-    keys = [*ids, "type", "polygon_no", "ring_no", "position_no"]
-    nested = points.selectExpr(*keys, "struct(x, y) AS item")
-    for _ in range(3):
-        number = keys.pop()
-        in_order = f"sort_array(collect_list(struct({number}, item))).item AS item"
-        nested = aggregate(nested, keys, in_order)
-    return nested.selectExpr(*ids, f"struct(type, {NATIONAL_GRID} AS srid, item AS parts) AS shape")
+    projected = grid_rings(shapes.selectExpr("*", "shape.type"))
+    polygons = _gather(projected, [*ids, "type", "polygon_no"], "ring_no", "ring", "polygon")
+    parts = _gather(polygons, [*ids, "type"], "polygon_no", "polygon", "parts")
+    return parts.selectExpr(*ids, f"struct(type, {NATIONAL_GRID} AS srid, parts) AS shape")
 
 
 def measure(shapes: DataFrame) -> DataFrame:
@@ -83,21 +82,20 @@ def measure(shapes: DataFrame) -> DataFrame:
     is its own centre; any other shape has one only if its area is positive.
     """
     ids = [name for name in shapes.columns if name != "shape"]
-    anchored = rings(shapes).selectExpr(
+    anchored = grid_rings(shapes).selectExpr(
         "*", "size(ring) = 1 AS is_point", "ring[0].x AS ox", "ring[0].y AS oy"
     )
-    projected = to_grid(segments(anchored), ("ox", "oy"), ("x0", "y0"), ("x1", "y1"))
     # The shoelace sums are taken about the ring's first position, which keeps them precise.
     cross = "((x0 - ox) * (y1 - oy) - (x1 - ox) * (y0 - oy))"
     per_ring = aggregate(
-        projected,
+        segments(anchored),
         [*ids, "is_point", "polygon_no", "ring_no"],
         "min(ox) AS ox",
         "min(oy) AS oy",
         f"sum({cross}) / 2 AS signed_area",
         f"sum({cross} * (ox + x0 + x1)) / 6 AS moment_x",
         f"sum({cross} * (oy + y0 + y1)) / 6 AS moment_y",
-        "sum(hypot(x1 - x0, y1 - y0)) AS length",
+        "sum(sqrt(pow(x1 - x0, 2) + pow(y1 - y0, 2))) AS length",
     ).selectExpr("*", "sign(signed_area) * IF(ring_no = 1, 1, -1) AS weight")
     area = "sum(weight * signed_area)"
 
@@ -118,3 +116,9 @@ def measure(shapes: DataFrame) -> DataFrame:
 def _numbered(rows: DataFrame, source: str, items: str, name: str) -> DataFrame:
     exploded = rows.selectExpr(f"* EXCEPT ({source})", f"posexplode({items}) AS (_index, {name})")
     return exploded.selectExpr("* EXCEPT (_index)", f"_index + 1 AS {name}_no")
+
+
+def _gather(rows: DataFrame, keys: Sequence[str], number: str, item: str, name: str) -> DataFrame:
+    """The reverse of :func:`_numbered`. A list is never longer than in the shape it came from."""
+    numbered = f"collect_list(struct({number}, {item} AS item))"
+    return aggregate(rows, keys, f"sort_array({numbered}).item AS {name}")

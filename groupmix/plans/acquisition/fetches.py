@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groupmix.functions.dates import utc_monday
 from groupmix.functions.urls import download_name, host
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.ordered import with_previous, with_running_sum
+from groupmix.operators.ordered import with_previous, with_running
 from groupmix.sources.staging import stage
 from groupmix.sources.tables import read_table, read_tables
 
@@ -61,7 +61,7 @@ def find_versions(downloads: DataFrame) -> DataFrame:
     digests = stage(fetched.selectExpr("url", "download_id", "fetched_at", *body))
     compared = stage(with_previous(digests, ["url"], ["download_id"], before="sha256"))
     changed = "int(NOT sha256 <=> before)"
-    numbered = with_running_sum(compared, ["url"], ["download_id"], "n_changes", changed)
+    numbered = with_running(compared, ["url"], ["download_id"], sums={"n_changes": changed})
     return aggregate(
         numbered.selectExpr("*", "int(n_changes) AS version_no"),
         ["url", "version_no"],

@@ -33,7 +33,7 @@ class LinkRules:
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn fetched pages into a table of links with absolute targets."""
-    return list_links(spread(read_table(spark, data_dir, "crawl_pages")))
+    return list_links(spread(read_table(spark, data_dir, "crawl_pages"), "page_id"))
 
 
 def list_links(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Each bundle's coverage map as a picture."""
 
+from copy import deepcopy
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ from groupmix.sources.store import Store
 MAP_PIXELS = 400
 
 # In pixels: the room around the map, above it for the totals, and right of it for the colour bar.
-_MARGIN, _HEAD, _LEGEND = 16, 56, 96
+_MARGIN, _HEAD, _LEGEND = 16, 56, 120
+_TOTALS_X = 192
 _POINT_RADIUS = 3
 
 
@@ -88,7 +91,8 @@ def draw_maps(
     @F.arrow_udf("binary")
     def paint(pictures: pa.Array, emis_totals: pa.Array, tpp_totals: pa.Array) -> pa.Array:
         jobs = zip(pictures, emis_totals.to_pylist(), tpp_totals.to_pylist())
-        return pa.array([_paint(*job, colors, pixels) for job in jobs], pa.binary())
+        blank = _blank_map(colors, pixels)
+        return pa.array([_paint(deepcopy(blank), *job, colors) for job in jobs], pa.binary())
 
     described = totals.join(frames.drop("mid_x", "mid_y"), key, "left").fillna({"n_drawn": 0})
     pictures = distribute(described, [key]).join(strokes.hint("merge"), key, "left")
@@ -116,20 +120,25 @@ def _strokes(framed: DataFrame, key: str, pixels: int) -> DataFrame:
     return scanline_spans(in_pixels, ids)
 
 
+def _blank_map(colors: list[bytes], pixels: int) -> Canvas:
+    canvas = Canvas(_MARGIN + pixels + _LEGEND, _HEAD + pixels + _MARGIN)
+    bar = _MARGIN + pixels + 24
+    for y in range(pixels):
+        canvas.stroke(bar, _HEAD + y, 16, colors[(pixels - 1 - y) * (N_COLORS - 1) // (pixels - 1)])
+    for label, y in (("ALL EMIS", 0), ("HALF", pixels // 2 - 5), ("ALL TPP", pixels - 10)):
+        canvas.text(bar + 22, _HEAD + y, label)
+    canvas.text(_MARGIN, 10, "EMIS PRACTICES (RED):")
+    canvas.text(_MARGIN, 28, "TPP PRACTICES (BLUE):")
+    return canvas
+
+
 def _paint(
-    strokes: pa.ListScalar, emis_total: int, tpp_total: int, colors: list[bytes], pixels: int
+    canvas: Canvas, strokes: pa.ListScalar, emis_total: int, tpp_total: int, colors: list[bytes]
 ) -> bytes:
-    canvas = Canvas(_MARGIN + pixels + _LEGEND, _HEAD + pixels + _MARGIN)
     if strokes.is_valid:
         fields = (field.to_numpy().tolist() for field in strokes.values.flatten())
         for _, y, first_x, last_x, color in sorted(zip(*fields)):
             canvas.stroke(_MARGIN + first_x, _HEAD + y, last_x - first_x + 1, colors[color])
-
-    bar = _MARGIN + pixels + 24
-    for y in range(pixels):
-        canvas.stroke(bar, _HEAD + y, 16, colors[(pixels - 1 - y) * N_COLORS // pixels])
-    for label, y in (("EMIS", 0), ("0.5", pixels // 2 - 5), ("TPP", pixels - 10)):
-        canvas.text(bar + 22, _HEAD + y, label)
-    canvas.text(_MARGIN, 10, f"EMIS PRACTICES (RED): {emis_total}")
-    canvas.text(_MARGIN, 28, f"TPP PRACTICES (BLUE): {tpp_total}")
+    canvas.text(_TOTALS_X, 10, str(emis_total))
+    canvas.text(_TOTALS_X, 28, str(tpp_total))
     return canvas.to_png()

@@ -45,7 +45,7 @@ _FILES = {"sheet": WORKBOOK_FILE, "csv": MAPPING_FILES, "shapes": SHAPES_FILE}
 
 def read_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of bundles, spread over the cores."""
-    return spread(read_table(spark, data_dir, "bundles"))
+    return spread(read_table(spark, data_dir, "bundles"), "bundle_id")
 
 
 def decode_bundles(bundles: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.ordered import with_previous, with_running_max
+from groupmix.operators.ordered import with_previous, with_running
 from groupmix.plans.bundles.inputs import RELEASE_ORDER, ROLES, decode_bundles, read_bundles
 from groupmix.plans.bundles.reports import ACCEPTED, REPORT_ROLES, bundle_practices, check_bundles
 from groupmix.plans.members import supplier_counts
@@ -69,7 +69,7 @@ def choose_inputs(decoded: DataFrame) -> DataFrame:
     per_role = f"stack({len(ROLES)}, {sizes}) AS (role, n_records)"
     inputs = stage(decoded.selectExpr(*_RELEASE, per_role))
     usable = "IF(n_records IS NULL, NULL, struct(created_at, bundle_id, n_records))"
-    return with_running_max(inputs, _SERIES, RELEASE_ORDER, "source", usable).selectExpr(
+    return with_running(inputs, _SERIES, RELEASE_ORDER, maxima={"source": usable}).selectExpr(
         "bundle_id",
         "role",
         "IF(source IS NULL, 'missing', IF(n_records IS NULL, 'fallback', 'own')) AS origin",

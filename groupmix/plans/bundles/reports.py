@@ -41,7 +41,8 @@ def bundle_practices(checked: DataFrame, key: str = "bundle_id") -> DataFrame:
         input_rows(accepted, role, [key]).withColumnRenamed("row_no", "src_order")
         for role in REPORT_ROLES
     )
-    return member_suppliers(sheet, mapping, [key])
+    # A file lists most practices once, so there is no long history to thin out first.
+    return member_suppliers(sheet, mapping, [key], steady=())
 
 
 def rejections(checked: DataFrame, key: str = "bundle_id") -> DataFrame:

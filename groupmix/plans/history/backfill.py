@@ -68,16 +68,20 @@ def counts_as_of(memberships: DataFrame, records: DataFrame, days: DataFrame) ->
 
     A practice is in the network of its latest-starting membership that covers the day, and has the
     supplier of its latest record dated up to that day, however old. Both are put on one timeline
-    per practice, which has at most two rows per calendar day.
+    per practice, which has at most a row per calendar day.
     """
     key = ["practice_code", "as_of"]
     dated = records.withColumnRenamed("extract_date", "as_of").dropna(subset=key)
-    reports = last_per_key(dated, key, ["src_order"])
-    timeline = _networks_by_day(memberships, days).unionByName(
-        reports.selectExpr(*key, "struct(supplier_name) AS report"), allowMissingColumns=True
+    reports = dated.selectExpr(*key, "src_order AS report_order", "supplier_name")
+    timeline = aggregate(
+        _covered_days(memberships, days).unionByName(reports, allowMissingColumns=True),
+        key,
+        "max_by(pcn_code, struct(start, src_order)) FILTER (WHERE start IS NOT NULL) AS pcn_code",
+        "max_by(struct(supplier_name), report_order) AS report",
     )
-    latest = "last(report) IGNORE NULLS OVER (PARTITION BY practice_code ORDER BY as_of)"
-    known = timeline.selectExpr("as_of", "pcn_code", f"({latest}).supplier_name AS supplier")
+    so_far = "PARTITION BY practice_code ORDER BY as_of ROWS UNBOUNDED PRECEDING"
+    supplier = f"(last(report) IGNORE NULLS OVER ({so_far})).supplier_name AS supplier"
+    known = timeline.selectExpr("as_of", "pcn_code", supplier)
     return aggregate(
         known.dropna(),
         ["as_of", "pcn_code"],
@@ -87,14 +91,15 @@ def counts_as_of(memberships: DataFrame, records: DataFrame, days: DataFrame) ->
     )
 
 
-def _networks_by_day(memberships: DataFrame, days: DataFrame) -> DataFrame:
-    periods = (
-        distribute(memberships.where("practice_code IS NOT NULL"), ["src_order"])
-        .withColumns({"start": compact_date("start_date"), "end": compact_date("end_date")})
-        .withColumn("days", days.selectExpr("collect_list(as_of)").scalar())
+def _covered_days(memberships: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per membership and ``as_of`` within its period."""
+    periods = memberships.where("practice_code IS NOT NULL").withColumns(
+        {"start": compact_date("start_date"), "end": compact_date("end_date")}
     )
-    covering = periods.selectExpr("* EXCEPT (days)", "explode(days) AS as_of").where(
-        "start <= as_of AND (end_date IS NULL OR as_of <= end)"
+    calendar = days.selectExpr("collect_list(as_of)").scalar()
+    return (
+        distribute(periods, ["src_order"])
+        .withColumn("calendar", calendar)
+        .selectExpr("* EXCEPT (calendar)", "explode(calendar) AS as_of")
+        .where("start <= as_of AND (end_date IS NULL OR as_of <= end)")
     )
-    key = ["practice_code", "as_of"]
-    return last_per_key(covering, key, ["start", "src_order"]).select(*key, "pcn_code")

@@ -7,7 +7,7 @@ from groupmix.operators.dissolve import dissolve
 from groupmix.operators.joins import distribute, lookup, spread, with_overall
 from groupmix.operators.keyed import aggregate, first_per_key, last_per_key
 from groupmix.operators.raster import scanline_spans
-from groupmix.operators.shapes import grid_segments, measure, polygonal
+from groupmix.operators.shapes import grid_rings, measure, polygonal, segments
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import (
     members,
@@ -24,7 +24,7 @@ CELL_METRES = 100
 
 def supplier_land_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each supplier's share of the map's land with its share of practices."""
-    features = spread(read_table(spark, data_dir, "pcn_features"))
+    features = spread(read_table(spark, data_dir, "pcn_features"), "feature_id")
     return share_land(read_member_suppliers(spark, data_dir), features)
 
 
@@ -66,7 +66,7 @@ def rasterize_coverage(
     ids = ["feature_id", "color_index"]
     drawn = lookup(features, colors.dropna(), ["code"]).select(*ids, "geometry")
     on_top = distribute(last_per_key(drawn, ["geometry"], ["feature_id"]), ["feature_id"])
-    in_cells = grid_segments(polygonal(on_top)).selectExpr(
+    in_cells = segments(grid_rings(polygonal(on_top))).selectExpr(
         "* EXCEPT (x0, y0, x1, y1)",
         *[f"{end} / {cell_metres} AS {end}" for end in ("x0", "y0", "x1", "y1")],
     )
@@ -90,9 +90,10 @@ def outline_areas(memberships: DataFrame, features: DataFrame) -> DataFrame:
         "min(feature_id) AS shape_id",
         "count(*) AS n_copies",
     )
-    shapes = stage(polygonal(distribute(distinct, ["shape_id"])))
-    counts = aggregate(shapes, ["group"], "sum(n_copies) AS n_features")
-    merged = counts.join(dissolve(grid_segments(shapes)).hint("merge"), "group", "left").selectExpr(
+    projected = stage(grid_rings(polygonal(distribute(distinct, ["shape_id"]))))
+    one_per_shape = projected.where("polygon_no = 1 AND ring_no = 1")
+    counts = aggregate(one_per_shape, ["group"], "sum(n_copies) AS n_features")
+    merged = counts.join(dissolve(projected).hint("merge"), "group", "left").selectExpr(
         "group AS sub_icb",
         "n_features",
         "struct('MultiPolygon' AS type, coalesce(parts, array()) AS parts) AS outline",

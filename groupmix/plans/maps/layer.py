@@ -78,7 +78,7 @@ def map_layer(
 
 def map_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the networks that the map drops, cannot draw or draws twice."""
-    features = spread(read_table(spark, data_dir, "pcn_features"))
+    features = spread(read_table(spark, data_dir, "pcn_features"), "feature_id")
     return find_gaps(read_member_suppliers(spark, data_dir), features)
 
 

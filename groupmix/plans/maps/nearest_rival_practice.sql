@@ -3,6 +3,8 @@ WITH located AS (
     SELECT practice_code, supplier, lon, lat
     FROM premises JOIN latest_records USING (practice_code)
     WHERE lon BETWEEN -9 AND 3 AND lat BETWEEN 49 AND 61 AND supplier IN ('EMIS', 'TPP')
+        -- Parquet statistics leave out NaN, so DuckDB may skip the range test for it.
+        AND NOT isnan(lon + lat)
     QUALIFY row_number() OVER (PARTITION BY practice_code ORDER BY premises_id) = 1
 ),
 closest AS (

@@ -1,21 +1,14 @@
-"""Which networks border each other, and what that says about their suppliers.
-
-Two networks are neighbours if their shapes share a segment. Networks drawn with one and the same
-geometry share a *footprint*, and borders are found between footprints. A placeholder shape given to
-thousands of networks is thus compared once, and only the list of neighbours itself has to spell out
-their pairs.
-"""
+"""Which networks border each other, and what that says about their suppliers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groupmix.operators.borders import border_lengths, shared_segments
 from groupmix.operators.graph import connected_components
-from groupmix.operators.joins import distribute, lookup, with_overall
+from groupmix.operators.joins import lookup, with_overall
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.national_grid import to_grid
-from groupmix.operators.shapes import polygonal, rings, segments
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import read_member_suppliers, supplier_mix
-from groupmix.sources.staging import stage
+from groupmix.sources.staging import stage, stage_all
 from groupmix.sources.tables import read_table
 
 
@@ -26,7 +19,8 @@ def pcn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_neighbours(features: DataFrame) -> DataFrame:
     """One row per pair, the smaller code first. Touching corners and mere overlaps do not count."""
-    footprints, pairs = _footprints_and_borders(features)
+    footprints, shared = shared_segments(features)
+    pairs = border_lengths(shared)
     for side in "ab":
         pairs = lookup(pairs, footprints.toDF(f"in_{side}", side), [side])
     return pairs.where("a != b OR in_a < in_b").selectExpr(
@@ -42,9 +36,8 @@ def share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_moran(practices: DataFrame, features: DataFrame) -> DataFrame:
     """Anselin's local Moran statistic: positive in a stronghold, negative in an enclave."""
-    footprints, borders = _footprints_and_borders(features)
     shares = with_share(supplier_mix(practices)).select("pcn_code", "emis_proportion").dropna()
-    networks = stage(shares.join(footprints, "pcn_code", "left"))
+    networks, borders = _place(shares, features)
 
     within = aggregate(networks, ["footprint"], "count(*) AS n", "sum(emis_proportion) AS total")
     both_ways = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))"
@@ -78,10 +71,9 @@ def supplier_territories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_territories(practices: DataFrame, features: DataFrame) -> DataFrame:
     """A ``territory`` is named by its smallest code. A tied network has no leader and no row."""
-    footprints, borders = _footprints_and_borders(features)
     uneven = supplier_mix(practices).where("n_emis != n_tpp")
     leaders = uneven.selectExpr("pcn_code", "IF(n_emis > n_tpp, 'EMIS', 'TPP') AS leader")
-    led = stage(leaders.join(footprints, "pcn_code", "left"))
+    led, borders = _place(leaders, features)
 
     # Networks with one footprint and one leader are neighbours, and enter the graph as one node.
     patch = ["footprint", "leader"]
@@ -99,46 +91,8 @@ def find_territories(practices: DataFrame, features: DataFrame) -> DataFrame:
     return lookup(placed, sizes, ["territory"]).select("pcn_code", "leader", "territory", "n_pcns")
 
 
-def _footprints_and_borders(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(pcn_code, footprint)`` of networks with a segment, and ``(a, b, n_segments, border_m)``.
-
-    In a border ``a < b``, except that a footprint of several networks also borders itself.
-    """
-    coded = distribute(features.where("code IS NOT NULL"), ["feature_id"]).selectExpr(
-        "feature_id", "code AS pcn_code", "unhex(sha2(geometry, 256)) AS digest", "geometry"
-    )
-    # A shape whose rings all stay on one spot has no segment.
-    moves = "exists(flatten(shape.parts), ring -> exists(ring, position -> position != ring[0]))"
-    shapes = stage(polygonal(coded).where(moves))
-
-    originals = aggregate(shapes, ["digest"], "min(feature_id) AS original")
-    uses = aggregate(
-        lookup(shapes.drop("shape"), originals, ["digest"]),
-        ["pcn_code", "original"],
-        "min(feature_id) AS feature_id",
-    )
-    # A network with several different shapes is a footprint of its own, named after one feature.
-    footprint = "struct(IF(count(*) = 1, min(original), min(feature_id)), count(*)) AS footprint"
-    uses = stage(lookup(uses, aggregate(uses, ["pcn_code"], footprint), ["pcn_code"]))
-
-    drawn = aggregate(uses, ["footprint", "original"], "count(*) > 1 AS is_shared")
-    outlines = lookup(drawn, shapes.selectExpr("feature_id AS original", "shape"), ["original"])
-    return uses.select("pcn_code", "footprint").distinct(), _shared_borders(outlines)
-
-
-def _shared_borders(outlines: DataFrame) -> DataFrame:
-    ends = ["x0", "y0", "x1", "y1"]
-    forwards = "(x0 < x1 OR x0 = x1 AND y0 < y1)"
-    undirected = [f"IF({forwards}, {a}, {b}) AS {a}" for a, b in zip(ends, ends[2:] + ends[:2])]
-    sides = (
-        segments(rings(outlines))
-        .where("x0 != x1 OR y0 != y1")
-        .selectExpr(*undirected, "footprint", "is_shared")
-        .distinct()
-    )
-    others = sides.selectExpr(*ends, "footprint AS b")
-    shared = lookup(sides.withColumnRenamed("footprint", "a"), others.hint("merge"), ends)
-    in_metres = to_grid(shared.where("a < b OR a = b AND is_shared"), ("x0", "y0"), ("x1", "y1"))
-    return aggregate(
-        in_metres, ["a", "b"], "count(*) AS n_segments", "sum(hypot(x1 - x0, y1 - y0)) AS border_m"
-    )
+def _place(networks: DataFrame, features: DataFrame) -> list[DataFrame]:
+    """The networks, each with any ``footprint``, and the ``(a, b)`` of bordering footprints."""
+    footprints, shared = shared_segments(features)
+    placed = networks.join(footprints.withColumnRenamed("code", "pcn_code"), "pcn_code", "left")
+    return stage_all(placed, shared.select("a", "b").distinct())

@@ -23,7 +23,7 @@ def geometry_faults(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def reproject_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproject every position of every well-formed shape to national grid metres."""
-    points = to_grid(positions(rings(_shapes(spark, data_dir))), ("x", "y"))
+    points = to_grid(positions(rings(_shapes(spark, data_dir))))
     return points.selectExpr(
         "feature_id", "polygon_no", "ring_no", "position_no", "x AS easting", "y AS northing"
     )
@@ -43,7 +43,7 @@ def simplify_map_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "pcn_features"))
+    return spread(read_table(spark, data_dir, "pcn_features"), "feature_id")
 
 
 def _shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,18 +30,26 @@ def members(memberships: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return unique_rows(current, key)
 
 
-def latest_records(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each practice's last record by position in the log, with its ``supplier`` even if null."""
+def latest_records(
+    records: DataFrame, scope: Sequence[str] = (), steady: Sequence[str] = ("supplier",)
+) -> DataFrame:
+    """Each practice's last record by position in the log, with its ``supplier`` even if null.
+
+    ``steady`` affects only speed: see :func:`last_per_key`.
+    """
     named = records.withColumnRenamed("supplier_name", "supplier")
     coded = named.where("practice_code IS NOT NULL")
-    return last_per_key(coded, [*scope, "practice_code"], ["src_order"])
+    return last_per_key(coded, [*scope, "practice_code"], ["src_order"], steady)
 
 
 def member_suppliers(
-    memberships: DataFrame, records: DataFrame, scope: Sequence[str] = ()
+    memberships: DataFrame,
+    records: DataFrame,
+    scope: Sequence[str] = (),
+    steady: Sequence[str] = ("supplier",),
 ) -> DataFrame:
     """Every member with its latest record. Network and area come from the membership alone."""
-    latest = latest_records(records, scope).drop("src_order", "pcn_code", "sub_icb")
+    latest = latest_records(records, scope, steady).drop("src_order", "pcn_code", "sub_icb")
     return members(memberships, scope).join(latest, [*scope, "practice_code"], "left")
 
 

@@ -24,27 +24,28 @@ def project_shares(records: DataFrame, months_ahead: int = MONTHS_AHEAD) -> Data
 
     Rates come from records of consecutive months. A group that starts no such pair keeps its share.
     """
-    grouped = monthly_records(records).selectExpr(
-        "*", f"IF(supplier IN {MAIN_SUPPLIERS}, supplier, 'other') AS now"
-    )
+    groups = range(len(GROUPS))
+    # Numbering the groups first spares Spark the sort that picking a text value takes.
+    number = " ".join(f"WHEN '{name}' THEN {n}" for n, name in enumerate(MAIN_SUPPLIERS))
+    numbered = records.selectExpr("*", f"CASE supplier_name {number} ELSE {groups[-1]} END AS now")
     consecutive = f"lead(month_start) {BY_MONTH} = add_months(month_start, 1)"
+    following = f"IF({consecutive}, lead(now) {BY_MONTH}, NULL) AS next"
     per_month = aggregate(
-        grouped.selectExpr("*", f"IF({consecutive}, lead(now) {BY_MONTH}, NULL) AS next"),
+        monthly_records(numbered).selectExpr("*", following),
         ["month_start"],
-        _array(f"avg(int(now = '{a}'))" for a in GROUPS) + " AS shares",
-        *[f"count_if(now = '{a}' AND next = '{b}') AS {a}_to_{b}" for a in GROUPS for b in GROUPS],
+        _array(f"avg(int(now = {a}))" for a in groups) + " AS shares",
+        *[f"count_if(now = {a} AND next = {b}) AS from_{a}_to_{b}" for a in groups for b in groups],
     )
 
-    def rate(a: str, b: str) -> str:
-        leaving = " + ".join(f"{a}_to_{other}" for other in GROUPS)
-        return f"coalesce(try_divide(sum({a}_to_{b}), sum({leaving})), {int(a == b)})"
+    def rate(a: int, b: int) -> str:
+        leaving = " + ".join(f"from_{a}_to_{other}" for other in groups)
+        return f"coalesce(try_divide(sum(from_{a}_to_{b}), sum({leaving})), {int(a == b)})"
 
     chain = per_month.selectExpr(
         "max_by(shares, month_start) AS start",
-        _array(_array(rate(a, b) for b in GROUPS) for a in GROUPS) + " AS rates",
+        _array(_array(rate(a, b) for b in groups) for a in groups) + " AS rates",
     ).where("start IS NOT NULL")
-    places = range(len(GROUPS))
-    moved = _array(" + ".join(f"last[{a}] * rates[{a}][{b}]" for a in places) for b in places)
+    moved = _array(" + ".join(f"last[{a}] * rates[{a}][{b}]" for a in groups) for b in groups)
     path = f"""
         aggregate(array_repeat(0, {months_ahead}), array(start),
             (path, _) -> array_append(path, {let("last", "element_at(path, -1)", moved)}))"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.joins import lookup, with_overall
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.ordered import with_running_sum
+from groupmix.operators.ordered import with_running
 from groupmix.plans.history.monthly import complete_records
 from groupmix.plans.models.logistic import fit_logistic
 from groupmix.sources.staging import stage, stage_all
@@ -47,13 +47,15 @@ def predict_switches(records: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     day = f"DATE '{cut_off.isoformat()}'"
     earlier = f"add_months({day}, -{TRAINING_MONTHS})"
     later = f"add_months({day}, {HORIZON_MONTHS})"
+    # Only the latest record of each kind in each of the three periods can matter.
+    era = f"int(extract_date >= {earlier}) + int(extract_date >= {day}) AS era"
+    sightings = aggregate(
+        complete_records(records).where(f"extract_date < {later}").selectExpr("*", era),
+        ["practice_code", "era", "supplier", "pcn_code"],
+        "max(struct(extract_date, src_order)) AS latest",
+    )
     states = stage(
-        aggregate(
-            complete_records(records),
-            ["practice_code"],
-            f"{_state(earlier, day)} AS past",
-            f"{_state(day, later)} AS present",
-        )
+        aggregate(sightings, ["practice_code"], f"{_state(1)} AS past", f"{_state(2)} AS present")
     )
     past, present = stage_all(*[_with_features(states, state) for state in ("past", "present")])
     model = fit_logistic(past, "switched", _FEATURES)
@@ -73,7 +75,7 @@ def area_under_roc(predictions: DataFrame) -> DataFrame:
         "count_if(outcome) AS n_true",
         "count_if(NOT outcome) AS n_false",
     )
-    ranked = with_running_sum(tallies, ["predictor"], ["score"], "false_so_far", "n_false")
+    ranked = with_running(tallies, ["predictor"], ["score"], sums={"false_so_far": "n_false"})
     wins = "sum(n_true * (false_so_far - n_false / 2))"
     return aggregate(
         ranked,
@@ -84,16 +86,14 @@ def area_under_roc(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _state(day: str, horizon: str) -> str:
-    """SQL for a practice as last reported before ``day``, and whether it differs by ``horizon``."""
-    order = "struct(extract_date, src_order)"
-    before = f"FILTER (WHERE extract_date < {day})"
-    after = f"FILTER (WHERE extract_date >= {day} AND extract_date < {horizon})"
+def _state(era: int) -> str:
+    """SQL for a practice as last reported before a period, and whether it differs at its end."""
+    before, during = f"FILTER (WHERE era < {era})", f"FILTER (WHERE era = {era})"
     return f"""struct(
-        max_by(supplier, {order}) {before} AS supplier,
-        max_by(pcn_code, {order}) {before} AS pcn_code,
+        max_by(supplier, latest) {before} AS supplier,
+        max_by(pcn_code, latest) {before} AS pcn_code,
         min(supplier) {before} != max(supplier) {before} AS has_changed,
-        max_by(supplier, {order}) {after} != max_by(supplier, {order}) {before} AS switched)"""
+        max_by(supplier, latest) {during} != max_by(supplier, latest) {before} AS switched)"""
 
 
 def _with_features(states: DataFrame, state: str) -> DataFrame:

@@ -90,7 +90,8 @@ def reconcile(memberships: DataFrame, records: DataFrame) -> DataFrame:
             WHEN listed_area != sub_icb THEN 'area_differs'
             ELSE 'agrees'
         END AS status"""
-    return sheet.join(latest_records(records), "practice_code", "full").selectExpr(
+    latest = latest_records(records, steady=["supplier", "pcn_code", "sub_icb"])
+    return sheet.join(latest, "practice_code", "full").selectExpr(
         "practice_code",
         status,
         "coalesce(n_listed, 0) AS n_current",

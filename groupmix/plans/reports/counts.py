@@ -46,8 +46,8 @@ def publish_counts(
     A practice with several current memberships cannot be placed in one network. Its rows go to the
     quarantine; with ``strict``, the run stops instead, before anything is written.
     """
-    require_columns(memberships, "memberships", MEMBERSHIP_COLUMNS)
-    require_columns(records, "supplier_records", RECORD_COLUMNS)
+    require_columns(memberships.columns, "memberships", MEMBERSHIP_COLUMNS)
+    require_columns(records.columns, "supplier_records", RECORD_COLUMNS)
     offenders = conflicting_memberships(memberships)
     if strict and (example := offenders.select("practice_code").first()) is not None:
         raise DuplicateMembershipError(f"Practice {example[0]!r} has several current memberships")

@@ -1,14 +1,19 @@
 """CSV files on the shared file system, with their order kept."""
 
+import csv
+import io
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.ordered import with_running_sum
+from groupmix.sources.files import open_in_task
 from groupmix.sources.folders import concatenate, list_folder, scratch_folder
-from groupmix.sources.staging import stage
 from groupmix.sources.tables import require_columns
 from groupmix.sources.tabular import MISSING_MARKERS
 
@@ -16,6 +21,7 @@ from groupmix.sources.tabular import MISSING_MARKERS
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -37,16 +43,28 @@ def write_csv_folder(
 def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
     """Read ``columns``, each mapped to its header, as text from a folder of CSV files.
 
-    ``src_order`` sorts the records by file name and then position. Missing markers become null.
-    Types are not inferred, since codes such as ``0902`` and ``425E1`` look like numbers. A file
-    whose header differs from the others' is an error and is never read by position.
+    Each file may have its columns in its own order. ``src_order`` sorts the records by file name
+    and then position. Missing markers become null. Types are not inferred, since codes such as
+    ``0902`` and ``425E1`` look like numbers.
     """
-    records = spark.read.csv(folder, multiLine=True, enforceSchema=False, **_DIALECT)
-    require_columns(records, folder, columns.values())
+    # Spark binds columns by position, so files are read in groups that have the same header.
+    files = spark.read.format("binaryFile").load(folder).where("length > 0")
+    headed = files.select("path", F.arrow_udf(_first_records, "array<string>")("path").alias("header"))
+    layouts = defaultdict(list)
+    for path, header in headed.collect():
+        if header:
+            layouts[tuple(header)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+
     # Quoted line breaks make a file unsplittable, so one task numbers all its records in order.
-    values = [f"`{header}` AS `{name}`" for name, header in columns.items()]
-    order = "struct(_metadata.file_path, monotonically_increasing_id() AS position) AS src_order"
-    return records.selectExpr(*values, order).replace(list(MISSING_MARKERS), None, list(columns))
+    order = "struct(_metadata.file_name, monotonically_increasing_id() AS position) AS src_order"
+    scans = []
+    for header, paths in (layouts or {tuple(columns.values()): []}).items():
+        require_columns(header, paths[0] if paths else folder, columns.values())
+        schema = ", ".join(f"_{place} string" for place in range(len(header)))
+        values = [f"_{header.index(title)} AS `{name}`" for name, title in columns.items()]
+        records = spark.read.csv(paths, schema, multiLine=True, **_DIALECT)
+        scans.append(records.selectExpr(*values, order))
+    return reduce(DataFrame.union, scans).replace(list(MISSING_MARKERS), None, list(columns))
 
 
 def write_single_file(records: DataFrame, file: str, order_by: Sequence[str]) -> None:
@@ -64,19 +82,40 @@ def write_single_file(records: DataFrame, file: str, order_by: Sequence[str]) ->
 def read_raw_records(spark: SparkSession, file: str) -> DataFrame:
     """``(record_no, record)``: the raw text of each record of a CSV file, numbered from 0.
 
-    The file is read in splits. A line starts a record if the quotes before it are balanced.
+    A line starts a record if an even number of quotes precede it. The file is read in splits, each
+    of which counts its records both ways, since it may begin inside a quoted field. One row per
+    split is then enough to settle which way holds.
     """
     lines = spark.read.text(file, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
         "value AS line",
-        "struct(_metadata.file_block_start, monotonically_increasing_id() AS position) AS place",
-        """length(value) - length(replace(value, '"')) AS n_quotes""",
+        """length(value) - length(replace(value, '"')) AS quotes""",
+    )
+    so_far = "OVER (PARTITION BY split ORDER BY place)"
+    lines = lines.selectExpr("*", f"(sum(quotes) {so_far} - quotes) & 1 AS odd")
+
+    in_file = "OVER (PARTITION BY file_path ORDER BY split)"
+    splits = aggregate(
+        lines,
+        ["file_path", "split"],
+        f"(sum(sum(quotes)) {in_file} - sum(quotes)) & 1 AS inside",
+        "array(count_if(odd = 0), count_if(odd = 1)) AS starts",
+    ).selectExpr("split", "inside", f"sum(starts[inside]) {in_file} - starts[inside] AS earlier")
+
+    counted = lines.selectExpr("*", f"array(sum(1 - odd) {so_far}, sum(odd) {so_far}) AS starts")
+    numbered = counted.join(splits, "split").selectExpr(
+        "earlier + starts[inside] - 1 AS record_no", "struct(split, place, line) AS piece"
     )
-    lines = stage(lines)
-    if lines.where("n_quotes & 1 = 1").isEmpty():
-        numbered = with_running_sum(lines, [], ["place"], "nth", "1")
-        return numbered.selectExpr("nth - 1 AS record_no", "line AS record")
-
-    quoted = stage(with_running_sum(lines, [], ["place"], "so_far", "n_quotes"))
-    numbered = with_running_sum(quoted, [], ["place"], "nth", "int((so_far - n_quotes) & 1 = 0)")
-    joined = r"array_join(sort_array(collect_list(struct(place, line))).line, '\n') AS record"
-    return aggregate(numbered, ["nth"], joined).selectExpr("nth - 1 AS record_no", "record")
+    joined = r"array_join(sort_array(collect_list(piece)).line, '\n') AS record"
+    return aggregate(numbered, ["record_no"], joined)
+
+
+def _first_records(paths: pa.Array) -> pa.Array:
+    def first_record(uri: str) -> list[str]:
+        file_system, path = open_in_task(uri)
+        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", newline="") as text:
+            return next(filter(None, csv.reader(text)), [])
+
+    return pa.array(map(first_record, paths.to_pylist()), pa.list_(pa.string()))

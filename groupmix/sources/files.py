@@ -22,7 +22,7 @@ def write_files(chunks: DataFrame, folder: str) -> None:
     uri = make_folder(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _file_system(uri)
+        file_system, root = open_in_task(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         n_files = 0
         for name, pieces in groupby(rows, key=itemgetter(0)):
@@ -46,7 +46,8 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a Hadoop URI, for Python code on an executor."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

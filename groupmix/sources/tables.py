@@ -1,6 +1,6 @@
 """The loaded input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +43,8 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def require_columns(table: DataFrame, name: str, columns: Iterable[str]) -> None:
-    """Raise :class:`MissingColumnsError`, naming all that are absent, unless ``table`` has them."""
-    missing = [column for column in columns if column not in table.columns]
+def require_columns(present: Collection[str], name: str, needed: Iterable[str]) -> None:
+    """Raise :class:`MissingColumnsError` about input ``name`` if it lacks any needed columns."""
+    missing = [column for column in needed if column not in present]
     if missing:
         raise MissingColumnsError(f"{name} lacks the columns {', '.join(missing)}")

@@ -22,7 +22,8 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_RowReader = Callable[[bytes], Iterator[dict[int, str]]]
+# Gives a file's rows, each as its texts by column.
+_RowReader = Callable[[bytes], Iterator[dict]]
 
 
 def scan_csv(content: str, columns: Mapping[str, str], optional: Collection[str] = ()) -> Column:

@@ -5,29 +5,35 @@ import posixpath
 import zipfile
 from collections.abc import Iterator
 from string import digits
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
+
+_CHUNK_BYTES = 1 << 16
 
 
 class MissingSheetError(Exception):
     """The workbook has no sheet of that name."""
 
 
-def sheet_rows(workbook: bytes, sheet_name: str) -> Iterator[dict[int, str]]:
-    """Each row that has a value, as the non-empty texts by column number from 0.
+def sheet_rows(workbook: bytes, sheet_name: str) -> Iterator[dict[str, str]]:
+    """Each row that has a value, as the non-empty texts by column letters.
 
     Rich text is joined, and numbers and dates are given as stored. Cells are placed by their
     address, because writers leave out empty ones.
     """
     with zipfile.ZipFile(io.BytesIO(workbook)) as package:
         sheet_part, strings_part = _locate_parts(package, sheet_name)
-        items = _elements(package, strings_part, "si") if strings_part else ()
-        shared = [_string(item) for item in items]
-        for row in _elements(package, sheet_part, "row"):
-            texts, column = {}, -1
+        shared = list(map(_string, _children(package, strings_part, "*"))) if strings_part else []
+        for row in _children(package, sheet_part, "*/{*}sheetData"):
+            namespace = row.tag.removesuffix("row")
+            texts, column = {}, ""
             for cell in row:
-                address = cell.get("r")
-                column = _column_number(address) if address else column + 1
-                if text := _cell_text(cell, shared):
+                column = cell.get("r", "").rstrip(digits) or _next_column(column)
+                kind, text = cell.get("t"), cell.findtext(namespace + "v")
+                if kind == "inlineStr":
+                    text = _string(cell)
+                elif kind == "s" and text:
+                    text = shared[int(text)]
+                if text:
                     texts[column] = text
             if texts:
                 yield texts
@@ -36,56 +42,47 @@ def sheet_rows(workbook: bytes, sheet_name: str) -> Iterator[dict[int, str]]:
 def _locate_parts(package: zipfile.ZipFile, sheet_name: str) -> tuple[str, str | None]:
     """The paths of the sheet and of the shared strings, from the workbook's relationships."""
     targets, strings_part = {}, None
-    for link in _elements(package, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _children(package, "xl/_rels/workbook.xml.rels", "*"):
         path = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
         targets[link.get("Id")] = path
         if link.get("Type", "").endswith("/sharedStrings") and path in package.namelist():
             strings_part = path
-    for sheet in _elements(package, "xl/workbook.xml", "sheet"):
+    for sheet in _children(package, "xl/workbook.xml", "*/{*}sheets"):
         if sheet.get("name") == sheet_name:
             (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
             return targets[link_id], strings_part
     raise MissingSheetError(sheet_name)
 
 
-def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream a part's elements of one local name, freeing each after use."""
-    qualified = "}" + name
+def _children(package: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of a part, holding only a chunk's worth at a time."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with package.open(part) as xml:
-        for _, element in iterparse(xml):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element
-                element.clear()
-
-
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
-    for child in cell:
-        name = _local_name(child)
-        if name == "is":
-            return _string(child)
-        if name == "v" and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
-    return None
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _string(item: Element) -> str:
-    """The text of a string item or run, leaving out formatting and phonetic hints."""
+    """The text in a cell, string or run, leaving out formatting and phonetic hints."""
     text = ""
     for child in item:
-        name = _local_name(child)
+        name = child.tag.rpartition("}")[2]
         if name == "t":
             text += child.text or ""
-        elif name == "r":
+        elif name in ("is", "r"):
             text += _string(child)
     return text
 
 
-def _local_name(element: Element) -> str:
-    return element.tag.rpartition("}")[2]
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip(digits):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+def _next_column(letters: str) -> str:
+    """Where a cell without an address goes: A after nothing, then B, and AA after Z."""
+    if letters.endswith("Z"):
+        return _next_column(letters[:-1]) + "A"
+    return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"

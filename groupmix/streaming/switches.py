@@ -32,44 +32,38 @@ def track_switches(records: DataFrame, store: Store, every: str | None = None) -
 
 
 def _add_batch(batch: DataFrame, store: Store, version: Version) -> None:
-    arrived = version.write(_HISTORY.name, batch.distinct())
-    context = version.write("context", _stored_context(arrived, store))
-    stretch = aggregate(
-        arrived.selectExpr(*_RECORD, "false AS leads_in").unionByName(context),
-        _RECORD,
-        "bool_or(leads_in) AS leads_in",
+    context = _stored_context(batch, store, version)
+    fresh = version.write(_HISTORY.name, batch.join(context, "src_order", "left_anti").distinct())
+    stretch = fresh.selectExpr(*_RECORD, "true AS is_new").union(
+        context.selectExpr(*_RECORD, "false")
     )
-    compared = with_previous(stretch, ["practice_code"], ["src_order"], from_supplier="to_supplier")
-
-    published = store.read(SWITCHES).selectExpr("src_order", "from_supplier AS published_from")
-    corrections = (
-        compared.where("NOT leads_in")
-        .selectExpr(*_RECORD, "nullif(from_supplier, to_supplier) AS from_supplier")
-        .join(published, "src_order", "left")
-        .where("NOT from_supplier <=> published_from")
-        .drop("published_from")
+    compared = with_previous(
+        stretch, _LAST.keys, ["src_order"], from_supplier="to_supplier", follows_new="is_new"
     )
-    last = last_per_key(arrived.unionByName(context.drop("leads_in")), _LAST.keys, ["src_order"])
+    # A stored record needs correcting only if a new one has come directly before it.
+    changes = compared.where("IF(is_new, from_supplier != to_supplier, follows_new)")
+    entries = changes.drop("is_new", "follows_new")
+    last = last_per_key(stretch.drop("is_new"), _LAST.keys, ["src_order"], steady=["to_supplier"])
     side_by_side(
         store.spark,
-        lambda: store.merge(version, SWITCHES, corrections, remove_if="from_supplier IS NULL"),
+        lambda: store.merge(version, SWITCHES, entries, remove_if="from_supplier = to_supplier"),
         lambda: store.merge(version, _LAST, last),
     )
 
 
-def _stored_context(arrived: DataFrame, store: Store) -> DataFrame:
-    """Per practice, the stored record that ``leads_in`` to its first new one, and any later ones.
+def _stored_context(batch: DataFrame, store: Store, version: Version) -> DataFrame:
+    """Per practice of the batch, the stored record before its first arrival and any later ones.
 
     The history is read only if some practice's records came out of order.
     """
-    practice = ["practice_code"]
-    starts = aggregate(arrived, practice, "min(src_order) AS first_new")
-    known = store.read(_LAST).join(starts, practice)
-    context = known.where("src_order < first_new").selectExpr(*_RECORD, "true AS leads_in")
-    disordered = known.where("src_order >= first_new").select(*practice, "first_new")
+    practice = list(_LAST.keys)
+    starts = aggregate(batch, practice, "min(src_order) AS first_arrival")
+    known = version.write("known", store.read(_LAST).join(starts, practice))
+    earlier = "src_order < first_arrival"
+    disordered = known.where(f"NOT {earlier}").select(*practice, "first_arrival")
     if disordered.isEmpty():
-        return context
+        return known
     history = lookup(store.read(_HISTORY), disordered, practice)
-    before = last_per_key(history.where("src_order < first_new"), practice, ["src_order"])
-    around = before.unionByName(history.where("src_order >= first_new"))
-    return context.unionByName(around.selectExpr(*_RECORD, "src_order < first_new AS leads_in"))
+    before = last_per_key(history.where(earlier), practice, ["src_order"], steady=["to_supplier"])
+    around = before.unionByName(history.where(f"NOT {earlier}"))
+    return version.write("context", known.where(earlier).unionByName(around))

@@ -1,3 +1,3 @@
-from tests.support.fixtures import pytest_addoption, pytest_generate_tests, spark, tables
+from tests.support.fixtures import pytest_generate_tests, spark, tables
 
-__all__ = ["pytest_addoption", "pytest_generate_tests", "spark", "tables"]
+__all__ = ["pytest_generate_tests", "spark", "tables"]

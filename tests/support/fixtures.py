@@ -1,7 +1,12 @@
-"""The Spark session, and the sets of tables that every job is checked on."""
+"""The Spark session, and the sets of tables that every job is checked on.
+
+TEST_TABLES may list other sets: folders under TEST_DATA_DIR, ``empty``, and ``awkward`` with an
+optional seed, as in ``awkward7``.
+"""
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,18 +15,9 @@ from tests.support.awkward import awkward_rows
 from tests.support.tables import Tables, write_tables
 
 
-def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        default="awkward,sf0.01",
-        help="Sets of tables to check the jobs on: folders under TEST_DATA_DIR, 'empty', and "
-        "'awkward' with an optional seed, such as 'awkward7'.",
-    )
-
-
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables").split(",")
+        names = os.environ.get("TEST_TABLES", "awkward,sf0.01").split(",")
         metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
@@ -41,7 +37,9 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    # Cut large keys into slices even though the tables are small.
+    with patch("groupmix.operators.ordered.MIN_SLICE_ROWS", 24):
+        yield session
 
 
 @pytest.fixture(scope="session")

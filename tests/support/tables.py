@@ -95,7 +95,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _sort_key(row: tuple):
     exact = [value for value in row if not isinstance(value, float)]
     shown = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in exact]
-    return shown, [round(value, 4) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return shown, [round(value, 4) for value in floats], floats
 
 
 def _same(got, wanted) -> bool:

@@ -117,7 +117,7 @@ def test_layers_hold_the_counted_features(spark, tables, bundles, tmp_path):
     ]
     corners = {tuple(map(float, point * 2)) for *_, points in mapped for point in points}
     both = spark.createDataFrame(list(corners), "lon double, lat double, x double, y double")
-    grid = {(lon, lat): (x, y) for lon, lat, x, y in tuples(to_grid(both, ("x", "y")))}
+    grid = {(lon, lat): (x, y) for lon, lat, x, y in tuples(to_grid(both))}
     expected = []
     for bundle, number, code, points in mapped:
         emis, tpp = bundle.counts[code, "EMIS"], bundle.counts[code, "TPP"]

@@ -4,7 +4,6 @@ import json
 import math
 import random
 from collections import defaultdict
-from itertools import pairwise
 
 import pytest
 
@@ -56,13 +55,13 @@ GROUPS = {
 @pytest.fixture(scope="module")
 def unions(spark):
     rows = [
-        (group, shape_id, 1, ring_no, *map(float, (*start, *end)))
+        (group, shape_id, 1, ring_no, [(float(x), float(y)) for x, y in ring])
         for group, polygons in GROUPS.items()
         for shape_id, rings in enumerate(polygons)
         for ring_no, ring in enumerate(rings, 1)
-        for start, end in pairwise(ring)
     ]
-    columns = ["group", "shape_id", "polygon_no", "ring_no", "x0", "y0", "x1", "y1"]
+    columns = "group string, shape_id int, polygon_no int, ring_no int, "
+    columns += "ring array<struct<x: double, y: double>>"
     merged = dissolve(spark.createDataFrame(rows, columns)).collect()
     return {row.group: (row.parts, row.area) for row in merged}
 
