@@ -5,9 +5,9 @@ from groupmix.incremental.membership_register import merge_snapshots
 from groupmix.incremental.staged_bundles import load_new_bundles
 from groupmix.plans import refresh
 from groupmix.plans.acquisition import fetches, links, packing
-from groupmix.plans.bundles import contents, images, releases, reports
+from groupmix.plans.bundles import archive_folder, contents, fallback, images, releases, reports
 from groupmix.plans.history import backfill, monthly, networks, sketches
-from groupmix.plans.maps import coverage, layer, neighbours, premises, shapes
+from groupmix.plans.maps import coverage, layer, neighbours, premises, shapes, tiles
 from groupmix.plans.models import forecast, imputation, segments, switching
 from groupmix.plans.quality import memberships, records
 from groupmix.plans.reports import areas, counts, mapping_files, practices
@@ -36,12 +36,14 @@ _JOBS = (
     reports.bundle_supplier_counts,
     reports.bundle_map_layer,
     reports.bundle_run_status,
-    releases.missing_input_fallback,
+    fallback.missing_input_fallback,
+    fallback.bundle_status_with_fallback,
     releases.release_count_changes,
     releases.source_header_drift,
     images.coverage_map_images,
     counts.pcn_supplier_counts,
     counts.publish_counts_csv,
+    counts.pcn_counts_by_usual_name,
     counts.supplier_totals,
     practices.practice_supplier_register,
     practices.patient_weighted_share,
@@ -60,6 +62,7 @@ _JOBS = (
     coverage.supplier_land_coverage,
     coverage.dissolve_area_outlines,
     coverage.coverage_raster,
+    tiles.coverage_tiles,
     neighbours.pcn_neighbours,
     neighbours.share_hot_spots,
     neighbours.supplier_territories,
@@ -90,8 +93,11 @@ _JOBS = (
 
 BATCH_JOBS = {job.__name__: job for job in _JOBS}
 
-# Like a batch job, but its data folder holds CSV files and not tables.
-FOLDER_JOBS = {"csv_folder_latest_supplier": mapping_files.latest_in_csv_folder}
+# Like batch jobs, but their data folder holds raw files and not tables.
+FOLDER_JOBS = {
+    "process_archive_folder": archive_folder.process_archive_folder,
+    "csv_folder_latest_supplier": mapping_files.latest_in_csv_folder,
+}
 
 # These keep a store up to date. Each is listed with the tables that it takes.
 MERGES = {

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from groupmix.catalog import BATCH_JOBS, FOLDER_JOBS, MERGES, STREAMS
+from groupmix.session import session_builder
 from groupmix.sources.store import Store
 from groupmix.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 
@@ -24,7 +25,7 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, run = options.pop("job"), options.pop("run")
-    run(SparkSession.builder.appName(f"groupmix {name}").getOrCreate(), name, **options)
+    run(session_builder(f"groupmix {name}").getOrCreate(), name, **options)
 
 
 def _run_batch(spark: SparkSession, name: str, data_dir: str, output_dir: str, **options) -> None:

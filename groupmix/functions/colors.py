@@ -10,7 +10,15 @@ N_COLORS = 256
 # Evenly spaced stops of the cool-to-warm scale of Moreland, "Diverging Color Maps for Scientific
 # Visualization" (2009).
 BLUE_TO_RED = (
-    "#3B4CC0", "#6282EA", "#8DB0FE", "#B8D0F9", "#DDDDDD", "#F5C4AD", "#F49A7B", "#DE604D", "#B40426",
+    "#3B4CC0",
+    "#6282EA",
+    "#8DB0FE",
+    "#B8D0F9",
+    "#DDDDDD",
+    "#F5C4AD",
+    "#F49A7B",
+    "#DE604D",
+    "#B40426",
 )
 
 
@@ -45,3 +53,8 @@ def palette(stops: Sequence[str] = BLUE_TO_RED) -> list[list[float]]:
         pairs = zip(colors[below], colors[below + 1])
         steps.append([(low + (high - low) * (place - below)) / 255 for low, high in pairs])
     return steps
+
+
+def palette_bytes(stops: Sequence[str] = BLUE_TO_RED) -> list[bytes]:
+    """The same steps with a byte per channel, as pictures store them."""
+    return [bytes(round(255 * channel) for channel in color) for color in palette(stops)]

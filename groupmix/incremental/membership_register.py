@@ -6,14 +6,13 @@ from groupmix.incremental.staged_bundles import unseen_bundles
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.ordered import with_previous
-from groupmix.plans.bundles.inputs import RELEASE_ORDER, input_rows
+from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, input_rows
 from groupmix.plans.bundles.reports import check_bundles
 from groupmix.plans.members import current_rows
 from groupmix.sources.staging import side_by_side, stage
 from groupmix.sources.store import Store, Table
 
 _PRACTICE = ("publisher_id", "practice_code")
-_SNAPSHOT = ("publisher_id", *RELEASE_ORDER)
 _PLACE = "struct(created_at, bundle_id)"
 
 REGISTER = Table(
@@ -43,7 +42,7 @@ def merge_snapshots(bundles: DataFrame, store: Store) -> None:
     ledger = store.read(LEDGER)
     checked = check_bundles(unseen_bundles(bundles, ledger), ["sheet"])
     valid = checked.where("status = 'ok'")
-    listed = current_rows(input_rows(valid, "sheet", _SNAPSHOT)).where("practice_code IS NOT NULL")
+    listed = current_rows(input_rows(valid, "sheet", RELEASE)).where("practice_code IS NOT NULL")
     listings = listed.drop("row_no", "end_date")
 
     publishers = stage(_affected_publishers(valid, ledger))
@@ -51,7 +50,7 @@ def merge_snapshots(bundles: DataFrame, store: Store) -> None:
     register = lookup(practices, publishers, ["publisher_id"]).selectExpr(
         *practices.columns, "last_bundle_id = final_bundle_id AS is_active"
     )
-    entries = checked.select(*_SNAPSHOT, "status")
+    entries = checked.select(*RELEASE, "status")
     with store.new_version() as version:
         side_by_side(
             store.spark,
@@ -67,8 +66,8 @@ def skipped_bundles(store: Store) -> DataFrame:
 
 def _affected_publishers(valid: DataFrame, ledger: DataFrame) -> DataFrame:
     """The publishers with a new snapshot: their final one, and whether any came too late."""
-    new = valid.selectExpr(*_SNAPSHOT, "true AS is_new")
-    old = ledger.where("status = 'ok'").selectExpr(*_SNAPSHOT, "false AS is_new")
+    new = valid.selectExpr(*RELEASE, "true AS is_new")
+    old = ledger.where("status = 'ok'").selectExpr(*RELEASE, "false AS is_new")
     first_new = f"min({_PLACE}) FILTER (WHERE is_new)"
     last_old = f"max({_PLACE}) FILTER (WHERE NOT is_new)"
     return aggregate(

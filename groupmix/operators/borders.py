@@ -17,7 +17,7 @@ _ENDS = ["x0", "y0", "x1", "y1"]
 
 
 def shared_segments(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(code, footprint)`` of the codes with an outline, and the ``(a, b, x0, y0, x1, y1)`` shared.
+    """``(code, footprint)`` of codes with an outline, and the ``(a, b, x0, y0, x1, y1)`` shared.
 
     ``features`` holds ``feature_id, code, geometry``. Footprint ``a`` is less than ``b``, except
     that a footprint of several codes also shares its segments with itself. Rows may repeat.

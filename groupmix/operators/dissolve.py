@@ -5,6 +5,8 @@ polygons are merged on their own, a crowded tile's in several steps. The artific
 tiles then cancel out, so that only the finished outline is ever gathered per group.
 """
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -128,13 +130,11 @@ def _axis_parallel_remainder(edges: DataFrame) -> DataFrame:
 
 
 def _union(lots: pa.Array, sides: pa.Array, tile_xs: pa.Array, tile_ys: pa.Array) -> pa.Array:
-    polygons = _matrices(lots.flatten())
-    stops = np.cumsum(lots.value_lengths()).tolist()
-    tiles = zip(sides.to_pylist(), tile_xs.to_pylist(), tile_ys.to_pylist())
-    unions = [
-        planar.union_in_box(polygons[start:stop], (x * side, y * side, (x + 1) * side, (y + 1) * side))
-        for start, stop, (side, x, y) in zip([0, *stops], stops, tiles)
-    ]
+    polygons = iter(_matrices(lots.flatten()))
+    unions = []
+    for size, side, x, y in np.column_stack([lots.value_lengths(), sides, tile_xs, tile_ys]):
+        tile = (x * side, y * side, (x + 1) * side, (y + 1) * side)
+        unions.append(planar.union_in_box(list(islice(polygons, size)), tile))
     edges = pa.StructArray.from_arrays(list(np.vstack(unions).T), ["ring_no", *_ENDS])
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, unions)], dtype=np.int32), edges)
 

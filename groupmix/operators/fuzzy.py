@@ -43,7 +43,11 @@ def close_names(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _signatures(names: DataFrame, large: DataFrame, edits: list[tuple[int, ...]]) -> DataFrame:
-    """A row per name and ``(i, j, di, dj)``: pieces ``i`` and ``j`` have grown by ``di`` and ``dj``."""
+    """Each name's signatures; in a block that is not large, just one that all its names share.
+
+    An edit ``(i, j, di, dj)`` supposes that pieces ``i`` and ``j`` of some candidate have grown by
+    ``di`` and ``dj`` characters to give the name.
+    """
 
     def start(piece: str) -> str:
         return f"int(({piece}) * size DIV {_N_PIECES})"

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from groupmix.operators.joins import lookup
-from groupmix.operators.keyed import aggregate
+from groupmix.operators.keyed import aggregate, first_per_key
 from groupmix.sources.staging import stage
 
 # The most edges that a task holds in memory at once.
@@ -33,9 +33,11 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         seed = len(passes)
-        both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-        # Rebalancing keeps a node's edges together, but splits those of a hub.
-        ranked = both_ways.hint("rebalance", "src").selectExpr(
+        both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        # Rebalancing keeps a node's edges together, but splits those of a hub. Sorting makes a task
+        # that is run again cut the same blocks, which the rows already read from it rely on.
+        in_order = both_ways.hint("rebalance", "src").sortWithinPartitions("src", "dst")
+        ranked = in_order.selectExpr(
             "*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
         )
         roots = ranked.mapInArrow(
@@ -60,33 +62,30 @@ def hop_counts(edges: DataFrame, starts: DataFrame, block_edges: int = BLOCK_EDG
     """``(node, depth)``: the fewest directed edges from any ``node`` of ``starts``, without limit.
 
     Edges are cut into blocks in the order of their source, so that nodes with similar names, such
-    as the pages of one site, lie together. A pass searches the blocks in which a depth has improved.
+    as the pages of one site, lie together. A pass searches the blocks for which another block has
+    improved a depth.
     """
     kind = edges.schema["src"].dataType.simpleString()
     in_order = edges.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
-    blocks = stage(in_order.selectExpr("*", f"monotonically_increasing_id() DIV {block_edges} AS block"))
-    homes = blocks.selectExpr("src AS node", "block").distinct()
+    block = f"monotonically_increasing_id() DIV {block_edges} AS block"
+    blocks = stage(in_order.selectExpr("*", block))
+    homes = blocks.selectExpr("src AS node", "block AS home").distinct()
 
-    depths = starts.distinct().selectExpr("node", "0 AS depth", "true AS improved")
+    depths = starts.distinct().selectExpr("node", "0 AS depth")
+    seeds = homes.join(depths, "node")
     while True:
-        seeds = homes.join(depths.where("improved"), "node").select("block", "node", "depth")
-        active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+        active = blocks.join(seeds.selectExpr("home AS block").distinct(), "block", "left_semi")
         reached = (
             active.groupBy("block")
-            .cogroup(seeds.toDF("seed_block", "node", "depth").groupBy("seed_block"))
-            .applyInArrow(_local_depths, f"node {kind}, depth int")
+            .cogroup(seeds.groupBy("home"))
+            .applyInArrow(_local_depths, f"node {kind}, depth int, found_in bigint")
         )
-        known = depths.selectExpr("node", "depth", "depth AS before")
-        depths = stage(
-            aggregate(
-                known.unionByName(reached, allowMissingColumns=True),
-                ["node"],
-                "min(depth) AS depth",
-                "NOT min(depth) <=> min(before) AS improved",
-            )
-        )
-        if depths.where("improved").isEmpty():
-            return depths.drop("improved")
+        # Of equal depths the known one, which has no found_in, comes first and stays.
+        both = depths.select("node", "depth").unionByName(reached, allowMissingColumns=True)
+        depths = stage(first_per_key(both, ["node"], ["depth", "found_in"]))
+        seeds = homes.join(depths, "node").where("home != found_in")
+        if seeds.isEmpty():
+            return depths.drop("found_in")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -132,5 +131,10 @@ def _local_depths(edges: pa.Table, seeds: pa.Table) -> pa.Table:
             if successor not in depths or depth + 1 < depths[successor]:
                 depths[successor] = depth + 1
                 heapq.heappush(queue, (depth + 1, successor))
-    nodes = pa.array(depths.keys(), seeds["node"].type)
-    return pa.table({"node": nodes, "depth": pa.array(depths.values(), pa.int32())})
+    return pa.table(
+        {
+            "node": pa.array(depths.keys(), seeds["node"].type),
+            "depth": pa.array(depths.values(), pa.int32()),
+            "found_in": pa.repeat(edges["block"][0], len(depths)),
+        }
+    )

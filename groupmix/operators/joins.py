@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,4 +40,10 @@ def distribute(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Naming the number of partitions stops adaptive execution from merging them for being small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(n_partitions(rows.sparkSession), *keys)
+
+
+def n_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions if the session sets one, and otherwise that of cores."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)

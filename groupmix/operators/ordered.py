@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groupmix.operators.joins import n_partitions
 from groupmix.operators.keyed import aggregate
 
 # A key with fewer rows than about this is not worth cutting.
@@ -58,7 +59,8 @@ def with_running(
         return own.drop("_slice")
 
     # One row per slice of a key that was cut: at most twice _MAX_SLICES rows in all.
-    earlier = "OVER (PARTITION BY _key ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = """OVER (
+        PARTITION BY _key ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     carried = aggregate(
         sliced.where("_was_cut"),
         ["_key", "_slice"],
@@ -80,8 +82,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tup
     spark = rows.sparkSession
     key, place = f"struct({', '.join(keys or ['0'])})", f"struct({', '.join(order_by)})"
     keyed = rows.selectExpr("*", f"{key} AS _key", f"{place} AS _place", "0 AS _slice")
-    n_slices = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    cuts = _cuts(keyed, n_slices)
+    cuts = _cuts(keyed, min(2 * n_partitions(spark), _MAX_SLICES))
     found = cuts.toArrow()
     if found.num_rows == 0:
         return keyed.drop("_key", "_place"), False

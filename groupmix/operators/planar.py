@@ -79,7 +79,8 @@ def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     lows = np.array([shell.min(axis=0) for (shell,) in polygons]).reshape(-1, 2)
     highs = np.array([shell.max(axis=0) for (shell,) in polygons]).reshape(-1, 2)
     for hole in (ring for area, ring in by_area if area < 0):
-        boxes = np.flatnonzero(((lows <= hole.min(axis=0)) & (hole.max(axis=0) <= highs)).all(axis=1))
+        fits = (lows <= hole.min(axis=0)) & (hole.max(axis=0) <= highs)
+        boxes = np.flatnonzero(fits.all(axis=1))
         if len(boxes):
             around = (i for i in boxes[:-1] if _encloses(polygons[i][0], hole[:2].mean(axis=0)))
             polygons[next(around, boxes[-1])].append(hole)

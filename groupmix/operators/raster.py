@@ -11,26 +11,15 @@ def scanline_spans(segments: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The runs of cells whose centres lie in each shape: ``ids, cell_y, first_x, last_x``.
 
     ``segments`` holds ``polygon_no, ring_no, x0, y0, x1, y1`` in units of one cell, so that cell
-    ``(i, j)`` has its centre at ``(i + 0.5, j + 0.5)``. A centre is in a polygon if it is inside the
-    first ring and inside no other. The work follows the length of the outline, not the area.
+    ``(i, j)`` has its centre at ``(i + 0.5, j + 0.5)``. A centre is in a polygon if it is inside
+    the first ring and inside no other. The work follows the length of the outline, not the area.
     """
     polygon = [*ids, "polygon_no"]
-    crossing = segments.selectExpr(
-        *polygon,
-        *("ring_no", "x0", "y0", "x1", "y1"),
-        "int(ceil(least(y0, y1) - 0.5D)) AS first_y",
-        "int(ceil(greatest(y0, y1) - 0.5D)) - 1 AS last_y",
-    )
-    crossings = (
-        distribute(crossing, polygon)
-        .selectExpr("*", "explode(IF(first_y <= last_y, sequence(first_y, last_y), NULL)) AS cell_y")
-        .selectExpr(
-            *polygon,
-            "ring_no",
-            "cell_y",
-            "int(ceil(x0 + (cell_y + 0.5D - y0) / (y1 - y0) * (x1 - x0) - 0.5D)) AS first_x",
-        )
-    )
+    first_y, last_y = "int(ceil(least(y0, y1) - 0.5D))", "int(ceil(greatest(y0, y1) - 0.5D)) - 1"
+    lines = f"explode(IF({first_y} <= {last_y}, sequence({first_y}, {last_y}), NULL)) AS cell_y"
+    next_cell = "int(ceil(x0 + (cell_y + 0.5D - y0) / (y1 - y0) * (x1 - x0) - 0.5D)) AS first_x"
+    crossings = distribute(segments, polygon).selectExpr("*", lines).selectExpr("*", next_cell)
+
     # Crossings of a ring alternately enter and leave it. Entering adds 1 for the first ring and 2
     # for a hole, so the running depth is 1 exactly where the polygon is.
     line = ", ".join([*polygon, "cell_y"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.dates import utc_monday
 from groupmix.functions.urls import download_name, host
-from groupmix.operators.keyed import aggregate
+from groupmix.operators.keyed import aggregate, last_per_key
 from groupmix.operators.ordered import with_previous, with_running
 from groupmix.sources.staging import stage
 from groupmix.sources.tables import read_table, read_tables
@@ -13,19 +13,25 @@ SUCCEEDED = "status < 400"
 REFUSED = "status = 403"
 
 
-def latest_responses(
-    tries: DataFrame, id_column: str, content: str, wanted: DataFrame | None = None
-) -> DataFrame:
+def current_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Each URL's newest try, if that succeeded and has content. Older tries never stand in.
 
     The tries are chosen from the URL and id columns alone, and only among the ``url`` values of
-    ``wanted`` if that is given, so that no content is sorted or compared.
+    ``wanted`` if that is given, so that no page is sorted or compared.
     """
-    newest = aggregate(tries, ["url"], f"max({id_column}) AS {id_column}")
+    tries = pages.selectExpr("url", "page_id", f"{wanted is None} AS is_wanted")
     if wanted is not None:
-        newest = newest.join(wanted.select("url").distinct(), "url")
-    usable = tries.where(f"{SUCCEEDED} AND {content} IS NOT NULL")
-    return usable.join(newest, id_column, "left_semi")
+        tries = tries.union(wanted.selectExpr("url", "NULL", "true"))
+    newest = aggregate(tries, ["url"], "max(page_id) AS page_id", "bool_or(is_wanted) AS is_wanted")
+    usable = pages.where(f"{SUCCEEDED} AND html IS NOT NULL")
+    return usable.join(newest.where("is_wanted"), "page_id", "left_semi")
+
+
+def current_downloads(downloads: DataFrame) -> DataFrame:
+    """``(url, download_id)`` of each URL's newest try, if that succeeded and has a body."""
+    tries = downloads.selectExpr("*", f"{SUCCEEDED} AND body IS NOT NULL AS usable")
+    newest = last_per_key(tries, ["url"], ["download_id"])
+    return newest.where("usable").select("url", "download_id")
 
 
 def all_tries(pages: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from groupmix.functions.sql import once
 from groupmix.functions.urls import last_segment, resolve_url, without_fragment
 from groupmix.operators.graph import hop_counts
 from groupmix.operators.joins import distribute, lookup, spread
-from groupmix.plans.acquisition.fetches import SUCCEEDED, latest_responses
+from groupmix.plans.acquisition.fetches import SUCCEEDED, current_pages
 from groupmix.sources.pages import extract_anchors
 from groupmix.sources.staging import stage
 from groupmix.sources.tables import read_table, read_tables
@@ -91,7 +91,7 @@ def find_mapping_files(
     def follow(trail: DataFrame, origin: str, goal: str) -> DataFrame:
         """Visit ``<origin>_url``, adding ``has_<origin>`` and the ``<goal>_url`` it links to."""
         visits = trail.withColumn("url", without_fragment(f"{origin}_url"))
-        visited = latest_responses(pages, "page_id", "html", visits)
+        visited = current_pages(pages, visits)
         page = ["page_id", "url"]
         found = _first_links(_anchors(visited, page), page, rules).selectExpr(
             "url", f"{goal}_link.href", f"true AS has_{origin}"
@@ -124,7 +124,7 @@ def crawl_editions(
 ) -> DataFrame:
     """One row per page reachable from an index page, with its ``depth`` and any ``file_url``."""
     page = ["page_id", "url"]
-    anchors = _anchors(latest_responses(pages, "page_id", "html"), page)
+    anchors = _anchors(current_pages(pages), page)
     targets = anchors.withColumn("target", resolve_url("url", "href"))
     outgoing = F.collect_set(without_fragment("target")).alias("targets")
     summaries = stage(

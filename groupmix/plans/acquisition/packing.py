@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groupmix.functions.urls import without_fragment
 from groupmix.operators.joins import distribute, lookup
 from groupmix.operators.keyed import aggregate
-from groupmix.plans.acquisition.fetches import latest_responses
+from groupmix.plans.acquisition.fetches import current_downloads
 from groupmix.plans.acquisition.links import LinkRules, find_mapping_files
 from groupmix.plans.bundles.inputs import SHAPES_FILE
 from groupmix.sources.archives import member_contents, zip_members
@@ -81,16 +81,15 @@ def _find_sources(
         1, 'workbook', '{WORKBOOK_ARCHIVE}', workbook_url,
         2, 'shapes', '{SHAPES_FILE}', shapes_url
     ) AS (place, role, member_name, address)"""
-    wanted = stage(
+    wanted = (
         find_mapping_files(publishers, pages, rules)
         .join(publishers, "publisher_id")
         .selectExpr("publisher_id", "status AS search_status", three)
         .withColumn("url", without_fragment("address"))
     )
-    fetched = latest_responses(downloads, "download_id", "body", wanted)
     first_missing = "'no_' || min_by(role, place) FILTER (WHERE download_id IS NULL) || '_download'"
     return aggregate(
-        lookup(wanted, fetched.select("url", "download_id"), ["url"], "left"),
+        lookup(wanted, current_downloads(downloads), ["url"], "left"),
         ["publisher_id"],
         "collect_list(struct(place, role, member_name, download_id)) AS members",
         f"coalesce(nullif(min(search_status), 'ok'), {first_missing}) AS reason",

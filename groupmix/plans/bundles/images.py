@@ -1,12 +1,13 @@
 """Each bundle's coverage map as a picture."""
 
+from collections.abc import Iterator
 from copy import deepcopy
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupmix.functions.colors import N_COLORS, palette
+from groupmix.functions.colors import N_COLORS, palette_bytes
 from groupmix.operators.joins import distribute, lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.raster import scanline_spans
@@ -21,7 +22,7 @@ from groupmix.plans.bundles.reports import (
 )
 from groupmix.plans.members import supplier_mix
 from groupmix.sources.canvas import Canvas
-from groupmix.sources.files import write_files
+from groupmix.sources.files import publish_files
 from groupmix.sources.staging import side_by_side, stage
 from groupmix.sources.store import Store
 
@@ -32,6 +33,9 @@ _MARGIN, _HEAD, _LEGEND = 16, 56, 120
 _TOTALS_X = 192
 _POINT_RADIUS = 3
 
+_CAPTION = ["bundle_id", "emis_total", "tpp_total", "n_drawn"]
+_STROKE = ["cell_y", "first_x", "last_x", "color_index"]
+
 
 def coverage_map_images(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pixels: int = MAP_PIXELS
@@ -43,67 +47,48 @@ def coverage_map_images(
 def publish_map_images(
     bundles: DataFrame, output_dir: str | None = None, pixels: int = MAP_PIXELS
 ) -> DataFrame:
-    """Replace ``images/<bundle_id>.png``, their ``index`` and ``problems``; return the index.
+    """Replace ``images/<bundle_id>.png``, ``problems`` and ``images_index``; return the index.
 
     An accepted bundle without usable shapes gets its totals over an empty map.
     """
     checked = check_bundles(bundles.select("bundle_id", "content"))
     mix = stage(supplier_mix(bundle_practices(checked), ["bundle_id"]))
-    layer = stage(bundle_layers(checked, mix))
-    images = stage(draw_maps(layer, headline_totals(checked, mix), pixels=pixels))
-    index = images.selectExpr(
-        "* EXCEPT (content)", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
-    )
+    images = draw_maps(stage(bundle_layers(checked, mix)), headline_totals(checked, mix), pixels)
     with Store(bundles.sparkSession, output_dir).new_version() as version:
-        _, tables = side_by_side(
+        index, _ = side_by_side(
             version.spark,
-            lambda: write_files(images, version.path("images")),
-            lambda: version.write_all(index=index, problems=rejections(checked)),
+            lambda: publish_files(images, version, "images"),
+            lambda: version.write("problems", rejections(checked)),
         )
-    return tables["index"]
+    return index
 
 
-def draw_maps(
-    layer: DataFrame, totals: DataFrame, key: str = "bundle_id", pixels: int = MAP_PIXELS
-) -> DataFrame:
-    """For each row of ``totals``, a PNG as ``file_name`` and ``content``, with ``n_drawn`` shapes.
+def draw_maps(layer: DataFrame, totals: DataFrame, pixels: int = MAP_PIXELS) -> DataFrame:
+    """Per bundle of ``totals``, a PNG as ``file_name`` and ``content``, with ``n_drawn`` shapes.
 
-    Spark fits each layer to a square of ``pixels`` and cuts its shapes into horizontal strokes.
-    Python only paints one picture's strokes, later features on top, and adds the legend.
+    Spark fits each layer to a square of ``pixels``, cuts its shapes into horizontal strokes and
+    sorts them. Python only paints them as they stream past, later features on top.
     """
+    key = ["bundle_id"]
     visible = layer.where("shape IS NOT NULL AND color_index IS NOT NULL")
     width, height = "max(max_easting) - min(min_easting)", "max(max_northing) - min(min_northing)"
     frames = aggregate(
         visible,
-        [key],
+        key,
         "count(*) AS n_drawn",
         "(min(min_easting) + max(max_easting)) / 2 AS mid_x",
         "(min(min_northing) + max(max_northing)) / 2 AS mid_y",
         f"greatest({width}, {height}, 1) / {pixels} AS metres_per_pixel",
     )
-    strokes = aggregate(
-        distribute(_strokes(lookup(visible, frames, [key]), key, pixels), [key]),
-        [key],
-        "collect_list(struct(feature_no, cell_y, first_x, last_x, color_index)) AS strokes",
-    )
-    colors = [bytes(round(255 * channel) for channel in color) for color in palette()]
-
-    @F.arrow_udf("binary")
-    def paint(pictures: pa.Array, emis_totals: pa.Array, tpp_totals: pa.Array) -> pa.Array:
-        jobs = zip(pictures, emis_totals.to_pylist(), tpp_totals.to_pylist())
-        blank = _blank_map(colors, pixels)
-        return pa.array([_paint(deepcopy(blank), *job, colors) for job in jobs], pa.binary())
-
-    described = totals.join(frames.drop("mid_x", "mid_y"), key, "left").fillna({"n_drawn": 0})
-    pictures = distribute(described, [key]).join(strokes.hint("merge"), key, "left")
-    return pictures.select(
-        *described.columns,
-        F.expr(f"{key} || '.png' AS file_name"),
-        paint("strokes", "emis_total", "tpp_total").alias("content"),
-    )
+    captions = totals.join(frames, key, "left").select(*_CAPTION).fillna(0)
+    steps = _strokes(lookup(visible, frames, key), pixels).unionByName(captions, True)
+    in_order = distribute(steps, key).sortWithinPartitions(*key, F.asc_nulls_last("feature_no"))
+    schema = captions.selectExpr("*", "binary(NULL) AS content").schema.toNullable()
+    pictures = in_order.mapInArrow(lambda batches: _paint(batches, pixels), schema)
+    return pictures.selectExpr("*", "bundle_id || '.png' AS file_name")
 
 
-def _strokes(framed: DataFrame, key: str, pixels: int) -> DataFrame:
+def _strokes(framed: DataFrame, pixels: int) -> DataFrame:
     """Runs of pixels, counted from the map's top left corner. A point is drawn as a diamond."""
     reach = f"{_POINT_RADIUS} * metres_per_pixel"
     corners = ", ".join(
@@ -111,7 +96,7 @@ def _strokes(framed: DataFrame, key: str, pixels: int) -> DataFrame:
         for dx, dy in ((1, 0), (0, 1), (-1, 0), (0, -1), (1, 0))
     )
     outline = F.expr(f"IF(size(ring) = 1, array({corners}), ring)")
-    ids = [key, "feature_no", "color_index"]
+    ids = ["bundle_id", "feature_no", "color_index"]
     in_pixels = segments(rings(framed).withColumn("ring", outline)).selectExpr(
         "* EXCEPT (x0, y0, x1, y1)",
         *[f"{pixels / 2}D + ({x} - mid_x) / metres_per_pixel AS {x}" for x in ("x0", "x1")],
@@ -124,7 +109,8 @@ def _blank_map(colors: list[bytes], pixels: int) -> Canvas:
     canvas = Canvas(_MARGIN + pixels + _LEGEND, _HEAD + pixels + _MARGIN)
     bar = _MARGIN + pixels + 24
     for y in range(pixels):
-        canvas.stroke(bar, _HEAD + y, 16, colors[(pixels - 1 - y) * (N_COLORS - 1) // (pixels - 1)])
+        share = 1 - y / (pixels - 1)
+        canvas.stroke(bar, _HEAD + y, 16, colors[round(share * (N_COLORS - 1))])
     for label, y in (("ALL EMIS", 0), ("HALF", pixels // 2 - 5), ("ALL TPP", pixels - 10)):
         canvas.text(bar + 22, _HEAD + y, label)
     canvas.text(_MARGIN, 10, "EMIS PRACTICES (RED):")
@@ -132,13 +118,19 @@ def _blank_map(colors: list[bytes], pixels: int) -> Canvas:
     return canvas
 
 
-def _paint(
-    canvas: Canvas, strokes: pa.ListScalar, emis_total: int, tpp_total: int, colors: list[bytes]
-) -> bytes:
-    if strokes.is_valid:
-        fields = (field.to_numpy().tolist() for field in strokes.values.flatten())
-        for _, y, first_x, last_x, color in sorted(zip(*fields)):
-            canvas.stroke(_MARGIN + first_x, _HEAD + y, last_x - first_x + 1, colors[color])
-    canvas.text(_TOTALS_X, 10, str(emis_total))
-    canvas.text(_TOTALS_X, 28, str(tpp_total))
-    return canvas.to_png()
+def _paint(batches: Iterator[pa.RecordBatch], pixels: int) -> Iterator[pa.RecordBatch]:
+    """Paint strokes until a caption, a row without a colour, finishes the picture."""
+    colors = palette_bytes()
+    blank = _blank_map(colors, pixels)
+    canvas = deepcopy(blank)
+    for batch in batches:
+        strokes = zip(*(batch[name].fill_null(-1).to_numpy().tolist() for name in _STROKE))
+        for row, (y, first_x, last_x, color) in enumerate(strokes):
+            if color >= 0:
+                canvas.stroke(_MARGIN + first_x, _HEAD + y, last_x - first_x + 1, colors[color])
+                continue
+            caption = batch.select(_CAPTION).slice(row, 1)
+            canvas.text(_TOTALS_X, 10, str(caption["emis_total"][0]))
+            canvas.text(_TOTALS_X, 28, str(caption["tpp_total"][0]))
+            yield caption.append_column("content", pa.array([canvas.to_png()]))
+            canvas = deepcopy(blank)

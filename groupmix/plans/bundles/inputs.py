@@ -39,6 +39,7 @@ ROLES = ("sheet", "csv", "shapes")
 
 # A publisher's bundles follow each other in this order.
 RELEASE_ORDER = ("created_at", "bundle_id")
+RELEASE = ("publisher_id", *RELEASE_ORDER)
 
 _FILES = {"sheet": WORKBOOK_FILE, "csv": MAPPING_FILES, "shapes": SHAPES_FILE}
 

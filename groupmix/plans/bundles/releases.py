@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.ordered import with_previous, with_running
-from groupmix.plans.bundles.inputs import RELEASE_ORDER, ROLES, decode_bundles, read_bundles
+from groupmix.operators.ordered import with_previous
+from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, decode_bundles, read_bundles
 from groupmix.plans.bundles.reports import ACCEPTED, REPORT_ROLES, bundle_practices, check_bundles
 from groupmix.plans.members import supplier_counts
 from groupmix.sources.staging import stage
 
-_RELEASE = ("publisher_id", *RELEASE_ORDER)
-_SERIES = ("publisher_id", "role")
-
 
 def release_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what changed in each publisher's report from one accepted bundle to the next."""
@@ -22,7 +19,7 @@ def release_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_releases(bundles: DataFrame) -> DataFrame:
     """One row per cell whose count differs, 0 standing for a cell that one report lacks."""
     checked = check_bundles(bundles, REPORT_ROLES)
-    accepted = checked.where(ACCEPTED).select(*_RELEASE)
+    accepted = checked.where(ACCEPTED).select(*RELEASE)
     pairs = with_previous(accepted, ["publisher_id"], RELEASE_ORDER, previous_bundle_id="bundle_id")
     sides = pairs.dropna().selectExpr("*", "explode(array(previous_bundle_id, bundle_id)) AS side")
     counts = supplier_counts(bundle_practices(checked), ["bundle_id"])
@@ -42,9 +39,10 @@ def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_headers(bundles: DataFrame) -> DataFrame:
     """Files that lack needed headers are compared too, since they are what drift leads to."""
     both = "stack(2, 'sheet', sheet_headers, 'csv', csv_headers) AS (role, headers)"
-    parsed = stage(decode_bundles(bundles, REPORT_ROLES).selectExpr(*_RELEASE, both).dropna())
+    parsed = stage(decode_bundles(bundles, REPORT_ROLES).selectExpr(*RELEASE, both).dropna())
+    series = ["publisher_id", "role"]
     pairs = with_previous(
-        parsed, _SERIES, RELEASE_ORDER, previous_bundle_id="bundle_id", before="headers"
+        parsed, series, RELEASE_ORDER, previous_bundle_id="bundle_id", before="headers"
     )
     differences = """stack(2,
         'added', array_except(headers, before),
@@ -53,26 +51,3 @@ def compare_headers(bundles: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", differences).selectExpr(
         "bundle_id", "role", "explode(changed) AS header", "change", "previous_bundle_id"
     )
-
-
-def missing_input_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each bundle's inputs, substituting the publisher's last usable copy and saying so."""
-    return choose_inputs(decode_bundles(read_bundles(spark, data_dir)))
-
-
-def choose_inputs(decoded: DataFrame) -> DataFrame:
-    """Per bundle and role, whether its ``origin`` is ``own``, ``fallback`` or ``missing``.
-
-    A substitute has passed the same checks, for its needed columns too, as an input of one's own.
-    """
-    sizes = ", ".join(f"'{role}', bigint(array_size({role}_rows))" for role in ROLES)
-    per_role = f"stack({len(ROLES)}, {sizes}) AS (role, n_records)"
-    inputs = stage(decoded.selectExpr(*_RELEASE, per_role))
-    usable = "IF(n_records IS NULL, NULL, struct(created_at, bundle_id, n_records))"
-    return with_running(inputs, _SERIES, RELEASE_ORDER, maxima={"source": usable}).selectExpr(
-        "bundle_id",
-        "role",
-        "IF(source IS NULL, 'missing', IF(n_records IS NULL, 'fallback', 'own')) AS origin",
-        "source.bundle_id AS source_bundle_id",
-        "source.n_records",
-    )

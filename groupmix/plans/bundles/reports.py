@@ -123,12 +123,11 @@ def bundle_layers(checked: DataFrame, mix: DataFrame, key: str = "bundle_id") ->
 
 def bundle_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every bundle, giving the reason that a run would stop or its headline totals."""
-    return validate_bundles(read_bundles(spark, data_dir))
+    return run_summary(check_bundles(read_bundles(spark, data_dir)))
 
 
-def validate_bundles(bundles: DataFrame) -> DataFrame:
+def run_summary(checked: DataFrame) -> DataFrame:
     """One row per bundle. The figures are null unless the bundle is accepted."""
-    checked = check_bundles(bundles.select("bundle_id", "publisher_id", "content"))
     totals = headline_totals(checked, supplier_mix(bundle_practices(checked), ["bundle_id"]))
     statuses = checked.selectExpr(
         "bundle_id", "publisher_id", "status", f"IF({ACCEPTED}, n_current, NULL) AS n_current"

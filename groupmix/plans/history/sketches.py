@@ -17,6 +17,8 @@ _QUANTILE_ACCURACY = 1000
 _COUNTERS = 4096
 _FLOOD_SHARE = 0.0075
 _MOST_FLOODING = 200
+
+_MERGED_AT_ONCE = 1000
 _CODE_COLUMNS = ("practice_code", "pcn_code", "sub_icb")
 
 
@@ -72,12 +74,19 @@ def approx_flooding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_flooding_codes(records: DataFrame) -> DataFrame:
-    """One pass, in which only each task's frequent-items sketches leave the task."""
+    """One pass, in which only frequent-items sketches leave the tasks.
+
+    They are merged in two steps, so that no task has to take in those of all the others.
+    """
+    sketches = [f"approx_top_k_accumulate({name}, {_COUNTERS}) AS {name}" for name in _CODE_COLUMNS]
+    dealt = records.selectExpr("*", f"spark_partition_id() DIV {_MERGED_AT_ONCE} AS lot")
     tops = ", ".join(
-        f"'{name}', approx_top_k({name}, {_MOST_FLOODING}, {_COUNTERS})" for name in _CODE_COLUMNS
+        f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}), {_MOST_FLOODING})"
+        for name in _CODE_COLUMNS
     )
+    lots = aggregate(dealt, ["lot"], "count(*) AS n", *sketches).selectExpr("*", "'all' AS whole")
     return (
-        records.selectExpr("count(*) AS n_total", f"map({tops}) AS tops")
+        aggregate(lots, ["whole"], "sum(n) AS n_total", f"map({tops}) AS tops")
         .selectExpr("n_total", "explode(tops) AS (column_name, top)")
         .selectExpr("n_total", "column_name", "inline(top) AS (code, n_rows)")
         .where(f"code IS NOT NULL AND n_rows >= {_FLOOD_SHARE} * n_total")

@@ -13,7 +13,8 @@ from groupmix.plans.members import (
     supplier_counts,
     supplier_mix,
 )
-from groupmix.plans.reports.crosstab import crosstab, csv_records
+from groupmix.plans.quality.records import find_name_variants
+from groupmix.plans.reports.crosstab import crosstab, csv_records, pivot_counts
 from groupmix.sources.csv_files import read_raw_records, write_single_file
 from groupmix.sources.folders import new_folder
 from groupmix.sources.staging import stage
@@ -76,6 +77,14 @@ def write_report(practices: DataFrame, file: str) -> None:
     write_single_file(csv_records(*crosstab(practices)), file, order_by=["pcn_code"])
 
 
+def pcn_counts_by_usual_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the report as a table with a column per supplier, its spelling variants merged."""
+    memberships, records = read_tables(spark, data_dir, "memberships", "supplier_records")
+    usual = find_name_variants(records).selectExpr("supplier_name AS supplier", "usual_name")
+    practices = lookup(member_suppliers(memberships, records), usual, ["supplier"], "left")
+    return pivot_counts(practices.withColumn("supplier", F.col("usual_name")))
+
+
 def supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each supplier's headline total, and how much of it the map can show."""
     features = read_table(spark, data_dir, "pcn_features")

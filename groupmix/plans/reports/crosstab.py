@@ -1,9 +1,10 @@
 """The published layout: a row per network, and a column per supplier that occurs.
 
-Cells are kept as rows and lists and not pivoted into columns. Every data set in ``scope`` has its
-own suppliers, and Spark cannot tell apart columns whose names differ only in case.
+Cells are kept as lists, and become columns only on request. Every data set in ``scope`` has its own
+suppliers, and Spark cannot tell apart columns whose names differ only in case.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,20 @@ def crosstab(practices: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame
     return columns, rows.selectExpr(*network, "suppliers", counts, "sub_icb")
 
 
+def pivot_counts(practices: DataFrame) -> DataFrame:
+    """One data set's crosstab as a table: ``pcn_code``, a column per supplier, and ``sub_icb``."""
+    columns, rows = crosstab(practices)
+    most = int(practices.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    (suppliers,) = columns.selectExpr(f"IF(size(suppliers) <= {most}, suppliers, NULL)").first()
+    if suppliers is None:
+        raise ValueError(f"Over {most} suppliers are too many for a column each; publish as CSV")
+    names = ["pcn_code", *suppliers, "sub_icb"]
+    if clashes := [name for name, n in Counter(map(str.lower, names)).items() if n > 1]:
+        raise ValueError(f"Several columns would be named {clashes} but for case; publish as CSV")
+    cells = [f"counts[{place}]" for place in range(len(suppliers))]
+    return rows.selectExpr("pcn_code", *cells, "sub_icb").toDF(*names)
+
+
 def csv_records(columns: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """A crosstab as CSV ``record`` texts. Ordered by ``pcn_code``, the header comes first."""
     names = f"transform(suppliers, name -> {csv_field('name')})"

@@ -26,6 +26,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def write_csv_folder(
     rows: DataFrame, folder: str, columns: Mapping[str, str], order_by: Sequence[str], n_files: int
@@ -47,22 +49,17 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]
     and then position. Missing markers become null. Types are not inferred, since codes such as
     ``0902`` and ``425E1`` look like numbers.
     """
-    # Spark binds columns by position, so files are read in groups that have the same header.
-    files = spark.read.format("binaryFile").load(folder).where("length > 0")
-    headed = files.select("path", F.arrow_udf(_first_records, "array<string>")("path").alias("header"))
-    layouts = defaultdict(list)
-    for path, header in headed.collect():
-        if header:
-            layouts[tuple(header)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-
     # Quoted line breaks make a file unsplittable, so one task numbers all its records in order.
     order = "struct(_metadata.file_name, monotonically_increasing_id() AS position) AS src_order"
+    # Spark binds columns by position, so files are read in groups that have the same header.
+    layouts = _files_by_header(spark, folder) or {tuple(columns.values()): []}
     scans = []
-    for header, paths in (layouts or {tuple(columns.values()): []}).items():
+    for header, paths in layouts.items():
         require_columns(header, paths[0] if paths else folder, columns.values())
         schema = ", ".join(f"_{place} string" for place in range(len(header)))
         values = [f"_{header.index(title)} AS `{name}`" for name, title in columns.items()]
-        records = spark.read.csv(paths, schema, multiLine=True, **_DIALECT)
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        records = spark.read.csv(literal_paths, schema, multiLine=True, **_DIALECT)
         scans.append(records.selectExpr(*values, order))
     return reduce(DataFrame.union, scans).replace(list(MISSING_MARKERS), None, list(columns))
 
@@ -112,6 +109,17 @@ def read_raw_records(spark: SparkSession, file: str) -> DataFrame:
     return aggregate(numbered, ["record_no"], joined)
 
 
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """Group a folder's listing by first record. Executors read just the start of each file."""
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    headed = files.withColumn("header", F.arrow_udf(_first_records, "array<string>")("path"))
+    layouts = defaultdict(list)
+    for path, header in headed.collect():
+        if header:
+            layouts[tuple(header)].append(path)
+    return layouts
+
+
 def _first_records(paths: pa.Array) -> pa.Array:
     def first_record(uri: str) -> list[str]:
         file_system, path = open_in_task(uri)

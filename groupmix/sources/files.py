@@ -10,6 +10,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.sources.folders import make_folder
+from groupmix.sources.staging import side_by_side, stage
+from groupmix.sources.store import Version
 
 
 def write_files(chunks: DataFrame, folder: str) -> None:
@@ -40,6 +42,23 @@ def write_files(chunks: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 
+def publish_files(files: DataFrame, version: Version, name: str) -> DataFrame:
+    """Write a file per row into a version's folder ``name``, and the table ``<name>_index``.
+
+    The index, which is returned, has each row with the size and digest of its content.
+    """
+    files = stage(files)
+    index = files.selectExpr(
+        "* EXCEPT (content)", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
+    )
+    _, written = side_by_side(
+        version.spark,
+        lambda: write_files(files, version.path(name)),
+        lambda: version.write(f"{name}_index", index),
+    )
+    return written
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files in ``folder`` whose names match a glob, as rows of ``(file_name, content)``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)

@@ -8,8 +8,10 @@ an empty marker of the same name::
     output/committed/00000002-5f0c1b7e
 
 Only marked versions count. A run that stops halfway therefore leaves the previous version current
-and readable, which overwriting in place would not. Nothing is deleted: expiring old versions is
-left to the owner of the folder. A store has one writer at a time.
+and readable, which overwriting in place would not. A store has one writer at a time.
+
+Nothing is deleted. Where a job replaces its output on every run, the owner of the folder may expire
+all but the current version. Where it appends or merges, earlier versions are part of its tables.
 """
 
 from collections.abc import Iterator
@@ -100,7 +102,10 @@ class Store:
         """All rows added to ``table``; for a keyed table, each key's latest unless removed."""
         if not table.keys:
             return self._scan(table.name, table.schema, self.versions())
-        return _latest(self._changes(table), table).drop("_version", "_removed")
+        versions = self._since_full_copy()
+        changes = self._changes(table, versions)
+        latest = _latest(changes, table) if len(versions) > 1 else changes.where("NOT _removed")
+        return latest.drop("_version", "_removed")
 
     def merge(
         self, version: Version, table: Table, changes: DataFrame, remove_if: str = "false"
@@ -112,14 +117,16 @@ class Store:
         """
         rows = changes.selectExpr("*", f"{remove_if} AS _removed", f"{version.number} AS _version")
         if version.number % FULL_COPY_EVERY == 0:
-            rows = _latest(self._changes(table).unionByName(rows), table)
+            rows = _latest(self._changes(table, self._since_full_copy()).unionByName(rows), table)
         rows.write.parquet(version.path(table.name))
 
-    def _changes(self, table: Table) -> DataFrame:
+    def _since_full_copy(self) -> list[Version]:
         versions = self.versions()
         full_copy = max((v.number for v in versions if v.number % FULL_COPY_EVERY == 0), default=0)
-        needed = [version for version in versions if version.number >= full_copy]
-        return self._scan(table.name, f"{table.schema}, _removed boolean, _version int", needed)
+        return [version for version in versions if version.number >= full_copy]
+
+    def _changes(self, table: Table, versions: list[Version]) -> DataFrame:
+        return self._scan(table.name, f"{table.schema}, _removed boolean, _version int", versions)
 
     def _scan(self, name: str, schema: str, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)

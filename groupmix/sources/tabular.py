@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from groupmix.sources.workbooks import MissingSheetError, sheet_rows
 
@@ -47,34 +48,46 @@ def _csv_rows(data: bytes) -> Iterator[dict[int, str]]:
 def _scan(
     content: str, read_rows: _RowReader, columns: Mapping[str, str], optional: Collection[str]
 ) -> Column:
+    headers = list(columns.values())
     needed = {header for field, header in columns.items() if field not in optional}
-    missing = dict.fromkeys(MISSING_MARKERS)
-
-    def read(data: bytes | None) -> tuple:
-        if data is None:
-            return "absent", None, None
-        try:
-            rows = read_rows(data)
-            first = next(rows, {})
-            place_of = {header: place for place, header in reversed(first.items())}
-            places = [place_of.get(header) for header in columns.values()]
-            values = [tuple(missing.get(text, text) for text in map(row.get, places)) for row in rows]
-        except MissingSheetError:
-            return "missing_sheet", None, None
-        except MemoryError:
-            raise
-        except Exception:
-            # A damaged file fails in its ZIP, XML, CSV or text layer, and must not fail the task.
-            return "unreadable", None, None
-        headers = [header for header in first.values() if header]
-        return (None, headers, values) if needed <= set(headers) else ("missing_headers", headers, None)
-
-    row = pa.struct({field: pa.string() for field in columns})
-    table = pa.struct({"problem": pa.string(), "headers": pa.list_(pa.string()), "rows": pa.list_(row)})
-    fields = ", ".join(f"{field}: string" for field in columns)
-
-    @F.arrow_udf(f"struct<problem: string, headers: array<string>, rows: array<struct<{fields}>>>")
+    row = pa.struct(dict.fromkeys(columns, pa.string()))
+    result = pa.struct(
+        {"problem": pa.string(), "headers": pa.list_(pa.string()), "rows": pa.list_(row)}
+    )
+
+    @F.arrow_udf(from_arrow_type(result))
     def read_tables(files: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([read(data.as_py())], table) for data in files])
+        # Converting file by file keeps only one file's rows as Python objects at a time.
+        tables = (_read_table(data.as_py(), read_rows, headers, needed) for data in files)
+        return pa.concat_arrays([pa.array([table], result) for table in tables])
 
     return read_tables(content)
+
+
+def _read_table(
+    data: bytes | None, read_rows: _RowReader, wanted: list[str], needed: set[str]
+) -> tuple[str | None, list[str] | None, list[tuple] | None]:
+    if data is None:
+        return "absent", None, None
+    markers = frozenset(MISSING_MARKERS)
+    try:
+        rows = read_rows(data)
+        first = next(rows, {})
+        # Of columns with the same header, the leftmost counts.
+        column_of = {header: column for column, header in reversed(first.items())}
+        columns = [column_of.get(header) for header in wanted]
+        values = [
+            tuple(None if text in markers else text for text in map(row.get, columns))
+            for row in rows
+        ]
+    except MissingSheetError:
+        return "missing_sheet", None, None
+    except MemoryError:
+        raise
+    except Exception:
+        # A damaged file fails in its ZIP, XML, CSV or text layer, and must not fail the task.
+        return "unreadable", None, None
+    headers = [header for header in first.values() if header]
+    if not needed <= set(headers):
+        return "missing_headers", headers, None
+    return None, headers, values

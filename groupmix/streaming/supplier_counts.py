@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from groupmix.incremental.latest_supplier import LATEST, newer_records
 from groupmix.operators.keyed import aggregate
 from groupmix.plans.members import members
-from groupmix.sources.staging import side_by_side
+from groupmix.sources.staging import side_by_side, stage
 from groupmix.sources.store import Store, Table, Version
 from groupmix.streaming.runner import start_stream
 
@@ -23,7 +23,7 @@ def track_supplier_counts(
     A practice whose supplier changes takes one from its old cell and adds one to its new, and only
     those cells are written. The memberships must stay the same for the life of the store.
     """
-    networks = members(memberships).select("practice_code", "pcn_code").dropna()
+    networks = stage(members(memberships).select("practice_code", "pcn_code").dropna())
 
     def step(batch: DataFrame, store: Store, version: Version) -> None:
         newer = version.write("changes", newer_records(batch, store))

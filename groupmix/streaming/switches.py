@@ -17,11 +17,15 @@ SWITCHES = Table(
     keys=("src_order",),
 )
 
+_PRACTICE = ["practice_code"]
 _RECORD = ["src_order", "practice_code", "to_supplier", "loaded_at"]
 _RECORD_SCHEMA = "src_order bigint, practice_code string, to_supplier string, loaded_at timestamp"
-# All records, since a late one can fall between any two; and each practice's last.
-_HISTORY = Table("history", _RECORD_SCHEMA)
+
+# Each practice's last record.
 _LAST = Table("last", _RECORD_SCHEMA, keys=("practice_code",))
+# The records that each batch compared. Those marked as new are all records ever seen, once each;
+# they are kept because a late record can fall between any two.
+_COMPARED = Table("compared", f"{_RECORD_SCHEMA}, is_new boolean")
 
 
 def track_switches(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -32,38 +36,39 @@ def track_switches(records: DataFrame, store: Store, every: str | None = None) -
 
 
 def _add_batch(batch: DataFrame, store: Store, version: Version) -> None:
-    context = _stored_context(batch, store, version)
-    fresh = version.write(_HISTORY.name, batch.join(context, "src_order", "left_anti").distinct())
-    stretch = fresh.selectExpr(*_RECORD, "true AS is_new").union(
-        context.selectExpr(*_RECORD, "false")
-    )
-    compared = with_previous(
-        stretch, _LAST.keys, ["src_order"], from_supplier="to_supplier", follows_new="is_new"
-    )
-    # A stored record needs correcting only if a new one has come directly before it.
-    changes = compared.where("IF(is_new, from_supplier != to_supplier, follows_new)")
-    entries = changes.drop("is_new", "follows_new")
-    last = last_per_key(stretch.drop("is_new"), _LAST.keys, ["src_order"], steady=["to_supplier"])
-    side_by_side(
-        store.spark,
-        lambda: store.merge(version, SWITCHES, entries, remove_if="from_supplier = to_supplier"),
-        lambda: store.merge(version, _LAST, last),
-    )
+    stored_last = store.read(_LAST).selectExpr(*_PRACTICE, "struct(*) AS last")
+    spans = aggregate(batch, _PRACTICE, "min(src_order) AS earliest", "max(src_order) AS latest")
+    practices = version.write("practices", spans.join(stored_last, _PRACTICE, "left"))
+
+    arrived = batch.selectExpr(*_RECORD, "true AS is_new")
+    both = arrived.union(_stored_context(practices, store).selectExpr(*_RECORD, "false"))
+    records = version.write(_COMPARED.name, aggregate(both, _RECORD, "bool_and(is_new) AS is_new"))
+
+    def update_feed() -> None:
+        steps = with_previous(
+            records, _PRACTICE, ["src_order"], from_supplier="to_supplier", follows_new="is_new"
+        )
+        # A stored record needs correcting only if a new one has come directly before it.
+        changes = steps.where("IF(is_new, from_supplier != to_supplier, follows_new)")
+        entries = changes.drop("is_new", "follows_new")
+        store.merge(version, SWITCHES, entries, remove_if="from_supplier = to_supplier")
+
+    ends = practices.where("last IS NULL OR last.src_order < latest")
+    last = records.join(ends.selectExpr("latest AS src_order"), "src_order").select(_RECORD)
+    side_by_side(store.spark, update_feed, lambda: store.merge(version, _LAST, last))
 
 
-def _stored_context(batch: DataFrame, store: Store, version: Version) -> DataFrame:
-    """Per practice of the batch, the stored record before its first arrival and any later ones.
+def _stored_context(practices: DataFrame, store: Store) -> DataFrame:
+    """Per practice of a batch, the stored record before its earliest arrival and any later ones.
 
-    The history is read only if some practice's records came out of order.
+    The whole history is read only if some practice's records came out of order.
     """
-    practice = list(_LAST.keys)
-    starts = aggregate(batch, practice, "min(src_order) AS first_arrival")
-    known = version.write("known", store.read(_LAST).join(starts, practice))
-    earlier = "src_order < first_arrival"
-    disordered = known.where(f"NOT {earlier}").select(*practice, "first_arrival")
+    in_order = practices.where("last.src_order < earliest").select("last.*")
+    disordered = practices.where("last.src_order >= earliest").select(*_PRACTICE, "earliest")
     if disordered.isEmpty():
-        return known
-    history = lookup(store.read(_HISTORY), disordered, practice)
-    before = last_per_key(history.where(earlier), practice, ["src_order"], steady=["to_supplier"])
-    around = before.unionByName(history.where(f"NOT {earlier}"))
-    return version.write("context", known.where(earlier).unionByName(around))
+        return in_order
+    history = lookup(store.read(_COMPARED).where("is_new"), disordered, _PRACTICE)
+    # All earlier records fall into one group, of which only the last is kept.
+    grouped = history.selectExpr("*", "IF(src_order < earliest, NULL, src_order) AS group")
+    around = last_per_key(grouped, [*_PRACTICE, "group"], ["src_order"])
+    return in_order.unionByName(around.select(_RECORD))

@@ -10,7 +10,6 @@ import random
 from datetime import date, timedelta
 
 from tests.support.builders import (
-    CSV_HEADER,
     SHEET_HEADER,
     box,
     bundle_of,
@@ -67,7 +66,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     practices = [f"P{number}" for number in range(160)] + ["p1", "P1 ", "", "null"]
     networks = [f"N{number}" for number in range(30)] + ["", 'N"\n1', None]
     shapes = _shapes(draw)
-    rows = {
+    return {
         "memberships": _memberships(draw, practices, networks),
         "supplier_records": _records(draw, practices, networks),
         "pcn_features": _features(draw, networks, shapes),
@@ -79,7 +78,6 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "bundles": _bundles(draw, shapes),
         **_web(draw, shapes),
     }
-    return rows
 
 
 def _skewed(draw, values):
@@ -112,12 +110,13 @@ def _memberships(draw, practices, networks):
 
 
 def _records(draw, practices, networks):
-    months = [(2023, month) for month in (1, 3, 4, 5, 8, 11, 12)] + [(2024, 1), (2024, 2), (2025, 1)]
+    months = [(2023, month) for month in (1, 3, 4, 5, 8, 11, 12)]
+    months += [(2024, 1), (2024, 2), (2025, 1)]
     days = [date(year, month, day) for year, month in months for day in (1, 1, 15)] + [None]
     rows = [
         {
             "src_order": order,
-            "loaded_at": SOME_TIME - timedelta(days=draw.choice([0, 335]), hours=draw.randrange(50)),
+            "loaded_at": SOME_TIME - timedelta(draw.choice([0, 335]), hours=draw.randrange(50)),
             "extract_date": draw.choice(days),
             "practice_code": _skewed(draw, [*practices[9:-8], *practices[-4:], "P1", *[None] * 30]),
             "practice_name": _name(draw),
@@ -126,7 +125,7 @@ def _records(draw, practices, networks):
             "supplier_name": draw.choice(SUPPLIERS),
             "list_size": draw.choice([None, 0, -5, 2**31 - 1, *draw.sample(range(1, 9000), 8)]),
         }
-        for order in draw.sample(range(-500, 2000), 1200) + [2**62]
+        for order in draw.sample(range(-2500, 0), 1200) + [2**62]
     ]
     return rows + draw.choices(rows, k=80) + rows[:1] * 60
 
@@ -134,7 +133,9 @@ def _records(draw, practices, networks):
 def _shapes(draw):
     circle = [(3 + 1.4 * math.cos(step / 50), 8 + math.sin(step / 50)) for step in range(314)]
     shapes = [
-        polygon(box(x, y, x + 1, y + 1)[:: draw.choice([1, -1])]) for x in range(6) for y in range(5)
+        polygon(box(x, y, x + 1, y + 1)[:: draw.choice([1, -1])])
+        for x in range(6)
+        for y in range(5)
     ]
     return shapes + [
         polygon(box(7, 0, 13, 6), box(9, 2, 11, 4)),
@@ -199,7 +200,9 @@ def _source_files(draw, shapes):
 def _bundles(draw, shapes):
     book, mapping, features = _source_files(draw, shapes)
     two = [("A", "N1", "A1"), ("B", "N1", "A2")]
-    other = csv_of([("TPP", "x", "A", "0902")], ("SUPPLIER_NAME", "", *CSV_HEADER[:1], "SUB_ICB_CODE"))
+    other_header = ("SUPPLIER_NAME", "", "PRACTICE_CODE", "SUB_ICB_CODE")
+    other = csv_of([("TPP", "x", "A", "0902")], other_header)
+    backwards = workbook_of([("x", None, "A1", "N2", "A")], ("Note", *SHEET_HEADER[::-1]))
     cut = bundle_of(book, mapping, features)
     contents = [
         None,
@@ -208,8 +211,8 @@ def _bundles(draw, shapes):
         cut[:80] + bytes(20) + cut[100:],
         zip_of(),
         zip_of(("ePCN.xlsx", workbook_of(two)), ("gp-reg-pat-prac-map-b.csv", other)),
-        zip_of(("in/ePCN.xlsx", book), ("epcn.xlsx", book), ("pcnXmap.json", features), ("in/", "")),
-        zip_of(("a.ZIP", zip_of(("ePCN.xlsx", book))), ("b.zip", zip_of(("c.zip", cut), ("d", "")))),
+        zip_of(("in/ePCN.xlsx", book), ("epcn.xlsx", book), ("pcnXmap.json", "{}"), ("in/", "")),
+        zip_of(("a.ZIP", cut), ("b.zip", zip_of(("c.zip", cut), ("d", "")))),
         bundle_of(book, mapping, features, ("broken.zip", b"<html>Forbidden</html>")),
         bundle_of(workbook_of(two), mapping, features, ("gp-reg-pat-prac-map.csv", other)),
         bundle_of(workbook_of(two), mapping, features, ("gp-reg-pat-prac-map-1.csv", other)),
@@ -219,7 +222,7 @@ def _bundles(draw, shapes):
         bundle_of(b"not a workbook", mapping, features),
         bundle_of(workbook_of(two, sheet="Renamed"), mapping, features),
         bundle_of(workbook_of(two, (*SHEET_HEADER[:3], "End Date")), mapping, features),
-        bundle_of(workbook_of([("x", None, "A1", "N2", "A")], ("Note", *SHEET_HEADER[::-1])), other, b"{}"),
+        bundle_of(backwards, other, b"{}"),
         bundle_of(workbook_of(two * 2), mapping, features),
         bundle_of(workbook_of([(None, "N1"), ("NULL", "N2")]), mapping, features),
         bundle_of(workbook_of([]), csv_of([]), b'{"features": []}'),
@@ -253,9 +256,11 @@ def _web(draw, shapes):
             rows.append({"url": url, "fetched_at": when, "status": status, **content, **empty})
 
     decoys = (
-        f"<!-- <a href='{STEP}'> --><SCRIPT>'<a href=\"{STEP}\">'</script ><img alt='<a href={STEP}>'>"
+        f"<!-- <a href='{STEP}'> --><SCRIPT>'<a href=\"{STEP}\">'</script >"
+        f"<img alt='<a href={STEP}>'>"
         f"<a data-href={STEP} class=nhsd-a-box-link>mapping</a><abbr>1 < 2</abbr>"
-        '<a class="nhsd-a-box-links" href="">Mapping &amp;lt; &eacute;&#x41;</a><p><a href=#top>up</a>'
+        '<a class="nhsd-a-box-links" href="">Mapping &amp;lt; &eacute;&#x41;</a>'
+        "<p><a href=#top>up</a>"
     )
     for site in range(40):
         home = f"https://{_skewed(draw, ['Big.example', f's{site}.example:8080'])}/{site}"
@@ -267,7 +272,8 @@ def _web(draw, shapes):
                 "shapes_url": _skewed(draw, ["https://shared.example?shapes", f"{home}/shapes/"]),
             }
         )
-        latest = draw.choice([f"{STEP}/9", f"/{site}/x/../{STEP}/9#files", f"{index}/9"] * 4 + ["no"])
+        spellings = [f"{STEP}/9", f"/{site}/x/../{STEP}/9#files", f"{index}/9"]
+        latest = draw.choice(spellings * 4 + ["no"])
         log(pages, index, html=f'{decoys}<A\nHREF = "{latest}">New</A><a href="{STEP}/1">Old</a>')
         name = draw.choice(["map.zip"] * 12 + ["map.zip?v=1&dl=1", "ePCN.zip", "", "map.zip#part"])
         href = draw.choice([f"href='../f/{name.replace('&', '&amp;')}'"] * 12 + ["", "href=''"])
@@ -279,8 +285,9 @@ def _web(draw, shapes):
         book, mapping, features = _source_files(draw, shapes)
         mapping_zip = zip_of(("gp-reg-pat-prac-map.csv", mapping))
         log(downloads, f"{home}/f/{name}".partition("#")[0], body=mapping_zip)
-        log(downloads, f"{home}/book.zip", body=draw.choice([zip_of(("ePCN.xlsx", book))] * 9 + [b""]))
-        log(downloads, f"{home}/shapes/", body=draw.choice([features] * 9 + [b"Service unavailable"]))
+        book_zip = zip_of(("ePCN.xlsx", book))
+        log(downloads, f"{home}/book.zip", body=draw.choice([book_zip] * 9 + [b""]))
+        log(downloads, f"{home}/shapes/", body=draw.choice([features] * 9 + [b"Unavailable"]))
         for _ in range(3):
             log(downloads, "https://shared.example?shapes", body=features)
             log(downloads, "no-scheme", body=draw.choice([b"one", b"two"]))

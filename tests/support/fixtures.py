@@ -1,7 +1,7 @@
 """The Spark session, and the sets of tables that every job is checked on.
 
-TEST_TABLES may list other sets: folders under TEST_DATA_DIR, ``empty``, and ``awkward`` with an
-optional seed, as in ``awkward7``.
+TEST_TABLES may list other sets, separated by commas. A set joins, with ``+``, any of: a folder
+under TEST_DATA_DIR, ``empty``, and ``awkward`` with an optional seed, as in ``awkward7``.
 """
 
 import os
@@ -9,27 +9,28 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
 
+from groupmix.session import session_builder
 from tests.support.awkward import awkward_rows
-from tests.support.tables import Tables, write_tables
+from tests.support.tables import SCHEMAS, Tables, write_tables
 
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        names = os.environ.get("TEST_TABLES", "awkward,sf0.01").split(",")
+        names = os.environ.get("TEST_TABLES", "sf0.01+awkward").split(",")
         metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC, so that a job that depends on the session's zone fails.
@@ -44,10 +45,15 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables(request, tmp_path_factory) -> Tables:
-    name = request.param
-    if name == "empty":
-        return write_tables(tmp_path_factory.mktemp(name))
-    if name.startswith("awkward"):
-        seed = int(name.removeprefix("awkward") or 0)
-        return write_tables(tmp_path_factory.mktemp(name), **awkward_rows(seed))
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+    rows = {name: [] for name in SCHEMAS}
+    for part in request.param.split("+"):
+        if part.startswith("awkward"):
+            added = awkward_rows(seed=int(part.removeprefix("awkward") or 0))
+        elif part == "empty":
+            added = {}
+        else:
+            sample = Tables(Path(os.environ["TEST_DATA_DIR"]) / part)
+            added = {name: sample.rows(name) for name in SCHEMAS}
+        for name in added:
+            rows[name] += added[name]
+    return write_tables(tmp_path_factory.mktemp("tables"), **rows)

@@ -69,9 +69,10 @@ class Grid:
     def rows(self, needed, optional=()) -> list[tuple] | None:
         if not set(needed) <= (self.headers or set()):
             return None
-        named = [{name: row.get(at) for at, name in self.lines[0].items()} for row in self.lines[1:]]
-        wanted = (*needed, *optional)
-        return [tuple(None if r.get(n) in STR_NA_VALUES else r.get(n) for n in wanted) for r in named]
+        header, *lines = self.lines
+        places = {name: place for place, name in header.items()}
+        picked = ([line.get(places.get(name)) for name in (*needed, *optional)] for line in lines)
+        return [tuple(None if text in STR_NA_VALUES else text for text in row) for row in picked]
 
 
 class PlainBundle:

@@ -58,11 +58,12 @@ def write_tables(folder: Path, **rows: list[dict]) -> Tables:
 
 
 def write_rows(file: Path, table: str, rows: list[dict]) -> None:
-    """Write rows of a table. Ids default to the row's number, and timestamps to a fixed time."""
+    """Write rows of a table. Missing ids count up, and missing timestamps are a fixed time."""
     schema = SCHEMAS[table]
+    ids = [row.get(name, 0) for row in rows for name, kind in schema.items() if kind is _ID]
     filled = [
         {name: {_ID: number, _TIME: SOME_TIME}.get(kind) for name, kind in schema.items()} | row
-        for number, row in enumerate(rows, 1)
+        for number, row in enumerate(rows, max(ids, default=0) + 1)
     ]
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(filled, pa.schema(schema)), file)

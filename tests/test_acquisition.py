@@ -11,9 +11,11 @@ from groupmix.plans.acquisition.packing import acquire_source_bundles
 from groupmix.plans.refresh import RUN_LOG, published_outputs, weekly_refresh
 from groupmix.sources.store import Store
 from tests.support import plain_web as web
-from tests.support.builders import zip_of
-from tests.support.plain_bundles import PlainBundle
-from tests.support.tables import assert_same_rows
+from tests.support.awkward import STEP
+from tests.support.builders import simple_bundle, zip_of
+from tests.support.plain_bundles import PlainBundle, entries
+from tests.support.stops import stopped_before_commit
+from tests.support.tables import assert_same_rows, write_tables
 
 
 def test_every_anchor_is_listed(spark, tables):
@@ -65,14 +67,16 @@ def test_past_editions_are_found_breadth_first(spark, tables):
 def test_only_complete_publishers_get_a_bundle(spark, tables, tmp_path):
     complete = web.fetched_sources(tables)
     expected = [
-        (publisher, role, name, got["download_id"], len(got["body"]), sha256(got["body"]).hexdigest())
+        (publisher, role, name, got["download_id"], len(got["body"]))
+        + (sha256(got["body"]).hexdigest(),)
         for publisher, members in complete.items()
         for role, name, got in members
     ]
     assert_same_rows(acquire_source_bundles(spark, tables.dir, tmp_path), expected)
 
     written = Store(spark, tmp_path).current()
-    archives = {f.name: zipfile.ZipFile(f).namelist() for f in Path(written.path("bundles")).iterdir()}
+    files = Path(written.path("bundles")).iterdir()
+    archives = {file.name: zipfile.ZipFile(file).namelist() for file in files}
     assert archives == {f"{key}.zip": [name for _, name, _ in complete[key]] for key in complete}
     failing = {publisher["publisher_id"] for publisher in tables.rows("publishers")} - set(complete)
     assert {row.publisher_id for row in written.read("failures").dropna().collect()} == failing
@@ -80,7 +84,7 @@ def test_only_complete_publishers_get_a_bundle(spark, tables, tmp_path):
 
 def test_refresh_publishes_what_passes_every_check(spark, tables, tmp_path):
     bundles = {
-        publisher: PlainBundle(zip_of(*[(name or "unnamed", got["body"]) for _, name, got in files]))
+        publisher: PlainBundle(zip_of(*[(name or "none", got["body"]) for _, name, got in files]))
         for publisher, files in web.fetched_sources(tables).items()
     }
     good = {publisher: bundle for publisher, bundle in bundles.items() if bundle.status == "ok"}
@@ -97,3 +101,44 @@ def test_refresh_publishes_what_passes_every_check(spark, tables, tmp_path):
         with open(output.report_file, encoding="utf-8", newline="") as text:
             reports[output.publisher_id] = list(csv.reader(text))
     assert reports == {publisher: bundle.report for publisher, bundle in good.items()}
+
+
+def test_a_stopped_refresh_resumes_and_a_failing_publisher_keeps_its_outputs(spark, tmp_path):
+    first, second = _week(tmp_path / "1", "TPP", 200), _week(tmp_path / "2", "EMIS", 403)
+    output = tmp_path / "output"
+    weekly_refresh(spark, first.dir, output)
+    before = published_outputs(spark, output).orderBy("publisher_id").collect()
+
+    with stopped_before_commit("/published/"):
+        weekly_refresh(spark, second.dir, output)
+    assert_same_rows(published_outputs(spark, output), before)
+    staged = sorted((output / "runs").rglob("*"))
+    for _ in range(2):
+        log = weekly_refresh(spark, second.dir, output)
+        assert_same_rows(log, [(1, "published", 1, 1, 0), (2, "not_fetched", None, None, None)])
+    assert sorted((output / "runs").rglob("*")) == staged
+    assert len(Store(spark, output / "published").versions()) == 2
+
+    renewed, kept = published_outputs(spark, output).orderBy("publisher_id").collect()
+    assert kept == before[1]
+    assert Path(kept.report_file).read_text() == "pcn_code,TPP,sub_ICB\nN1,1,A1\n"
+    assert Path(renewed.report_file).read_text() == "pcn_code,EMIS,sub_ICB\nN1,1,A1\n"
+    layer = spark.read.parquet(renewed.layer_table)
+    assert_same_rows(layer.select("publisher_id", "pcn_code", "shape.srid"), [(1, "N1", 27700)])
+
+
+def _week(folder, supplier, second_shapes_status):
+    """Two publishers on one made-up site, who differ only in where their shapes come from."""
+    site = "https://site.example"
+    mapping, workbook, shapes = entries(simple_bundle(("A", "N1", supplier))).values()
+    files = {"map.zip": mapping, "book": workbook, "shapes1": shapes, "shapes2": shapes}
+    pages = {"": f"<a href={STEP}>", STEP: "<a class=nhsd-a-box-link href=map.zip>Mapping</a>"}
+    downloads = [{"url": f"{site}/{path}", "status": 200, "body": files[path]} for path in files]
+    downloads[-1]["status"] = second_shapes_status
+    shared = {"index_url": f"{site}/", "workbook_url": f"{site}/book"}
+    return write_tables(
+        folder,
+        publishers=[{**shared, "shapes_url": f"{site}/shapes{n}"} for n in (1, 2)],
+        crawl_pages=[{"url": f"{site}/{at}", "status": 200, "html": pages[at]} for at in pages],
+        downloads=downloads,
+    )

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from groupmix.operators.national_grid import to_grid
-from groupmix.plans.bundles import contents, releases, reports
+from groupmix.plans.bundles import contents, fallback, releases, reports
 from groupmix.sources.store import Store
+from tests.support.builders import zip_of
 from tests.support.plain_bundles import PlainBundle, by_publisher, entries, parts_of
 from tests.support.tables import assert_same_rows, tuples
 
@@ -58,7 +59,7 @@ def test_csv_rows_keep_their_order(spark, tables, bundles, tmp_path):
 
 
 def test_sheet_rows_keep_their_order(spark, tables, bundles, tmp_path):
-    expected = [(b.id, number, *row) for b in bundles for number, row in enumerate(b.sheet or [], 1)]
+    expected = [(b.id, n, *row) for b in bundles for n, row in enumerate(b.sheet or [], 1)]
     assert_same_rows(contents.read_membership_sheet(spark, tables.dir, tmp_path), expected)
     assert _unusable(spark, tmp_path) == {bundle.id for bundle in bundles if bundle.sheet is None}
 
@@ -168,7 +169,23 @@ def test_unusable_inputs_fall_back_to_the_last_usable(spark, tables, bundles):
                 if getattr(bundle, role) is not None:
                     origin, source = "own", (bundle.id, len(getattr(bundle, role)))
                 expected.append((bundle.id, role, origin, *source))
-    assert_same_rows(releases.missing_input_fallback(spark, tables.dir), expected)
+    assert_same_rows(fallback.missing_input_fallback(spark, tables.dir), expected)
+
+
+def test_substituted_inputs_give_the_totals_of_a_bundle_made_of_them(spark, tables, bundles):
+    expected = []
+    for series in by_publisher(bundles):
+        usable = {}
+        for bundle in series:
+            names = {"sheet": ["ePCN.xlsx"], "csv": bundle.csv_names, "shapes": ["pcn_map.json"]}
+            for role in (role for role in names if getattr(bundle, role) is not None):
+                usable[role] = (bundle.id, names[role][0], bundle.files[names[role][0]])
+            mended = PlainBundle(zip_of(*[file for _, *file in usable.values()]))
+            status = "damaged" if bundle.damaged and "sheet" not in usable else mended.status
+            figures = (len(mended.current), *mended.totals) if mended.accepted else [None] * 4
+            sources = [usable.get(role, [bundle.id])[0] for role in names]
+            expected.append((bundle.id, bundle.publisher, status, *figures, *sources))
+    assert_same_rows(fallback.bundle_status_with_fallback(spark, tables.dir), expected)
 
 
 def _unusable(spark, output_dir) -> set[int]:

@@ -32,13 +32,15 @@ from tests.support.tables import assert_same_rows, tuples
 
 def awkward_texts(n: int) -> list[str]:
     draw = random.Random(8)
-    return ["".join(draw.choices('ab ,"\r\n\\#é\t\ufeff\x00', k=draw.randrange(1, 6))) for _ in range(n)]
+    characters = 'ab ,"\r\n\\#é\t\ufeff\x00'
+    return ["".join(draw.choices(characters, k=draw.randrange(1, 6))) for _ in range(n)]
 
 
 def test_a_csv_folder_keeps_texts_and_their_order(spark, tmp_path):
     texts = [*awkward_texts(3000), "0902", "425E1", "x" * 100_000]
     rows = [*zip(texts, reversed(texts)), ("NA", ""), (None, "null")]
-    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n int, a string, b string")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    frame = spark.createDataFrame(numbered, "n int, a string, b string")
     folder, headers = str(tmp_path / "csv"), {"a": "First", "b": "Second"}
     write_csv_folder(frame.repartition(5), folder, headers, ["n"], n_files=12)
 
@@ -68,7 +70,8 @@ def test_records_with_line_breaks_are_read_back_across_splits(spark, tmp_path):
     file = tmp_path / "report.csv"
     file.write_text("an older and much longer report\n" * 9000)
     frame = spark.createDataFrame(records, "n long, record string").repartition(4)
-    with settings(spark, {"adaptive.coalescePartitions.enabled": False, "files.maxPartitionBytes": 500}):
+    in_pieces = {"adaptive.coalescePartitions.enabled": False, "files.maxPartitionBytes": 500}
+    with settings(spark, in_pieces):
         write_single_file(frame, str(file), ["n"])
         assert_same_rows(read_raw_records(spark, str(file)), records)
     assert file.read_bytes() == "".join(f"{record}\n" for _, record in records).encode()

@@ -49,9 +49,11 @@ def test_urls_resolve_as_the_standard_says(spark):
 def test_anchors_agree_with_the_standard_parser_on_generated_pages(spark):
     draw = random.Random(7)
     names = ["href", "HREF", "class", "Class", "data-href", "hreflang", "title"]
-    values = ["", '=""', "=x", "= 'a  b\tc'", '="<a href=no>"', "='it\"s'", "=a=b&amp;c/", '="&#60;"']
+    values = ["", '=""', "=x", "= 'a  b\tc'", '="<a href=no>"']
+    values += ["='it\"s'", "=a=b&amp;c/", '="&#60;"']
     texts = ["", " a < b ", "&amp;amp; &copy &nope; &#x1F3E5;", "<br/>", "\n", "<i title='>'>é</i>"]
-    texts += ["<!-- <a>x</a> -->", "<style>a>b{} <a></style>", "<abbr>c</abbr>", "<script></script>"]
+    texts += ["<!-- <a>x</a> -->", "<style>a>b{} <a></style>", "<abbr>c</abbr>"]
+    texts += ["<script></script>"]
 
     def anchor():
         attributes = "".join(f" {draw.choice(names)}{draw.choice(values)}" for _ in range(3))

@@ -30,12 +30,7 @@ def test_imputation_rivals_the_network_majority(spark, tables, tmp_path):
     reported = Store(spark, tmp_path).current().read("accuracy")
     assert_same_rows(reported, [(len(known), n_right / len(known) if known else None)])
     if len(known) >= 1000:
-        peers = Counter(pair for pair in known if pair[0] is not None)
-        leads = [
-            (peers[n, "EMIS"] - peers[n, "TPP"] - (1 if own == "EMIS" else -1) * (n is not None), own)
-            for n, own in known
-        ]
-        assert n_right >= sum((lead >= 0) == (own == "EMIS") for lead, own in leads) - 0.03 * len(known)
+        assert n_right >= _right_by_majority(known) - 0.03 * len(known)
 
 
 def test_a_practice_does_not_inform_its_own_prediction(spark):
@@ -117,6 +112,15 @@ def test_few_profiles_get_a_segment_each(spark, n_profiles):
     assert sorted(row.segment for row in used) == list(range(n_profiles))
 
 
+def _right_by_majority(known: list[tuple]) -> int:
+    """How often the commoner supplier among a network's other members is the right guess."""
+    users, n_right = Counter(known), 0
+    for network, own in known:
+        emis, tpp = (users[network, name] - (own == name) for name in ("EMIS", "TPP"))
+        n_right += own == ("EMIS" if network is None or emis >= tpp else "TPP")
+    return n_right
+
+
 def _area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return float((scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum())
 

@@ -47,7 +47,8 @@ def test_uncoded_records_get_their_closest_practice(spark, tables):
     listed = defaultdict(set)
     for row in tables.rows("memberships"):
         if None not in (row["pcn_code"], row["practice_code"], row["practice_name"]):
-            listed[row["pcn_code"]].add((row["practice_name"].strip(" ").lower(), row["practice_code"]))
+            name = row["practice_name"].strip(" ").lower()
+            listed[row["pcn_code"]].add((name, row["practice_code"]))
 
     expected = []
     uncoded = "SELECT DISTINCT src_order, pcn_code, practice_name FROM supplier_records"

@@ -31,7 +31,7 @@ def test_first_and_last_keep_null_values_and_null_keys(spark):
 
 @pytest.fixture(scope="module")
 def events(spark):
-    """Rows of which a third have one key and a third have none, with ties and gaps in their order."""
+    """A third of these rows have one key and a third have none. Their order has ties and gaps."""
     draw = random.Random(2)
     rows = [
         (draw.choice(["hot", None, f"k{n % 99}"]), draw.choice([0] * 9 + [7]), n**3, value)
@@ -39,7 +39,8 @@ def events(spark):
     ]
     rows.sort(key=lambda row: (str(row[0]), row[1:3]))
     series = [list(same) for _, same in groupby(rows, lambda row: row[0])]
-    frame = spark.createDataFrame(draw.sample(rows, 3000), "key string, day int, id long, value int")
+    draw.shuffle(rows)
+    frame = spark.createDataFrame(rows, "key string, day int, id long, value int")
     return frame, series
 
 
@@ -119,7 +120,8 @@ def test_nearest_targets_in_dense_sparse_and_distant_places(spark, monkeypatch,
     schema = "lon double, lat double, pool int, target int"
     asked = [(*place, 1, None) for place in seekers * 2] + [(0.0, 51.0, 2, None)]
     offered = [(*place, 1, number) for number, place in enumerate(targets)]
-    found = nearest_module.nearest(*(spark.createDataFrame(rows, schema) for rows in (asked, offered)))
+    frames = [spark.createDataFrame(rows, schema) for rows in (asked, offered)]
+    found = nearest_module.nearest(*frames)
 
     found = {(row.lon, row.lat): (row.distance_m, row.target) for row in found.collect()}
     assert set(found) == set(seekers)

@@ -45,7 +45,7 @@ GROUPS = {
     "filled": [[square(-4, -4, 9), square(1, 1, 2)], [square(1, 1, 2)]],
     "overlap": [[square(0, 0, 2)], [square(1, 1, 2)[::-1]], [square(0, 0, 2)]],
     "flat": [[[(0, 0), (1, 1), (2, 2), (0, 0)]]],
-    "scatter": [[blob(_draw, _draw.uniform(0, 900), _draw.uniform(0, 900), 90)] for _ in range(150)],
+    "scatter": [[blob(_draw, 6 * n, _draw.uniform(0, 900), 90)] for n in range(150)],
     "pile": [[blob(_draw, 5e5, 2e5, 200)] for _ in range(5 * CROWDED_TILE)],
     "giant": [[blob(_draw, 0, 0, 1e5)]] + [[blob(_draw, x * 3e3, 0, 900)] for x in range(60)],
     **{f"tangle {n}": [[scribble(_draw) for _ in range(2)] for _ in range(4)] for n in range(40)},

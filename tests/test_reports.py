@@ -1,31 +1,20 @@
 """The main report and the map, on a worked example."""
 
 import json
-import struct
-import zlib
 from datetime import date
-from pathlib import Path
 
-import numpy as np
 import pytest
 
 from groupmix.cli import main
-from groupmix.plans.bundles.images import coverage_map_images
 from groupmix.plans.history.backfill import backfill
 from groupmix.plans.maps.layer import map_layer, pcn_map_layer
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.plans.reports import counts
+from groupmix.plans.reports.crosstab import pivot_counts
 from groupmix.sources.store import Store
 from groupmix.sources.tables import MissingColumnsError
 from groupmix.streaming.supplier_counts import COUNTS
-from tests.support.builders import (
-    box,
-    bundle_of,
-    collection_of,
-    csv_of,
-    polygon,
-    workbook_of,
-)
+from tests.support.builders import box
 from tests.support.plans import final_plan
 from tests.support.tables import assert_same_rows, write_rows, write_tables
 
@@ -112,7 +101,8 @@ def test_the_layer_keeps_whole_shapes_and_totals_include_the_unmapped(spark, exa
 def test_the_layer_needs_no_python_and_reads_only_its_columns(spark, example):
     mix = supplier_mix(read_member_suppliers(spark, example.dir))
     plan = final_plan(map_layer(mix, example.frame(spark, "pcn_features"), "feature_id"))
-    assert not any(slow in plan for slow in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window"))
+    for operator in ("Python", "Arrow", "Cartesian", "NestedLoop", "Window"):
+        assert operator not in plan
     assert "struct<src_order:bigint,practice_code:string,supplier_name:string>" in plan
     assert "PushedFilters: [IsNull(end_date)]" in plan
 
@@ -126,32 +116,16 @@ def test_rerunning_a_date_replaces_only_its_snapshot(inputs, tmp_path):
     assert_same_rows(backfill(memberships.where("false"), records, tmp_path, [january]), later)
 
 
-def test_images_show_each_network_in_its_colour(spark, tmp_path):
-    sheet = workbook_of([("A", "red"), ("B", "blue"), ("C", "clear")])
-    mapping = csv_of([("A", "EMIS"), ("B", "TPP"), ("C", "Unknown")])
-    shapes = collection_of(
-        ("red", polygon(box(0, 0, 16, 10), box(2, 1, 6, 4))),
-        ("blue", polygon(box(8, 5, 16, 10))),
-        ("clear", polygon(box(0, 0, 16, 10))),
-    )
-    contents = [bundle_of(sheet, mapping, shapes), bundle_of(sheet, mapping, b""), None]
-    tables = write_tables(tmp_path, bundles=[{"content": content} for content in contents])
-    index = coverage_map_images(spark, tables.dir, tmp_path / "maps", pixels=200)
-    described = index.select("file_name", "emis_total", "tpp_total", "n_drawn")
-    assert_same_rows(described, [("1.png", 1, 1, 2), ("2.png", 1, 1, 0)])
-
-    png = Path(Store(spark, tmp_path / "maps").current().path("images/1.png")).read_bytes()
-    width, height = struct.unpack(">II", png[16:24])
-    rows = np.frombuffer(zlib.decompress(png[41:-16]), np.uint8).reshape(height, -1)
-    pixels = rows[:, 1:].reshape(height, width, 3)
-
-    def colors(*places):
-        return [pixels[56 + y, 16 + x].tobytes().hex() for x, y in places]
-
-    red, blue, white = "b40426", "3b4cc0", "ffffff"
-    assert colors((50, 50), (150, 50), (50, 150), (150, 150)) == [red, blue, white, red]
-    assert colors((230, 0), (230, 199)) == [red, blue]
-    assert (pixels[:56, 190:] == 0).any()
+def test_spelling_variants_share_a_column_of_the_wide_report(spark, tmp_path):
+    late = [("P4", "T.P.P."), ("P1", "emis"), ("P2", "A.N. `Other`")]
+    rows = RECORD_ROWS + [{"practice_code": code, "supplier_name": name} for code, name in late]
+    tables = write_tables(tmp_path, memberships=MEMBERSHIP_ROWS, supplier_records=rows)
+    wide = counts.pcn_counts_by_usual_name(spark, tables.dir)
+    assert wide.columns == ["pcn_code", "A.N. `Other`", "EMIS", "TPP", "Unknown", "sub_icb"]
+    expected = [("G1", 1, 1, 1, 0, "B1"), ("G2", 0, 1, 0, 0, "70F"), ("G4", 0, 0, 0, 1, None)]
+    assert_same_rows(wide, expected)
+    with pytest.raises(ValueError, match="emis"):
+        pivot_counts(read_member_suppliers(spark, tables.dir))
 
 
 def test_the_command_line_runs_batch_and_streaming_jobs(spark, example, tmp_path, capsys):

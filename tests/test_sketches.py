@@ -11,8 +11,8 @@ from tests.support.tables import tuples
 def test_reach_is_within_five_percent(spark, tables):
     exact = tables.sql("""
         SELECT supplier_name, period, count(DISTINCT practice_code), count(DISTINCT pcn_code)
-        FROM supplier_records,
-             unnest([strftime(extract_date, '%Y-%m'), strftime(extract_date, '%Y'), 'all']) _(period)
+        FROM supplier_records, unnest([
+            strftime(extract_date, '%Y-%m'), strftime(extract_date, '%Y'), 'all']) periods (period)
         WHERE supplier_name IS NOT NULL AND extract_date IS NOT NULL
         GROUP BY ALL""")
     estimates = sketches.approx_supplier_reach(spark, tables.dir)

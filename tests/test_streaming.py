@@ -104,11 +104,11 @@ def test_a_late_failure_bridges_two_outages(spark, tmp_path, store):
     def at(minutes):
         return SOME_TIME + timedelta(minutes=minutes)
 
+    def tries(statuses):
+        return [{"url": "x", "fetched_at": at(t), "status": statuses[t]} for t in statuses]
+
     def run(page_tries, file_tries):
-        streams = [
-            inbox.deliver([{"url": "x", "fetched_at": at(t), "status": s} for t, s in tries.items()])
-            for inbox, tries in ((pages, page_tries), (downloads, file_tries))
-        ]
+        streams = [pages.deliver(tries(page_tries)), downloads.deliver(tries(file_tries))]
         outages.track_outages(*streams, store).awaitTermination()
         return store.read(outages.OUTAGES)
 
@@ -121,7 +121,7 @@ def test_only_a_newer_accepted_bundle_replaces_a_report(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, "bundles")
 
     def run(contents):
-        rows = [{"bundle_id": n, "publisher_id": 1, "content": data} for n, data in contents.items()]
+        rows = [{"bundle_id": n, "publisher_id": 1, "content": contents[n]} for n in contents]
         publication.track_publications(inbox.deliver(rows * 2), store).awaitTermination()
         return publication.current_reports(store)
 
