@@ -45,7 +45,7 @@ def load_new_bundles(bundles: DataFrame, store: Store) -> None:
 
     The rows and the ledger entries are committed together, so a stop loses and doubles nothing.
     """
-    decoded = stage(decode_bundles(unseen_bundles(bundles, store.read(LEDGER))))
+    decoded = stage(decode_bundles(unseen_bundles(bundles, store.read(LEDGER)), all_columns=True))
     status = """
         CASE size(array_compact(array(sheet_problem, csv_problem, shapes_problem)))
             WHEN 0 THEN 'complete'

@@ -13,14 +13,14 @@ from groupmix.operators.national_grid import to_grid
 from groupmix.operators.shapes import polygonal, rings, segments
 from groupmix.sources.staging import stage
 
-_ENDS = ["x0", "y0", "x1", "y1"]
+ENDS = ["x0", "y0", "x1", "y1"]
 
 
-def shared_segments(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(code, footprint)`` of codes with an outline, and the ``(a, b, x0, y0, x1, y1)`` shared.
+def outline_segments(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(code, footprint)`` of the codes with an outline, and the footprints' distinct segments.
 
-    ``features`` holds ``feature_id, code, geometry``. Footprint ``a`` is less than ``b``, except
-    that a footprint of several codes also shares its segments with itself. Rows may repeat.
+    ``features`` holds ``feature_id, code, geometry``. A segment is ``x0, y0, x1, y1`` with its
+    lesser end first, its ``footprint``, and whether that ``is_common`` to several codes.
     """
     coded = distribute(features.where("code IS NOT NULL"), ["feature_id"]).selectExpr(
         "feature_id", "code", "unhex(sha2(geometry, 256)) AS digest", "geometry"
@@ -39,21 +39,28 @@ def shared_segments(features: DataFrame) -> tuple[DataFrame, DataFrame]:
         "min(code) != max(code) AS is_common",
     )
     outlines = shapes.select("feature_id", "shape").join(distinct, "feature_id")
-    return footprints, _pair_up(segments(rings(outlines)))
+    return footprints, _undirected(segments(rings(outlines))).distinct()
+
+
+def shared_segments(sides: DataFrame) -> DataFrame:
+    """``(a, b, x0, y0, x1, y1)`` for each segment and two footprints that have it.
+
+    ``a`` is less than ``b``, except that a common footprint also shares its segments with itself.
+    """
+    # Both sides use the same columns, so that they share one shuffle.
+    pairs = lookup(sides.toDF(*ENDS, "a", "a_common"), sides.toDF(*ENDS, "b", "b_common"), ENDS)
+    return pairs.where("a < b OR a = b AND a_common AND b_common").select("a", "b", *ENDS)
 
 
 def border_lengths(shared: DataFrame) -> DataFrame:
     """``(a, b, n_segments, border_m)`` from shared segments, measured in grid metres."""
     both_ends = "stack(2, -1, x0, y0, 1, x1, y1) AS (sign, x, y)"
-    ends = to_grid(shared.distinct().selectExpr("*", both_ends))
+    ends = to_grid(shared.selectExpr("*", both_ends))
     lengths = aggregate(ends, shared.columns, "hypot(sum(sign * x), sum(sign * y)) AS metres")
     return aggregate(lengths, ["a", "b"], "count(*) AS n_segments", "sum(metres) AS border_m")
 
 
-def _pair_up(edges: DataFrame) -> DataFrame:
+def _undirected(edges: DataFrame) -> DataFrame:
     forwards = "(x0 < x1 OR x0 = x1 AND y0 < y1)"
-    undirected = [f"IF({forwards}, {a}, {b}) AS {a}" for a, b in zip(_ENDS, _ENDS[2:] + _ENDS[:2])]
-    sides = edges.where("x0 != x1 OR y0 != y1").selectExpr(*undirected, "footprint", "is_common")
-    # Both sides use the same columns, so that they share one shuffle.
-    pairs = lookup(sides.toDF(*_ENDS, "a", "in_a"), sides.toDF(*_ENDS, "b", "in_b"), _ENDS)
-    return pairs.where("a < b OR a = b AND in_a AND in_b").select("a", "b", *_ENDS)
+    ends = [f"IF({forwards}, {a}, {b}) AS {a}" for a, b in zip(ENDS, ENDS[2:] + ENDS[:2])]
+    return edges.where("x0 != x1 OR y0 != y1").selectExpr(*ends, "footprint", "is_common")

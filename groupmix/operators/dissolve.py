@@ -56,29 +56,33 @@ def dissolve(rings: DataFrame) -> DataFrame:
 
 
 def _tiled_polygons(rings: DataFrame) -> DataFrame:
-    """One row per polygon and tile that its bounding box touches, with the polygon's edges."""
-    in_units = [f"bigint(rint({end} * {UNITS_PER_METRE})) AS {end}" for end in _ENDS]
-    polygon = ["shape_id", "polygon_no", "group"]
-    polygons = aggregate(
-        segments(rings).selectExpr(*polygon, "bigint(ring_no) AS ring_no", *in_units),
-        polygon,
-        "collect_list(struct(ring_no, x0, y0, x1, y1)) AS edges",
-        "min(x0) AS west",
-        "max(x0) AS east",
-        "min(y0) AS south",
-        "max(y0) AS north",
-    )
+    """One row per polygon and tile within its bounds, with the edges at the tile's height."""
     # Relative to the root mean square extent, the copies made are few whatever the mix of sizes.
     spans = ", ".join(f"array_max(ring.{axis}) - array_min(ring.{axis})" for axis in "xy")
     extent = f"sqrt(avg(pow(greatest({spans}), 2))) * {UNITS_PER_METRE}"
     side = f"bigint(pow(2, ceil(log2(2 * {extent} + 1)))) AS side"
-    sides = aggregate(rings.where("ring_no = 1"), ["group"], side)
-    return (
-        lookup(polygons, sides, ["group"])
-        .selectExpr("*", "explode(sequence(floor(west / side), floor(east / side))) AS tile_x")
-        .selectExpr("*", "explode(sequence(floor(south / side), floor(north / side))) AS tile_y")
-        .selectExpr(*_TILE, "xxhash64(shape_id, polygon_no) AS piece_id", "edges")
+    sides = aggregate(rings, ["group"], side)
+
+    def units(metres: str) -> str:
+        return f"bigint(rint({metres} * {UNITS_PER_METRE}))"
+
+    def tiles(start: str, end: str) -> str:
+        return f"explode(sequence(floor({start} / side), floor({end} / side)))"
+
+    bounded = lookup(rings, sides, ["group"]).selectExpr(
+        "*",
+        "xxhash64(shape_id, polygon_no) AS piece_id",
+        f"{units('array_min(ring.x)')} AS west",
+        f"{units('array_max(ring.x)')} AS east",
+    )
+    ends = ", ".join(f"{units(end)} AS {end}" for end in _ENDS)
+    edges = (
+        segments(bounded)
+        .selectExpr("*", f"struct(bigint(ring_no) AS ring_no, {ends}) AS edge")
+        .selectExpr("*", f"{tiles('edge.y0', 'edge.y1')} AS tile_y")
+        .selectExpr("*", f"{tiles('west', 'east')} AS tile_x")
     )
+    return aggregate(edges, ["piece_id", *_TILE], "collect_list(edge) AS edges")
 
 
 def _crowded_tiles(pieces: DataFrame) -> DataFrame:

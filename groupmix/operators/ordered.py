@@ -58,7 +58,7 @@ def with_running(
     if not was_cut:
         return own.drop("_slice")
 
-    # One row per slice of a key that was cut: at most twice _MAX_SLICES rows in all.
+    # One row per slice of a key that was cut, so at most two for each cut.
     earlier = """OVER (
         PARTITION BY _key ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     carried = aggregate(
@@ -80,14 +80,21 @@ def _window(keys: Sequence[str], order_by: Sequence[str]) -> str:
 def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, bool]:
     """Number each row's slice from 0 within its key, and say whether any key was cut."""
     spark = rows.sparkSession
-    key, place = f"struct({', '.join(keys or ['0'])})", f"struct({', '.join(order_by)})"
-    keyed = rows.selectExpr("*", f"{key} AS _key", f"{place} AS _place", "0 AS _slice")
-    cuts = _cuts(keyed, min(2 * n_partitions(spark), _MAX_SLICES))
+    uncut = rows.selectExpr("*", "0 AS _slice")
+    n_rows = rows.count()
+    if n_rows <= 2 * MIN_SLICE_ROWS:
+        return uncut, False
+
+    key, place = f"struct({', '.join(keys)})", f"struct({', '.join(order_by)})"
+    keyed = uncut.selectExpr("*", f"{key} AS _key", f"{place} AS _place")
+    n_slices = min(n_rows // MIN_SLICE_ROWS, 2 * n_partitions(spark), _MAX_SLICES)
+    cuts = _cuts(keyed, draw_rate=_DRAWS_PER_SLICE * n_slices / n_rows)
     found = cuts.toArrow()
     if found.num_rows == 0:
-        return keyed.drop("_key", "_place"), False
+        return uncut, False
 
-    # A binary search for the number of cuts before the row, as a chain of plain projections.
+    # A binary search for the number of cuts before the row, as a chain of plain projections. There
+    # are about n_slices cuts at most, whatever the size of the table.
     sliced = keyed.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), "_key", "left")
     for bit in reversed(range(max(len(places) for places in found["_cuts"]).bit_length())):
         further = f"_slice + {1 << bit}"
@@ -99,14 +106,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tup
     return marked.drop("_cuts", "_place"), True
 
 
-def _cuts(places: DataFrame, n_slices: int) -> DataFrame:
-    """For each large key, the places at which its slices end: at most ``n_slices`` in all."""
-    drawn = (
-        places.selectExpr("_key", "_place", "xxhash64(_key, _place) / pow(2, 64) + 0.5 AS _lot")
-        .where(f"_lot < {_DRAWS_PER_SLICE / MIN_SLICE_ROWS}")
-        .orderBy("_lot")
-        .limit(n_slices * _DRAWS_PER_SLICE)
-    )
+def _cuts(places: DataFrame, draw_rate: float) -> DataFrame:
+    """For each large key, the places at which its slices end."""
+    drawn = places.where(f"xxhash64(_key, _place) / pow(2, 64) + 0.5 < {draw_rate}")
     every_nth = f"""
         transform(
             sequence({_DRAWS_PER_SLICE}, size(_drawn), {_DRAWS_PER_SLICE}),

@@ -97,7 +97,7 @@ def read_feature_collections(
 
 
 def _decode(bundles: DataFrame, role: str) -> DataFrame:
-    return stage(decode_bundles(bundles.select("bundle_id", "content"), [role]))
+    return stage(decode_bundles(bundles.select("bundle_id", "content"), [role], all_columns=True))
 
 
 def _extract_rows(bundles: DataFrame, role: str, output_dir: str | None) -> DataFrame:

@@ -46,7 +46,7 @@ def choose_inputs(decoded: DataFrame) -> DataFrame:
 def bundle_status_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bundle's status and totals once its unusable inputs have been substituted."""
     decoded = stage(decode_bundles(read_bundles(spark, data_dir)))
-    checked = stage(with_status(substitute_inputs(decoded)))
+    checked = stage(with_status(substitute_inputs(decoded)).drop("shapes_rows"))
     return run_summary(checked).join(checked.select("bundle_id", *_SOURCES), "bundle_id")
 
 

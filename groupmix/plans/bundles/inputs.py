@@ -49,11 +49,14 @@ def read_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bundles"), "bundle_id")
 
 
-def decode_bundles(bundles: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+def decode_bundles(
+    bundles: DataFrame, roles: Sequence[str] = ROLES, all_columns: bool = False
+) -> DataFrame:
     """Replace ``content`` by ``<role>_problem``, ``<role>_rows`` and any ``<role>_headers``.
 
     The problem is null if the input is usable, and the rows are null if it is not. A bundle with
-    any archive that does not open is ``damaged`` in every role.
+    any archive that does not open is ``damaged`` in every role. The CSV's optional columns, which
+    no report uses, are kept only with ``all_columns``.
     """
     kept = [name for name in bundles.columns if name != "content"]
     contents = F.struct(*[select_member(_FILES[role])["content"].alias(role) for role in roles])
@@ -61,7 +64,7 @@ def decode_bundles(bundles: DataFrame, roles: Sequence[str] = ROLES) -> DataFram
     files = expand_archives(bundles, keep=[_FILES[role] for role in roles]).select(
         *kept, F.expr("size(unopened) > 0 AS damaged"), F.inline(F.array(contents))
     )
-    parsed = files.withColumns({role: _parse(role) for role in roles})
+    parsed = files.withColumns({role: _parse(role, all_columns) for role in roles})
     columns = []
     for role in roles:
         columns.append(f"IF(damaged, 'damaged', {role}.problem) AS {role}_problem")
@@ -121,9 +124,11 @@ def with_status(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _parse(role: str) -> Column:
+def _parse(role: str, all_columns: bool) -> Column:
     if role == "sheet":
         return scan_sheet(role, SHEET_NAME, SHEET_HEADERS)
     if role == "csv":
-        return scan_csv(role, CSV_HEADERS, OPTIONAL_CSV_COLUMNS)
+        skipped = () if all_columns else OPTIONAL_CSV_COLUMNS
+        columns = {name: header for name, header in CSV_HEADERS.items() if name not in skipped}
+        return scan_csv(role, columns, OPTIONAL_CSV_COLUMNS)
     return scan_features(role)

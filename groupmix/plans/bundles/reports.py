@@ -123,7 +123,8 @@ def bundle_layers(checked: DataFrame, mix: DataFrame, key: str = "bundle_id") ->
 
 def bundle_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every bundle, giving the reason that a run would stop or its headline totals."""
-    return run_summary(check_bundles(read_bundles(spark, data_dir)))
+    checked = with_status(decode_bundles(read_bundles(spark, data_dir)))
+    return run_summary(stage(checked.drop("shapes_rows")))
 
 
 def run_summary(checked: DataFrame) -> DataFrame:

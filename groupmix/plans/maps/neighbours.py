@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groupmix.operators.borders import border_lengths, shared_segments
+from groupmix.operators.borders import ENDS, border_lengths, outline_segments, shared_segments
 from groupmix.operators.graph import connected_components
 from groupmix.operators.joins import lookup, with_overall
-from groupmix.operators.keyed import aggregate
+from groupmix.operators.keyed import aggregate, duplicate_keys
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.sources.staging import stage, stage_all
@@ -19,8 +19,8 @@ def pcn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_neighbours(features: DataFrame) -> DataFrame:
     """One row per pair, the smaller code first. Touching corners and mere overlaps do not count."""
-    footprints, shared = shared_segments(features)
-    pairs = border_lengths(shared)
+    footprints, sides = outline_segments(features)
+    pairs = border_lengths(shared_segments(sides))
     for side in "ab":
         pairs = lookup(pairs, footprints.toDF(f"in_{side}", side), [side])
     return pairs.where("a != b OR in_a < in_b").selectExpr(
@@ -37,7 +37,10 @@ def share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_moran(practices: DataFrame, features: DataFrame) -> DataFrame:
     """Anselin's local Moran statistic: positive in a stronghold, negative in an enclave."""
     shares = with_share(supplier_mix(practices)).select("pcn_code", "emis_proportion").dropna()
-    networks, borders = _place(shares, features)
+    footprints, sides = outline_segments(features)
+    networks, borders = stage_all(
+        _with_footprints(shares, footprints), shared_segments(sides).select("a", "b").distinct()
+    )
 
     within = aggregate(networks, ["footprint"], "count(*) AS n", "sum(emis_proportion) AS total")
     both_ways = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))"
@@ -73,14 +76,17 @@ def find_territories(practices: DataFrame, features: DataFrame) -> DataFrame:
     """A ``territory`` is named by its smallest code. A tied network has no leader and no row."""
     uneven = supplier_mix(practices).where("n_emis != n_tpp")
     leaders = uneven.selectExpr("pcn_code", "IF(n_emis > n_tpp, 'EMIS', 'TPP') AS leader")
-    led, borders = _place(leaders, features)
+    footprints, sides = outline_segments(features)
+    led, sides = stage_all(_with_footprints(leaders, footprints), sides)
 
     # Networks with one footprint and one leader are neighbours, and enter the graph as one node.
-    patch = ["footprint", "leader"]
+    # The nodes on a segment are linked to the least of them, and not each to each.
+    patch, frontier = ["footprint", "leader"], [*ENDS, "leader"]
     nodes = aggregate(led.dropna(), patch, "min(pcn_code) AS node")
-    edges = lookup(borders, nodes.toDF("a", "leader", "src"), ["a"])
-    edges = lookup(edges, nodes.toDF("b", "leader", "dst"), ["b", "leader"])
-    components = connected_components(edges.select("src", "dst"))
+    held = lookup(sides, nodes, ["footprint"])
+    least = duplicate_keys(held, frontier, "min(node) AS dst")
+    edges = lookup(held, least, frontier).selectExpr("node AS src", "dst")
+    components = connected_components(edges.where("src != dst").distinct())
 
     placed = stage(
         lookup(lookup(led, nodes, patch, "left"), components, ["node"], "left").selectExpr(
@@ -91,8 +97,5 @@ def find_territories(practices: DataFrame, features: DataFrame) -> DataFrame:
     return lookup(placed, sizes, ["territory"]).select("pcn_code", "leader", "territory", "n_pcns")
 
 
-def _place(networks: DataFrame, features: DataFrame) -> list[DataFrame]:
-    """The networks, each with any ``footprint``, and the ``(a, b)`` of bordering footprints."""
-    footprints, shared = shared_segments(features)
-    placed = networks.join(footprints.withColumnRenamed("code", "pcn_code"), "pcn_code", "left")
-    return stage_all(placed, shared.select("a", "b").distinct())
+def _with_footprints(networks: DataFrame, footprints: DataFrame) -> DataFrame:
+    return networks.join(footprints.withColumnRenamed("code", "pcn_code"), "pcn_code", "left")

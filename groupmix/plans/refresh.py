@@ -102,7 +102,7 @@ def _run_once(store: Store, step: Callable[[Version], None]) -> Version:
 def _publish(checked: DataFrame, unfetched: DataFrame, store: Store, run_id: str) -> None:
     key = "publisher_id"
     valid = checked.where("status = 'ok'")
-    practices = stage(bundle_practices(valid, key).drop("practice_code", "practice_name"))
+    practices = stage(bundle_practices(valid, key).drop("practice_code"))
     mix = supplier_mix(practices, [key])
     run = f"{literal(run_id)} AS run_id"
     log = headline_totals(valid, mix, key).selectExpr(run, "'published' AS status", "*")
