@@ -17,7 +17,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """The ``(x, y, shape_id)`` for which a point lies in a polygonal shape, borders included.
 
     ``points`` holds distinct ``(x, y)`` in degrees and ``shapes`` holds ``(shape_id, shape)``. Each
-    ring is indexed on the grid that suits its own size, so it is at most three cells wide however
+    ring is indexed on the grid that suits its own size, so it is at most two cells wide however
     large or small it is. A point looks in one cell of each grid in use and counts the edges that a
     ray to its right would cross.
     """
@@ -46,6 +46,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
         .where("side = 0 OR (side > 0) = (y1 > y0)")
         .selectExpr("*", "xxhash64(x, y, shape_id) AS pair")
     )
+    # Spark does not reuse a partitioning by floats, so one by their hash serves the groupings.
     pair = ["pair", "x", "y", "shape_id"]
     polygon = [*pair, "polygon_no"]
     per_ring = aggregate(

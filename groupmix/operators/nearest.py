@@ -1,5 +1,7 @@
 """Exact nearest neighbours on the sphere, by descending a tree of bounding boxes with joins."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def nearest(seekers: DataFrame, targets: DataFrame) -> DataFrame:
     places = stage(_along_curve(seekers, targets))
     leaves = places.where("target IS NOT NULL")
     n_leaves = leaves.count()
-    n_levels = -(-max(n_leaves - 1, 1).bit_length() // _FAN_OUT_BITS)
+    n_levels = ceil((n_leaves - 1).bit_length() / _FAN_OUT_BITS)
 
     first_bound = f"coalesce({_length('(seen.{0} - {0})')} + {_SLACK}, double('inf')) AS bound"
     starts = places.where("seeks").selectExpr(*_SEEKER, "0L AS parent", first_bound)
@@ -75,6 +77,7 @@ def _along_curve(seekers: DataFrame, targets: DataFrame) -> DataFrame:
         targets.select(*_PLACE, "target"), allowMissingColumns=True
     )
     distinct = aggregate(both, _PLACE, "min(target) AS target", "bool_or(seeks) AS seeks")
+    # The curve interleaves the bits of two grid coordinates, in steps of about a centimetre.
     places = distinct.selectExpr(
         "*", "bigint((lon + 180) * 4e6) AS u", "bigint((lat + 90) * 8e6) AS v"
     )
@@ -93,13 +96,14 @@ def _along_curve(seekers: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _boxes(leaves: DataFrame, shift: int) -> DataFrame:
-    """The nodes of one level: each with its bounding box and one of its targets."""
+    """The nodes of one level: each with its bounding box and a target from its middle."""
+    half = 1 << (shift - 1)
     nodes = aggregate(
         leaves.selectExpr("*", f"rank >> {shift} AS node"),
         ["pool", "node"],
         *[f"min({axis}) AS min_{axis}" for axis in "xyz"],
         *[f"max({axis}) AS max_{axis}" for axis in "xyz"],
-        *[f"min_by({axis}, rank ^ {1 << shift - 1}) AS mid_{axis}" for axis in "xyz"],
+        *[f"min_by({axis}, rank ^ {half}) AS mid_{axis}" for axis in "xyz"],
     )
     return nodes.selectExpr("*", f"node >> {_FAN_OUT_BITS} AS parent")
 

@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
+from groupmix.operators.joins import with_overall
 from groupmix.operators.keyed import aggregate
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.sources.staging import side_by_side, stage
@@ -14,7 +15,11 @@ from groupmix.sources.store import Store
 N_SEGMENTS = 5
 
 # K-means finds a local optimum, so the best of several starts is kept.
-_N_STARTS = 4
+_N_STARTS = 3
+
+# MLlib ignores weights when it picks starting centres. Splitting heavy profiles into shares of the
+# total weight makes them likelier picks, as they should be.
+_N_SHARES = 2000
 
 _AXES = ("emis_share", "tpp_share", "log10(n_practices)")
 
@@ -66,7 +71,12 @@ def _learn_centres(profiles: DataFrame, k: int) -> list[list[float]]:
     few = profiles.head(k + 1)
     if len(few) <= k:
         return sorted(row.point for row in few)
-    examples = profiles.withColumn("features", array_to_vector("point"))
+    copies = with_overall(profiles, total="sum(weight)").selectExpr(
+        "*", f"int(ceil({_N_SHARES} * weight / total)) AS n_copies"
+    )
+    split = "explode(array_repeat(weight / n_copies, n_copies)) AS weight"
+    examples = stage(copies.selectExpr("point", split))
+    examples = examples.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> tuple[int, float, list]:
         model = KMeans(k=k, initSteps=k, seed=seed, weightCol="weight", tol=1e-3).fit(examples)

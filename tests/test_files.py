@@ -31,6 +31,7 @@ from tests.support.tables import assert_same_rows, tuples
 
 
 def awkward_texts(n: int) -> list[str]:
+    """Garbled texts, made up for these tests from the characters that trouble CSV."""
     draw = random.Random(8)
     characters = 'ab ,"\r\n\\#é\t\ufeff\x00'
     return ["".join(draw.choices(characters, k=draw.randrange(1, 6))) for _ in range(n)]
@@ -104,6 +105,7 @@ def test_cells_without_an_address_follow_the_one_before():
 
 def test_an_archive_too_large_for_a_row_is_reported_and_not_unpacked(spark, monkeypatch):
     monkeypatch.setattr("groupmix.sources.archives.MAX_UNPACKED_BYTES", 10_000)
+    # A harmless stand-in for a decompression bomb, made up for this test.
     bomb = zip_of(("inner.zip", zip_of(("zeros", bytes(20_000)))))
     expanded = expand_archives(spark.createDataFrame([(1, bomb)], "id int, content binary"))
     assert tuples(expanded.select("entries.member", "unopened")) == [(["inner.zip"], ["inner.zip"])]

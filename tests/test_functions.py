@@ -47,6 +47,7 @@ def test_urls_resolve_as_the_standard_says(spark):
 
 
 def test_anchors_agree_with_the_standard_parser_on_generated_pages(spark):
+    # The markup is made up for this test, and malformed on purpose.
     draw = random.Random(7)
     names = ["href", "HREF", "class", "Class", "data-href", "hreflang", "title"]
     values = ["", '=""', "=x", "= 'a  b\tc'", '="<a href=no>"']

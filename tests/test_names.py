@@ -22,6 +22,7 @@ def edit_distance(a: str, b: str, most: int = 2) -> int:
 
 
 def test_signatures_miss_no_match_in_a_large_block(spark):
+    # The names and their typos are made up for this test.
     draw = random.Random(1)
 
     def edited(name):
