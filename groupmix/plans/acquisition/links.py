@@ -71,7 +71,7 @@ def find_unlinked_pages(
             WHEN file_link IS NULL THEN 'no_match'
             WHEN file_link.href IS NULL THEN 'no_href'
         END AS reason"""
-    links = _first_links(_anchors(fetched, page), page, rules)
+    links = first_links(_anchors(fetched, page), page, rules)
     return links.selectExpr(*page, reason, "n_anchors").where("reason IS NOT NULL")
 
 
@@ -93,7 +93,7 @@ def find_mapping_files(
         visits = trail.withColumn("url", without_fragment(f"{origin}_url"))
         visited = current_pages(pages, visits)
         page = ["page_id", "url"]
-        found = _first_links(_anchors(visited, page), page, rules).selectExpr(
+        found = first_links(_anchors(visited, page), page, rules).selectExpr(
             "url", f"{goal}_link.href", f"true AS has_{origin}"
         )
         linked = lookup(visits, found, ["url"], "left")
@@ -128,7 +128,7 @@ def crawl_editions(
     targets = anchors.withColumn("target", resolve_url("url", "href"))
     outgoing = F.collect_set(without_fragment("target")).alias("targets")
     summaries = stage(
-        _first_links(targets, page, rules, outgoing).select(
+        first_links(targets, page, rules, outgoing).select(
             "url", "targets", resolve_url("url", "file_link.href").alias("file_url")
         )
     )
@@ -139,12 +139,7 @@ def crawl_editions(
     return reached.select("url", "depth", "file_url")
 
 
-def _anchors(pages: DataFrame, page: list[str]) -> DataFrame:
-    """The anchors of pages, with a row of nulls for a page that has none."""
-    return extract_anchors(distribute(pages.select(*page, "html"), ["page_id"]), keep_empty=True)
-
-
-def _first_links(anchors: DataFrame, page: list[str], rules: LinkRules, *more: Column) -> DataFrame:
+def first_links(anchors: DataFrame, page: list[str], rules: LinkRules, *more: Column) -> DataFrame:
     """Per page, the first anchor of each kind. Its ``href`` is null if absent or empty."""
     link = F.expr("struct(pos, nullif(href, '') AS href)")
     return anchors.groupBy(*page).agg(
@@ -153,3 +148,8 @@ def _first_links(anchors: DataFrame, page: list[str], rules: LinkRules, *more: C
         F.expr("int(count(pos)) AS n_anchors"),
         *more,
     )
+
+
+def _anchors(pages: DataFrame, page: list[str]) -> DataFrame:
+    """The anchors of pages, with a row of nulls for a page that has none."""
+    return extract_anchors(distribute(pages.select(*page, "html"), ["page_id"]), keep_empty=True)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from groupmix.functions.sql import let, literal
 
-# A Spark row holds at most 2 GiB. An archive that would unpack to more than this, as a
-# decompression bomb does, is reported as one that does not open.
+# A Spark row holds at most 2 GiB. An archive whose wanted files would unpack to more than this, as
+# in a decompression bomb, is reported as one that does not open.
 MAX_UNPACKED_BYTES = 3 << 29
 
+_NESTED = "*.zip"
+_CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 32 << 20
 _ENTRIES = "array<struct<container: string, member: string, n_bytes: bigint, content: binary>>"
 _ARROW_ENTRY = pa.struct(
@@ -105,29 +107,44 @@ def _expand(content: bytes | None, keep: Sequence[str]) -> tuple[list[tuple], li
     waiting = [("", content)]
     while waiting:
         container, data = waiting.pop(0)
-        files = _files(data, room)
+        files = _files(data, keep if container else [*keep, _NESTED], room)
         if files is None:
             unopened.append(container)
             continue
-        for name, body in files.items():
-            wanted = any(fnmatchcase(name, pattern) for pattern in keep)
-            entries.append((container, name, len(body), body if wanted else None))
-            room -= len(body)
-            if not container and name.endswith(".zip"):
+        for name, (size, body) in files.items():
+            entries.append((container, name, size, body if _matches(name, keep) else None))
+            room -= len(body or b"")
+            if not container and _matches(name, [_NESTED]):
                 waiting.append((name, body))
     return entries, unopened
 
 
-def _files(data: bytes | None, room: int) -> dict[str, bytes] | None:
-    """An archive's files by name, the last of equal names winning; None if it does not open."""
+def _files(
+    data: bytes | None, keep: Sequence[str], room: int
+) -> dict[str, tuple[int, bytes | None]] | None:
+    """An archive's file sizes and kept contents by name; None if it does not open.
+
+    Of equal names the last wins. Files that are not kept are still read, to verify their checksum.
+    """
+    files = {}
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             infos = [info for info in archive.infolist() if not info.filename.endswith("/")]
-            if sum(info.file_size for info in infos) > room:
+            if sum(info.file_size for info in infos if _matches(info.filename, keep)) > room:
                 return None
-            return {info.filename: archive.read(info) for info in infos}
+            for info in infos:
+                with archive.open(info) as file:
+                    body = file.read() if _matches(info.filename, keep) else None
+                    while file.read(_CHUNK_BYTES):
+                        pass
+                files[info.filename] = (info.file_size, body)
     except MemoryError:
         raise
     except Exception:
         # Damage shows as almost any error, from zipfile or from one of its decompressors.
         return None
+    return files
+
+
+def _matches(name: str, patterns: Sequence[str]) -> bool:
+    return any(fnmatchcase(name, pattern) for pattern in patterns)
