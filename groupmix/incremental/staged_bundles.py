@@ -1,6 +1,7 @@
 """Bundles loaded into tables exactly once, so that later jobs need not unpack them again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groupmix.operators.joins import distribute
 from groupmix.operators.keyed import aggregate
@@ -35,9 +36,14 @@ UNUSABLE = Table("unusable", "bundle_id bigint, role string, reason string")
 
 
 def unseen_bundles(bundles: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The bundles whose id is not in a ledger, spread over the cluster for decoding."""
-    unseen = bundles.join(ledger.select("bundle_id"), "bundle_id", "left_anti")
-    return distribute(unseen, ["bundle_id"])
+    """The bundles whose id is not in a ledger, spread over the cluster for decoding.
+
+    They are found from the ids alone. Their range then lets the scan skip most older content.
+    """
+    ids = stage(bundles.select("bundle_id").join(ledger, "bundle_id", "left_anti"))
+    least, greatest = ids.selectExpr("min(bundle_id)", "max(bundle_id)").first()
+    recent = bundles.where(F.col("bundle_id").between(least, greatest))
+    return distribute(recent.join(ids, "bundle_id", "left_semi"), ["bundle_id"])
 
 
 def load_new_bundles(bundles: DataFrame, store: Store) -> None:

@@ -18,11 +18,11 @@ from groupmix.operators.keyed import aggregate
 from groupmix.operators.shapes import segments
 from groupmix.sources.staging import stage
 
-# Coordinates are whole tenths of a millimetre, so that segment ends meet exactly.
-UNITS_PER_METRE = 10_000
+# Coordinates are whole micrometres, so that segment ends meet exactly.
+UNITS_PER_METRE = 1_000_000
 
 # The most polygons merged in one step.
-CROWDED_TILE = 64
+CROWDED_TILE = 128
 
 _TILE = ["group", "side", "tile_x", "tile_y"]
 _ENDS = ["x0", "y0", "x1", "y1"]
@@ -60,7 +60,7 @@ def _tiled_polygons(rings: DataFrame) -> DataFrame:
     # Relative to the root mean square extent, the copies made are few whatever the mix of sizes.
     spans = ", ".join(f"array_max(ring.{axis}) - array_min(ring.{axis})" for axis in "xy")
     extent = f"sqrt(avg(pow(greatest({spans}), 2))) * {UNITS_PER_METRE}"
-    side = f"bigint(pow(2, ceil(log2(2 * {extent} + 1)))) AS side"
+    side = f"bigint(pow(2, ceil(log2(3 * {extent} + 1)))) AS side"
     sides = aggregate(rings, ["group"], side)
 
     def units(metres: str) -> str:

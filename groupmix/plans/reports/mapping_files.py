@@ -10,6 +10,14 @@ from groupmix.sources.csv_files import read_csv_folder
 def latest_in_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each practice's last record in a folder of CSV files, by file name and position."""
     records = read_csv_folder(spark, data_dir, CSV_HEADERS).where("practice_code IS NOT NULL")
-    last = "max_by(struct(practice_name, sub_icb, supplier_name AS supplier), src_order) AS last"
-    per_practice = aggregate(records, ["practice_code"], "count(*) AS n_records", last)
+    # A practice's records mostly repeat themselves, so few distinct ones per file are left to sort.
+    distinct = aggregate(
+        records.selectExpr("*", "src_order.*"),
+        [*CSV_HEADERS, "file_name"],
+        "count(*) AS n",
+        "max(position) AS position",
+    )
+    values = "struct(practice_name, sub_icb, supplier_name AS supplier)"
+    last = f"max_by({values}, struct(file_name, position)) AS last"
+    per_practice = aggregate(distinct, ["practice_code"], "sum(n) AS n_records", last)
     return per_practice.select("practice_code", "n_records", "last.*")

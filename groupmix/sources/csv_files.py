@@ -57,11 +57,12 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]
     for header, paths in layouts.items():
         require_columns(header, paths[0] if paths else folder, columns.values())
         schema = ", ".join(f"_{place} string" for place in range(len(header)))
-        values = [f"_{header.index(title)} AS `{name}`" for name, title in columns.items()]
+        fields = {name: f"_{header.index(title)}" for name, title in columns.items()}
+        values = [f"IF({f} IN {MISSING_MARKERS}, NULL, {f}) AS `{n}`" for n, f in fields.items()]
         literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
         records = spark.read.csv(literal_paths, schema, multiLine=True, **_DIALECT)
         scans.append(records.selectExpr(*values, order))
-    return reduce(DataFrame.union, scans).replace(list(MISSING_MARKERS), None, list(columns))
+    return reduce(DataFrame.union, scans)
 
 
 def write_single_file(records: DataFrame, file: str, order_by: Sequence[str]) -> None:

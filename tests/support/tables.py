@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from itertools import count, repeat
 from pathlib import Path
 
 import duckdb
@@ -60,11 +61,14 @@ def write_tables(folder: Path, **rows: list[dict]) -> Tables:
 def write_rows(file: Path, table: str, rows: list[dict]) -> None:
     """Write rows of a table. Missing ids count up, and missing timestamps are a fixed time."""
     schema = SCHEMAS[table]
-    ids = [row.get(name, 0) for row in rows for name, kind in schema.items() if kind is _ID]
-    filled = [
-        {name: {_ID: number, _TIME: SOME_TIME}.get(kind) for name, kind in schema.items()} | row
-        for number, row in enumerate(rows, max(ids, default=0) + 1)
-    ]
+    filled = [dict(row) for row in rows]
+    for name, kind in schema.items():
+        if kind is _ID:
+            defaults = count(max((row.get(name, 0) for row in rows), default=0) + 1)
+        else:
+            defaults = repeat(SOME_TIME if kind is _TIME else None)
+        for row, default in zip(filled, defaults):
+            row.setdefault(name, default)
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(filled, pa.schema(schema)), file)
 

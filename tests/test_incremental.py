@@ -80,6 +80,7 @@ def test_register_follows_snapshots_in_order_of_creation(spark, tmp_path, store)
         bundles = tables.frame(spark, "bundles")
         membership_register.merge_snapshots(bundles[bundles.bundle_id.isin(offered)], store)
         expected = plain_bundles.register(bundle for bundle in plain if bundle.id in offered)
+        assert len(expected) == 6
         assert_same_rows(store.read(membership_register.REGISTER), expected)
     skipped = membership_register.skipped_bundles(store).select("bundle_id", "reason")
     assert_same_rows(skipped, [(6, "duplicate_practice")])
