@@ -12,6 +12,9 @@ import numpy as np
 # Edges closer than this are one; it absorbs the rounding of earlier merges.
 _HAIRLINE = 4
 
+# Where two edges cross, rounding leaves a horizontal joint between them, shorter than this.
+_JOINT = 1000
+
 # More polygons than this are merged in halves, so that crossings inside the union do not pile up.
 _AT_ONCE = 16
 
@@ -63,7 +66,7 @@ def trace_rings(edges: np.ndarray) -> list[np.ndarray]:
             previous, reached = corner, choices.pop()
             if reached in place:
                 loop = path[place[reached] :]
-                rings.append(np.array([*loop, reached], float))
+                rings.append(_without_joints(np.array(loop, float)))
                 del path[-len(loop) :]
                 for left_behind in loop:
                     del place[left_behind]
@@ -142,6 +145,14 @@ def _covered_after(owner: np.ndarray, ring_no: np.ndarray) -> np.ndarray:
     return np.cumsum(change) > 0
 
 
+def _without_joints(corners: np.ndarray) -> np.ndarray:
+    """The closed ring through ``corners``, less the tiny twists that joints would put in it."""
+    dx, dy = (corners - np.roll(corners, 1, axis=0)).T
+    ends_joint = (dy == 0) & (np.abs(dx) < _JOINT)
+    kept = corners if ends_joint.all() else corners[~ends_joint]
+    return np.vstack([kept, kept[:1]])
+
+
 def _left_turn(a: tuple[int, int], b: tuple[int, int], c: tuple[int, int]) -> float:
     ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
     return atan2(ux * vy - uy * vx, ux * vx + uy * vy)
