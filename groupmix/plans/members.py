@@ -50,7 +50,9 @@ def member_suppliers(
 ) -> DataFrame:
     """Every member with its latest record. Network and area come from the membership alone."""
     latest = latest_records(records, scope, steady).drop("src_order", "pcn_code", "sub_icb")
-    return members(memberships, scope).join(latest, [*scope, "practice_code"], "left")
+    # Both sides come partitioned and sorted by practice, so merging them is cheaper than any
+    # broadcast, however small one of them looks.
+    return members(memberships, scope).join(latest.hint("merge"), [*scope, "practice_code"], "left")
 
 
 def counted(practices: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from groupmix.functions.sql import literal
 from groupmix.plans.acquisition.links import LinkRules
 from groupmix.plans.acquisition.packing import pack_bundles, packed_bundles
+from groupmix.plans.bundles.images import draw_maps
 from groupmix.plans.bundles.inputs import decode_bundles, with_status
 from groupmix.plans.bundles.reports import (
     bundle_layers,
@@ -28,6 +29,7 @@ from groupmix.plans.bundles.reports import (
 )
 from groupmix.plans.members import supplier_mix
 from groupmix.plans.reports.crosstab import crosstab
+from groupmix.sources.files import write_files
 from groupmix.sources.staging import side_by_side, stage
 from groupmix.sources.store import Store, Table, Version
 from groupmix.sources.tables import read_tables
@@ -37,20 +39,24 @@ RUN_LOG = Table(
     "run_id string, publisher_id bigint, status string, reason string, detail string, "
     "n_pcns bigint, emis_total bigint, tpp_total bigint",
 )
-# Where each publisher's latest report and layer are.
+# Where each publisher's latest report, layer and any picture are.
 OUTPUTS = Table(
     "outputs",
-    "publisher_id bigint, run_id string, report_file string, layer_table string",
+    "publisher_id bigint, run_id string, report_file string, layer_table string, image_file string",
     keys=("publisher_id",),
 )
 
 
 def weekly_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    pixels: int | None = None,
 ) -> DataFrame:
     """Run the whole weekly job for every publisher, resuming after a stop."""
     tables = read_tables(spark, data_dir, "publishers", "crawl_pages", "downloads")
-    log = refresh(*tables, output_dir, run_id)
+    log = refresh(*tables, output_dir, run_id, pixels)
     return log.select("publisher_id", "status", "n_pcns", "emis_total", "tpp_total")
 
 
@@ -60,12 +66,14 @@ def refresh(
     downloads: DataFrame,
     output_dir: str | None = None,
     run_id: str | None = None,
+    pixels: int | None = None,
     rules: LinkRules = LinkRules(),
 ) -> DataFrame:
     """Acquire, check and publish, and return the run's log: one row per publisher.
 
     Calling again with the same ``run_id`` resumes that run. By default the id is derived from the
-    inputs, so unchanged inputs resume and newly fetched ones start a new run.
+    inputs, so unchanged inputs resume and newly fetched ones start a new run. With ``pixels``, each
+    map is also drawn as a PNG file of that size.
     """
     spark = publishers.sparkSession
     root = Store(spark, output_dir).folder
@@ -82,12 +90,12 @@ def refresh(
     if published.read(RUN_LOG).where(this_run).isEmpty():
         acquired = _run_once(Store(spark, f"{root}/runs/{run_id}/acquired"), acquire)
         checked = _run_once(Store(spark, f"{root}/runs/{run_id}/checked"), check)
-        _publish(checked.read("bundles"), acquired.read("failures"), published, run_id)
+        _publish(checked.read("bundles"), acquired.read("failures"), published, run_id, pixels)
     return published.read(RUN_LOG).where(this_run)
 
 
 def published_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per publisher, the run that last published for it, its report file and its layer's table."""
+    """Per publisher, the run that last published for it, and where that run's outputs are."""
     return Store(spark, f"{output_dir}/published").read(OUTPUTS)
 
 
@@ -99,29 +107,40 @@ def _run_once(store: Store, step: Callable[[Version], None]) -> Version:
     return version
 
 
-def _publish(checked: DataFrame, unfetched: DataFrame, store: Store, run_id: str) -> None:
+def _publish(
+    checked: DataFrame, unfetched: DataFrame, store: Store, run_id: str, pixels: int | None
+) -> None:
     key = "publisher_id"
     valid = checked.where("status = 'ok'")
     practices = stage(bundle_practices(valid, key).drop("practice_code"))
     mix = supplier_mix(practices, [key])
     run = f"{literal(run_id)} AS run_id"
-    log = headline_totals(valid, mix, key).selectExpr(run, "'published' AS status", "*")
+    totals = headline_totals(valid, mix, key)
+    log = totals.selectExpr(run, "'published' AS status", "*")
     for status, failed in (("rejected", rejections(checked, key)), ("not_fetched", unfetched)):
         entries = failed.selectExpr(run, f"'{status}' AS status", "*")
         log = log.unionByName(entries, allowMissingColumns=True)
 
+    def write_maps(version: Version) -> None:
+        layer = version.write("layer", bundle_layers(valid, mix, key))
+        if pixels:
+            per_bundle = [table.withColumnRenamed(key, "bundle_id") for table in (layer, totals)]
+            write_files(draw_maps(*per_bundle, pixels), version.path("images"))
+
     with store.new_version() as version:
         reports = version.path("reports")
+        images = literal(version.path("images")) if pixels else "NULL"
         outputs = valid.selectExpr(
             key,
             run,
             f"{literal(reports)} || '/' || {key} || '.csv' AS report_file",
             f"{literal(version.path('layer'))} AS layer_table",
+            f"{images} || '/' || {key} || '.png' AS image_file",
         )
         side_by_side(
             store.spark,
             lambda: write_reports(valid, *crosstab(practices, [key]), reports, key),
-            lambda: version.write("layer", bundle_layers(valid, mix, key)),
+            lambda: write_maps(version),
             lambda: version.write(RUN_LOG.name, log),
             lambda: store.merge(version, OUTPUTS, outputs),
         )

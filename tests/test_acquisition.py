@@ -106,7 +106,7 @@ def test_refresh_publishes_what_passes_every_check(spark, tables, tmp_path):
 def test_a_stopped_refresh_resumes_and_a_failing_publisher_keeps_its_outputs(spark, tmp_path):
     first, second = _week(tmp_path / "1", "TPP", 200), _week(tmp_path / "2", "EMIS", 403)
     output = tmp_path / "output"
-    weekly_refresh(spark, first.dir, output)
+    weekly_refresh(spark, first.dir, output, pixels=50)
     before = published_outputs(spark, output).orderBy("publisher_id").collect()
 
     with stopped_before_commit("/published/"):
@@ -121,6 +121,7 @@ def test_a_stopped_refresh_resumes_and_a_failing_publisher_keeps_its_outputs(spa
 
     renewed, kept = published_outputs(spark, output).orderBy("publisher_id").collect()
     assert kept == before[1]
+    assert Path(kept.image_file).read_bytes()[1:4] == b"PNG" and renewed.image_file is None
     assert Path(kept.report_file).read_text() == "pcn_code,TPP,sub_ICB\nN1,1,A1\n"
     assert Path(renewed.report_file).read_text() == "pcn_code,EMIS,sub_ICB\nN1,1,A1\n"
     layer = spark.read.parquet(renewed.layer_table)
