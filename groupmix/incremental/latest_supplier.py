@@ -38,7 +38,7 @@ def newer_records(records: DataFrame, store: Store) -> DataFrame:
     arrived = latest_records(records).select(
         "practice_code", "src_order", "supplier", "extract_date", "loaded_at"
     )
-    stored = store.read(LATEST).selectExpr(
+    stored = store.read(LATEST, needed_for=records).selectExpr(
         "practice_code", "src_order AS stored_order", "supplier AS stored_supplier"
     )
     compared = arrived.join(stored, "practice_code", "left")

@@ -21,6 +21,7 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groupmix.operators.keyed import last_per_key
 from groupmix.sources.folders import create_marker, list_folder, new_folder
@@ -29,6 +30,9 @@ from groupmix.sources.staging import side_by_side
 # Every so many versions a keyed table is written whole, which bounds the changes a read must merge.
 FULL_COPY_EVERY = 16
 
+# The keys of a batch with at most this many rows may be broadcast.
+SMALL_BATCH_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -98,12 +102,19 @@ class Store:
         with self.new_version() as version:
             return version.write_all(**tables)
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows added to ``table``; for a keyed table, each key's latest unless removed."""
+    def read(self, table: Table, needed_for: DataFrame | None = None) -> DataFrame:
+        """All rows added to ``table``; for a keyed table, each key's latest unless removed.
+
+        A caller that will only join the table to a batch on its keys may pass that batch as
+        ``needed_for``. If it is small, other keys are then left out at the scan and never shuffled.
+        """
         if not table.keys:
             return self._scan(table.name, table.schema, self.versions())
         versions = self._since_full_copy()
         changes = self._changes(table, versions)
+        if versions and needed_for is not None and needed_for.count() <= SMALL_BATCH_ROWS:
+            keys = list(table.keys)
+            changes = changes.join(F.broadcast(needed_for.select(keys)), keys, "left_semi")
         latest = _latest(changes, table) if len(versions) > 1 else changes.where("NOT _removed")
         return latest.drop("_version", "_removed")
 

@@ -31,7 +31,8 @@ def track_supplier_counts(
         in_and_out = "stack(2, supplier, 1, stored_supplier, -1) AS (supplier, step)"
         steps = moves.selectExpr("pcn_code", in_and_out).dropna()
         net = aggregate(steps, COUNTS.keys, "sum(step) AS change")
-        cells = net.join(store.read(COUNTS), list(COUNTS.keys), "left").selectExpr(
+        stored = store.read(COUNTS, needed_for=steps)
+        cells = net.join(stored, list(COUNTS.keys), "left").selectExpr(
             *COUNTS.keys, "coalesce(n_practices, 0) + change AS n_practices"
         )
         side_by_side(

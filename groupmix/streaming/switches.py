@@ -36,7 +36,7 @@ def track_switches(records: DataFrame, store: Store, every: str | None = None) -
 
 
 def _add_batch(batch: DataFrame, store: Store, version: Version) -> None:
-    stored_last = store.read(_LAST).selectExpr(*_PRACTICE, "struct(*) AS last")
+    stored_last = store.read(_LAST, needed_for=batch).selectExpr(*_PRACTICE, "struct(*) AS last")
     spans = aggregate(batch, _PRACTICE, "min(src_order) AS earliest", "max(src_order) AS latest")
     practices = version.write("practices", spans.join(stored_last, _PRACTICE, "left"))
 

@@ -17,7 +17,9 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
-def test_only_later_records_replace_stored_ones(spark, tmp_path, store):
+@pytest.mark.parametrize("small_batch", [0, 100])
+def test_only_later_records_replace_stored_ones(spark, tmp_path, store, monkeypatch, small_batch):
+    monkeypatch.setattr("groupmix.sources.store.SMALL_BATCH_ROWS", small_batch)
     log = [("A", "TPP"), ("B", "TPP"), (None, "TPP"), ("A", "EMIS"), ("B", None), ("C", "EMIS")]
     rows = [{"practice_code": code, "supplier_name": supplier} for code, supplier in log]
     records = write_tables(tmp_path, supplier_records=rows).frame(spark, "supplier_records")
