@@ -41,7 +41,8 @@ def to_grid(points: DataFrame) -> DataFrame:
     result = points.selectExpr(*kept, "x AS _x", "y AS _y")
     for step in _steps():
         result = result.selectExpr(*kept, *[f"{value} AS {name}" for name, value in step.items()])
-    return result
+    # A later filter cannot be pushed below a generator, where it would become that expression.
+    return result.selectExpr(*kept, "inline(array(struct(x, y)))")
 
 
 def _steps() -> list[dict[str, str]]:

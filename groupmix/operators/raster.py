@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from groupmix.operators.joins import distribute
 
+_BAND = 64
+
 
 def scanline_spans(segments: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The runs of cells whose centres lie in each shape: ``ids, cell_y, first_x, last_x``.
@@ -14,15 +16,23 @@ def scanline_spans(segments: DataFrame, ids: Sequence[str]) -> DataFrame:
     ``(i, j)`` has its centre at ``(i + 0.5, j + 0.5)``. A centre is in a polygon if it is inside
     the first ring and inside no other. The work follows the length of the outline, not the area.
     """
-    polygon = [*ids, "polygon_no"]
-    first_y, last_y = "int(ceil(least(y0, y1) - 0.5D))", "int(ceil(greatest(y0, y1) - 0.5D)) - 1"
-    lines = f"explode(IF({first_y} <= {last_y}, sequence({first_y}, {last_y}), NULL)) AS cell_y"
+    crossing = segments.selectExpr(
+        "*",
+        "int(ceil(least(y0, y1) - 0.5D)) AS first_y",
+        "int(ceil(greatest(y0, y1) - 0.5D)) - 1 AS last_y",
+    ).where("first_y <= last_y")
+
+    # A polygon is dealt out in bands of lines, so that a vast one is not filled by one task.
+    piece = [*ids, "polygon_no", "band"]
+    bands = f"explode(sequence(first_y - pmod(first_y, {_BAND}), last_y, {_BAND})) AS band"
+    lines = f"sequence(greatest(first_y, band), least(last_y, band + {_BAND - 1}))"
     next_cell = "int(ceil(x0 + (cell_y + 0.5D - y0) / (y1 - y0) * (x1 - x0) - 0.5D)) AS first_x"
-    crossings = distribute(segments, polygon).selectExpr("*", lines).selectExpr("*", next_cell)
+    banded = distribute(crossing.selectExpr("*", bands), piece)
+    crossings = banded.selectExpr("*", f"explode({lines}) AS cell_y").selectExpr("*", next_cell)
 
     # Crossings of a ring alternately enter and leave it. Entering adds 1 for the first ring and 2
     # for a hole, so the running depth is 1 exactly where the polygon is.
-    line = ", ".join([*polygon, "cell_y"])
+    line = ", ".join([*piece, "cell_y"])
     nth = f"row_number() OVER (PARTITION BY {line}, ring_no ORDER BY first_x)"
     steps = crossings.selectExpr("*", f"IF(({nth}) & 1 = 1, 1, -1) * least(ring_no, 2) AS step")
     along = f"PARTITION BY {line} ORDER BY first_x"

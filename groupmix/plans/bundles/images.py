@@ -81,7 +81,8 @@ def draw_maps(layer: DataFrame, totals: DataFrame, pixels: int = MAP_PIXELS) ->
         f"greatest({width}, {height}, 1) / {pixels} AS metres_per_pixel",
     )
     captions = totals.join(frames, key, "left").select(*_CAPTION).fillna(0)
-    steps = _strokes(lookup(visible, frames, key), pixels).unionByName(captions, True)
+    strokes = _strokes(lookup(visible, frames, key), pixels)
+    steps = strokes.unionByName(captions, allowMissingColumns=True)
     in_order = distribute(steps, key).sortWithinPartitions(*key, F.asc_nulls_last("feature_no"))
     schema = captions.selectExpr("*", "binary(NULL) AS content").schema.toNullable()
     pictures = in_order.mapInArrow(lambda batches: _paint(batches, pixels), schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.borders import ENDS, border_lengths, outline_segments, shared_segments
 from groupmix.operators.graph import connected_components
-from groupmix.operators.joins import lookup, with_overall
+from groupmix.operators.joins import distribute, lookup, with_overall
 from groupmix.operators.keyed import aggregate, duplicate_keys
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import read_member_suppliers, supplier_mix
@@ -20,9 +20,10 @@ def pcn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_neighbours(features: DataFrame) -> DataFrame:
     """One row per pair, the smaller code first. Touching corners and mere overlaps do not count."""
     footprints, sides = outline_segments(features)
-    pairs = border_lengths(shared_segments(sides))
-    for side in "ab":
-        pairs = lookup(pairs, footprints.toDF(f"in_{side}", side), [side])
+    borders = border_lengths(shared_segments(sides))
+    # One border can stand for very many pairs, so it is dealt out between the two expansions.
+    halves = distribute(lookup(borders, footprints.toDF("in_a", "a"), ["a"]), ["in_a", "b"])
+    pairs = lookup(halves, footprints.toDF("in_b", "b"), ["b"])
     return pairs.where("a != b OR in_a < in_b").selectExpr(
         "least(in_a, in_b) AS code_a", "greatest(in_a, in_b) AS code_b", "n_segments", "border_m"
     )

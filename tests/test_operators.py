@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -15,6 +15,7 @@ from groupmix.operators.graph import connected_components, hop_counts
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate, first_per_key, last_per_key
 from groupmix.operators.national_grid import to_grid
+from groupmix.operators.raster import scanline_spans
 from tests.support.plain_geometry import covered
 from tests.support.plans import final_plan, settings
 from tests.support.tables import assert_same_rows, tuples
@@ -150,6 +151,25 @@ def test_points_are_found_in_shapes_of_very_different_sizes(spark):
     assert_same_rows(points_in_shapes(points, shapes), expected)
 
 
+def test_scanlines_fill_a_shape_that_spans_several_bands(spark):
+    shell = [(-90.2, -70.3), (80.4, -100.1), (10.3, 5.2), (60.7, 140.6), (-90.2, -70.3)]
+    hole = [(-20.1, -60.2), (30.3, -50.4), (-5.2, -10.9), (-20.1, -60.2)]
+    edges = spark.createDataFrame(
+        [(1, 1, no, *a, *b) for no, ring in enumerate([shell, hole], 1) for a, b in pairwise(ring)],
+        ["id", "polygon_no", "ring_no", "x0", "y0", "x1", "y1"],
+    )
+    spans = scanline_spans(edges, ["id"])
+    cells = np.mgrid[-150:150, -150:150].reshape(2, -1)
+    inside = cells[:, covered([[shell, hole]], *(cells + 0.5))]
+    filled = spans.selectExpr("explode(sequence(first_x, last_x))", "cell_y")
+    assert_same_rows(filled, inside.T.tolist())
+
+
 def test_a_known_point_lands_on_its_grid_position(spark):
     point = spark.createDataFrame([(-0.0278, 51.6074)], "x double, y double")
     assert to_grid(point).first() == pytest.approx((536668.3, 191682.6), abs=0.05)
+
+
+def test_a_filter_on_grid_positions_does_not_repeat_the_projection(spark):
+    point = spark.createDataFrame([(-0.0278, 51.6074)], "x double, y double")
+    assert final_plan(to_grid(point).where("x > 0")).count("ATAN2") == 1
