@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groupmix.operators.joins import distribute
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.plans.bundles.inputs import (
     decode_bundles,
     input_features,

@@ -7,9 +7,10 @@ caller need spell out their pairs only if it wants to list them.
 
 from pyspark.sql import DataFrame
 
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.national_grid import to_grid
+from groupmix.operators.partitions import distribute
 from groupmix.operators.shapes import polygonal, rings, segments
 from groupmix.sources.staging import stage
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groupmix.operators import planar
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.operators.shapes import segments
 from groupmix.sources.staging import stage
 

@@ -5,9 +5,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate, first_per_key
 from groupmix.operators.ordered import with_running
+from groupmix.operators.partitions import distribute
 from groupmix.sources.staging import stage
 
 EARTH_RADIUS_M = 6371008.8

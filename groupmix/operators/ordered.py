@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groupmix.operators.joins import n_partitions
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import shuffle_partitions
 
 # A key with fewer rows than about this is not worth cutting.
 MIN_SLICE_ROWS = 10_000
@@ -87,7 +87,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tup
 
     key, place = f"struct({', '.join(keys)})", f"struct({', '.join(order_by)})"
     keyed = uncut.selectExpr("*", f"{key} AS _key", f"{place} AS _place")
-    n_slices = min(n_rows // MIN_SLICE_ROWS, 2 * n_partitions(spark), _MAX_SLICES)
+    n_slices = min(n_rows // MIN_SLICE_ROWS, 2 * shuffle_partitions(spark), _MAX_SLICES)
     cuts = _cuts(keyed, draw_rate=_DRAWS_PER_SLICE * n_slices / n_rows)
     found = cuts.toArrow()
     if found.num_rows == 0:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from groupmix.operators.joins import distribute
+from groupmix.operators.partitions import distribute
 
 _BAND = 64
 

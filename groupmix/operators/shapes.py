@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from groupmix.functions.geojson import parse_geometry
 from groupmix.functions.sql import once
-from groupmix.operators.joins import distribute
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.national_grid import NATIONAL_GRID, to_grid
+from groupmix.operators.partitions import distribute
 
 
 def with_shapes(features: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from groupmix.functions.sql import once
 from groupmix.functions.urls import last_segment, resolve_url, without_fragment
 from groupmix.operators.graph import hop_counts
-from groupmix.operators.joins import distribute, lookup, spread
+from groupmix.operators.joins import lookup
+from groupmix.operators.partitions import distribute, spread
 from groupmix.plans.acquisition.fetches import SUCCEEDED, current_pages
 from groupmix.sources.pages import extract_anchors
 from groupmix.sources.staging import stage

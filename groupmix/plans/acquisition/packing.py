@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.urls import without_fragment
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.plans.acquisition.fetches import current_downloads
 from groupmix.plans.acquisition.links import LinkRules, find_mapping_files
 from groupmix.plans.bundles.inputs import SHAPES_FILE

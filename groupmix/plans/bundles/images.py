@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupmix.functions.colors import N_COLORS, palette_bytes
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.operators.raster import scanline_spans
 from groupmix.operators.shapes import rings, segments
 from groupmix.plans.bundles.inputs import read_bundles

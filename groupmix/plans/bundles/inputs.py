@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from groupmix.functions.geojson import parse_feature, scan_features
 from groupmix.functions.sql import once
-from groupmix.operators.joins import spread
+from groupmix.operators.partitions import spread
 from groupmix.sources.archives import expand_archives, select_member
 from groupmix.sources.tables import read_table
 from groupmix.sources.tabular import scan_csv, scan_sheet

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groupmix.operators.joins import distribute
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.plans.bundles.inputs import (
     ROLES,
     decode_bundles,

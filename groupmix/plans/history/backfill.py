@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.dates import compact_date
-from groupmix.operators.joins import distribute
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.plans.members import MAIN_SUPPLIERS
 from groupmix.sources.staging import side_by_side
 from groupmix.sources.store import Store, Table

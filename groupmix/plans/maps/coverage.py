@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.geojson import to_geojson
 from groupmix.operators.dissolve import dissolve
-from groupmix.operators.joins import distribute, lookup, spread, with_overall
+from groupmix.operators.joins import lookup, with_overall
 from groupmix.operators.keyed import aggregate, first_per_key, last_per_key
+from groupmix.operators.partitions import distribute, spread
 from groupmix.operators.raster import scanline_spans
 from groupmix.operators.shapes import grid_rings, measure, polygonal, segments
 from groupmix.plans.maps.layer import with_share

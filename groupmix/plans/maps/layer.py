@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.colors import color_index, color_ramp, pair_share
-from groupmix.operators.joins import lookup, spread
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import spread
 from groupmix.operators.shapes import reproject, with_shapes
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.sources.staging import stage

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.borders import ENDS, border_lengths, outline_segments, shared_segments
 from groupmix.operators.graph import connected_components
-from groupmix.operators.joins import distribute, lookup, with_overall
+from groupmix.operators.joins import lookup, with_overall
 from groupmix.operators.keyed import aggregate, duplicate_keys
+from groupmix.operators.partitions import distribute
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.sources.staging import stage, stage_all

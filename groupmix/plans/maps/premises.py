@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.geojson import on_grid
 from groupmix.operators.containment import points_in_shapes
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate, first_per_key
 from groupmix.operators.nearest import nearest
+from groupmix.operators.partitions import distribute
 from groupmix.operators.shapes import polygonal
 from groupmix.plans.members import MAIN_SUPPLIERS, current_rows, latest_records
 from groupmix.sources.staging import stage

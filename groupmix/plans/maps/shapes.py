@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.geojson import to_geojson
-from groupmix.operators.joins import spread
 from groupmix.operators.national_grid import to_grid
+from groupmix.operators.partitions import spread
 from groupmix.operators.shapes import measure, positions, rings, well_formed, with_shapes
 from groupmix.operators.simplify import simplify
 from groupmix.sources.store import Store

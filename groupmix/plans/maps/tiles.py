@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupmix.functions.colors import palette_bytes
-from groupmix.operators.joins import distribute
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import distribute
 from groupmix.plans.maps.coverage import coverage_raster
 from groupmix.sources.canvas import Canvas
 from groupmix.sources.files import publish_files

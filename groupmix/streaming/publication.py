@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groupmix.operators.joins import distribute, lookup
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import last_per_key
+from groupmix.operators.partitions import distribute
 from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, decode_bundles, with_status
 from groupmix.plans.bundles.reports import ACCEPTED, REPORT_ROLES, bundle_practices, rejections
 from groupmix.plans.members import supplier_mix
