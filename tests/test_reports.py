@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from groupmix.cli import main
-from groupmix.plans.history.backfill import backfill
+from groupmix.incremental.latest_supplier import LATEST
+from groupmix.plans.history.backfill import backfill, stored_snapshots
 from groupmix.plans.maps.layer import map_layer, pcn_map_layer
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.plans.reports import counts
@@ -139,3 +140,13 @@ def test_the_command_line_runs_batch_and_streaming_jobs(spark, example, tmp_path
     write_rows(tmp_path / "supplier_records.parquet" / "1.parquet", "supplier_records", RECORD_ROWS)
     main(["stream_pcn_supplier_counts", str(tmp_path), str(tmp_path / "live")])
     assert Store(spark, tmp_path / "live").read(COUNTS).count() == 4
+
+
+def test_the_command_line_runs_merges_and_passes_dates(spark, example, tmp_path):
+    main(["upsert_latest_supplier", example.dir, str(tmp_path / "latest")])
+    stored = Store(spark, tmp_path / "latest").read(LATEST).select("practice_code", "supplier")
+    assert_same_rows(stored, dict(RECORDS).items())
+
+    main(["pcn_counts_backfill", example.dir, str(tmp_path / "past"), "--dates", "2024-01-15"])
+    snapshots = stored_snapshots(Store(spark, tmp_path / "past"))
+    assert_same_rows(snapshots, [(date(2024, 1, 15), "G1", 0, 1, 0)])

@@ -1,5 +1,6 @@
-"""Each delivery below is followed by a restart of the stream."""
+"""The streaming jobs. In most tests, the stream is restarted after every delivery."""
 
+import time
 from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
 
@@ -131,3 +132,16 @@ def test_only_a_newer_accepted_bundle_replaces_a_report(spark, tmp_path, store):
     assert_same_rows(run({3: one}), [(1, "N1", 3, 1, 0, 0, "A1")])
     assert_same_rows(run({1: two, 3: one, 4: None}), [(1, "N1", 3, 1, 0, 0, "A1")])
     assert_same_rows(store.read(publication.QUARANTINE), [(4, "damaged", None)])
+
+
+def test_a_running_stream_takes_files_as_they_land(log, store):
+    query = arrivals.track_arrivals(log.deliver(records((1, "A", "TPP"))), store, every="1 second")
+    try:
+        query.processAllAvailable()
+        log.deliver(records((1, "A", "TPP"), (2, "B", "TPP")))
+        deadline = time.monotonic() + 120
+        while len(store.versions()) < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.read(arrivals.ARRIVALS).select("n_records"), [(2,)])
