@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a form whose oversized partitions adaptive execution can split.
@@ -14,11 +16,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aggregate on the same key. Joining on the keys' hash as well gives the join shuffles of its own.
     Whether a side is small enough to broadcast is left to Spark.
     """
-    digest = F.xxhash64(*keys)
+    digest = _key_hash(rows, table, keys)
     left, right = (side.withColumn("_key_hash", digest) for side in (rows, table))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling ``rows``, nearly all of them whose key is not in ``wanted``.
+
+    Use it ahead of a join that would move large rows only to discard them. It is a Bloom filter of
+    at most ``_SIEVE_WORDS`` 64-bit words, so what is broadcast is bounded whatever ``wanted``
+    holds. No wanted row is lost. Of the others, about 1% pass with ten million wanted keys, and
+    more beyond that. ``wanted`` is read for this, so stage it first if it is costly.
+    """
+    word = f"pmod(_key_hash >> 18, {_SIEVE_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int((_key_hash >> {shift}) & 63))" for shift in (0, 6, 12))
+    digest = _key_hash(rows, wanted, keys).alias("_key_hash")
+    marks = wanted.select(digest).groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    hashed = rows.select("*", digest).selectExpr("*", word)
+    passed = hashed.join(F.broadcast(marks), "_word").where(f"(({bits}) & ~_bits) = 0")
+    return passed.drop("_key_hash", "_word", "_bits")
+
+
 def with_overall(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Add SQL aggregates over the whole table to every row, without gathering it in one task.
 
@@ -27,3 +46,11 @@ def with_overall(rows: DataFrame, **aggregates: str) -> DataFrame:
     fields = ", ".join(f"{expression} AS {name}" for name, expression in aggregates.items())
     overall = rows.selectExpr(f"struct({fields})").scalar()
     return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
+
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash on which equal keys agree even if the two sides give them different types."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return F.xxhash64(*keys)
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])

@@ -13,6 +13,9 @@ _BYTES_PER_TASK = 16 << 20
 # A scan cannot be split more finely than its Parquet row groups, which are usually this large.
 _ROW_GROUP_BYTES = 128 << 20
 
+# The size that Spark gives a table it knows nothing about.
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 
 def distribute(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys``: over all cores, and for a large input over all shuffle partitions."""
@@ -28,6 +31,14 @@ def spread(scan: DataFrame, id_column: str) -> DataFrame:
     return scan.repartition(cores, id_column) if is_small else scan
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to use every core, and to give none more than ``bytes_per_task`` of input."""
+    spark = rows.sparkSession
+    size = _input_bytes(rows)
+    by_size = -(-size // bytes_per_task) if size < _UNKNOWN_BYTES else shuffle_partitions(spark)
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,9 +18,7 @@ from groupmix.sources.store import Version
 def write_files(chunks: DataFrame, folder: str) -> None:
     """Write rows of ``(file_name, content)`` as files in ``folder``.
 
-    A file may come as several rows, which must follow each other within one partition. It is
-    written under a hidden name and renamed when whole, so a lost or repeated task never leaves a
-    partial file.
+    A file may come as several rows, which must follow each other within one partition.
     """
     uri = make_folder(chunks.sparkSession, folder)
 
@@ -30,11 +29,9 @@ def write_files(chunks: DataFrame, folder: str) -> None:
         for name, pieces in groupby(rows, key=itemgetter(0)):
             if not name or "/" in name or name.startswith("."):
                 raise ValueError(f"{name!r} is not a plain file name")
-            draft = f"{root}/.{uuid.uuid4().hex}.draft"
-            with file_system.open_output_stream(draft, None, buffer_size=1 << 16) as output:
+            with whole_file(file_system, root, name) as output:
                 for _, piece in pieces:
                     output.write(piece)
-            file_system.move(draft, f"{root}/{name}")
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
@@ -65,6 +62,18 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
 
 
+@contextmanager
+def whole_file(file_system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name and rename it when whole.
+
+    A lost or repeated task then never leaves a partial file.
+    """
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft, None, buffer_size=1 << 16) as output:
+        yield output
+    file_system.move(draft, f"{folder}/{name}")
+
+
 def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a Hadoop URI, for Python code on an executor."""
     if uri.startswith("file:"):
