@@ -1,7 +1,7 @@
 """Chaining the exact matches between two texts, and aligning the words along a chain."""
 
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -74,6 +74,18 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def cover(spans: Iterable[tuple]) -> list[tuple]:
+    """The fewest of some ``(start, end, ...)`` that cover what all do; of equals, the first."""
+    kept: list[tuple] = []
+    for span in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if kept and span[1] <= kept[-1][1]:
+            continue
+        if len(kept) > 1 and span[0] <= kept[-2][1]:
+            kept.pop()
+        kept.append(span)
+    return kept
+
+
 def align(
     chain: Sequence[Match], words: Words, source: Words, edit_rate: float
 ) -> Iterator[Passage]:

@@ -21,9 +21,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from groupmix.llm.arrays import gram_hashes, offsets, owners, ranges, word_hashes
-from groupmix.llm.chaining import Match, Passage, align, chains
+from groupmix.llm.chaining import Match, Passage, align, chains, cover
 from groupmix.llm.corpus import map_slices, one_row_per_id, texts_of
 from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate
@@ -58,7 +59,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 
     Columns: ``doc_id``, with the words from ``start`` up to ``end``, counted from 0; the same for
     the earlier copy as ``source_doc_id``, ``source_start`` and ``source_end``; and the ``edits`` of
-    the alignment found. Passages may overlap. Repeats within one document are not reported.
+    the alignment found. Passages may overlap, but each has words that no other covers. Repeats
+    within one document are not reported.
 
     Null, empty and short texts have no passages, and an empty table gives no rows. Rows without a
     ``doc_id`` are left out, and of rows that share one the greatest text counts. Other columns are
@@ -69,12 +71,14 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     anchors = shared.where("doc_id != source_doc_id")
     involved = shared.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id")
     words = stage(_words(sieve(texts, involved, ["doc_id"])))
-    found = stage(_passages(anchors, rule.seed_words, words, rule))
+    found = stage(_aligned(_chains(anchors, rule.seed_words, rule.max_gap), words, rule))
 
     unexplained = stage(_uncovered(anchors, found, rule.seed_words))
     whole = _with_source(stage(_whole_runs(unexplained, shared, words, rule)))
     wanted = whole.where("is_wanted AND doc_id != source_doc_id")
-    return found.union(_passages(wanted, rule.min_words, words, rule)).distinct()
+    # These matches are passages as they stand, so none is chained to another.
+    further = _aligned(_chains(wanted, rule.min_words, max_gap=-1), words, rule)
+    return _fewest(found.union(further))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -204,10 +208,8 @@ def _whole_runs(
     return runs.selectExpr("*", is_first)
 
 
-def _passages(
-    anchors: DataFrame, seed_words: int, words: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """Chain the anchors, and align each chain on excerpts of its two texts."""
+def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages along each chain, aligned on excerpts of its two texts."""
     margin = rule.min_words + rule.max_gap
 
     def excerpt(rows: DataFrame, side: str) -> DataFrame:
@@ -227,7 +229,7 @@ def _passages(
             found.append([p for p in passages if p.end - p.start >= rule.min_words])
         return pa.array(found, pa.list_(_int_struct(Passage._fields)))
 
-    rows = excerpt(excerpt(_chains(anchors, seed_words, rule), ""), "source_")
+    rows = excerpt(excerpt(chained, ""), "source_")
     within = "transform(chain, m -> struct(m.start - base, m.source_start - source_base, m.length))"
     passages = F.arrow_udf(aligned, f"array<{_int_struct_sql(Passage._fields)}>")
     found = F.inline(passages(F.expr(within), "excerpt", "source_excerpt"))
@@ -242,13 +244,14 @@ def _passages(
     )
 
 
-def _chains(anchors: DataFrame, seed_words: int, rule: PassageRule) -> DataFrame:
+def _chains(anchors: DataFrame, seed_words: int, max_gap: int) -> DataFrame:
     """``(doc_id, source_doc_id, chain)``, from one row of anchors per document."""
 
     def chained(lists: pa.Array) -> pa.Array:
         chain = pa.list_(_int_struct(Match._fields))
         kind = pa.list_(pa.struct({"source_doc_id": pa.int64(), "chain": chain}))
-        return pa.array([_document_chains(own, seed_words, rule) for own in _tuples(lists)], kind)
+        found = [_document_chains(own, seed_words, max_gap) for own in _tuples(lists)]
+        return pa.array(found, kind)
 
     anchor = "struct(source_doc_id, source_position - position AS diagonal, position)"
     per_document = aggregate(anchors, ["doc_id"], f"collect_list({anchor}) AS anchors")
@@ -257,9 +260,9 @@ def _chains(anchors: DataFrame, seed_words: int, rule: PassageRule) -> DataFrame
 
 
 def _document_chains(
-    anchors: list[tuple[int, int, int]], seed_words: int, rule: PassageRule
+    anchors: list[tuple[int, int, int]], seed_words: int, max_gap: int
 ) -> list[tuple[int, list[Match]]]:
-    """A document's chains with each source, without the slight ones that another chain spans."""
+    """A document's chains with each source, without those that other chains span."""
     found = []
     for source, group in groupby(sorted(anchors), key=itemgetter(0)):
         runs: list[list[int]] = []
@@ -269,15 +272,21 @@ def _document_chains(
             else:
                 runs.append([diagonal, position, position + seed_words])
         matches = sorted(Match(start, start + shift, end - start) for shift, start, end in runs)
-        for chain in chains(matches, rule.max_gap):
+        for chain in chains(matches, max_gap):
             found.append((chain[0].start, chain[-1].start + chain[-1].length, source, chain))
+    return [entry[2:] for entry in cover(found)]
+
+
+def _fewest(passages: DataFrame) -> DataFrame:
+    """Drop the passages whose words others cover too. A periodic text has very many."""
+    span = passages.columns[1:]
+    kind = passages.select(*span).schema
+
+    def covering(lists: pa.Array) -> pa.Array:
+        return pa.array([cover(sorted(own)) for own in _tuples(lists)], lists.type)
 
-    kept, reach = [], 0
-    for _, end, source, chain in sorted(found, key=lambda entry: (entry[0], -entry[1])):
-        if end > reach or sum(match.length for match in chain) >= rule.min_words:
-            kept.append((source, chain))
-        reach = max(reach, end)
-    return kept
+    lists = passages.groupBy("doc_id").agg(F.collect_list(F.struct(*span)).alias("passages"))
+    return lists.select("doc_id", F.inline(F.arrow_udf(covering, ArrayType(kind))("passages")))
 
 
 def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
