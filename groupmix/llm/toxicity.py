@@ -42,6 +42,9 @@ _FOLDS = 4
 # A term's weight is the toxic share of the texts that have it, after adding this many clean ones.
 _DOUBT = 2
 
+# A text counts for a stem once for each word that it has with that stem, up to this many.
+_FORMS_PER_TEXT = 4
+
 # Densities are taken for the terms of at least each of these weights.
 _TIERS = (0.4, 0.55, 0.7, 0.8, 0.9)
 
@@ -211,8 +214,8 @@ def _count_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
         written, words, counts = split_words(part["text"])
         terms = _terms(_plain_spelling(written)[0]).dictionary_encode()
         of_word = terms.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).astype(np.int64)
-        pairs = np.sort(of_word[:, words] * len(counts) + owners(counts), axis=None)
-        term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(counts))
+        word, text = _capped(words.astype(np.int64), owners(counts), 1)
+        term, text = _capped(of_word[:, word], text, _FORMS_PER_TEXT)
         cell = (part["toxic"].to_numpy() * _FOLDS + part["fold"].to_numpy())[text].astype(np.int64)
         n_terms = len(terms.dictionary)
         table = np.bincount(cell * n_terms + term, minlength=len(cells) * n_terms)
@@ -233,5 +236,11 @@ def _count_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
     return table["term"].combine_chunks(), in_toxic, in_clean + in_toxic
 
 
+def _capped(items: np.ndarray, texts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of an item and its text, each at most so many times."""
+    pairs = np.sort(items << 32 | texts, axis=None)
+    return np.divmod(pairs[pairs != np.append([-1] * most, pairs)[: len(pairs)]], 1 << 32)
+
+
 def _lexicon(terms: pa.Array, n_toxic: np.ndarray, n_texts: np.ndarray) -> Lexicon:
     return Lexicon(terms, np.pad(n_toxic / (n_texts + _DOUBT), ((0, 0), (0, 1))))
