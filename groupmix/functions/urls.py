@@ -17,35 +17,12 @@ _STRAY_BRACKET = rf"\A{_SCHEME}//(?!{_IP_LITERAL})[^/?#\[\]]*+[\[\]]"
 def resolve_url(base: str, href: str) -> Column:
     """``href`` made absolute against ``base`` by RFC 3986, with case and escapes left as they are.
 
-    An empty ``href`` gives ``base``. The result is null for a null ``href``, a relative one whose
-    base is not absolute, and a malformed host.
+    As in a browser, leading spaces and control characters are dropped, and so are tabs and line
+    breaks anywhere. An empty ``href`` gives ``base``. The result is null for a null ``href``, a
+    relative one whose base is not absolute, and a malformed host.
     """
-
-    def start_of_base(pattern: str) -> str:
-        return rf"nullif(regexp_extract({base}, r'\A{pattern}', 0), '')"
-
-    folder = f"""coalesce(
-        {start_of_base(_ORIGIN + "[^?#]*/")},
-        {start_of_base(_SCHEME + "//[^/?#]*")} || '/',
-        {start_of_base(_SCHEME)})"""
-    merged = rf"""
-        CASE
-            WHEN startswith({href}, '//') THEN {start_of_base(_SCHEME)}
-            WHEN startswith({href}, '/') THEN {start_of_base(_ORIGIN)}
-            WHEN startswith({href}, '?') THEN {start_of_base(_SCHEME + "[^?#]*")}
-            WHEN startswith({href}, '#') THEN {start_of_base(_SCHEME + "[^#]*")}
-            WHEN {href} RLIKE r'\A{_SCHEME}' THEN ''
-            ELSE {folder}
-        END || {href}"""
-    resolved = f"""
-        CASE
-            WHEN {href} = '' THEN {base}
-            WHEN merged RLIKE r'{_STRAY_BRACKET}' THEN NULL
-            WHEN contains(merged, '/.') AND left({href}, 1) NOT IN ('?', '#')
-                AND merged RLIKE r'{_DOT_SEGMENT}' THEN {_without_dot_segments("merged")}
-            ELSE merged
-        END"""
-    return F.expr(let("merged", merged, resolved))
+    cleaned = rf"regexp_replace({href}, r'\A[\x00-\x20]+|[\t\n\r]', '')"
+    return F.expr(let("link", cleaned, _resolved(base, "link")))
 
 
 def without_fragment(url: str) -> Column:
@@ -78,6 +55,34 @@ def download_name(url: str, disposition: str, given_name: str) -> Column:
     return F.expr(f"struct(({chosen})[0] AS file_name, ({chosen})[1] AS name_source)")
 
 
+def _resolved(base: str, href: str) -> str:
+    def start_of_base(pattern: str) -> str:
+        return rf"nullif(regexp_extract({base}, r'\A{pattern}', 0), '')"
+
+    folder = f"""coalesce(
+        {start_of_base(_ORIGIN + "[^?#]*/")},
+        {start_of_base(_SCHEME + "//[^/?#]*")} || '/',
+        {start_of_base(_SCHEME)})"""
+    merged = rf"""
+        CASE
+            WHEN startswith({href}, '//') THEN {start_of_base(_SCHEME)}
+            WHEN startswith({href}, '/') THEN {start_of_base(_ORIGIN)}
+            WHEN startswith({href}, '?') THEN {start_of_base(_SCHEME + "[^?#]*")}
+            WHEN startswith({href}, '#') THEN {start_of_base(_SCHEME + "[^#]*")}
+            WHEN {href} RLIKE r'\A{_SCHEME}' THEN ''
+            ELSE {folder}
+        END || {href}"""
+    resolved = f"""
+        CASE
+            WHEN {href} = '' THEN {base}
+            WHEN merged RLIKE r'{_STRAY_BRACKET}' THEN NULL
+            WHEN contains(merged, '/.') AND left({href}, 1) NOT IN ('?', '#')
+                AND merged RLIKE r'{_DOT_SEGMENT}' THEN {_without_dot_segments("merged")}
+            ELSE merged
+        END"""
+    return let("merged", merged, resolved)
+
+
 def _without_dot_segments(url: str) -> str:
     def part(group: int) -> str:
         return rf"regexp_extract({url}, r'(?s)\A({_ORIGIN})/([^?#]*)(.*)', {group})"

@@ -4,7 +4,6 @@ Cells are kept as lists, and become columns only on request. Every data set in `
 suppliers, and Spark cannot tell apart columns whose names differ only in case.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,9 @@ from groupmix.operators.keyed import aggregate
 from groupmix.plans.members import PARENT_AREA
 from groupmix.sources.staging import stage
 
+# Added to a supplier's column name while another column has that name, in whatever case.
+CLASH_SUFFIX = "_supplier"
+
 
 def crosstab(practices: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The report's columns and rows.
@@ -48,11 +50,14 @@ def pivot_counts(practices: DataFrame) -> DataFrame:
     (suppliers,) = columns.selectExpr(f"IF(size(suppliers) <= {most}, suppliers, NULL)").first()
     if suppliers is None:
         raise ValueError(f"Over {most} suppliers are too many for a column each; publish as CSV")
-    names = ["pcn_code", *suppliers, "sub_icb"]
-    if clashes := [name for name, n in Counter(map(str.lower, names)).items() if n > 1]:
-        raise ValueError(f"Several columns would be named {clashes} but for case; publish as CSV")
+    names, taken = [], {"pcn_code", "sub_icb"}
+    for name in suppliers:
+        while name.lower() in taken:
+            name += CLASH_SUFFIX
+        names.append(name)
+        taken.add(name.lower())
     cells = [f"counts[{place}]" for place in range(len(suppliers))]
-    return rows.selectExpr("pcn_code", *cells, "sub_icb").toDF(*names)
+    return rows.selectExpr("pcn_code", *cells, "sub_icb").toDF("pcn_code", *names, "sub_icb")
 
 
 def csv_records(columns: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

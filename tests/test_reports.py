@@ -125,8 +125,14 @@ def test_spelling_variants_share_a_column_of_the_wide_report(spark, tmp_path):
     assert wide.columns == ["pcn_code", "A.N. `Other`", "EMIS", "TPP", "Unknown", "sub_icb"]
     expected = [("G1", 1, 1, 1, 0, "B1"), ("G2", 0, 1, 0, 0, "70F"), ("G4", 0, 0, 0, 1, None)]
     assert_same_rows(wide, expected)
-    with pytest.raises(ValueError, match="emis"):
-        pivot_counts(read_member_suppliers(spark, tables.dir))
+
+
+def test_a_supplier_named_like_another_column_gets_a_suffix(spark):
+    rows = [("G1", name, "B1", n) for n, name in enumerate(["PCN_CODE", "EMIS", "emis", "emis"])]
+    schema = "pcn_code string, supplier string, sub_icb string, src_order int"
+    wide = pivot_counts(spark.createDataFrame(rows, schema))
+    assert wide.columns == ["pcn_code", "EMIS", "PCN_CODE_supplier", "emis_supplier", "sub_icb"]
+    assert_same_rows(wide, [("G1", 1, 1, 2, "B1")])
 
 
 def test_the_command_line_runs_batch_and_streaming_jobs(spark, example, tmp_path, capsys):
