@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.dates import utc_monday
 from groupmix.functions.urls import download_name, host
+from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate, last_per_key
 from groupmix.operators.ordered import with_previous, with_running
+from groupmix.operators.partitions import distribute
 from groupmix.sources.staging import stage
 from groupmix.sources.tables import read_table, read_tables
 
@@ -24,7 +26,16 @@ def current_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFram
         tries = tries.union(wanted.selectExpr("url", "NULL", "true"))
     newest = aggregate(tries, ["url"], "max(page_id) AS page_id", "bool_or(is_wanted) AS is_wanted")
     usable = pages.where(f"{SUCCEEDED} AND html IS NOT NULL")
-    return usable.join(newest.where("is_wanted"), "page_id", "left_semi")
+    return pages_by_id(usable, newest.where("is_wanted").select("page_id"))
+
+
+def pages_by_id(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Join pages to a table with unique ``page_id``, dealt out over the cluster for parsing.
+
+    Other pages are dropped at the scan, so that their HTML is not shuffled.
+    """
+    chosen = stage(chosen)
+    return distribute(sieve(pages, chosen, ["page_id"]), ["page_id"]).join(chosen, "page_id")
 
 
 def current_downloads(downloads: DataFrame) -> DataFrame:
@@ -34,6 +45,12 @@ def current_downloads(downloads: DataFrame) -> DataFrame:
     return newest.where("usable").select("url", "download_id")
 
 
+def with_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add the ``body`` of each row's successful ``download_id``. No other body is shuffled."""
+    bodies = downloads.where(SUCCEEDED).select("download_id", "body")
+    return lookup(chosen, sieve(bodies, chosen, ["download_id"]), ["download_id"])
+
+
 def all_tries(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """``(url, fetched_at, status, host)`` of both logs together."""
     columns = ["url", "fetched_at", "status"]

@@ -9,8 +9,8 @@ from groupmix.functions.sql import once
 from groupmix.functions.urls import last_segment, resolve_url, without_fragment
 from groupmix.operators.graph import hop_counts
 from groupmix.operators.joins import lookup
-from groupmix.operators.partitions import distribute, spread
-from groupmix.plans.acquisition.fetches import SUCCEEDED, current_pages
+from groupmix.operators.partitions import spread
+from groupmix.plans.acquisition.fetches import SUCCEEDED, current_pages, pages_by_id
 from groupmix.sources.pages import extract_anchors
 from groupmix.sources.staging import stage
 from groupmix.sources.tables import read_table, read_tables
@@ -65,7 +65,7 @@ def find_unlinked_pages(
     )
 
     page = ["page_id", "url", "fetched_at", "page_kind"]
-    fetched = pages.where("html IS NOT NULL").join(kinds, "page_id")
+    fetched = pages_by_id(pages.where("html IS NOT NULL"), kinds)
     reason = """
         CASE
             WHEN page_kind = 'index' THEN IF(publication_link IS NULL, 'no_match', NULL)
@@ -153,4 +153,4 @@ def first_links(anchors: DataFrame, page: list[str], rules: LinkRules, *more: Co
 
 def _anchors(pages: DataFrame, page: list[str]) -> DataFrame:
     """The anchors of pages, with a row of nulls for a page that has none."""
-    return extract_anchors(distribute(pages.select(*page, "html"), ["page_id"]), keep_empty=True)
+    return extract_anchors(pages.select(*page, "html"), keep_empty=True)

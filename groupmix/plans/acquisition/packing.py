@@ -6,7 +6,7 @@ from groupmix.functions.urls import without_fragment
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.partitions import distribute
-from groupmix.plans.acquisition.fetches import current_downloads
+from groupmix.plans.acquisition.fetches import current_downloads, with_bodies
 from groupmix.plans.acquisition.links import LinkRules, find_mapping_files
 from groupmix.plans.bundles.inputs import SHAPES_FILE
 from groupmix.sources.archives import member_contents, zip_members
@@ -48,10 +48,9 @@ def pack_bundles(
     failures = sources.where("reason IS NOT NULL").select("publisher_id", "reason")
     members = sources.where("reason IS NULL").selectExpr("publisher_id", "inline(members)")
 
-    bodies = lookup(members, downloads.select("download_id", "body"), ["download_id"])
     file = "struct(member_name AS name, body AS content) AS file"
     gathered = aggregate(
-        distribute(bodies, ["publisher_id"]),
+        distribute(with_bodies(members, downloads), ["publisher_id"]),
         ["publisher_id"],
         f"sort_array(collect_list(struct(place, {file}))).file AS files",
     )

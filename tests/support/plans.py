@@ -22,3 +22,20 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Run the query and count the rows that went into shuffles which carry ``column``."""
+    rows.collect()
+    total, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name = node.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return total

@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urljoin
 
 from groupmix.plans.acquisition import links
+from groupmix.plans.acquisition.fetches import current_pages, with_bodies
 from groupmix.plans.acquisition.packing import acquire_source_bundles
 from groupmix.plans.refresh import RUN_LOG, published_outputs, weekly_refresh
 from groupmix.sources.store import Store
@@ -14,6 +15,7 @@ from tests.support import plain_web as web
 from tests.support.awkward import STEP
 from tests.support.builders import simple_bundle, zip_of
 from tests.support.plain_bundles import PlainBundle, entries
+from tests.support.plans import rows_shuffled_with, settings
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import assert_same_rows, write_tables
 
@@ -50,6 +52,21 @@ def test_manifest_follows_two_links(spark, tables):
     assert_same_rows(links.download_manifest(spark, tables.dir), expected)
 
 
+def test_unwanted_pages_and_bodies_are_dropped_before_any_shuffle(spark, tmp_path):
+    tries = [{"url": f"https://site.example/{n % 50}", "status": 200} for n in range(400)]
+    tables = write_tables(
+        tmp_path,
+        crawl_pages=[{**row, "html": "<p>"} for row in tries],
+        downloads=[{**row, "body": b"x"} for row in tries],
+    )
+    wanted = spark.createDataFrame([("https://site.example/7", 9)], "url string, download_id long")
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        pages = current_pages(tables.frame(spark, "crawl_pages"), wanted)
+        bodies = with_bodies(wanted, tables.frame(spark, "downloads"))
+        assert (rows_shuffled_with(pages, "html"), rows_shuffled_with(bodies, "body")) == (1, 1)
+    assert (pages.first().page_id, bodies.first().body) == (358, b"x")
+
+
 def test_past_editions_are_found_breadth_first(spark, tables):
     pages = web.Responses(tables.rows("crawl_pages"), "page_id", "html")
     depths = {p["index_url"]: 0 for p in tables.rows("publishers") if p["index_url"] in pages}
