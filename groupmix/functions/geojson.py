@@ -27,24 +27,19 @@ def on_grid(lon: str, lat: str) -> str:
     )
 
 
-def scan_features(content: str) -> Column:
-    """Read a UTF-8 FeatureCollection from a binary column as ``struct<problem, rows>``.
-
-    ``rows`` lists the features as JSON texts. It is null, and ``problem`` is ``absent`` or
-    ``unreadable``, unless the content is a JSON object with a list of features.
-    """
-    byte_order_mark = "string(X'EFBBBF')"
-    text = f"trim(LEADING {byte_order_mark} FROM try_validate_utf8(string({content})))"
-    features = _whole_object(text, "features: array<string>") + ".features"
-    problem = f"CASE WHEN {content} IS NULL THEN 'absent' WHEN found IS NULL THEN 'unreadable' END"
-    return F.expr(let("found", features, f"struct({problem} AS problem, found AS rows)"))
-
-
 def parse_feature(feature: str) -> Column:
     """A feature's ``properties``, as a map of texts, and its ``geometry``, as JSON text."""
+
+    def as_written(name: str) -> str:
+        # A JSON string read as text is unquoted. If it had escapes, it could pass for an object.
+        is_object = f"from_json({feature}, '{name} struct<_: string>').{name} IS NOT NULL"
+        quoted = f"regexp_extract(to_json(array(f.{name})), r'(?s)\\[(\".*)]')"
+        return f"IF(NOT contains({feature}, r'\\') OR {is_object}, f.{name}, nullif({quoted}, ''))"
+
     fields = f"from_json({feature}, 'properties string, geometry string')"
-    properties = "from_json(f.properties, 'map<string, string>')"
-    return F.expr(let("f", fields, f"struct({properties} AS properties, f.geometry AS geometry)"))
+    properties = f"from_json({as_written('properties')}, 'map<string, string>')"
+    parsed = f"struct({properties} AS properties, {as_written('geometry')} AS geometry)"
+    return F.expr(let("f", fields, parsed))
 
 
 def parse_geometry(geometry: str) -> Column:
@@ -113,7 +108,10 @@ def _whole_object(text: str, fields: str) -> str:
     """SQL for some fields of ``text``; null unless all of the text is one JSON object.
 
     ``from_json`` stops after the first value. Reading the text as the first of two list items makes
-    it look at whatever follows, too.
+    it look at whatever follows, too. The second item holds the text's own digest, so the text
+    cannot supply it.
     """
-    items = f"from_json(concat('[', {text}, ',{{}}]'), 'array<struct<{fields}>>', {_STRICT_JSON})"
-    return let("items", items, "IF(array_size(items) = 2, items[0], NULL)")
+    listed = f"""concat('[', {text}, ',{{"_end":', xxhash64({text}), '}}]')"""
+    items = f"from_json({listed}, 'array<struct<{fields}, _end: string>>', {_STRICT_JSON})"
+    is_whole = f"array_size(items) = 2 AND items[1]._end = string(xxhash64({text}))"
+    return let("items", items, f"IF({is_whole}, items[0], NULL)")

@@ -6,7 +6,7 @@ from groupmix.incremental.staged_bundles import unseen_bundles
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.ordered import with_previous
-from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, input_rows
+from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, input_rows, summaries
 from groupmix.plans.bundles.reports import check_bundles
 from groupmix.plans.members import current_rows
 from groupmix.sources.staging import side_by_side, stage
@@ -45,12 +45,12 @@ def merge_snapshots(bundles: DataFrame, store: Store) -> None:
     listed = current_rows(input_rows(valid, "sheet", RELEASE)).where("practice_code IS NOT NULL")
     listings = listed.drop("row_no", "end_date")
 
-    publishers = stage(_affected_publishers(valid, ledger))
+    publishers = stage(_affected_publishers(summaries(valid), ledger))
     practices = _fold(stage(_history(listings, publishers, store)))
     register = lookup(practices, publishers, ["publisher_id"]).selectExpr(
         *practices.columns, "last_bundle_id = final_bundle_id AS is_active"
     )
-    entries = checked.select(*RELEASE, "status")
+    entries = summaries(checked).select(*RELEASE, "status")
     with store.new_version() as version:
         side_by_side(
             store.spark,

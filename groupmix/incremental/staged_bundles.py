@@ -9,6 +9,7 @@ from groupmix.plans.bundles.inputs import (
     decode_bundles,
     input_features,
     input_rows,
+    summaries,
     unusable_inputs,
 )
 from groupmix.sources.staging import stage
@@ -63,7 +64,7 @@ def load_new_bundles(bundles: DataFrame, store: Store) -> None:
         csv_rows=input_rows(decoded, "csv"),
         features=input_features(decoded),
         unusable=unusable_inputs(decoded),
-        ledger=decoded.selectExpr("bundle_id", "publisher_id", "created_at", status),
+        ledger=summaries(decoded).selectExpr("bundle_id", "publisher_id", "created_at", status),
     )
 
 

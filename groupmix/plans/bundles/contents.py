@@ -1,8 +1,8 @@
 """What the bundles hold, as tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from groupmix.operators.keyed import aggregate
 from groupmix.operators.shapes import with_shapes
 from groupmix.plans.bundles.inputs import (
     MAPPING_FILES,
@@ -14,7 +14,7 @@ from groupmix.plans.bundles.inputs import (
     read_bundles,
     unusable_inputs,
 )
-from groupmix.sources.archives import expand_archives, select_member
+from groupmix.sources.archives import expand_archives, is_candidate
 from groupmix.sources.staging import stage
 from groupmix.sources.store import Store
 
@@ -22,15 +22,15 @@ from groupmix.sources.store import Store
 def archive_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every bundle and its nested archives into a table of files.
 
-    Writes ``entries``, with their content, and ``unopened``, the archives that do not open.
+    Writes ``entries``, with their content in one or more parts, and ``unopened``, the archives that
+    do not open.
     """
     expanded = stage(expand_archives(read_bundles(spark, data_dir).select("bundle_id", "content")))
-    entries = expanded.selectExpr("bundle_id", "inline(entries)")
     written = Store(spark, output_dir).publish(
-        entries=entries.selectExpr("*", "sha2(content, 256) AS sha256"),
-        unopened=expanded.selectExpr("bundle_id", "explode(unopened) AS container"),
+        entries=expanded.where("member IS NOT NULL"),
+        unopened=expanded.where("member IS NULL").select("bundle_id", "container"),
     )
-    return written["entries"].drop("content")
+    return written["entries"].where("part = 0").drop("entry_no", "part", "content")
 
 
 def locate_bundle_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +41,19 @@ def locate_bundle_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_inputs(bundles: DataFrame) -> DataFrame:
     """Three rows per bundle, whether or not the file picked can be parsed."""
     patterns = {"workbook": WORKBOOK_FILE, "mapping": MAPPING_FILES, "shapes": SHAPES_FILE}
-    picks = [select_member(name).withField("role", F.lit(role)) for role, name in patterns.items()]
-    listed = expand_archives(bundles.select("bundle_id", "content"), keep=())
-    located = listed.select("bundle_id", F.inline(F.array(*picks)))
-    return located.select("bundle_id", "role", "n_matches", "file_name", "n_bytes")
+    tests = ", ".join(f"'{role}', {is_candidate(name)}" for role, name in patterns.items())
+    entries = expand_archives(bundles.select("bundle_id", "content"), with_content=False)
+    # An empty archive has no entry, but still gets its three rows.
+    listed = entries.unionByName(bundles.select("bundle_id"), allowMissingColumns=True)
+    best = "min(struct(member, -entry_no, n_bytes)) FILTER (WHERE matches)"
+    located = aggregate(
+        listed.selectExpr("*", f"stack(3, {tests}) AS (role, matches)"),
+        ["bundle_id", "role"],
+        "count(member) = count(container) AS opens",
+        "IF(opens, int(count(DISTINCT IF(matches, member, NULL))), 0) AS n_matches",
+        f"IF(opens, {best}, NULL) AS best",
+    )
+    return located.selectExpr("* EXCEPT (opens, best)", "best.member AS file_name", "best.n_bytes")
 
 
 def read_mapping_csv(

@@ -11,6 +11,7 @@ from groupmix.plans.bundles.inputs import (
     ROLES,
     decode_bundles,
     read_bundles,
+    summaries,
     with_status,
 )
 from groupmix.plans.bundles.reports import run_summary
@@ -29,9 +30,9 @@ def choose_inputs(decoded: DataFrame) -> DataFrame:
 
     A substitute has passed the same checks, for its needed columns too, as an input of one's own.
     """
-    sizes = ", ".join(f"'{role}', bigint(array_size({role}_rows))" for role in ROLES)
+    sizes = ", ".join(f"'{role}', {role}_count" for role in ROLES)
     per_role = f"stack({len(ROLES)}, {sizes}) AS (role, n_records)"
-    inputs = stage(decoded.selectExpr(*RELEASE, per_role))
+    inputs = stage(summaries(decoded).selectExpr(*RELEASE, per_role))
     usable = "IF(n_records IS NULL, NULL, struct(created_at, bundle_id, n_records))"
     series = ["publisher_id", "role"]
     return with_running(inputs, series, RELEASE_ORDER, maxima={"source": usable}).selectExpr(
@@ -47,7 +48,7 @@ def bundle_status_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame
     """Give every bundle's status and totals once its unusable inputs have been substituted."""
     decoded = stage(decode_bundles(read_bundles(spark, data_dir)))
     checked = stage(with_status(substitute_inputs(decoded)).drop("shapes_rows"))
-    return run_summary(checked).join(checked.select("bundle_id", *_SOURCES), "bundle_id")
+    return run_summary(checked).join(summaries(checked).select("bundle_id", *_SOURCES), "bundle_id")
 
 
 def substitute_inputs(decoded: DataFrame) -> DataFrame:
@@ -58,9 +59,14 @@ def substitute_inputs(decoded: DataFrame) -> DataFrame:
     """
     source = "max(coalesce(source_bundle_id, bundle_id))"
     per_role = [f"{source} FILTER (WHERE role = '{role}') AS {role}_source" for role in ROLES]
-    sources = aggregate(choose_inputs(decoded), ["bundle_id"], *per_role)
-    result = decoded.select(*RELEASE).join(sources, "bundle_id")
+    sources = stage(aggregate(choose_inputs(decoded), ["bundle_id"], *per_role))
+    whole = summaries(decoded)
+    result = whole.select(*RELEASE).join(sources, "bundle_id")
+    parts = whole.selectExpr("bundle_id", "0 AS part")
     for role, key in zip(ROLES, _SOURCES):
-        columns = [name for name in decoded.columns if name.startswith(f"{role}_")]
-        result = lookup(result, decoded.selectExpr(f"bundle_id AS {key}", *columns), [key])
-    return result
+        facts = [name for name in whole.columns if name.startswith(f"{role}_")]
+        result = lookup(result, whole.selectExpr(f"bundle_id AS {key}", *facts), [key])
+        own = decoded.selectExpr(f"bundle_id AS {key}", "part", f"{role}_before", f"{role}_rows")
+        borrowed = lookup(sources.select("bundle_id", key), own, [key]).drop(key)
+        parts = parts.join(borrowed, ["bundle_id", "part"], "full")
+    return lookup(parts, result, ["bundle_id"])

@@ -1,20 +1,25 @@
 """Decoding a bundle's three inputs: the membership sheet, the mapping CSV and the shapes.
 
-A bundle is one row, and stays one row while it is unpacked and parsed, so decoding needs no shuffle
-and a bad bundle cannot affect another. Its records become rows of their own afterwards.
+Decoding needs no shuffle, and a bad bundle cannot affect another. A bundle's records are streamed
+into *parts* of bounded size, a row each, so it may unpack to any size; most bundles are one part.
+Every part repeats what was found out about its whole bundle, so that records can be filtered by
+that without a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from groupmix.functions.geojson import parse_feature, scan_features
+from groupmix.functions.geojson import parse_feature
 from groupmix.functions.sql import once
 from groupmix.operators.partitions import spread
-from groupmix.sources.archives import expand_archives, select_member
+from groupmix.sources.archives import PART_BYTES, Member, open_members, select_member, unpack_rows
+from groupmix.sources.feature_files import feature_texts
 from groupmix.sources.tables import read_table
-from groupmix.sources.tabular import scan_csv, scan_sheet
+from groupmix.sources.tabular import by_header, csv_rows
+from groupmix.sources.workbooks import MissingSheetError, sheet_rows
 
 # The names of the files, the sheet and the columns, as the publishers give them.
 WORKBOOK_FILE = "ePCN.xlsx"
@@ -42,6 +47,16 @@ RELEASE_ORDER = ("created_at", "bundle_id")
 RELEASE = ("publisher_id", *RELEASE_ORDER)
 
 _FILES = {"sheet": WORKBOOK_FILE, "csv": MAPPING_FILES, "shapes": SHAPES_FILE}
+_OPTIONAL_HEADERS = {CSV_HEADERS[name] for name in OPTIONAL_CSV_COLUMNS}
+
+_FACTS = {"problem": pa.string(), "headers": pa.list_(pa.string()), "count": pa.int64()}
+_SHEET_FACTS = {"n_current": pa.int64(), "n_practices": pa.int64()}
+
+# About what a record takes besides its text.
+_RECORD_BYTES = 64
+
+# The number of records before some, those records, and about their size.
+_Chunk = tuple[int, list, int]
 
 
 def read_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,40 +67,61 @@ def read_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_bundles(
     bundles: DataFrame, roles: Sequence[str] = ROLES, all_columns: bool = False
 ) -> DataFrame:
-    """Replace ``content`` by ``<role>_problem``, ``<role>_rows`` and any ``<role>_headers``.
+    """Replace ``content`` by one or more rows, numbered by ``part`` from 0.
 
-    The problem is null if the input is usable, and the rows are null if it is not. A bundle with
-    any archive that does not open is ``damaged`` in every role. The CSV's optional columns, which
-    no report uses, are kept only with ``all_columns``.
+    About a whole input, each has ``<role>_problem``, which is null if it is usable and otherwise
+    ``damaged``, ``absent``, ``unreadable``, ``missing_sheet`` or ``missing_headers``; its
+    ``<role>_headers`` if it could be parsed; and its ``<role>_count`` of records if it is usable.
+    ``<role>_rows`` are this part's records, which follow ``<role>_before`` earlier ones. The CSV's
+    optional columns, which no report uses, are kept only with ``all_columns``.
     """
-    kept = [name for name in bundles.columns if name != "content"]
-    contents = F.struct(*[select_member(_FILES[role])["content"].alias(role) for role in roles])
-    # Spark cannot pass an expression with lambdas to Python; a generator makes them plain columns.
-    files = expand_archives(bundles, keep=[_FILES[role] for role in roles]).select(
-        *kept, F.expr("size(unopened) > 0 AS damaged"), F.inline(F.array(contents))
-    )
-    parsed = files.withColumns({role: _parse(role, all_columns) for role in roles})
-    columns = []
+    skipped = () if all_columns else OPTIONAL_CSV_COLUMNS
+    mapping = {name: header for name, header in CSV_HEADERS.items() if name not in skipped}
+    columns = {"sheet": SHEET_HEADERS, "csv": mapping, "shapes": {}}
+
+    def decode(content: bytes | None) -> Iterator[tuple[dict, int]]:
+        members, unopened = open_members(content)
+        whole, chunks = {}, []
+        for role in roles:
+            member = None if unopened else select_member(members, _FILES[role])
+            facts, own = {"problem": "damaged" if unopened else "absent"}, []
+            if member:
+                facts, own = _read_input(member, role, list(columns[role].values()))
+            whole |= {f"{role}_{name}": value for name, value in facts.items()}
+            chunks.append(own)
+        for part, (_, *chunk) in enumerate(zip_longest([0], *chunks, fillvalue=(0, None, 0))):
+            row = whole | {"part": part}
+            for role, (before, records, _) in zip(roles, chunk):
+                row |= {f"{role}_before": before, f"{role}_rows": records}
+            yield row, sum(size for _, _, size in chunk)
+
+    fields = {"part": pa.int32()}
     for role in roles:
-        columns.append(f"IF(damaged, 'damaged', {role}.problem) AS {role}_problem")
-        columns.append(f"{role}.rows AS {role}_rows")
-        if role != "shapes":
-            columns.append(f"{role}.headers AS {role}_headers")
-    return parsed.selectExpr(*kept, *columns)
+        texts = dict.fromkeys(columns[role], pa.string())
+        kinds = _FACTS | (_SHEET_FACTS if role == "sheet" else {}) | {"before": pa.int32()}
+        kinds["rows"] = pa.list_(pa.struct(texts) if texts else pa.string())
+        fields |= {f"{role}_{name}": kind for name, kind in kinds.items()}
+    return unpack_rows(bundles, decode, pa.struct(fields))
+
+
+def summaries(decoded: DataFrame) -> DataFrame:
+    """One row per bundle, without its records."""
+    records = [f"{role}_{name}" for role in ROLES for name in ("before", "rows")]
+    return decoded.where("part = 0").drop("part", *records)
 
 
 def input_rows(decoded: DataFrame, role: str, keys: Sequence[str] = ("bundle_id",)) -> DataFrame:
     """The records of the usable sheets or CSV files, each with its ``row_no`` from 1."""
-    rows = decoded.selectExpr(*keys, f"posexplode({role}_rows) AS (place, fields)")
-    return rows.selectExpr(*keys, "place + 1 AS row_no", "fields.*")
+    rows = decoded.selectExpr("*", f"posexplode({role}_rows) AS (place, fields)")
+    return rows.selectExpr(*keys, f"{role}_before + place + 1 AS row_no", "fields.*")
 
 
 def input_features(decoded: DataFrame, keys: Sequence[str] = ("bundle_id",)) -> DataFrame:
     """The usable shapes' features: ``feature_no`` from 1, ``code, name, properties, geometry``."""
-    texts = decoded.selectExpr(*keys, "posexplode(shapes_rows) AS (place, text)")
+    texts = decoded.selectExpr(*keys, "shapes_before", "posexplode(shapes_rows) AS (place, text)")
     return texts.withColumn("feature", once(parse_feature("text"))).selectExpr(
         *keys,
-        "place + 1 AS feature_no",
+        "shapes_before + place + 1 AS feature_no",
         "feature.properties['code'] AS code",
         "feature.properties['name'] AS name",
         "feature.*",
@@ -95,12 +131,12 @@ def input_features(decoded: DataFrame, keys: Sequence[str] = ("bundle_id",)) ->
 def unusable_inputs(decoded: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """``(bundle_id, role, reason)`` for each input that is not usable."""
     problems = ", ".join(f"'{role}', {role}_problem" for role in roles)
-    listed = decoded.selectExpr("bundle_id", f"stack({len(roles)}, {problems}) AS (role, reason)")
-    return listed.where("reason IS NOT NULL")
+    listed = f"stack({len(roles)}, {problems}) AS (role, reason)"
+    return summaries(decoded).selectExpr("bundle_id", listed).where("reason IS NOT NULL")
 
 
 def with_status(decoded: DataFrame) -> DataFrame:
-    """Add ``status``, the first check that a bundle fails or ``ok``, and ``n_current`` sheet rows.
+    """Add ``status``, the first check that a bundle fails or ``ok``.
 
     The sheet is always checked, including that no two current rows share a practice code, null
     or not. The other inputs are checked if they were decoded.
@@ -114,21 +150,52 @@ def with_status(decoded: DataFrame) -> DataFrame:
             WHEN sheet_problem = 'damaged' THEN 'damaged'
             WHEN {unusable("sheet")} THEN 'no_sheet'
             WHEN {unusable("csv")} THEN 'no_csv'
-            WHEN size(array_distinct(_codes)) < size(_codes) THEN 'duplicate_practice'
+            WHEN sheet_n_practices < sheet_n_current THEN 'duplicate_practice'
             WHEN {unusable("shapes")} THEN 'no_shapes'
             ELSE 'ok'
         END AS status"""
-    codes = F.expr("filter(sheet_rows, row -> row.end_date IS NULL).practice_code")
-    return decoded.withColumn("_codes", codes).selectExpr(
-        "* EXCEPT (_codes)", status, "bigint(array_size(_codes)) AS n_current"
-    )
-
-
-def _parse(role: str, all_columns: bool) -> Column:
-    if role == "sheet":
-        return scan_sheet(role, SHEET_NAME, SHEET_HEADERS)
-    if role == "csv":
-        skipped = () if all_columns else OPTIONAL_CSV_COLUMNS
-        columns = {name: header for name, header in CSV_HEADERS.items() if name not in skipped}
-        return scan_csv(role, columns, OPTIONAL_CSV_COLUMNS)
-    return scan_features(role)
+    return decoded.selectExpr("*", status)
+
+
+def _read_input(member: Member, role: str, wanted: list[str]) -> tuple[dict, Iterable[_Chunk]]:
+    """What holds for a whole input, and its records. For that, a long input is read twice."""
+    facts, kept, practices = {"count": 0, "n_current": 0}, [], set()
+    try:
+        headers, chunks = _open_input(member, role, wanted)
+        for before, records, size in chunks:
+            kept = None if before else [(before, records, size)]
+            facts["count"] += len(records)
+            if role == "sheet":
+                current = [code for code, *_, end_date in records if end_date is None]
+                facts["n_current"] += len(current)
+                practices.update(current)
+    except MissingSheetError:
+        return {"problem": "missing_sheet"}, []
+    except MemoryError:
+        raise
+    except Exception:
+        # A broken file fails in its ZIP, XML, CSV, JSON or text layer, and must not fail the task.
+        return {"problem": "unreadable"}, []
+    if set(wanted) - _OPTIONAL_HEADERS - set(headers):
+        return {"problem": "missing_headers", "headers": headers}, []
+    facts |= {"headers": headers, "n_practices": len(practices)}
+    return facts, _open_input(member, role, wanted)[1] if kept is None else kept
+
+
+def _open_input(member: Member, role: str, wanted: list[str]) -> tuple[list[str], Iterator[_Chunk]]:
+    if role == "shapes":
+        return [], _chunks((text, len(text)) for text in feature_texts(member.open()))
+    rows = sheet_rows(member.open(), SHEET_NAME) if role == "sheet" else csv_rows(member.open())
+    headers, records = by_header(rows, wanted)
+    return headers, _chunks((fields, sum(map(len, filter(None, fields)))) for fields in records)
+
+
+def _chunks(sized_records: Iterator[tuple[object, int]]) -> Iterator[_Chunk]:
+    before, records, size = 0, [], 0
+    for record, n_chars in sized_records:
+        records.append(record)
+        if (size := size + n_chars + _RECORD_BYTES) >= PART_BYTES:
+            yield before, records, size
+            before, records, size = before + len(records), [], 0
+    if records:
+        yield before, records, size

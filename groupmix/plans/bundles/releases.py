@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.ordered import with_previous
-from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, decode_bundles, read_bundles
+from groupmix.plans.bundles.inputs import (
+    RELEASE,
+    RELEASE_ORDER,
+    decode_bundles,
+    read_bundles,
+    summaries,
+)
 from groupmix.plans.bundles.reports import ACCEPTED, REPORT_ROLES, bundle_practices, check_bundles
 from groupmix.plans.members import supplier_counts
 from groupmix.sources.staging import stage
@@ -19,7 +25,7 @@ def release_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_releases(bundles: DataFrame) -> DataFrame:
     """One row per cell whose count differs, 0 standing for a cell that one report lacks."""
     checked = check_bundles(bundles, REPORT_ROLES)
-    accepted = checked.where(ACCEPTED).select(*RELEASE)
+    accepted = summaries(checked).where(ACCEPTED).select(*RELEASE)
     pairs = with_previous(accepted, ["publisher_id"], RELEASE_ORDER, previous_bundle_id="bundle_id")
     sides = pairs.dropna().selectExpr("*", "explode(array(previous_bundle_id, bundle_id)) AS side")
     counts = supplier_counts(bundle_practices(checked), ["bundle_id"])
@@ -39,7 +45,8 @@ def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_headers(bundles: DataFrame) -> DataFrame:
     """Files that lack needed headers are compared too, since they are what drift leads to."""
     both = "stack(2, 'sheet', sheet_headers, 'csv', csv_headers) AS (role, headers)"
-    parsed = stage(decode_bundles(bundles, REPORT_ROLES).selectExpr(*RELEASE, both).dropna())
+    decoded = summaries(decode_bundles(bundles, REPORT_ROLES))
+    parsed = stage(decoded.selectExpr(*RELEASE, both).dropna())
     series = ["publisher_id", "role"]
     pairs = with_previous(
         parsed, series, RELEASE_ORDER, previous_bundle_id="bundle_id", before="headers"

@@ -15,6 +15,7 @@ from groupmix.plans.bundles.inputs import (
     input_features,
     input_rows,
     read_bundles,
+    summaries,
     with_status,
 )
 from groupmix.plans.maps.layer import BOUNDS, SHARE, map_layer
@@ -49,7 +50,7 @@ def rejections(checked: DataFrame, key: str = "bundle_id") -> DataFrame:
     """The bundles that fail a check, with the ``reason`` and what was wrong with that input."""
     checked_roles = [role for role in ROLES if f"{role}_problem" in checked.columns]
     cases = " ".join(f"WHEN 'no_{role}' THEN {role}_problem" for role in checked_roles)
-    failed = checked.where("status != 'ok'")
+    failed = summaries(checked).where("status != 'ok'")
     return failed.selectExpr(key, "status AS reason", f"CASE status {cases} END AS detail")
 
 
@@ -58,7 +59,7 @@ def headline_totals(checked: DataFrame, mix: DataFrame, key: str = "bundle_id")
     sums = aggregate(
         mix, [key], "count(*) AS n_pcns", "sum(n_emis) AS emis_total", "sum(n_tpp) AS tpp_total"
     )
-    return checked.where(ACCEPTED).select(key).join(sums, key, "left").fillna(0)
+    return summaries(checked).where(ACCEPTED).select(key).join(sums, key, "left").fillna(0)
 
 
 def write_reports(
@@ -82,10 +83,11 @@ def publish_bundle_reports(bundles: DataFrame, output_dir: str | None = None) ->
     """Replace ``reports/<bundle_id>.csv`` and ``rejected``, and return the reports' cells."""
     checked = check_bundles(bundles.select("bundle_id", "content"), REPORT_ROLES)
     columns, rows = crosstab(bundle_practices(checked), ["bundle_id"])
+    accepted = summaries(checked).where(ACCEPTED)
     with Store(bundles.sparkSession, output_dir).new_version() as version:
         side_by_side(
             version.spark,
-            lambda: write_reports(checked.where(ACCEPTED), columns, rows, version.path("reports")),
+            lambda: write_reports(accepted, columns, rows, version.path("reports")),
             lambda: version.write("rejected", rejections(checked)),
         )
     cells = "inline(arrays_zip(suppliers, counts)) AS (supplier, n_practices)"
@@ -109,7 +111,7 @@ def publish_bundle_layers(bundles: DataFrame, output_dir: str | None = None) ->
             layer=bundle_layers(checked, mix), totals=headline_totals(checked, mix)
         )
         drawn = tables["layer"].select("bundle_id").distinct()
-        unmatched = checked.where("status = 'ok'").join(drawn, "bundle_id", "left_anti")
+        unmatched = summaries(checked).where("status = 'ok'").join(drawn, "bundle_id", "left_anti")
         empty = unmatched.selectExpr("bundle_id", "'no_matching_feature'", "NULL")
         version.write("without_layer", rejections(checked).union(empty))
     return tables["layer"]
@@ -130,7 +132,6 @@ def bundle_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(checked: DataFrame) -> DataFrame:
     """One row per bundle. The figures are null unless the bundle is accepted."""
     totals = headline_totals(checked, supplier_mix(bundle_practices(checked), ["bundle_id"]))
-    statuses = checked.selectExpr(
-        "bundle_id", "publisher_id", "status", f"IF({ACCEPTED}, n_current, NULL) AS n_current"
-    )
+    n_current = f"IF({ACCEPTED}, sheet_n_current, NULL) AS n_current"
+    statuses = summaries(checked).selectExpr("bundle_id", "publisher_id", "status", n_current)
     return statuses.join(totals, "bundle_id", "left")

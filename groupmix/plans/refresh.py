@@ -19,7 +19,7 @@ from groupmix.functions.sql import literal
 from groupmix.plans.acquisition.links import LinkRules
 from groupmix.plans.acquisition.packing import pack_bundles, packed_bundles
 from groupmix.plans.bundles.images import draw_maps
-from groupmix.plans.bundles.inputs import decode_bundles, with_status
+from groupmix.plans.bundles.inputs import decode_bundles, summaries, with_status
 from groupmix.plans.bundles.reports import (
     bundle_layers,
     bundle_practices,
@@ -130,7 +130,7 @@ def _publish(
     with store.new_version() as version:
         reports = version.path("reports")
         images = literal(version.path("images")) if pixels else "NULL"
-        outputs = valid.selectExpr(
+        outputs = summaries(valid).selectExpr(
             key,
             run,
             f"{literal(reports)} || '/' || {key} || '.csv' AS report_file",
@@ -139,7 +139,7 @@ def _publish(
         )
         side_by_side(
             store.spark,
-            lambda: write_reports(valid, *crosstab(practices, [key]), reports, key),
+            lambda: write_reports(summaries(valid), *crosstab(practices, [key]), reports, key),
             lambda: write_maps(version),
             lambda: version.write(RUN_LOG.name, log),
             lambda: store.merge(version, OUTPUTS, outputs),

@@ -1,73 +1,129 @@
-"""ZIP archives held in a binary column. They are opened in memory and never unpacked to disk."""
+"""ZIP archives held in a binary column. Their files are streamed, and never unpacked to disk."""
 
+import hashlib
 import io
 import warnings
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
+
+from groupmix.functions.sql import literal
+
+# About the most unpacked bytes that go into one row, and into one batch of rows.
+PART_BYTES = 8 << 20
+
+_ENTRY = pa.struct(
+    {
+        "container": pa.string(),
+        "member": pa.string(),
+        "entry_no": pa.int32(),
+        "n_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "part": pa.int32(),
+        "content": pa.binary(),
+    }
+)
 
-from groupmix.functions.sql import let, literal
 
-# A Spark row holds at most 2 GiB. An archive whose wanted files would unpack to more than this, as
-# in a decompression bomb, is reported as one that does not open.
-MAX_UNPACKED_BYTES = 3 << 29
+class Member(NamedTuple):
+    """A file whose checksum has been verified. The archive's own have an empty ``container``."""
 
-_NESTED = "*.zip"
-_CHUNK_BYTES = 1 << 20
-_BATCH_BYTES = 32 << 20
-_ENTRIES = "array<struct<container: string, member: string, n_bytes: bigint, content: binary>>"
-_ARROW_ENTRY = pa.struct(
-    {"container": pa.string(), "member": pa.string(), "n_bytes": pa.int64(), "content": pa.binary()}
-)
+    container: str
+    archive: zipfile.ZipFile
+    info: zipfile.ZipInfo
+    sha256: str
+
+    def open(self) -> BinaryIO:
+        # Seeking back in a packed file unpacks it again, so a small one is held whole.
+        if self.info.file_size <= PART_BYTES:
+            return io.BytesIO(self.archive.read(self.info))
+        return self.archive.open(self.info)
 
 
-def expand_archives(archives: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
-    """Replace ``content`` by the lists ``entries`` and ``unopened``.
+def expand_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
+    """A row per file of each ``content``, and per file of those named ``*.zip``; nothing deeper.
 
-    ``entries`` holds ``(container, member, n_bytes, content)`` for the archive's own files, whose
-    container is empty, followed by those of each file named ``*.zip``. Nothing deeper is opened.
-    Only members matching a glob in ``keep`` carry their content. ``unopened`` names the containers
-    that do not open, the archive itself by the empty name.
+    Adds ``container, member, n_bytes, sha256``, and ``entry_no`` in order of unpacking. A file's
+    ``content`` may take several rows, numbered by ``part`` from 0. An archive that does not open
+    has one row with a null ``member``.
     """
-    others = archives.drop("content")
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(content: bytes | None) -> Iterator[tuple[dict, int]]:
+        members, unopened = open_members(content)
+        yield from (({"container": container, "part": 0}, 0) for container in unopened)
+        for number, member in enumerate(members):
+            about = member.container, member.info.filename, number, member.info.file_size
+            entry = dict(zip(_ENTRY.names, (*about, member.sha256, 0)))
+            if not with_content:
+                yield entry, 0
+                continue
+            with member.open() as file:
+                for part in range(max(-(-member.info.file_size // PART_BYTES), 1)):
+                    data = file.read(PART_BYTES)
+                    yield entry | {"part": part, "content": data}, len(data)
+
+    return unpack_rows(archives, entries, _ENTRY)
+
+
+def unpack_rows(
+    archives: DataFrame,
+    unpack: Callable[[bytes | None], Iterator[tuple[dict, int]]],
+    fields: pa.StructType,
+) -> DataFrame:
+    """Replace ``content`` by the ``fields`` of each row that ``unpack`` gives, with its size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start, n_bytes, entries, unopened = 0, 0, [], []
-            for stop, content in enumerate(batch["content"], 1):
-                found, failed = _expand(content.as_py(), keep)
-                entries.append(found)
-                unopened.append(failed)
-                n_bytes += sum(len(entry[3] or b"") for entry in found)
-                if n_bytes >= _BATCH_BYTES or stop == batch.num_rows:
-                    rows = batch.drop_columns("content")[start:stop]
-                    rows = rows.append_column("entries", pa.array(entries, pa.list_(_ARROW_ENTRY)))
-                    yield rows.append_column("unopened", pa.array(unopened, pa.list_(pa.string())))
-                    start, n_bytes, entries, unopened = stop, 0, [], []
-
-    added = (f"CAST(NULL AS {_ENTRIES}) AS entries", "CAST(NULL AS array<string>) AS unopened")
-    return archives.mapInArrow(expand, others.selectExpr("*", *added).schema)
-
-
-def select_member(pattern: str) -> Column:
-    """From an expanded archive, the file outside any folder whose name matches a ``*`` glob.
-
-    The result is ``struct<n_matches, file_name, n_bytes, content>``. Of several names the smallest
-    wins, and of equal names the last unpacked. If any container does not open, nothing matches.
+            origins, rows, n_bytes = [], [], 0
+            for origin, content in enumerate(batch["content"]):
+                for row, size in unpack(content.as_py()):
+                    origins.append(origin)
+                    rows.append(row)
+                    if (n_bytes := n_bytes + size + 100) >= PART_BYTES:
+                        yield joined(batch, origins, rows)
+                        origins, rows, n_bytes = [], [], 0
+            if rows:
+                yield joined(batch, origins, rows)
+
+    def joined(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
+        kept = batch.drop_columns("content").take(origins).columns
+        return pa.record_batch([*kept, *pa.array(rows, fields).flatten()], names=schema.names)
+
+    schema = StructType([*archives.drop("content").schema, *from_arrow_type(fields)])
+    return archives.mapInArrow(run, schema)
+
+
+def open_members(content: bytes | None) -> tuple[list[Member], list[str]]:
+    """An archive's files, then those of its nested ones; and the containers that do not open."""
+    own = _verified("", lambda: io.BytesIO(content))
+    containers = {"": own}
+    for member in own or ():
+        if member.info.filename.endswith(".zip"):
+            containers[member.info.filename] = _verified(member.info.filename, member.open)
+    members = [member for files in containers.values() for member in files or ()]
+    return members, [name for name, files in containers.items() if files is None]
+
+
+def select_member(members: list[Member], pattern: str) -> Member | None:
+    """The file outside any folder whose name matches a ``*`` glob.
+
+    Of several names the smallest wins, and of equal names the last unpacked.
     """
+    by_name = {m.info.filename: m for m in members if "/" not in m.container + m.info.filename}
+    return by_name.get(min((name for name in by_name if fnmatchcase(name, pattern)), default=None))
+
+
+def is_candidate(pattern: str) -> str:
+    """SQL that tells if :func:`select_member` would consider a row of an expanded archive."""
     like = pattern.replace("\\", "\\\\").replace("%", r"\%").replace("_", r"\_").replace("*", "%")
-    matches = f"""
-        filter(entries, e -> size(unopened) = 0
-            AND e.member LIKE {literal(like)} AND NOT contains(e.container || e.member, '/'))"""
-    best = "array_min(transform(matches, (e, i) -> struct(e.member, -i AS age, e AS entry))).entry"
-    result = """
-        struct(size(array_distinct(matches.member)) AS n_matches, best.member AS file_name,
-            best.n_bytes AS n_bytes, best.content AS content)"""
-    return F.expr(let("matches", matches, let("best", best, result)))
+    return f"member LIKE {literal(like)} AND NOT contains(container || member, '/')"
 
 
 def zip_members(members: Column | str) -> Column:
@@ -102,49 +158,20 @@ def member_contents(content: Column | str) -> Column:
     return unzipped(content)
 
 
-def _expand(content: bytes | None, keep: Sequence[str]) -> tuple[list[tuple], list[str]]:
-    entries, unopened, room = [], [], MAX_UNPACKED_BYTES
-    waiting = [("", content)]
-    while waiting:
-        container, data = waiting.pop(0)
-        files = _files(data, keep if container else [*keep, _NESTED], room)
-        if files is None:
-            unopened.append(container)
-            continue
-        for name, (size, body) in files.items():
-            entries.append((container, name, size, body if _matches(name, keep) else None))
-            room -= len(body or b"")
-            if not container and _matches(name, [_NESTED]):
-                waiting.append((name, body))
-    return entries, unopened
-
-
-def _files(
-    data: bytes | None, keep: Sequence[str], room: int
-) -> dict[str, tuple[int, bytes | None]] | None:
-    """An archive's file sizes and kept contents by name; None if it does not open.
-
-    Of equal names the last wins. Files that are not kept are still read, to verify their checksum.
-    """
-    files = {}
+def _verified(container: str, open_file: Callable[[], BinaryIO]) -> list[Member] | None:
+    """An archive's files, the last of each name; None if it does not open or any fails to read."""
+    members = {}
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            infos = [info for info in archive.infolist() if not info.filename.endswith("/")]
-            if sum(info.file_size for info in infos if _matches(info.filename, keep)) > room:
-                return None
-            for info in infos:
-                with archive.open(info) as file:
-                    body = file.read() if _matches(info.filename, keep) else None
-                    while file.read(_CHUNK_BYTES):
-                        pass
-                files[info.filename] = (info.file_size, body)
+        archive = zipfile.ZipFile(open_file())
+        for info in (info for info in archive.infolist() if not info.filename.endswith("/")):
+            digest = hashlib.sha256()
+            with archive.open(info) as file:
+                while data := file.read(1 << 20):
+                    digest.update(data)
+            members[info.filename] = Member(container, archive, info, digest.hexdigest())
     except MemoryError:
         raise
     except Exception:
         # Damage shows as almost any error, from zipfile or from one of its decompressors.
         return None
-    return files
-
-
-def _matches(name: str, patterns: Sequence[str]) -> bool:
-    return any(fnmatchcase(name, pattern) for pattern in patterns)
+    return list(members.values())

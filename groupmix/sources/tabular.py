@@ -1,21 +1,10 @@
-"""CSV files and workbook sheets held in a binary column, read by header name.
-
-Both readers give ``struct<problem, headers, rows>``. ``rows`` has a text field per requested
-column, null where the file lacks it. ``problem`` is null for a usable file, and otherwise one of
-``absent``, ``unreadable``, ``missing_sheet`` and ``missing_headers``; ``rows`` is then null.
-``headers`` is the first row of any file that could be parsed.
-"""
+"""The records of CSV files and workbook sheets, streamed from an open file by header name."""
 
 import csv
 import io
-from collections.abc import Callable, Collection, Iterator, Mapping
-
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-from groupmix.sources.workbooks import MissingSheetError, sheet_rows
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
+from typing import BinaryIO
 
 # The texts that the sources use for "no value".
 MISSING_MARKERS = (
@@ -23,71 +12,33 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Gives a file's rows, each as its texts by column.
-_RowReader = Callable[[bytes], Iterator[dict]]
-
-
-def scan_csv(content: str, columns: Mapping[str, str], optional: Collection[str] = ()) -> Column:
-    """Read a UTF-8, RFC 4180 file. ``columns`` maps each field to its header."""
-    return _scan(content, _csv_rows, columns, optional)
-
-
-def scan_sheet(
-    content: str, sheet_name: str, columns: Mapping[str, str], optional: Collection[str] = ()
-) -> Column:
-    """Read one named sheet of an XLSX workbook. ``columns`` maps each field to its header."""
-    return _scan(content, lambda data: sheet_rows(data, sheet_name), columns, optional)
 
-
-def _csv_rows(data: bytes) -> Iterator[dict[int, str]]:
-    csv.field_size_limit(max(len(data), csv.field_size_limit()))
-    text = io.TextIOWrapper(io.BytesIO(data), "utf-8-sig", newline="")
-    return (dict(enumerate(fields)) for fields in csv.reader(text, strict=True) if fields)
-
-
-def _scan(
-    content: str, read_rows: _RowReader, columns: Mapping[str, str], optional: Collection[str]
-) -> Column:
-    headers = list(columns.values())
-    needed = {header for field, header in columns.items() if field not in optional}
-    row = pa.struct(dict.fromkeys(columns, pa.string()))
-    result = pa.struct(
-        {"problem": pa.string(), "headers": pa.list_(pa.string()), "rows": pa.list_(row)}
+def csv_rows(file: BinaryIO) -> Iterator[dict[int, str]]:
+    """Each line of a UTF-8 file that is not blank, as its texts by column number.
+
+    Quoting follows RFC 4180, but a stray quote is read through: ``"St Mary" Surgery`` gives
+    ``St Mary Surgery``. Only a quote that is still open at the end of the file is an error.
+    """
+    csv.field_size_limit(2**31 - 1)
+    text = io.TextIOWrapper(file, "utf-8-sig", newline="")
+    # A blank line is added. It comes back as an empty record unless a quote has swallowed it.
+    records = chain([[]], csv.reader(chain(text, ["\n"])))
+    for fields, following in pairwise(records):
+        if fields:
+            yield dict(enumerate(fields))
+    if following:
+        raise csv.Error("The file ends within a quoted field")
+
+
+def by_header(rows: Iterator[dict], wanted: Sequence[str]) -> tuple[list[str], Iterator[tuple]]:
+    """The headers in the first row, and each later row's values under the ``wanted`` ones.
+
+    Missing markers and absent cells give None. Of columns with one header, the leftmost counts.
+    """
+    first, markers = next(rows, {}), frozenset(MISSING_MARKERS)
+    column_of = {header: column for column, header in reversed(first.items())}
+    columns = [column_of.get(header) for header in wanted]
+    records = (
+        tuple(None if text in markers else text for text in map(row.get, columns)) for row in rows
     )
-
-    @F.arrow_udf(from_arrow_type(result))
-    def read_tables(files: pa.Array) -> pa.Array:
-        # Converting file by file keeps only one file's rows as Python objects at a time.
-        tables = (_read_table(data.as_py(), read_rows, headers, needed) for data in files)
-        return pa.concat_arrays([pa.array([table], result) for table in tables])
-
-    return read_tables(content)
-
-
-def _read_table(
-    data: bytes | None, read_rows: _RowReader, wanted: list[str], needed: set[str]
-) -> tuple[str | None, list[str] | None, list[tuple] | None]:
-    if data is None:
-        return "absent", None, None
-    markers = frozenset(MISSING_MARKERS)
-    try:
-        rows = read_rows(data)
-        first = next(rows, {})
-        # Of columns with the same header, the leftmost counts.
-        column_of = {header: column for column, header in reversed(first.items())}
-        columns = [column_of.get(header) for header in wanted]
-        values = [
-            tuple(None if text in markers else text for text in map(row.get, columns))
-            for row in rows
-        ]
-    except MissingSheetError:
-        return "missing_sheet", None, None
-    except MemoryError:
-        raise
-    except Exception:
-        # A damaged file fails in its ZIP, XML, CSV or text layer, and must not fail the task.
-        return "unreadable", None, None
-    headers = [header for header in first.values() if header]
-    if not needed <= set(headers):
-        return "missing_headers", headers, None
-    return None, headers, values
+    return [header for header in first.values() if header], records

@@ -1,10 +1,10 @@
 """The cell texts of one sheet of an XLSX workbook."""
 
-import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
 from string import digits
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 
 _CHUNK_BYTES = 1 << 16
@@ -14,13 +14,13 @@ class MissingSheetError(Exception):
     """The workbook has no sheet of that name."""
 
 
-def sheet_rows(workbook: bytes, sheet_name: str) -> Iterator[dict[str, str]]:
+def sheet_rows(workbook: BinaryIO, sheet_name: str) -> Iterator[dict[str, str]]:
     """Each row that has a value, as the non-empty texts by column letters.
 
     Rich text is joined, and numbers and dates are given as stored. Cells are placed by their
     address, because writers leave out empty ones.
     """
-    with zipfile.ZipFile(io.BytesIO(workbook)) as package:
+    with zipfile.ZipFile(workbook) as package:
         sheet_part, strings_part = _locate_parts(package, sheet_name)
         shared = list(map(_string, _children(package, strings_part, "*"))) if strings_part else []
         for row in _children(package, sheet_part, "*/{*}sheetData"):

@@ -6,7 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import last_per_key
 from groupmix.operators.partitions import distribute
-from groupmix.plans.bundles.inputs import RELEASE, RELEASE_ORDER, decode_bundles, with_status
+from groupmix.plans.bundles.inputs import (
+    RELEASE,
+    RELEASE_ORDER,
+    decode_bundles,
+    summaries,
+    with_status,
+)
 from groupmix.plans.bundles.reports import ACCEPTED, REPORT_ROLES, bundle_practices, rejections
 from groupmix.plans.members import supplier_mix
 from groupmix.sources.staging import side_by_side
@@ -48,7 +54,7 @@ def _add_batch(bundles: DataFrame, store: Store, version: Version) -> None:
     delivered = distribute(bundles, ["bundle_id"]).dropDuplicates(["bundle_id"])
     checked = version.write("checked", with_status(decode_bundles(delivered, REPORT_ROLES)))
 
-    accepted = checked.where(ACCEPTED).select(*RELEASE)
+    accepted = summaries(checked).where(ACCEPTED).select(*RELEASE)
     held = store.read(CURRENT).selectExpr("publisher_id", "struct(created_at, bundle_id) AS held")
     winners = (
         last_per_key(accepted, CURRENT.keys, RELEASE_ORDER)

@@ -9,10 +9,11 @@ import pytest
 
 from groupmix.operators.national_grid import to_grid
 from groupmix.plans.bundles import contents, fallback, releases, reports
+from groupmix.plans.bundles.inputs import decode_bundles
 from groupmix.sources.store import Store
-from tests.support.builders import zip_of
+from tests.support.builders import simple_bundle, zip_of
 from tests.support.plain_bundles import PlainBundle, by_publisher, entries, parts_of
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -188,6 +189,31 @@ def test_substituted_inputs_give_the_totals_of_a_bundle_made_of_them(spark, tabl
     assert_same_rows(fallback.bundle_status_with_fallback(spark, tables.dir), expected)
 
 
+def test_the_jobs_agree_on_a_bundle_of_many_parts(spark, tmp_path, monkeypatch):
+    for module in ("sources.archives", "plans.bundles.inputs"):
+        monkeypatch.setattr(f"groupmix.{module}.PART_BYTES", 1500)
+    practices = [(f"P{n}", f"N{n % 70}", ["EMIS", "TPP"][n % 3 == 0]) for n in range(300)]
+    sound = simple_bundle(*practices)
+    without_csv = zip_of(*list(entries(sound).items())[1:])
+    given = [sound, without_csv, simple_bundle(*practices, practices[0])]
+    tables = write_tables(tmp_path, bundles=[{"content": c, "publisher_id": 1} for c in given])
+    assert decode_bundles(tables.frame(spark, "bundles")).count() > 30
+
+    bundles = [PlainBundle(**row) for row in tables.rows("bundles")]
+    assert [bundle.status for bundle in bundles] == ["ok", "no_csv", "duplicate_practice"]
+    test_status_names_the_first_failed_check(spark, tables, bundles)
+    test_each_accepted_bundle_gets_its_own_report(spark, tables, bundles, tmp_path / "reports")
+    test_sheet_rows_keep_their_order(spark, tables, bundles, tmp_path / "sheets")
+    test_features_stay_whatever_their_geometry(spark, tables, bundles, tmp_path / "features")
+    test_substituted_inputs_give_the_totals_of_a_bundle_made_of_them(spark, tables, bundles)
+
+    shapes, is_shapes = entries(sound)["pcn_map.json"], "bundle_id = 1 AND member = 'pcn_map.json'"
+    listed = contents.archive_members(spark, tables.dir, tmp_path / "files").where(is_shapes)
+    assert_same_rows(listed, [(1, "", "pcn_map.json", len(shapes), sha256(shapes).hexdigest())])
+    parts = Store(spark, tmp_path / "files").current().read("entries").where(is_shapes)
+    assert b"".join(row.content for row in parts.orderBy("part").collect()) == shapes
+
+
 def _unusable(spark, output_dir) -> set[int]:
     listed = Store(spark, output_dir).current().read("unusable").where("reason IS NOT NULL")
     return {row.bundle_id for row in listed.collect()}

@@ -1,7 +1,9 @@
 """CSV files, named files, versioned outputs and the shared folder."""
 
 import csv
+import json
 import random
+from io import BytesIO
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,18 +12,19 @@ import pytest
 from groupmix.plans.bundles.inputs import CSV_HEADERS
 from groupmix.plans.reports.mapping_files import latest_in_csv_folder
 from groupmix.sources import store as store_module
-from groupmix.sources.archives import expand_archives
 from groupmix.sources.csv_files import (
     read_csv_folder,
     read_raw_records,
     write_csv_folder,
     write_single_file,
 )
+from groupmix.sources.feature_files import feature_texts
 from groupmix.sources.files import read_files, write_files
 from groupmix.sources.folders import shared_folder
 from groupmix.sources.staging import stage
 from groupmix.sources.store import Store, Table
 from groupmix.sources.tables import MissingColumnsError
+from groupmix.sources.tabular import csv_rows
 from groupmix.sources.workbooks import sheet_rows
 from tests.support.builders import SHEET, workbook_of, zip_of
 from tests.support.plain_bundles import entries
@@ -91,7 +94,7 @@ def test_named_files_are_written_whole_and_never_outside_their_folder(spark, tmp
 def test_a_long_sheet_is_read_whole():
     rows = [(f"P{n}", None, n) for n in range(5000)]
     expected = [{"A": code, "Z": str(number)} for code, _, number in rows]
-    assert list(sheet_rows(workbook_of(rows), SHEET))[1:] == expected
+    assert list(sheet_rows(BytesIO(workbook_of(rows)), SHEET))[1:] == expected
 
 
 def test_cells_without_an_address_follow_the_one_before():
@@ -99,16 +102,27 @@ def test_cells_without_an_address_follow_the_one_before():
     for address in (b"A1", b"AA1", b"AB1"):
         sheet = parts["xl/worksheets/sheet1.xml"]
         parts["xl/worksheets/sheet1.xml"] = sheet.replace(b' r="%s"' % address, b"")
-    (row,) = sheet_rows(zip_of(*parts.items()), SHEET)
+    (row,) = sheet_rows(BytesIO(zip_of(*parts.items())), SHEET)
     assert row == {"A": "a", "Z": "z", "AA": "aa", "AB": "ab"}
 
 
-def test_an_archive_too_large_for_a_row_is_reported_and_not_unpacked(spark, monkeypatch):
-    monkeypatch.setattr("groupmix.sources.archives.MAX_UNPACKED_BYTES", 10_000)
-    # A harmless stand-in for a decompression bomb, made up for this test.
-    bomb = zip_of(("inner.zip", zip_of(("zeros", bytes(20_000)))))
-    expanded = expand_archives(spark.createDataFrame([(1, bomb)], "id int, content binary"))
-    assert tuples(expanded.select("entries.member", "unopened")) == [(["inner.zip"], ["inner.zip"])]
+def test_a_stray_quote_is_read_through_but_an_open_one_is_an_error():
+    rows = csv_rows(BytesIO(b'A,"St Mary" Surgery,5" Lane\n\n"x\ny"'))
+    assert list(rows) == [{0: "A", 1: "St Mary Surgery", 2: '5" Lane'}, {0: "x\ny"}]
+    with pytest.raises(csv.Error):
+        list(csv_rows(BytesIO(b'A,"St Mary\nB,TPP\n')))
+
+
+@pytest.mark.parametrize("read_chars", [1, 7, 1000])
+def test_features_are_streamed_wherever_the_reads_end(read_chars, monkeypatch):
+    monkeypatch.setattr("groupmix.sources.feature_files._READ_CHARS", read_chars)
+    features = [{"name": "é\\\"]" * n, "at": [-1.5e-7, n]} for n in range(30)] + [None, 12345.678]
+    text = json.dumps({"crs": {"features": []}, "features": features, "n": 1}, indent=1)
+    assert [*map(json.loads, feature_texts(BytesIO(text.encode("utf-8-sig"))))] == features
+    faulty = [text[:-1], f"{text}x", "", "[]", "{}", '{"features": {}}', '{"features": [1,]}']
+    for broken in [*faulty, '{"features": [NaN]}', '{1: 2, "features": []}']:
+        with pytest.raises(ValueError):
+            list(feature_texts(BytesIO(broken.encode())))
 
 
 def test_a_stopped_run_leaves_the_previous_version_current(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Column expressions, on their edge cases."""
 
+import json
 import random
 from datetime import date
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from groupmix.functions.colors import color_index, color_ramp, pair_share
 from groupmix.functions.dates import compact_date
-from groupmix.functions.geojson import parse_geometry
+from groupmix.functions.geojson import parse_feature, parse_geometry
 from groupmix.functions.sql import literal
 from groupmix.functions.urls import resolve_url
 from groupmix.sources.pages import extract_anchors
@@ -39,6 +40,8 @@ def test_urls_resolve_as_the_standard_says(spark):
         ("http://a/b", "//[::1]:80/x[1]", "http://[::1]:80/x[1]"),
         ("http://a/b", "http://[broken/", None),
         ("http://a/b", None, None),
+        ("https://u.example/a/", " https://v.example/x", "https://v.example/x"),
+        ("https://u.example/a/", "\n/y\t/z\r\n", "https://u.example/y/z"),
         ("not absolute", "g", None),
         ("not absolute", "http://a/./g", "http://a/g"),
     ]
@@ -81,12 +84,24 @@ def test_each_geometry_gets_its_first_fault(spark):
         '{"type":"Polygon","coordinates":[[[-0.0,50,1],[1,50],[1,5.1e1],[0,50.0,2]]]}',
     ]
     cases = FAULTY_GEOMETRIES | dict.fromkeys(sound)
+    cases['{"type":"Point","coordinates":[0,50]},{}] junk'] = "not_json"
     frame = spark.createDataFrame([(text,) for text in cases], "text string")
     parsed = frame.withColumn("parsed", parse_geometry("text"))
     assert_same_rows(parsed.select("text", "parsed.fault"), cases.items())
     assert parsed.where("parsed.shape IS NOT NULL").count() == len(sound)
 
 
+def test_a_string_that_holds_geojson_is_no_geometry(spark):
+    point = {"type": "Point", "coordinates": [0, 50]}
+    sound = {"properties": {"name": "Côte"}, "geometry": point}
+    quoted = {name: json.dumps(value) for name, value in sound.items()}
+    features = [sound, quoted, json.dumps(sound), sound | {"geometry": None}]
+    frame = spark.createDataFrame([(json.dumps(feature),) for feature in features], "text string")
+    parsed = frame.select(parse_feature("text").alias("feature")).select("feature.*")
+    found = tuples(parsed.select("properties.name", parse_geometry("geometry")["fault"]))
+    assert found == [("Côte", None), (None, "not_json"), (None, "missing"), ("Côte", "missing")]
+
+
 def test_only_eight_digits_naming_a_day_are_a_date(spark):
     cases = dict.fromkeys([*BAD_DAYS, None, "2023041", "+2023041", "20231301"])
     cases |= {"20240229": date(2024, 2, 29), "00010101": date.min, "15821010": date(1582, 10, 10)}
