@@ -9,7 +9,6 @@ other. Two lines within t edits are still so once that segment is taken out, so
 is cut and indexed again, until the groups are small. No pair is lost.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import code_points, offsets, owners
 from groupmix.llm.corpus import map_slices, one_row_per_id, per_text, text_column, texts_of
+from groupmix.llm.segment_index import EditBudget, lines_that_meet
 from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.staging import stage
@@ -30,24 +30,6 @@ _PLACE = ["doc_id", "line_no"]
 _SKETCH_WORDS = ("a", "b", "c", "d")
 
 
-@dataclass(frozen=True)
-class EditBudget:
-    """Two lines match within one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``.
-
-    An edit inserts, deletes or replaces a character. Lines too short for one match only if equal.
-    """
-
-    max_edits: int = 2
-    chars_per_edit: int = 16
-
-    def __post_init__(self):
-        if not 0 <= self.max_edits <= 30 or self.chars_per_edit < 2:
-            raise ValueError(f"{self} is out of range")
-
-    def sql(self, length: str) -> str:
-        return f"int(least({self.max_edits}, ({length}) DIV {self.chars_per_edit}))"
-
-
 def dedup_lines(
     docs: DataFrame,
     budget: EditBudget = EditBudget(),
@@ -93,7 +75,7 @@ def similar_lines(
     sketched = stage(lines.select(*_PLACE, "text", sketch.alias("sketch")))
     entries, pairs = _uncut(sketched, budget), []
     while True:
-        entries = _cut(entries)
+        entries = _cut(entries, budget)
         sizes = aggregate(entries, ["key"], "count(*) AS size", "bool_or(is_indexed) AS is_live")
         sizes = stage(sizes.where("is_live AND size > 1"))
         is_crowded = F.expr(f"size > {group_lines} AND length(rest) - surplus > allowed")
@@ -111,9 +93,11 @@ def _repeated_lines(texts: DataFrame, budget: EditBudget, group_lines: int) -> D
     """A row for each line of ``(doc_id, text)`` that an earlier one matches."""
     lines = texts.selectExpr("doc_id", "posexplode_outer(split(text, '\\n')) AS (line_no, text)")
     lines = lines.where(F.col("text").rlike(r"\S"))
-    copies = stage(_copies(lines))
+    places = stage(lines.selectExpr(*_PLACE, "xxhash64(text) AS low", "xxhash64(1, text) AS high"))
+    copies = stage(_copies(places))
+    candidates = lines_that_meet(texts, places.count(), budget).join(copies, _PLACE, "left_anti")
     nearest = aggregate(
-        similar_lines(_candidates(texts, lines, copies, budget), budget, group_lines),
+        similar_lines(_fetch(candidates, texts), budget, group_lines),
         _PLACE,
         "min(struct(source_doc_id, source_line_no, edits)) AS source",
         "count(*) AS n_links",
@@ -122,10 +106,9 @@ def _repeated_lines(texts: DataFrame, budget: EditBudget, group_lines: int) -> D
     return near.unionByName(copies.selectExpr("*", "0 AS edits", "0L AS n_links"))
 
 
-def _copies(lines: DataFrame) -> DataFrame:
+def _copies(places: DataFrame) -> DataFrame:
     """The lines that equal an earlier one, by 128 bits of hash, with their first occurrence."""
     digest = ["low", "high"]
-    places = stage(lines.selectExpr(*_PLACE, "xxhash64(text) AS low", "xxhash64(1, text) AS high"))
     firsts = aggregate(places, digest, "min(struct(doc_id, line_no)) AS first", "count(*) AS n")
     firsts = stage(firsts.where("n > 1"))
     return (
@@ -135,17 +118,9 @@ def _copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    texts: DataFrame, lines: DataFrame, copies: DataFrame, budget: EditBudget
-) -> DataFrame:
-    """The distinct lines that meet a different line in the index, found by shuffling hashes."""
-    hashed = _cut(_uncut(lines.withColumn("digest", F.xxhash64("text")), budget))
-    entries = stage(hashed.select(*_PLACE, "key", "is_indexed", "digest"))
-    is_live = "bool_or(is_indexed) AND min(digest) != max(digest) AS is_live"
-    keys = stage(aggregate(entries, ["key"], is_live).where("is_live").select("key"))
-    places = lookup(sieve(entries, keys, ["key"]).select(*_PLACE, "key"), keys, ["key"])
-    originals = places.join(copies, _PLACE, "left_anti")
-    wanted = stage(aggregate(originals, ["doc_id"], "collect_set(line_no) AS line_nos"))
+def _fetch(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of the lines at some places, each once."""
+    wanted = stage(aggregate(places, ["doc_id"], "collect_set(line_no) AS line_nos"))
     picked = """
         inline(transform(array(split(text, '\\n')), lines ->
             transform(line_nos, line_no -> struct(line_no, lines[line_no] AS text))
@@ -166,21 +141,18 @@ def _uncut(lines: DataFrame, budget: EditBudget) -> DataFrame:
     return entries.where("allowed >= greatest(surplus, 1)")
 
 
-def _cut(entries: DataFrame) -> DataFrame:
+def _cut(entries: DataFrame, budget: EditBudget) -> DataFrame:
     """Move into ``key`` each substring of ``rest`` that may be a segment of a matching line.
 
-    Some whole segment has no more edits before it than segments, and likewise after it. That
-    leaves few shifts to try. A line's own segments, those never shifted, form the index.
+    A line's own segments, those never shifted, form the index.
     """
-    shifts = """sequence(
-        greatest(-segment, surplus - (allowed - segment)),
-        least(segment, surplus + (allowed - segment)))"""
+    probes = ", ".join(f"struct{probe}" for probe in budget.probes())
     placed = (
         entries.selectExpr("*", "bigint(length(rest) - surplus) AS span")
-        .selectExpr("*", "explode(sequence(0, allowed)) AS segment")
+        .selectExpr("*", f"inline(array({probes})) AS (if_allowed, if_surplus, segment, shift)")
+        .where("allowed = if_allowed AND surplus = if_surplus")
         .selectExpr("*", "int(span * segment DIV (allowed + 1)) AS start")
         .selectExpr("*", "int(span * (segment + 1) DIV (allowed + 1)) - start AS width")
-        .selectExpr("*", f"explode({shifts}) AS shift")
     )
     moved = {
         "key": F.expr("xxhash64(key, segment, substring(rest, start + shift + 1, width))"),
