@@ -19,7 +19,7 @@ from groupmix.sources.store import Store
 
 
 def process_archive_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pixels: int = 1200
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pixels: int = 1500
 ) -> DataFrame:
     """Turn every ZIP of source files in a folder into its CSV report and its PNG map.
 

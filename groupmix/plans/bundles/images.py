@@ -1,13 +1,13 @@
 """Each bundle's coverage map as a picture."""
 
 from collections.abc import Iterator
-from copy import deepcopy
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupmix.functions.colors import N_COLORS, palette_bytes
+from groupmix.functions.colors import N_COLORS
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.partitions import distribute
@@ -22,18 +22,23 @@ from groupmix.plans.bundles.reports import (
     rejections,
 )
 from groupmix.plans.members import supplier_mix
-from groupmix.sources.canvas import Canvas
+from groupmix.sources.canvas import CHARACTER_WIDTH, Canvas
 from groupmix.sources.files import publish_files
 from groupmix.sources.staging import side_by_side, stage
 from groupmix.sources.store import Store
 
-MAP_PIXELS = 400
+# The side of a picture, and the least that has room for the captions.
+MAP_PIXELS = 500
+MIN_PIXELS = 250
 
-# In pixels: the room around the map, above it for the totals, and right of it for the colour bar.
-_MARGIN, _HEAD, _LEGEND = 16, 56, 120
-_TOTALS_X = 192
+VISIBLE = "shape IS NOT NULL AND color_index IS NOT NULL"
+
+_BAR_LABEL = "Proportion of EMIS (red) to TPP (blue)"
 _POINT_RADIUS = 3
 
+# In dots of the captions' letters: the room above the map for the totals, and below for the bar.
+_HEAD, _FOOT = 32, 44
+
 _CAPTION = ["bundle_id", "emis_total", "tpp_total", "n_drawn"]
 _STROKE = ["cell_y", "first_x", "last_x", "color_index"]
 
@@ -67,11 +72,14 @@ def publish_map_images(
 def draw_maps(layer: DataFrame, totals: DataFrame, pixels: int = MAP_PIXELS) -> DataFrame:
     """Per bundle of ``totals``, a PNG as ``file_name`` and ``content``, with ``n_drawn`` shapes.
 
-    Spark fits each layer to a square of ``pixels``, cuts its shapes into horizontal strokes and
+    Spark fits each layer into a square of ``pixels``, cuts its shapes into horizontal strokes and
     sorts them. Python only paints them as they stream past, later features on top.
     """
+    if pixels < MIN_PIXELS:
+        raise ValueError(f"A picture needs a side of at least {MIN_PIXELS} pixels")
+    side = pixels - (_HEAD + _FOOT) * _dot(pixels)
     key = ["bundle_id"]
-    visible = layer.where("shape IS NOT NULL AND color_index IS NOT NULL")
+    visible = layer.where(VISIBLE)
     width, height = "max(max_easting) - min(min_easting)", "max(max_northing) - min(min_northing)"
     frames = aggregate(
         visible,
@@ -79,10 +87,10 @@ def draw_maps(layer: DataFrame, totals: DataFrame, pixels: int = MAP_PIXELS) ->
         "count(*) AS n_drawn",
         "(min(min_easting) + max(max_easting)) / 2 AS mid_x",
         "(min(min_northing) + max(max_northing)) / 2 AS mid_y",
-        f"greatest({width}, {height}, 1) / {pixels} AS metres_per_pixel",
+        f"greatest({width}, {height}, 1) / {side} AS metres_per_pixel",
     )
     captions = totals.join(frames, key, "left").select(*_CAPTION).fillna(0)
-    strokes = _strokes(lookup(visible, frames, key), pixels)
+    strokes = _strokes(lookup(visible, frames, key), side)
     steps = strokes.unionByName(captions, allowMissingColumns=True)
     in_order = distribute(steps, key).sortWithinPartitions(*key, F.asc_nulls_last("feature_no"))
     schema = captions.selectExpr("*", "binary(NULL) AS content").schema.toNullable()
@@ -91,7 +99,10 @@ def draw_maps(layer: DataFrame, totals: DataFrame, pixels: int = MAP_PIXELS) ->
 
 
 def _strokes(framed: DataFrame, pixels: int) -> DataFrame:
-    """Runs of pixels, counted from the map's top left corner. A point is drawn as a diamond."""
+    """Runs of pixels, counted from the map's top left corner. A point is drawn as a diamond.
+
+    A polygon too small to cover any pixel's centre still shows, by the pixel of its first corner.
+    """
     reach = f"{_POINT_RADIUS} * metres_per_pixel"
     corners = ", ".join(
         f"struct(ring[0].x + {dx} * {reach} AS x, ring[0].y + {dy} * {reach} AS y)"
@@ -99,40 +110,54 @@ def _strokes(framed: DataFrame, pixels: int) -> DataFrame:
     )
     outline = F.expr(f"IF(size(ring) = 1, array({corners}), ring)")
     ids = ["bundle_id", "feature_no", "color_index"]
+    column, row = f"{pixels / 2}D + ({{}} - mid_x)", f"{pixels / 2}D - ({{}} - mid_y)"
     in_pixels = segments(rings(framed).withColumn("ring", outline)).selectExpr(
         "* EXCEPT (x0, y0, x1, y1)",
-        *[f"{pixels / 2}D + ({x} - mid_x) / metres_per_pixel AS {x}" for x in ("x0", "x1")],
-        *[f"{pixels / 2}D - ({y} - mid_y) / metres_per_pixel AS {y}" for y in ("y0", "y1")],
+        *[f"{column.format(x)} / metres_per_pixel AS {x}" for x in ("x0", "x1")],
+        *[f"{row.format(y)} / metres_per_pixel AS {y}" for y in ("y0", "y1")],
+    )
+    shells = rings(framed).where("ring_no = 1")
+    first_corners = shells.selectExpr(
+        *ids,
+        f"int(floor({row.format('ring[0].y')} / metres_per_pixel)) AS cell_y",
+        f"int(floor({column.format('ring[0].x')} / metres_per_pixel)) AS first_x",
+        "first_x AS last_x",
     )
-    return scanline_spans(in_pixels, ids)
-
-
-def _blank_map(colors: list[bytes], pixels: int) -> Canvas:
-    canvas = Canvas(_MARGIN + pixels + _LEGEND, _HEAD + pixels + _MARGIN)
-    bar = _MARGIN + pixels + 24
-    for y in range(pixels):
-        share = 1 - y / (pixels - 1)
-        canvas.stroke(bar, _HEAD + y, 16, colors[round(share * (N_COLORS - 1))])
-    for label, y in (("ALL EMIS", 0), ("HALF", pixels // 2 - 5), ("ALL TPP", pixels - 10)):
-        canvas.text(bar + 22, _HEAD + y, label)
-    canvas.text(_MARGIN, 10, "EMIS PRACTICES (RED):")
-    canvas.text(_MARGIN, 28, "TPP PRACTICES (BLUE):")
+    return scanline_spans(in_pixels, ids).unionByName(first_corners)
+
+
+def _dot(pixels: int) -> int:
+    return max(pixels // 375, 1)
+
+
+def _blank_map(pixels: int) -> Canvas:
+    """A picture with nothing but the colour bar, from 0 on the left to 1 on the right."""
+    canvas, dot = Canvas(pixels), _dot(pixels)
+    width = len(_BAR_LABEL) * CHARACTER_WIDTH * dot
+    left, top = (pixels - width) // 2, pixels - (_FOOT - 6) * dot
+    steps = np.linspace(0, N_COLORS - 1, width).round()
+    canvas.pixels[top : top + 8 * dot, left : left + width] = steps
+    for tick in ("0", "0.5", "1"):
+        x = left + int(float(tick) * width) - len(tick) * CHARACTER_WIDTH * dot // 2
+        canvas.text(x, top + 11 * dot, tick, dot)
+    canvas.text(left, top + 23 * dot, _BAR_LABEL, dot)
     return canvas
 
 
 def _paint(batches: Iterator[pa.RecordBatch], pixels: int) -> Iterator[pa.RecordBatch]:
     """Paint strokes until a caption, a row without a colour, finishes the picture."""
-    colors = palette_bytes()
-    blank = _blank_map(colors, pixels)
-    canvas = deepcopy(blank)
+    canvas, dot = _blank_map(pixels), _dot(pixels)
+    blank, left = canvas.pixels.copy(), (_HEAD + _FOOT) * dot // 2
     for batch in batches:
-        strokes = zip(*(batch[name].fill_null(-1).to_numpy().tolist() for name in _STROKE))
-        for row, (y, first_x, last_x, color) in enumerate(strokes):
-            if color >= 0:
-                canvas.stroke(_MARGIN + first_x, _HEAD + y, last_x - first_x + 1, colors[color])
-                continue
-            caption = batch.select(_CAPTION).slice(row, 1)
-            canvas.text(_TOTALS_X, 10, str(caption["emis_total"][0]))
-            canvas.text(_TOTALS_X, 28, str(caption["tpp_total"][0]))
+        strokes = np.column_stack([batch[name].fill_null(0) for name in _STROKE])
+        strokes += (_HEAD * dot, left, left, 0)
+        start = 0
+        for row in np.flatnonzero(batch["color_index"].is_null()):
+            canvas.paint(*strokes[start:row].T)
+            caption, start = batch.select(_CAPTION).slice(row, 1), row + 1
+            for y, supplier in ((5, "TPP"), (17, "EMIS")):
+                total = caption[f"{supplier.lower()}_total"][0]
+                canvas.text(6 * dot, y * dot, f"Total {supplier} Practices: {total}", dot)
             yield caption.append_column("content", pa.array([canvas.to_png()]))
-            canvas = deepcopy(blank)
+            canvas.pixels[:] = blank
+        canvas.paint(*strokes[start:].T)

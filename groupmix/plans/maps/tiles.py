@@ -1,16 +1,17 @@
 """The coverage map as a pyramid of picture tiles, for a map too large to draw in one piece."""
 
-import numpy as np
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupmix.functions.colors import palette_bytes
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.partitions import distribute
 from groupmix.plans.maps.coverage import coverage_raster
 from groupmix.sources.canvas import Canvas
 from groupmix.sources.files import publish_files
+from groupmix.sources.staging import stage
 from groupmix.sources.store import Store
 
 TILE_PIXELS = 256
@@ -34,10 +35,14 @@ def draw_tiles(cells: DataFrame, n_levels: int = N_LEVELS) -> DataFrame:
     At ``level`` a pixel is ``2 ** level`` cells wide and has the mean colour of its covered cells.
     Tiles are numbered east and north from the origin of the grid.
     """
-    scaled = cells.selectExpr("*", f"explode(sequence(0, {n_levels - 1})) AS level").selectExpr(
-        "level", "cell_x >> level AS x", "cell_y >> level AS y", "color_index"
-    )
-    pixels = aggregate(scaled, ["level", "x", "y"], "int(round(avg(color_index))) AS color")
+    levels = [
+        stage(cells.selectExpr("cell_x AS x", "cell_y AS y", "color_index AS total", "1L AS n"))
+    ]
+    for _ in range(1, n_levels):
+        halved = levels[-1].selectExpr("x >> 1 AS x", "y >> 1 AS y", "total", "n")
+        levels.append(aggregate(halved, ["x", "y"], "sum(total) AS total", "sum(n) AS n"))
+    numbered = (sums.withColumn("level", F.lit(level)) for level, sums in enumerate(levels))
+    pixels = reduce(DataFrame.union, numbered).withColumn("color", F.expr("int(round(total / n))"))
     placed = pixels.selectExpr(
         "level",
         f"int(floor(x / {TILE_PIXELS})) AS tile_x",
@@ -55,10 +60,10 @@ def draw_tiles(cells: DataFrame, n_levels: int = N_LEVELS) -> DataFrame:
 
 
 def _paint(tiles: pa.Array) -> pa.Array:
-    colors, pictures = palette_bytes(), []
+    pictures = []
     for pixels in tiles:
-        canvas = Canvas(TILE_PIXELS, TILE_PIXELS)
-        for x, y, color in np.column_stack(pixels.values.flatten()).tolist():
-            canvas.stroke(x, y, 1, colors[color])
+        canvas = Canvas(TILE_PIXELS)
+        x, y, color = (field.to_numpy() for field in pixels.values.flatten())
+        canvas.pixels[y, x] = color
         pictures.append(canvas.to_png())
     return pa.array(pictures, pa.binary())

@@ -1,11 +1,11 @@
-"""The weekly job: from fetched pages and files to each publisher's report and map layer.
+"""The weekly job: from fetched pages and files to each publisher's report and map.
 
 A run has three stages, each committed on its own, so that a run that stops resumes after the last
 one it finished::
 
     output/runs/<run_id>/acquired/   the bundles, and the publishers that could not be fetched
     output/runs/<run_id>/checked/    the decoded and validated bundles
-    output/published/                reports, layers, the run log, and where each publisher's are
+    output/published/                reports, pictures, layers, the run log, and their index
 
 Publishers that fail are logged and keep whatever an earlier run published for them.
 """
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupmix.functions.sql import literal
+from groupmix.operators.keyed import aggregate
 from groupmix.plans.acquisition.links import LinkRules
 from groupmix.plans.acquisition.packing import pack_bundles, packed_bundles
-from groupmix.plans.bundles.images import draw_maps
+from groupmix.plans.bundles.images import VISIBLE, draw_maps
 from groupmix.plans.bundles.inputs import decode_bundles, summaries, with_status
 from groupmix.plans.bundles.reports import (
     bundle_layers,
@@ -29,17 +30,20 @@ from groupmix.plans.bundles.reports import (
 )
 from groupmix.plans.members import supplier_mix
 from groupmix.plans.reports.crosstab import crosstab
-from groupmix.sources.files import write_files
+from groupmix.sources.canvas import png_header
+from groupmix.sources.files import read_files, write_files
 from groupmix.sources.staging import side_by_side, stage
 from groupmix.sources.store import Store, Table, Version
 from groupmix.sources.tables import read_tables
 
+WEEKLY_PIXELS = 1500
+
 RUN_LOG = Table(
     "run_log",
     "run_id string, publisher_id bigint, status string, reason string, detail string, "
     "n_pcns bigint, emis_total bigint, tpp_total bigint",
 )
-# Where each publisher's latest report, layer and any picture are.
+# Where each publisher's latest report, layer and picture are.
 OUTPUTS = Table(
     "outputs",
     "publisher_id bigint, run_id string, report_file string, layer_table string, image_file string",
@@ -52,7 +56,7 @@ def weekly_refresh(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    pixels: int | None = None,
+    pixels: int = WEEKLY_PIXELS,
 ) -> DataFrame:
     """Run the whole weekly job for every publisher, resuming after a stop."""
     tables = read_tables(spark, data_dir, "publishers", "crawl_pages", "downloads")
@@ -60,20 +64,36 @@ def weekly_refresh(
     return log.select("publisher_id", "status", "n_pcns", "emis_total", "tpp_total")
 
 
+def weekly_map_pictures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pixels: int = WEEKLY_PIXELS
+) -> DataFrame:
+    """Run the weekly job, and return the picture that it wrote for each publisher, as ``png``."""
+    root, key = Store(spark, output_dir).folder, "publisher_id"
+    tables = read_tables(spark, data_dir, "publishers", "crawl_pages", "downloads")
+    log = refresh(*tables, root, pixels=pixels)
+    outputs = log.join(published_outputs(spark, root), [key, "run_id"])
+    pictures = spark.createDataFrame([], f"{key} bigint, n_drawn bigint, png binary")
+    for version in _versions_of(outputs, Store(spark, f"{root}/published")):
+        drawn = aggregate(version.read("layer").where(VISIBLE), [key], "count(*) AS n_drawn")
+        pictures = pictures.unionByName(_pictures(version).join(drawn, key, "left").fillna(0))
+    return outputs.select(key, "emis_total", "tpp_total").join(pictures, key)
+
+
 def refresh(
     publishers: DataFrame,
     pages: DataFrame,
     downloads: DataFrame,
     output_dir: str | None = None,
     run_id: str | None = None,
-    pixels: int | None = None,
+    pixels: int = WEEKLY_PIXELS,
     rules: LinkRules = LinkRules(),
 ) -> DataFrame:
     """Acquire, check and publish, and return the run's log: one row per publisher.
 
     Calling again with the same ``run_id`` resumes that run. By default the id is derived from the
-    inputs, so unchanged inputs resume and newly fetched ones start a new run. With ``pixels``, each
-    map is also drawn as a PNG file of that size.
+    inputs, so unchanged inputs resume and newly fetched ones start a new run. Each map is drawn beside
+    its report, ``pixels`` wide, and drawn again by any later call that finds it absent or of
+    another size.
     """
     spark = publishers.sparkSession
     root = Store(spark, output_dir).folder
@@ -87,10 +107,13 @@ def refresh(
     def check(version: Version) -> None:
         version.write("bundles", with_status(decode_bundles(packed_bundles(acquired))))
 
+    unchecked = F.lit(True)
     if published.read(RUN_LOG).where(this_run).isEmpty():
         acquired = _run_once(Store(spark, f"{root}/runs/{run_id}/acquired"), acquire)
         checked = _run_once(Store(spark, f"{root}/runs/{run_id}/checked"), check)
         _publish(checked.read("bundles"), acquired.read("failures"), published, run_id, pixels)
+        unchecked = ~this_run
+    _restore_pictures(published.read(OUTPUTS).where(unchecked), published, pixels)
     return published.read(RUN_LOG).where(this_run)
 
 
@@ -108,7 +131,7 @@ def _run_once(store: Store, step: Callable[[Version], None]) -> Version:
 
 
 def _publish(
-    checked: DataFrame, unfetched: DataFrame, store: Store, run_id: str, pixels: int | None
+    checked: DataFrame, unfetched: DataFrame, store: Store, run_id: str, pixels: int
 ) -> None:
     key = "publisher_id"
     valid = checked.where("status = 'ok'")
@@ -122,20 +145,16 @@ def _publish(
         log = log.unionByName(entries, allowMissingColumns=True)
 
     def write_maps(version: Version) -> None:
-        layer = version.write("layer", bundle_layers(valid, mix, key))
-        if pixels:
-            per_bundle = [table.withColumnRenamed(key, "bundle_id") for table in (layer, totals)]
-            write_files(draw_maps(*per_bundle, pixels), version.path("images"))
+        _draw(version.write("layer", bundle_layers(valid, mix, key)), totals, version, pixels)
 
     with store.new_version() as version:
         reports = version.path("reports")
-        images = literal(version.path("images")) if pixels else "NULL"
         outputs = summaries(valid).selectExpr(
             key,
             run,
             f"{literal(reports)} || '/' || {key} || '.csv' AS report_file",
             f"{literal(version.path('layer'))} AS layer_table",
-            f"{images} || '/' || {key} || '.png' AS image_file",
+            f"{literal(reports)} || '/' || {key} || '.png' AS image_file",
         )
         side_by_side(
             store.spark,
@@ -146,6 +165,34 @@ def _publish(
         )
 
 
+def _draw(layer: DataFrame, totals: DataFrame, version: Version, pixels: int) -> None:
+    per_bundle = [table.withColumnRenamed("publisher_id", "bundle_id") for table in (layer, totals)]
+    write_files(draw_maps(*per_bundle, pixels), version.path("reports"))
+
+
+def _restore_pictures(outputs: DataFrame, store: Store, pixels: int) -> None:
+    """Draw, from the stored layers, those outputs' pictures that are absent or of another size."""
+    key = "publisher_id"
+    for version in _versions_of(outputs, store):
+        own = outputs.where(F.col("layer_table") == version.path("layer"))
+        sound = _pictures(version).where(F.startswith("png", F.lit(png_header(pixels))))
+        totals = stage(own.join(sound, key, "left_anti").join(store.read(RUN_LOG), [key, "run_id"]))
+        if not totals.isEmpty():
+            _draw(version.read("layer").join(totals, key, "left_semi"), totals, version, pixels)
+
+
+def _versions_of(outputs: DataFrame, store: Store) -> list[Version]:
+    """The runs, a few at most for each week, that wrote any of ``outputs``."""
+    layers = {row.layer_table for row in outputs.select("layer_table").distinct().collect()}
+    return [version for version in store.versions() if version.path("layer") in layers]
+
+
+def _pictures(version: Version) -> DataFrame:
+    return read_files(version.spark, version.path("reports"), "*.png").selectExpr(
+        "bigint(substring_index(file_name, '.', 1)) AS publisher_id", "content AS png"
+    )
+
+
 def _fingerprint(
     publishers: DataFrame, pages: DataFrame, downloads: DataFrame, rules: LinkRules
 ) -> str:

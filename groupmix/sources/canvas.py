@@ -1,48 +1,79 @@
-"""A minimal RGB picture: horizontal strokes, block capitals, and PNG encoding."""
+"""A minimal picture in the map's colours: runs of pixels, captions, and PNG encoding."""
 
 import struct
 import zlib
 
-BLACK = bytes(3)
+import numpy as np
 
-# Characters of three by five dots. Each digit is one row of dots in binary, from the top.
+from groupmix.functions.colors import N_COLORS, palette_bytes
+
+# A pixel is a step of the colour scale, or one of these.
+WHITE, BLACK = N_COLORS, N_COLORS + 1
+
+# The dots that a character takes, with the space after it.
+CHARACTER_WIDTH, CHARACTER_HEIGHT = 6, 9
+
+_RGB = np.frombuffer(b"".join([*palette_bytes(), b"\xff\xff\xff", bytes(3)]), "V3")
+
+# The characters of the captions, five dots wide. Each byte is one row of dots, from the top.
 _GLYPHS = {
-    "A": "25755", "B": "65656", "C": "34443", "D": "65556", "E": "74647", "F": "74644",
-    "G": "34553", "H": "55755", "I": "72227", "J": "11152", "K": "55655", "L": "44447",
-    "M": "57755", "N": "65555", "O": "25552", "P": "65644", "Q": "25573", "R": "65655",
-    "S": "34216", "T": "72222", "U": "55557", "V": "55552", "W": "55775", "X": "55255",
-    "Y": "55222", "Z": "71247", "0": "75557", "1": "26227", "2": "71747", "3": "71717",
-    "4": "55711", "5": "74717", "6": "74757", "7": "71111", "8": "75757", "9": "75717",
-    " ": "00000", ".": "00002", ":": "02020", "(": "12221", ")": "42224",
+    "0": "0e11131519110e", "1": "040c040404040e", "2": "0e11010204081f", "3": "1f02040201110e",
+    "4": "02060a121f0202", "5": "1f101e0101110e", "6": "0608101e11110e", "7": "1f010204080808",
+    "8": "0e11110e11110e", "9": "0e11110f01020c", "E": "1f10101e10101f", "I": "0e04040404040e",
+    "M": "111b1515111111", "P": "1e11111e101010", "S": "0f10100e01011e", "T": "1f040404040404",
+    "a": "00000e010f110f", "b": "1010161911111e", "c": "00000e1010110e", "d": "01010d1311110f",
+    "e": "00000e111f100e", "f": "0609081c080808", "i": "04000c0404040e", "l": "0c04040404040e",
+    "n": "00001619111111", "o": "00000e1111110e", "p": "00001e1111111e1010", "r": "00001619101010",
+    "s": "00000f100e011e", "t": "08081c08080906", "u": "0000111111130d", "(": "02040808080402",
+    ")": "08040202020408", ".": "00000000000c0c", ":": "000c0c000c0c", " ": "",
 }
 
 
 class Canvas:
-    """A white picture whose pixels are counted from its top left corner."""
-
-    def __init__(self, width: int, height: int):
-        self.width, self.height = width, height
-        # Laid out as PNG wants it: each row is a zero, for "no filter", and then its pixels.
-        self._rows = bytearray((b"\x00" + b"\xff" * 3 * width) * height)
-
-    def stroke(self, x: int, y: int, length: int, color: bytes) -> None:
-        """Paint pixels from ``(x, y)`` to the right, as far as they lie in the picture."""
-        left, right = max(x, 0), min(x + length, self.width)
-        if left < right and 0 <= y < self.height:
-            row = y * (3 * self.width + 1) + 1
-            self._rows[row + 3 * left : row + 3 * right] = color * (right - left)
-
-    def text(self, x: int, y: int, text: str, dot: int = 2) -> None:
-        """Write capitals and digits in black, with dots of ``dot`` pixels."""
-        for line in range(5 * dot):
-            dots = "".join(f"{int(_GLYPHS[char][line // dot]):03b}0" for char in text)
-            for place in (place for place, bit in enumerate(dots) if bit == "1"):
-                self.stroke(x + place * dot, y + line, dot, BLACK)
+    """A white square whose ``pixels`` are counted by row and column from its top left corner."""
+
+    def __init__(self, side: int):
+        self.side = side
+        self.pixels = np.full((side, side), WHITE, np.int16)
+
+    def paint(self, y: np.ndarray, left: np.ndarray, right: np.ndarray, color: np.ndarray) -> None:
+        """Paint runs within the picture, ends included. Later ones lie on top."""
+        if not len(y):
+            return
+        # The runs' ends cut the picture into stretches, each of which has one run on top.
+        ends = np.stack([left, right + 1]) + y.astype(np.int64) * self.side
+        cuts, places = np.unique(ends, return_inverse=True)
+        first, stop = places.reshape(2, -1)
+        run = np.repeat(np.arange(len(y)), stop - first)
+        top = np.full(len(cuts) - 1, -1)
+        np.maximum.at(top, np.arange(len(run)) + (stop - np.cumsum(stop - first))[run], run)
+        layer = np.repeat(np.append(color, -1).astype(np.int16)[top], np.diff(cuts))
+        np.copyto(self.pixels.ravel()[cuts[0] : cuts[-1]], layer, where=layer >= 0)
+
+    def text(self, x: int, y: int, text: str, dot: int) -> None:
+        """Write in black, with dots of ``dot`` pixels, as far as the picture reaches."""
+        rows = [bytes.fromhex(_GLYPHS[char]).ljust(CHARACTER_HEIGHT, b"\0") for char in text]
+        bits = np.unpackbits(np.array(list(zip(*rows)), np.uint8)[..., None] << 3, axis=2)
+        dots = bits[..., :CHARACTER_WIDTH].reshape(CHARACTER_HEIGHT, -1) == 1
+        ink = dots.repeat(dot, axis=0).repeat(dot, axis=1)
+        area = self.pixels[y : y + ink.shape[0], x : x + ink.shape[1]]
+        area[ink[: area.shape[0], : area.shape[1]]] = BLACK
 
     def to_png(self) -> bytes:
-        def chunk(kind: bytes, data: bytes) -> bytes:
-            return struct.pack(f">I4s{len(data)}sI", len(data), kind, data, zlib.crc32(kind + data))
+        # Each row is a zero, for "no filter", and then its pixels.
+        rows = np.zeros((self.side, 1 + 3 * self.side), np.uint8)
+        flat = self.pixels.ravel()
+        starts = np.append(0, np.flatnonzero(flat[1:] != flat[:-1]) + 1)
+        colors = np.repeat(_RGB[flat[starts]], np.diff(starts, append=len(flat)))
+        rows[:, 1:] = colors.view(np.uint8).reshape(self.side, -1)
+        return png_header(self.side) + _chunk(b"IDAT", zlib.compress(rows, 3)) + _chunk(b"IEND")
+
+
+def png_header(side: int) -> bytes:
+    """How the file of a picture of this size begins."""
+    eight_bit_rgb = struct.pack(">IIBBBBB", side, side, 8, 2, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", eight_bit_rgb)
+
 
-        eight_bit_rgb = struct.pack(">IIBBBBB", self.width, self.height, 8, 2, 0, 0, 0)
-        body = chunk(b"IHDR", eight_bit_rgb) + chunk(b"IDAT", zlib.compress(self._rows, 3))
-        return b"\x89PNG\r\n\x1a\n" + body + chunk(b"IEND", b"")
+def _chunk(kind: bytes, data: bytes = b"") -> bytes:
+    return struct.pack(f">I4s{len(data)}sI", len(data), kind, data, zlib.crc32(kind + data))

@@ -9,7 +9,8 @@ from urllib.parse import urljoin
 from groupmix.plans.acquisition import links
 from groupmix.plans.acquisition.fetches import current_pages, with_bodies
 from groupmix.plans.acquisition.packing import acquire_source_bundles
-from groupmix.plans.refresh import RUN_LOG, published_outputs, weekly_refresh
+from groupmix.plans.refresh import RUN_LOG, published_outputs, weekly_map_pictures, weekly_refresh
+from groupmix.sources.canvas import png_header
 from groupmix.sources.store import Store
 from tests.support import plain_web as web
 from tests.support.awkward import STEP
@@ -123,7 +124,7 @@ def test_refresh_publishes_what_passes_every_check(spark, tables, tmp_path):
 def test_a_stopped_refresh_resumes_and_a_failing_publisher_keeps_its_outputs(spark, tmp_path):
     first, second = _week(tmp_path / "1", "TPP", 200), _week(tmp_path / "2", "EMIS", 403)
     output = tmp_path / "output"
-    weekly_refresh(spark, first.dir, output, pixels=50)
+    weekly_refresh(spark, first.dir, output)
     before = published_outputs(spark, output).orderBy("publisher_id").collect()
 
     with stopped_before_commit("/published/"):
@@ -138,13 +139,30 @@ def test_a_stopped_refresh_resumes_and_a_failing_publisher_keeps_its_outputs(spa
 
     renewed, kept = published_outputs(spark, output).orderBy("publisher_id").collect()
     assert kept == before[1]
-    assert Path(kept.image_file).read_bytes()[1:4] == b"PNG" and renewed.image_file is None
+    for written in (kept, renewed):
+        assert written.image_file == written.report_file.replace(".csv", ".png")
+        assert Path(written.image_file).read_bytes().startswith(png_header(1500))
     assert Path(kept.report_file).read_text() == "pcn_code,TPP,sub_ICB\nN1,1,A1\n"
     assert Path(renewed.report_file).read_text() == "pcn_code,EMIS,sub_ICB\nN1,1,A1\n"
     layer = spark.read.parquet(renewed.layer_table)
     assert_same_rows(layer.select("publisher_id", "pcn_code", "shape.srid"), [(1, "N1", 27700)])
 
 
+def test_a_rerun_draws_the_pictures_that_are_absent_or_of_another_size(spark, tmp_path):
+    week, output = _week(tmp_path / "1", "TPP", 200), tmp_path / "output"
+    first = weekly_map_pictures(spark, week.dir, output).orderBy("publisher_id").collect()
+    assert [row[:4] for row in first] == [(1, 0, 1, 1), (2, 0, 1, 1)]
+    files = sorted(Path(row.image_file) for row in published_outputs(spark, output).collect())
+    assert [file.read_bytes() for file in files] == [row.png for row in first]
+
+    files[0].unlink()
+    written_at = files[1].stat().st_mtime_ns
+    assert_same_rows(weekly_map_pictures(spark, week.dir, output), first)
+    assert files[1].stat().st_mtime_ns == written_at
+    weekly_refresh(spark, week.dir, output, pixels=300)
+    assert all(file.read_bytes().startswith(png_header(300)) for file in files)
+
+
 def _week(folder, supplier, second_shapes_status):
     """Two publishers on one made-up site, who differ only in where their shapes come from."""
     site = "https://site.example"

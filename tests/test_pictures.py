@@ -6,12 +6,15 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from groupmix.cli import main
 from groupmix.functions.colors import palette_bytes
 from groupmix.plain_sql import plain_sql
 from groupmix.plans.bundles.images import coverage_map_images
 from groupmix.plans.maps.tiles import N_LEVELS, coverage_tiles
+from groupmix.sources.canvas import Canvas
 from groupmix.sources.store import Store
 from tests.support.builders import box, bundle_of, collection_of, csv_of, polygon, workbook_of
 from tests.support.tables import assert_same_rows, tuples, write_tables
@@ -37,30 +40,51 @@ def read_png(file) -> np.ndarray:
 def test_images_show_each_network_in_its_colour(spark, tmp_path):
     contents = [bundle_of(SHEET, MAPPING, SHAPES), bundle_of(SHEET, MAPPING, b""), None]
     tables = write_tables(tmp_path, bundles=[{"content": content} for content in contents])
-    index = coverage_map_images(spark, tables.dir, tmp_path / "maps", pixels=200)
+    index = coverage_map_images(spark, tables.dir, tmp_path / "maps", pixels=276)
     described = index.select("file_name", "emis_total", "tpp_total", "n_drawn")
     assert_same_rows(described, [("1.png", 1, 1, 2), ("2.png", 1, 1, 0)])
 
     pixels = read_png(Store(spark, tmp_path / "maps").current().path("images/1.png"))
 
     def colors(*places):
-        return [pixels[56 + y, 16 + x].tobytes().hex() for x, y in places]
+        return [pixels[32 + y, 38 + x].tobytes().hex() for x, y in places]
 
     assert colors((50, 50), (150, 50), (50, 150), (150, 150)) == [RED, BLUE, WHITE, RED]
-    assert colors((230, 0), (230, 199)) == [RED, BLUE]
-    assert (pixels[:56, 190:] == 0).any()
+    assert colors((-14, 208), (213, 208)) == [BLUE, RED]
+    assert pixels.shape == (276, 276, 3) and (pixels[:32] == 0).any()
+
+
+def test_networks_smaller_than_a_pixel_show_on_a_national_map(spark, tmp_path):
+    corners = [(0, 0), (1500, 900), (-800, 3000)]
+    shapes = collection_of(*[("red", polygon(box(x, y, x + 4, y + 3))) for x, y in corners])
+    tables = write_tables(tmp_path, bundles=[{"content": bundle_of(SHEET, MAPPING, shapes)}])
+    assert coverage_map_images(spark, tables.dir, tmp_path / "maps").first().n_drawn == 3
+    pixels = read_png(Store(spark, tmp_path / "maps").current().path("images/1.png"))
+    rows, _ = np.nonzero((pixels[:460] == list(bytes.fromhex(RED))).all(axis=2))
+    assert 1 + (np.diff(rows) > 5).sum() == 3
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 5)] * 4), min_size=1))
+def test_later_runs_are_painted_over_earlier_ones(runs):
+    runs = [(y, min(a, b), max(a, b), color) for y, a, b, color in runs]
+    canvas = Canvas(6)
+    expected = canvas.pixels.copy()
+    for y, left, right, color in runs:
+        expected[y, left : right + 1] = color
+    canvas.paint(*np.array(runs).T)
+    assert (canvas.pixels == expected).all()
 
 
 def test_a_folder_of_archives_becomes_reports_and_maps(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "week 1.zip").write_bytes(bundle_of(SHEET, MAPPING, SHAPES))
     (tmp_path / "in" / "week 2.zip").write_bytes(bundle_of(SHEET, b"", SHAPES))
-    main(["process_archive_folder", str(tmp_path / "in"), str(tmp_path / "out"), "--pixels", "99"])
+    main(["process_archive_folder", f"{tmp_path}/in", f"{tmp_path}/out", "--pixels", "276"])
 
     output = Path(capsys.readouterr().out.strip())
     report = "pcn_code,EMIS,TPP,Unknown,sub_ICB\nblue,0,1,0,\nclear,0,0,1,\nred,1,0,0,0902\n"
     assert {f.name: f.read_text() for f in (output / "reports").iterdir()} == {"week 1.csv": report}
-    assert read_png(output / "images" / "week 1.png")[80, 40].tobytes().hex() == RED
+    assert read_png(output / "images" / "week 1.png")[82, 88].tobytes().hex() == RED
     problems = spark.read.parquet(str(output / "problems"))
     assert_same_rows(problems, [("week 2", "no_csv", "missing_headers")])
 
