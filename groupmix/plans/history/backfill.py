@@ -5,11 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groupmix.functions.dates import compact_date
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.partitions import distribute
-from groupmix.plans.members import MAIN_SUPPLIERS
-from groupmix.sources.staging import side_by_side
+from groupmix.operators.ordered import with_running
+from groupmix.plans.history.timeline import timeline
+from groupmix.plans.members import MAIN_SUPPLIERS, counted
+from groupmix.sources.staging import side_by_side, stage, stage_all
 from groupmix.sources.store import Store, Table
 from groupmix.sources.tables import read_tables
 
@@ -20,6 +21,12 @@ SNAPSHOTS = Table(
 # The version that holds each date's current snapshot.
 DATES = Table("dates", "as_of date, version int", keys=("as_of",))
 
+_KINDS = {
+    "n_emis": "supplier = 'EMIS'",
+    "n_tpp": "supplier = 'TPP'",
+    "n_other": f"supplier NOT IN {MAIN_SUPPLIERS}",
+}
+
 
 def pcn_counts_backfill(
     spark: SparkSession,
@@ -64,42 +71,34 @@ def stored_snapshots(store: Store) -> DataFrame:
 
 
 def counts_as_of(memberships: DataFrame, records: DataFrame, days: DataFrame) -> DataFrame:
-    """Each network's counts on each ``as_of`` of ``days``.
+    """Each network's counts on each ``as_of`` of ``days``, by the rules of :func:`timeline`.
 
-    A practice is in the network of its latest-starting membership that covers the day, and has the
-    supplier of its latest record dated up to that day, however old. Both are put on one timeline
-    per practice, which has at most a row per calendar day.
+    Only changes are added up. A network's counts are then repeated for the dates until its next
+    change, so the work follows the number of changes and the size of the result.
     """
-    key = ["practice_code", "as_of"]
-    dated = records.withColumnRenamed("extract_date", "as_of").dropna(subset=key)
-    reports = dated.selectExpr(*key, "src_order AS report_order", "supplier_name")
-    timeline = aggregate(
-        _covered_days(memberships, days).unionByName(reports, allowMissingColumns=True),
-        key,
-        "max_by(pcn_code, struct(start, src_order)) FILTER (WHERE start IS NOT NULL) AS pcn_code",
-        "max_by(struct(supplier_name), report_order) AS report",
-    )
-    so_far = "PARTITION BY practice_code ORDER BY as_of ROWS UNBOUNDED PRECEDING"
-    supplier = f"(last(report) IGNORE NULLS OVER ({so_far})).supplier_name AS supplier"
-    known = timeline.selectExpr("as_of", "pcn_code", supplier)
-    return aggregate(
-        known.dropna(),
-        ["as_of", "pcn_code"],
-        "count_if(supplier = 'EMIS') AS n_emis",
-        "count_if(supplier = 'TPP') AS n_tpp",
-        f"count_if(supplier NOT IN {MAIN_SUPPLIERS}) AS n_other",
+    changes, days = stage_all(count_changes(timeline(memberships, records)), days)
+    # Dates are numbered from 0, and a change takes effect from the first date not before it.
+    marks = days.selectExpr("as_of AS day", "1 AS is_date").union(changes.selectExpr("day", "0"))
+    marks = stage(aggregate(marks, ["day"], "max(is_date) AS is_date", "0 AS calendar"))
+    calendar = with_running(marks, ["calendar"], ["day"], sums={"n_dates": "is_date"})
+    calendar = calendar.selectExpr("day", "is_date", "n_dates - is_date AS date_no")
+
+    by_day = "OVER (PARTITION BY pcn_code ORDER BY day)"
+    levels = lookup(changes, calendar, ["day"]).selectExpr(
+        "pcn_code",
+        *[f"sum({name}) {by_day} AS {name}" for name in _KINDS],
+        "date_no AS first",
+        f"coalesce(lead(date_no) {by_day}, {days.count()}) - 1 AS last",
     )
+    held = levels.where(f"first <= last AND {' + '.join(_KINDS)} > 0")
+    per_date = held.selectExpr("*", "explode(sequence(first, last)) AS date_no")
+    dated = lookup(per_date, calendar.where("is_date = 1"), ["date_no"])
+    return dated.selectExpr("day AS as_of", "pcn_code", *_KINDS)
 
 
-def _covered_days(memberships: DataFrame, days: DataFrame) -> DataFrame:
-    """One row per membership and ``as_of`` within its period."""
-    periods = memberships.where("practice_code IS NOT NULL").withColumns(
-        {"start": compact_date("start_date"), "end": compact_date("end_date")}
-    )
-    calendar = days.selectExpr("collect_list(as_of)").scalar()
-    return (
-        distribute(periods, ["src_order"])
-        .withColumn("calendar", calendar)
-        .selectExpr("* EXCEPT (calendar)", "explode(calendar) AS as_of")
-        .where("start <= as_of AND (end_date IS NULL OR as_of <= end)")
-    )
+def count_changes(periods: DataFrame) -> DataFrame:
+    """By how much each network's counts rise or fall on a ``day``, from its practices' periods."""
+    ends = "stack(2, valid_from, 1, valid_to + 1, -1) AS (day, step)"
+    steps = counted(periods).selectExpr("*", ends).where("day IS NOT NULL")
+    sums = [f"sum(IF({test}, step, 0)) AS {name}" for name, test in _KINDS.items()]
+    return aggregate(steps, ["pcn_code", "day"], *sums)

@@ -1,13 +1,14 @@
 """The main report and the map, on a worked example."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from groupmix.cli import main
 from groupmix.incremental.latest_supplier import LATEST
-from groupmix.plans.history.backfill import backfill, stored_snapshots
+from groupmix.plans.history.backfill import backfill, count_changes, stored_snapshots
+from groupmix.plans.history.timeline import timeline
 from groupmix.plans.maps.layer import map_layer, pcn_map_layer
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.plans.reports import counts
@@ -117,6 +118,22 @@ def test_rerunning_a_date_replaces_only_its_snapshot(inputs, tmp_path):
     assert_same_rows(backfill(memberships.where("false"), records, tmp_path, [january]), later)
 
 
+def test_a_backfill_adds_up_changes_and_not_dates(spark, tmp_path):
+    periods = [("G1", "20200101", "99991231"), ("G2", "20240301", "20240331")]
+    columns = ["pcn_code", "start_date", "end_date"]
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(300)]
+    tables = write_tables(
+        tmp_path,
+        memberships=[dict(zip(columns, period), practice_code="P1") for period in periods],
+        supplier_records=[RECORD_ROWS[3] | {"extract_date": day} for day in days],
+    )
+    history = timeline(*(tables.frame(spark, name) for name in ("memberships", "supplier_records")))
+    away, back = date(2024, 3, 1), date(2024, 4, 1)
+    changes = [("G1", days[0], 1), ("G1", away, -1), ("G2", away, 1)]
+    changes += [("G2", back, -1), ("G1", back, 1)]
+    assert_same_rows(count_changes(history).select("pcn_code", "day", "n_emis"), changes)
+
+
 def test_spelling_variants_share_a_column_of_the_wide_report(spark, tmp_path):
     late = [("P4", "T.P.P."), ("P1", "emis"), ("P2", "A.N. `Other`")]
     rows = RECORD_ROWS + [{"practice_code": code, "supplier_name": name} for code, name in late]
