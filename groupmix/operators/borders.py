@@ -16,6 +16,9 @@ from groupmix.sources.staging import stage
 
 ENDS = ["x0", "y0", "x1", "y1"]
 
+# The footprints on a segment that has more than this many are not paired with each other.
+CROWDED_SEGMENT = 8
+
 
 def outline_segments(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(code, footprint)`` of the codes with an outline, and the footprints' distinct segments.
@@ -53,6 +56,36 @@ def shared_segments(sides: DataFrame) -> DataFrame:
     return pairs.where("a < b OR a = b AND a_common AND b_common").select("a", "b", *ENDS)
 
 
+def neighbour_sums(sides: DataFrame, values: DataFrame) -> DataFrame:
+    """Per footprint, the sums ``n`` and ``total`` of ``values`` over those that it borders.
+
+    ``itself`` is 1 if its own values are among them. Footprints that have the same crowded segments
+    form a *crowd*, which is added up once and meets other crowds as a whole.
+    """
+    crowded = stage(aggregate(sides, ENDS, "count(*) AS n").where(f"n > {CROWDED_SEGMENT}"))
+    on_crowded = lookup(sides, crowded, ENDS, "left_semi")
+    digest = f"sha2(string(sort_array(collect_list(struct({', '.join(ENDS)})))), 256) AS crowd"
+    crowds = stage(aggregate(on_crowded, ["footprint"], digest))
+    values = values.join(crowds, "footprint", "left")
+    sums = "sum(n) AS n", "sum(total) AS total"
+
+    crowd_sides = on_crowded.join(crowds, "footprint").selectExpr(*ENDS, "crowd", "true").distinct()
+    touching = _adjacent(crowd_sides).toDF("own_crowd", "crowd")
+    beside = lookup(touching, aggregate(values, ["crowd"], *sums), ["crowd"])
+    own_crowds = crowds.toDF("footprint", "own_crowd")
+    by_crowd = lookup(own_crowds, aggregate(beside, ["own_crowd"], *sums), ["own_crowd"])
+
+    pairs = _adjacent(lookup(sides, crowded, ENDS, "left_anti"))
+    pairs = lookup(pairs, values.withColumnRenamed("footprint", "other"), ["other"])
+    pairs = lookup(pairs, own_crowds, ["footprint"], "left")
+    singly = pairs.where("own_crowd IS NULL OR crowd IS NULL").unionByName(
+        lookup(pairs.dropna(), touching, touching.columns, "left_anti")
+    )
+    both = singly.unionByName(by_crowd, allowMissingColumns=True)
+    itself = "count_if(other IS NULL OR other = footprint) AS itself"
+    return aggregate(both, ["footprint"], *sums, itself)
+
+
 def border_lengths(shared: DataFrame) -> DataFrame:
     """``(a, b, n_segments, border_m)`` from shared segments, measured in grid metres."""
     both_ends = "stack(2, -1, x0, y0, 1, x1, y1) AS (sign, x, y)"
@@ -61,6 +94,12 @@ def border_lengths(shared: DataFrame) -> DataFrame:
     return aggregate(lengths, ["a", "b"], "count(*) AS n_segments", "sum(metres) AS border_m")
 
 
+def _adjacent(sides: DataFrame) -> DataFrame:
+    both_ways = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))"
+    borders = shared_segments(sides).select("a", "b").distinct()
+    return borders.selectExpr(f"{both_ways} AS (footprint, other)")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     forwards = "(x0 < x1 OR x0 = x1 AND y0 < y1)"
     ends = [f"IF({forwards}, {a}, {b}) AS {a}" for a, b in zip(ENDS, ENDS[2:] + ENDS[:2])]

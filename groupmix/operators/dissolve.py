@@ -2,7 +2,8 @@
 
 The ground is cut into square tiles, sized per group to hold a handful of polygons. Each tile's
 polygons are merged on their own, a crowded tile's in several steps. The artificial borders between
-tiles then cancel out, so that only the finished outline is ever gathered per group.
+tiles then cancel out. What is left is traced per connected piece, and holes find their shells by a
+join, so that only finished polygons are ever gathered per group.
 """
 
 from itertools import islice
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groupmix.operators import planar
+from groupmix.operators.containment import points_in_shapes
+from groupmix.operators.graph import connected_components
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.partitions import distribute
@@ -28,7 +31,7 @@ CROWDED_TILE = 128
 _TILE = ["group", "side", "tile_x", "tile_y"]
 _ENDS = ["x0", "y0", "x1", "y1"]
 _EDGES = "array<struct<ring_no: bigint, x0: bigint, y0: bigint, x1: bigint, y1: bigint>>"
-_OUTLINE = "struct<parts: array<array<array<struct<x: double, y: double>>>>, area: double>"
+_RINGS = "array<struct<ring: array<struct<x: double, y: double>>, area: double>>"
 
 
 def dissolve(rings: DataFrame) -> DataFrame:
@@ -48,12 +51,51 @@ def dissolve(rings: DataFrame) -> DataFrame:
 
     edges = stage(_merge(pieces, _TILE).selectExpr(*_TILE, "inline(edges)"))
     slanted = edges.where("x0 != x1").select("group", *_ENDS)
-    outline = slanted.unionByName(_axis_parallel_remainder(edges))
+    traced = _traced_rings(slanted.unionByName(_axis_parallel_remainder(edges)))
+    shell_first = "sort_array(collect_list(struct(-area, ring))).ring AS polygon"
+    polygons = aggregate(_nested(traced), ["group", "shape_id"], shell_first, "sum(area) AS area")
+    parts = "sort_array(collect_list(polygon)) AS parts"
+    return aggregate(polygons, ["group"], parts, "sum(area) AS area")
+
+
+def in_units(metres: str) -> str:
+    """SQL for a length in metres as a whole number of units."""
+    return f"bigint(rint({metres} * {UNITS_PER_METRE}))"
+
+
+def matrices(lists: pa.Array) -> list[np.ndarray]:
+    """Each list of numeric structs as a matrix with a column per field."""
+    matrix = np.column_stack(lists.flatten().flatten())
+    return np.split(matrix, np.cumsum(lists.value_lengths())[:-1])
+
+
+def _traced_rings(outline: DataFrame) -> DataFrame:
+    """``(group, ring_id, ring, area)`` from directed edges. A hole's area is negative."""
+    corners = "xxhash64(group, x0, y0) AS src", "xxhash64(group, x1, y1) AS dst"
+    edges = stage(outline.selectExpr("*", *corners))
+    pieces = connected_components(edges.select("src", "dst")).withColumnRenamed("node", "src")
     gathered = aggregate(
-        distribute(outline, ["group"]), ["group"], "collect_list(struct(x0, y0, x1, y1)) AS edges"
+        distribute(edges.join(pieces, "src"), ["component"]),
+        ["component", "group"],
+        "collect_list(struct(x0, y0, x1, y1)) AS edges",
+    )
+    traced = gathered.select("group", F.inline(F.arrow_udf(_trace, _RINGS)("edges")))
+    return stage(traced.withColumn("ring_id", F.monotonically_increasing_id()))
+
+
+def _nested(traced: DataFrame) -> DataFrame:
+    """Give each ring its polygon's ``shape_id``: for a hole, the smallest shell around it."""
+    shells = traced.where("area > 0").withColumnRenamed("ring_id", "shape_id")
+    midpoint = (f"(ring[0].{axis} + ring[1].{axis}) / 2 AS {axis}" for axis in "xy")
+    holes = traced.where("area < 0").selectExpr("*", *midpoint)
+    around = points_in_shapes(
+        holes.select("x", "y").distinct(),
+        shells.selectExpr("shape_id", "struct(array(array(ring)) AS parts) AS shape"),
     )
-    assembled = gathered.select("group", F.arrow_udf(_assemble, _OUTLINE)("edges").alias("outline"))
-    return assembled.select("group", "outline.*")
+    sized = lookup(around, shells.selectExpr("shape_id", "group", "area AS room"), ["shape_id"])
+    fitting = holes.drop("ring").join(sized, ["group", "x", "y"]).where("room > -area")
+    homes = aggregate(fitting, ["ring_id"], "min_by(shape_id, room) AS shape_id")
+    return shells.unionByName(holes.join(homes, "ring_id").select(*shells.columns))
 
 
 def _tiled_polygons(rings: DataFrame) -> DataFrame:
@@ -64,19 +106,16 @@ def _tiled_polygons(rings: DataFrame) -> DataFrame:
     side = f"bigint(pow(2, ceil(log2(3 * {extent} + 1)))) AS side"
     sides = aggregate(rings, ["group"], side)
 
-    def units(metres: str) -> str:
-        return f"bigint(rint({metres} * {UNITS_PER_METRE}))"
-
     def tiles(start: str, end: str) -> str:
         return f"explode(sequence(floor({start} / side), floor({end} / side)))"
 
     bounded = lookup(rings, sides, ["group"]).selectExpr(
         "*",
         "xxhash64(shape_id, polygon_no) AS piece_id",
-        f"{units('array_min(ring.x)')} AS west",
-        f"{units('array_max(ring.x)')} AS east",
+        f"{in_units('array_min(ring.x)')} AS west",
+        f"{in_units('array_max(ring.x)')} AS east",
     )
-    ends = ", ".join(f"{units(end)} AS {end}" for end in _ENDS)
+    ends = ", ".join(f"{in_units(end)} AS {end}" for end in _ENDS)
     edges = (
         segments(bounded)
         .selectExpr("*", f"struct(bigint(ring_no) AS ring_no, {ends}) AS edge")
@@ -135,7 +174,7 @@ def _axis_parallel_remainder(edges: DataFrame) -> DataFrame:
 
 
 def _union(lots: pa.Array, sides: pa.Array, tile_xs: pa.Array, tile_ys: pa.Array) -> pa.Array:
-    polygons = iter(_matrices(lots.flatten()))
+    polygons = iter(matrices(lots.flatten()))
     unions = []
     for size, side, x, y in np.column_stack([lots.value_lengths(), sides, tile_xs, tile_ys]):
         tile = (x * side, y * side, (x + 1) * side, (y + 1) * side)
@@ -144,22 +183,11 @@ def _union(lots: pa.Array, sides: pa.Array, tile_xs: pa.Array, tile_ys: pa.Array
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, unions)], dtype=np.int32), edges)
 
 
-def _assemble(outlines: pa.Array) -> pa.Array:
-    def in_metres(ring: np.ndarray) -> list[tuple[float, float]]:
-        return list(zip(*(ring / UNITS_PER_METRE).T.tolist()))
+def _trace(pieces: pa.Array) -> pa.Array:
+    def in_metres(ring: np.ndarray) -> tuple[list[tuple[float, float]], float]:
+        positions = list(zip(*(ring / UNITS_PER_METRE).T.tolist()))
+        return positions, planar.signed_area(ring) / UNITS_PER_METRE**2
 
-    results = []
-    for edges in _matrices(outlines):
-        polygons = planar.nest_rings(planar.trace_rings(edges))
-        area = sum(planar.signed_area(ring) for rings in polygons for ring in rings)
-        parts = [[in_metres(ring) for ring in rings] for rings in polygons]
-        results.append((parts, area / UNITS_PER_METRE**2))
+    rings = [list(map(in_metres, planar.trace_rings(edges))) for edges in matrices(pieces)]
     position = pa.struct({"x": pa.float64(), "y": pa.float64()})
-    nested = pa.list_(pa.list_(pa.list_(position)))
-    return pa.array(results, pa.struct({"parts": nested, "area": pa.float64()}))
-
-
-def _matrices(lists: pa.Array) -> list[np.ndarray]:
-    """Each list of numeric structs as a matrix with a column per field."""
-    matrix = np.column_stack(lists.flatten().flatten())
-    return np.split(matrix, np.cumsum(lists.value_lengths())[:-1])
+    return pa.array(rings, pa.list_(pa.struct({"ring": pa.list_(position), "area": pa.float64()})))

@@ -75,21 +75,6 @@ def trace_rings(edges: np.ndarray) -> list[np.ndarray]:
     return rings
 
 
-def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Give each clockwise ring, as a hole, to the smallest anticlockwise ring around it."""
-    by_area = sorted(zip(map(signed_area, rings), rings), key=lambda pair: pair[0])
-    polygons = [[ring] for area, ring in by_area if area > 0]
-    lows = np.array([shell.min(axis=0) for (shell,) in polygons]).reshape(-1, 2)
-    highs = np.array([shell.max(axis=0) for (shell,) in polygons]).reshape(-1, 2)
-    for hole in (ring for area, ring in by_area if area < 0):
-        fits = (lows <= hole.min(axis=0)) & (hole.max(axis=0) <= highs)
-        boxes = np.flatnonzero(fits.all(axis=1))
-        if len(boxes):
-            around = (i for i in boxes[:-1] if _encloses(polygons[i][0], hole[:2].mean(axis=0)))
-            polygons[next(around, boxes[-1])].append(hole)
-    return polygons
-
-
 def signed_area(ring: np.ndarray) -> float:
     x, y = (ring - ring[0]).T
     return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum()) / 2
@@ -156,9 +141,3 @@ def _without_joints(corners: np.ndarray) -> np.ndarray:
 def _left_turn(a: tuple[int, int], b: tuple[int, int], c: tuple[int, int]) -> float:
     ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
     return atan2(ux * vy - uy * vx, ux * vx + uy * vy)
-
-
-def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
-    (x0, y0), (x1, y1) = (ring[:-1] - point).T, (ring[1:] - point).T
-    crossings = ((y0 > 0) != (y1 > 0)) & ((x0 * y1 > x1 * y0) == (y1 > y0))
-    return bool(crossings.sum() & 1)

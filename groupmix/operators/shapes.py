@@ -31,6 +31,17 @@ def polygonal(features: DataFrame) -> DataFrame:
     return well_formed(features).where("shape.type != 'Point'")
 
 
+def with_digest(features: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by a ``digest``, so that copies can be found without shuffling texts."""
+    return features.selectExpr("* EXCEPT (geometry)", "unhex(sha2(geometry, 256)) AS digest")
+
+
+def polygons_of(chosen: DataFrame, features: DataFrame) -> DataFrame:
+    """Add to rows with distinct ``feature_id`` that feature's ``shape``, if it is polygonal."""
+    texts = distribute(features.select("feature_id", "geometry"), ["feature_id"])
+    return polygonal(texts.join(chosen, "feature_id"))
+
+
 def rings(shapes: DataFrame) -> DataFrame:
     """Replace ``shape`` by one row per ``ring``, with ``polygon_no`` and ``ring_no`` from 1."""
     polygons = _numbered(shapes, "shape", "shape.parts", "polygon")

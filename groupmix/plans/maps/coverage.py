@@ -6,9 +6,16 @@ from groupmix.functions.geojson import to_geojson
 from groupmix.operators.dissolve import dissolve
 from groupmix.operators.joins import lookup, with_overall
 from groupmix.operators.keyed import aggregate, first_per_key, last_per_key
-from groupmix.operators.partitions import distribute, spread
+from groupmix.operators.partitions import spread
 from groupmix.operators.raster import scanline_spans
-from groupmix.operators.shapes import grid_rings, measure, polygonal, segments
+from groupmix.operators.shapes import (
+    grid_rings,
+    measure,
+    polygonal,
+    polygons_of,
+    segments,
+    with_digest,
+)
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import (
     members,
@@ -65,9 +72,9 @@ def rasterize_coverage(
     """
     colors = with_share(supplier_mix(practices)).selectExpr("pcn_code AS code", "color_index")
     ids = ["feature_id", "color_index"]
-    drawn = lookup(features, colors.dropna(), ["code"]).select(*ids, "geometry")
-    on_top = distribute(last_per_key(drawn, ["geometry"], ["feature_id"]), ["feature_id"])
-    in_cells = segments(grid_rings(polygonal(on_top))).selectExpr(
+    drawn = lookup(with_digest(features), colors.dropna(), ["code"]).select(*ids, "digest")
+    on_top = last_per_key(drawn, ["digest"], ["feature_id"]).drop("digest")
+    in_cells = segments(grid_rings(polygons_of(on_top, features))).selectExpr(
         "* EXCEPT (x0, y0, x1, y1)",
         *[f"{end} / {cell_metres} AS {end}" for end in ("x0", "y0", "x1", "y1")],
     )
@@ -86,12 +93,13 @@ def outline_areas(memberships: DataFrame, features: DataFrame) -> DataFrame:
     """``outline`` is a GeoJSON MultiPolygon in grid metres; ground covered twice counts once."""
     parents = parent_areas(members(memberships)).selectExpr("pcn_code AS code", "sub_icb AS group")
     distinct = aggregate(
-        lookup(features, parents.dropna(), ["code"]),
-        ["group", "geometry"],
-        "min(feature_id) AS shape_id",
+        lookup(with_digest(features), parents.dropna(), ["code"]),
+        ["group", "digest"],
+        "min(feature_id) AS feature_id",
         "count(*) AS n_copies",
     )
-    projected = stage(grid_rings(polygonal(distribute(distinct, ["shape_id"]))))
+    projected = stage(grid_rings(polygons_of(distinct.drop("digest"), features)))
+    projected = projected.withColumnRenamed("feature_id", "shape_id")
     one_per_shape = projected.where("polygon_no = 1 AND ring_no = 1")
     counts = aggregate(one_per_shape, ["group"], "sum(n_copies) AS n_features")
     merged = counts.join(dissolve(projected).hint("merge"), "group", "left").selectExpr(

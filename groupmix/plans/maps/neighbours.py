@@ -2,16 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groupmix.operators.borders import ENDS, border_lengths, outline_segments, shared_segments
+from groupmix.operators.borders import (
+    ENDS,
+    border_lengths,
+    neighbour_sums,
+    outline_segments,
+    shared_segments,
+)
 from groupmix.operators.graph import connected_components
 from groupmix.operators.joins import lookup, with_overall
 from groupmix.operators.keyed import aggregate, duplicate_keys
+from groupmix.operators.overlaps import shared_areas
 from groupmix.operators.partitions import distribute
+from groupmix.operators.shapes import grid_rings, polygons_of, with_digest
 from groupmix.plans.maps.layer import with_share
 from groupmix.plans.members import read_member_suppliers, supplier_mix
 from groupmix.sources.staging import stage, stage_all
 from groupmix.sources.tables import read_table
 
+# Shapes that share no more square metres than this only touch.
+LEAST_OVERLAP_M2 = 1
+
 
 def pcn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive which networks border each other, and along what length."""
@@ -30,6 +41,34 @@ def list_neighbours(features: DataFrame) -> DataFrame:
     )
 
 
+def pcn_shape_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the map's shapes that overlap, and by how much, since a later one hides an earlier."""
+    return find_overlaps(read_table(spark, data_dir, "pcn_features"))
+
+
+def find_overlaps(features: DataFrame) -> DataFrame:
+    """One row per pair of features, the lesser id first. Copies of a geometry are measured once."""
+    digests = stage(with_digest(features.select("feature_id", "code", "geometry")))
+    first = "min(feature_id) AS shape_id", "count(*) > 1 AS with_itself"
+    distinct = stage(aggregate(digests.where("digest IS NOT NULL"), ["digest"], *first))
+    shapes = polygons_of(distinct.selectExpr("shape_id AS feature_id", "with_itself"), features)
+    rings = grid_rings(shapes).withColumnRenamed("feature_id", "shape_id")
+    areas = shared_areas(rings, LEAST_OVERLAP_M2)
+
+    copies = lookup(digests, distinct, ["digest"])
+    copies = copies.selectExpr("shape_id", "struct(feature_id, code)")
+    # One pair of shapes can stand for very many, so it is dealt out between the two expansions.
+    halves = distribute(lookup(areas, copies.toDF("a", "in_a"), ["a"]), ["in_a", "b"])
+    pairs = lookup(halves, copies.toDF("b", "in_b"), ["b"]).where("a != b OR in_a < in_b")
+    return pairs.selectExpr(
+        "least(in_a, in_b).feature_id AS feature_a",
+        "greatest(in_a, in_b).feature_id AS feature_b",
+        "least(in_a, in_b).code AS code_a",
+        "greatest(in_a, in_b).code AS code_b",
+        "area AS overlap_m2",
+    )
+
+
 def share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each network's share resembles its neighbours', to find strongholds."""
     features = read_table(spark, data_dir, "pcn_features")
@@ -40,20 +79,9 @@ def local_moran(practices: DataFrame, features: DataFrame) -> DataFrame:
     """Anselin's local Moran statistic: positive in a stronghold, negative in an enclave."""
     shares = with_share(supplier_mix(practices)).select("pcn_code", "emis_proportion").dropna()
     footprints, sides = outline_segments(features)
-    networks, borders = stage_all(
-        _with_footprints(shares, footprints), shared_segments(sides).select("a", "b").distinct()
-    )
-
+    networks, sides = stage_all(_with_footprints(shares, footprints), sides)
     within = aggregate(networks, ["footprint"], "count(*) AS n", "sum(emis_proportion) AS total")
-    both_ways = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))"
-    adjacent = borders.selectExpr(f"{both_ways} AS (footprint, other)")
-    around = aggregate(
-        lookup(adjacent, within.withColumnRenamed("footprint", "other"), ["other"]),
-        ["footprint"],
-        "sum(n) AS n",
-        "sum(total) AS total",
-        "count_if(other = footprint) AS itself",
-    )
+    around = neighbour_sums(sides, within)
     compared = with_overall(
         networks,
         mean="avg(emis_proportion)",

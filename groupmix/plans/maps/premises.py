@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.geojson import on_grid
 from groupmix.operators.containment import points_in_shapes
+from groupmix.operators.hulls import convex_hulls
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate, first_per_key
+from groupmix.operators.national_grid import to_grid
 from groupmix.operators.nearest import nearest
-from groupmix.operators.partitions import distribute
-from groupmix.operators.shapes import polygonal
-from groupmix.plans.members import MAIN_SUPPLIERS, current_rows, latest_records
+from groupmix.operators.partitions import distribute, spread
+from groupmix.operators.shapes import polygonal, well_formed
+from groupmix.plans.members import MAIN_SUPPLIERS, current_rows, latest_records, members
 from groupmix.sources.staging import stage
 from groupmix.sources.tables import read_tables
 
@@ -101,3 +103,43 @@ def find_rivals(premises: DataFrame, records: DataFrame) -> DataFrame:
     targets = practices.selectExpr("*", "supplier = 'EMIS' AS pool", "practice_code AS target")
     found = lookup(seekers, nearest(seekers, targets), ["pool", "lon", "lat"], "left")
     return found.selectExpr("practice_code", "supplier", "target AS rival_code", "distance_m")
+
+
+def outline_pcns_from_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outline every network from its practices' buildings, to draw those that have no shape."""
+    tables = read_tables(spark, data_dir, "memberships", "premises", "pcn_features")
+    return outline_networks(*tables)
+
+
+def outline_networks(memberships: DataFrame, premises: DataFrame, features: DataFrame) -> DataFrame:
+    """``outline`` is the convex hull of a network's distinct sites, as GeoJSON in grid metres.
+
+    It is a Point for one site, and a LineString for sites on one line.
+    """
+    located = premises.where(on_grid("lon", "lat"))
+    owned = lookup(located, members(memberships).where("pcn_code IS NOT NULL"), ["practice_code"])
+    sites = stage(to_grid(owned.selectExpr("pcn_code", "lon AS x", "lat AS y").distinct()))
+    drawn = well_formed(spread(features, "feature_id"))
+    drawn = drawn.selectExpr("code AS pcn_code", "true AS has_shape").distinct()
+
+    ring = "array_append(corners, corners[0])"
+    outline = """
+        CASE size(corners)
+            WHEN 1 THEN to_json(struct('Point' AS type, pairs[0] AS coordinates))
+            WHEN 2 THEN to_json(struct('LineString' AS type, slice(pairs, 1, 2) AS coordinates))
+            ELSE to_json(struct('Polygon' AS type, array(pairs) AS coordinates))
+        END"""
+    strips = f"""zip_with(corners, slice({ring}, 2, size(corners)),
+        (p, q) -> (p.x + q.x - 2 * corners[0].x) * (q.y - p.y) / 2)"""
+    return (
+        convex_hulls(sites, ["pcn_code"])
+        .join(drawn, "pcn_code", "left")
+        .selectExpr("*", f"transform({ring}, p -> array(p.x, p.y)) AS pairs")
+        .selectExpr(
+            "pcn_code",
+            "n_points AS n_sites",
+            "has_shape IS TRUE AS has_shape",
+            f"{outline} AS outline",
+            f"aggregate({strips}, 0D, (total, strip) -> total + strip) AS area_m2",
+        )
+    )

@@ -8,11 +8,11 @@ from itertools import accumulate, groupby, pairwise
 import numpy as np
 import pytest
 
+from groupmix.operators import borders, ordered
 from groupmix.operators import nearest as nearest_module
-from groupmix.operators import ordered
 from groupmix.operators.containment import points_in_shapes
 from groupmix.operators.graph import connected_components, hop_counts
-from groupmix.operators.joins import lookup
+from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate, first_per_key, last_per_key
 from groupmix.operators.national_grid import to_grid
 from groupmix.operators.raster import scanline_spans
@@ -80,6 +80,37 @@ def test_a_lookup_in_an_aggregate_can_be_split_when_skewed(spark):
         assert "skew=true" in final_plan(lookup(rows, sizes, ["key"]).selectExpr("sum(id * n)"))
 
 
+def test_keys_of_different_types_match_as_in_a_plain_join(spark):
+    narrow, wide = spark.range(5).selectExpr("int(id) AS id"), spark.range(100_000)
+    assert lookup(narrow, wide, ["id"]).count() == sieve(wide, narrow, ["id"]).count() == 5
+
+
+def test_an_overfull_sieve_still_loses_no_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr("groupmix.operators.joins._SIEVE_WORDS", 64)
+    passed = sieve(spark.range(9000), spark.range(0, 9000, 9), ["id"])
+    assert passed.where("id % 9 = 0").count() == 1000 < passed.count() < 3000
+
+
+def test_footprints_on_a_crowded_segment_are_summed_without_pairing_them(spark, monkeypatch):
+    pair_up, n_pairs = borders.shared_segments, []
+
+    def counting(sides):
+        n_pairs.append(pair_up(sides).count())
+        return pair_up(sides)
+
+    monkeypatch.setattr(borders, "shared_segments", counting)
+    # Most lie on one or both of two crowded segments, and each also borders the next.
+    held = {n: {n, n + 1} | [{-1}, {-2}, {-1, -2}, {-1}, set()][n % 5] for n in range(600)}
+    rows = [(float(x), 0.0, 0.0, 1.0, n, False) for n in held for x in held[n]]
+    sides = spark.createDataFrame(rows, [*borders.ENDS, "footprint", "is_common"])
+    values = spark.range(600).selectExpr("id AS footprint", "1 AS n", "id AS total")
+    sums = borders.neighbour_sums(sides, values)
+    beside = {a: [b for b in held if a != b and held[a] & held[b]] for a in held}
+    found = sums.selectExpr("footprint", "n - itself", "total - itself * footprint")
+    assert_same_rows(found, [(a, len(others), sum(others)) for a, others in beside.items()])
+    assert sum(n_pairs) < 2 * len(held)
+
+
 def test_components_of_a_chain_a_hub_and_random_edges(spark):
     draw = random.Random(4)
     edges = [(n, n + 1) for n in range(600)] + [(1500, n) for n in range(1000, 1400)]

@@ -1,23 +1,29 @@
-"""Dissolving and thinning shapes, neither of which has a single right answer."""
+"""Dissolving, intersecting, outlining and thinning shapes, against brute-force geometry."""
 
 import json
 import math
 import random
 from collections import defaultdict
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 
 from groupmix.operators.dissolve import CROWDED_TILE, dissolve
+from groupmix.operators.hulls import convex_hulls
+from groupmix.operators.overlaps import shared_areas
 from groupmix.plain_sql import plain_sql
 from groupmix.plans.maps.coverage import dissolve_area_outlines
+from groupmix.plans.maps.neighbours import pcn_shape_overlaps
 from groupmix.plans.maps.shapes import TOLERANCE_DEGREES, simplify_map_shapes
 from tests.support.plain_bundles import parts_of
 from tests.support.plain_geometry import (
     assert_is_union,
+    covered,
     distance_to_segment,
     douglas_peucker_size,
 )
-from tests.support.tables import tuples
+from tests.support.tables import assert_same_rows, tuples
 
 
 def square(x, y, side=1):
@@ -106,6 +112,54 @@ def test_area_outlines_are_the_unions_of_their_networks(spark, tables):
         assert_is_union(outline["coordinates"], row.area_m2, parts)
 
 
+def test_overlaps_agree_with_counting_unit_squares(spark):
+    draw, rows, ground = random.Random(4), [], defaultdict(set)
+    for shape_id, polygon_no in product(range(60), (1, 2)):
+        x, y, side = draw.randrange(-40, 40), draw.randrange(-40, 40), draw.choice([2, 5, 9, 50])
+        rings = [square(x, y, side)[:: draw.choice([1, -1])], square(x + 1, y + 1, side // 3)]
+        rows += [(shape_id, shape_id < 3, polygon_no, *ring) for ring in enumerate(rings, 1)]
+        hole = set(product(range(x + 1, x + 1 + side // 3), range(y + 1, y + 1 + side // 3)))
+        ground[shape_id] |= set(product(range(x, x + side), range(y, y + side))) - hole
+    columns = "shape_id int, with_itself boolean, polygon_no int, ring_no int, "
+    rings = spark.createDataFrame(rows, columns + "ring array<struct<x: bigint, y: bigint>>")
+    areas = [(a, b, len(ground[a] & ground[b])) for a, b in product(ground, repeat=2)]
+    expected = [(a, b, float(area)) for a, b, area in areas if area > 1 and (a < b or a == b < 3)]
+    assert_same_rows(shared_areas(rings, 1), expected)
+
+
+def test_the_sample_shapes_overlap_where_random_points_say_so(spark, tables):
+    in_order = f"FROM ({plain_sql('grid_positions')}) WHERE type != 'Point' ORDER BY ALL"
+    shapes, corners = defaultdict(lambda: defaultdict(lambda: defaultdict(list))), defaultdict(list)
+    for feature, _, _, polygon, ring, *_, x, y in tuples(tables.sql(in_order)):
+        shapes[feature][polygon][ring].append((x, y))
+        corners[feature].append((x, y))
+    found = {(a, b): area for a, b, *_, area in tuples(pcn_shape_overlaps(spark, tables.dir))}
+    plain = {n: (np.min(own, 0), np.max(own, 0)) for n, own in corners.items() if len(own) < 200}
+    for a, b in combinations(sorted(plain), 2):
+        low, high = np.maximum(plain[a][0], plain[b][0]), np.minimum(plain[a][1], plain[b][1])
+        if (low < high).all():
+            points = np.random.default_rng(0).uniform(low, high, (1500, 2)).T
+            own, other = ([[*rings.values()] for rings in shapes[n].values()] for n in (a, b))
+            share = (covered(own, *points) & covered(other, *points)).mean()
+            box = (high - low).prod()
+            assert abs(found.get((a, b), 0) - share * box) < 0.06 * box + 1
+        else:
+            assert (a, b) not in found
+
+
+def test_a_hull_of_partial_hulls_encloses_every_point(spark):
+    draw = random.Random(5)
+    cloud = [(draw.gauss(0, 1), draw.gauss(0, 1)) for _ in range(900)]
+    groups = {"cloud": cloud, "line": [(n, 2.0 * n) for n in (1.0, 0.0, 3.0)], "one": [(1.0, 1.0)]}
+    rows = [(name, *point) for name, points in groups.items() for point in points]
+    hulls = convex_hulls(spark.createDataFrame(rows, ["name", "x", "y"]), ["name"], lot_points=100)
+    corners = {row.name: [*map(tuple, row.corners)] for row in hulls.collect()}
+    assert (corners["line"], corners["one"]) == ([(0, 0), (3, 6)], [(1, 1)])
+    assert set(corners["cloud"]) < set(cloud)
+    for (x0, y0), (x1, y1) in pairwise(corners["cloud"] + corners["cloud"][:1]):
+        assert all((x1 - x0) * (y - y0) >= (y1 - y0) * (x - x0) for x, y in cloud)
+
+
 def test_thinned_shapes_stay_within_the_tolerance(spark, tables):
     sound = f"FROM pcn_features ANTI JOIN ({plain_sql('geometry_faults')}) USING (feature_id)"
     originals = {row[0]: json.loads(row[-1]) for row in tuples(tables.sql(sound))}
