@@ -1,10 +1,20 @@
-"""Each practice's supplier straight from a folder of mapping files, which have no order column."""
+"""Jobs that work straight from a folder of mapping files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.keyed import aggregate
 from groupmix.plans.bundles.inputs import CSV_HEADERS
-from groupmix.sources.csv_files import read_csv_folder
+from groupmix.sources.csv_files import read_csv_folder, read_csv_lines
+from groupmix.sources.staging import stage
+from groupmix.sources.store import Store
+
+# The columns of a mapping file that numbers its own records.
+NUMBERED_HEADERS = {
+    "number": "SRC_ORDER",
+    "practice_code": "PRACTICE_CODE",
+    "practice_name": "PRACTICE_NAME",
+    "supplier": "SUPPLIER_NAME",
+}
 
 
 def latest_in_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,11 +23,32 @@ def latest_in_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     # A practice's records mostly repeat themselves, so few distinct ones per file are left to sort.
     distinct = aggregate(
         records.selectExpr("*", "src_order.*"),
-        [*CSV_HEADERS, "file_name"],
+        [*CSV_HEADERS, "file"],
         "count(*) AS n",
-        "max(position) AS position",
+        "max(place) AS place",
     )
     values = "struct(practice_name, sub_icb, supplier_name AS supplier)"
-    last = f"max_by({values}, struct(file_name, position)) AS last"
+    last = f"max_by({values}, struct(file, place)) AS last"
     per_practice = aggregate(distinct, ["practice_code"], "sum(n) AS n_records", last)
     return per_practice.select("practice_code", "n_records", "last.*")
+
+
+def salvage_csv_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load carelessly quoted CSV files, setting aside only the lines that cannot be read.
+
+    Writes ``records``, and ``quarantine`` with each bad line and its ``status``. Returns every
+    line's status, with its fields if it could be read.
+    """
+    number, *fields = NUMBERED_HEADERS
+    lines = read_csv_lines(spark, data_dir, NUMBERED_HEADERS).selectExpr(
+        f"try_cast({number} AS bigint) AS src_order", "status", *fields, "record AS line"
+    )
+    lines = stage(lines)
+    written = Store(spark, output_dir).publish(
+        records=lines.where("status = 'ok'").drop("line"),
+        quarantine=lines.where("status != 'ok'").drop(*fields),
+    )
+    set_aside = written["quarantine"].drop("line")
+    return written["records"].unionByName(set_aside, allowMissingColumns=True)

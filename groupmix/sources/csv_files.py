@@ -1,21 +1,17 @@
 """CSV files on the shared file system, with their order kept."""
 
-import csv
-import io
-import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groupmix.functions.csv_fields import ends_within_quotes, raw_fields, unless_missing, unquote
+from groupmix.functions.sql import once
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
-from groupmix.sources.files import open_in_task
 from groupmix.sources.folders import concatenate, list_folder, scratch_folder
+from groupmix.sources.staging import stage
 from groupmix.sources.tables import require_columns
-from groupmix.sources.tabular import MISSING_MARKERS
 
 # RFC 4180 with nothing trimmed. Spark's defaults escape with a backslash, and trim when writing.
 _DIALECT = {
@@ -26,7 +22,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_IN_SPLIT = "OVER (PARTITION BY file, split ORDER BY place)"
+_IN_FILE = "OVER (PARTITION BY file ORDER BY split)"
 
 
 def write_csv_folder(
@@ -49,20 +46,25 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]
     and then position. Missing markers become null. Types are not inferred, since codes such as
     ``0902`` and ``425E1`` look like numbers.
     """
-    # Quoted line breaks make a file unsplittable, so one task numbers all its records in order.
-    order = "struct(_metadata.file_name, monotonically_increasing_id() AS position) AS src_order"
-    # Spark binds columns by position, so files are read in groups that have the same header.
-    layouts = _files_by_header(spark, folder) or {tuple(columns.values()): []}
-    scans = []
-    for header, paths in layouts.items():
-        require_columns(header, paths[0] if paths else folder, columns.values())
-        schema = ", ".join(f"_{place} string" for place in range(len(header)))
-        fields = {name: f"_{header.index(title)}" for name, title in columns.items()}
-        values = [f"IF({f} IN {MISSING_MARKERS}, NULL, {f}) AS `{n}`" for n, f in fields.items()]
-        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
-        records = spark.read.csv(literal_paths, schema, multiLine=True, **_DIALECT)
-        scans.append(records.selectExpr(*values, order))
-    return reduce(DataFrame.union, scans)
+    records = stage(split_records(spark, folder))
+    unended = records.withColumn("record", F.expr(r"rtrim('\r', record)")).where("record != ''")
+    return _by_header(unended, columns).select(*columns, "src_order")
+
+
+def read_csv_lines(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
+    """Like :func:`read_csv_folder`, but each line is a record, so a bad one affects no other.
+
+    Adds the raw ``record`` and its ``status``: ``unclosed_quote``, ``too_long`` if it has more
+    fields than its header, or ``ok``. Only the fields before a fault can be relied on.
+    """
+    lines = _lines(spark.read.text(folder)).withColumnRenamed("line", "record")
+    status = (
+        F.when(ends_within_quotes(F.col("record")), "unclosed_quote")
+        .when(F.size("fields") > F.size("header"), "too_long")
+        .otherwise("ok")
+    )
+    records = _by_header(stage(lines.where("record != ''")), columns)
+    return records.select(*columns, "src_order", "record", status.alias("status"))
 
 
 def write_single_file(records: DataFrame, file: str, order_by: Sequence[str]) -> None:
@@ -78,53 +80,90 @@ def write_single_file(records: DataFrame, file: str, order_by: Sequence[str]) ->
 
 
 def read_raw_records(spark: SparkSession, file: str) -> DataFrame:
-    """``(record_no, record)``: the raw text of each record of a CSV file, numbered from 0.
+    """``(record_no, record)``: the raw text of each record of a CSV file, numbered from 0."""
+    return split_records(spark, file).selectExpr("place AS record_no", "record")
 
-    A line starts a record if an even number of quotes precede it. The file is read in splits, each
-    of which counts its records both ways, since it may begin inside a quoted field. One row per
-    split is then enough to settle which way holds.
+
+def split_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, split, place, record)`` for CSV files whose quoted fields may hold line breaks.
+
+    Files are read in splits, by many tasks. A split may begin within quotes, so it follows its
+    lines both ways, and one row per split is then enough to settle which way holds. ``place``
+    numbers a file's records from 0, and ``split`` is 0.
     """
-    lines = spark.read.text(file, lineSep="\n").selectExpr(
-        "_metadata.file_path",
+    line = F.col("line")
+    ways = ends_within_quotes(line), ends_within_quotes(F.concat(F.lit('"'), line))
+    lines = _lines(spark.read.text(path, lineSep="\n"))
+    lines = lines.withColumn("ends", F.array(*ways).cast("array<int>"))
+    starts = ", ".join(f"sum(1 - begins[{way}]) {_IN_SPLIT}" for way in (0, 1))
+    lines = stage(_follow(lines, _IN_SPLIT).selectExpr("*", f"array({starts}) AS starts"))
+
+    last = "array(max_by({0}[0], place), max_by({0}[1], place)) AS {0}"
+    splits = aggregate(lines, ["file", "split"], last.format("ends"), last.format("starts"))
+    splits = _follow(splits, _IN_FILE).selectExpr(
+        "file",
+        "split",
+        "begins[0] AS way",
+        f"sum(starts[begins[0]]) {_IN_FILE} - starts[begins[0]] AS earlier",
+    )
+    numbered = lookup(lines, splits, ["file", "split"]).selectExpr(
+        "file",
+        "earlier + starts[way] - 1 AS record_no",
+        "begins[way] + ends[way] = 0 AS is_whole",
+        "struct(split, place, line) AS piece",
+    )
+    key = ["file", "record_no"]
+    joined = r"array_join(sort_array(collect_list(piece)).line, '\n') AS record"
+    records = aggregate(numbered.where("NOT is_whole"), key, joined)
+    records = records.union(numbered.where("is_whole").select(*key, "piece.line"))
+    return records.selectExpr("file", "0L AS split", "record_no AS place", "record")
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_name AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS line",
-        """length(value) - length(replace(value, '"')) AS quotes""",
-    )
-    so_far = "OVER (PARTITION BY split ORDER BY place)"
-    lines = lines.selectExpr("*", f"(sum(quotes) {so_far} - quotes) & 1 AS odd")
-
-    in_file = "OVER (PARTITION BY file_path ORDER BY split)"
-    splits = aggregate(
-        lines,
-        ["file_path", "split"],
-        f"(sum(sum(quotes)) {in_file} - sum(quotes)) & 1 AS inside",
-        "array(count_if(odd = 0), count_if(odd = 1)) AS starts",
-    ).selectExpr("split", "inside", f"sum(starts[inside]) {in_file} - starts[inside] AS earlier")
-
-    counted = lines.selectExpr("*", f"array(sum(1 - odd) {so_far}, sum(odd) {so_far}) AS starts")
-    numbered = counted.join(splits, "split").selectExpr(
-        "earlier + starts[inside] - 1 AS record_no", "struct(split, place, line) AS piece"
     )
-    joined = r"array_join(sort_array(collect_list(piece)).line, '\n') AS record"
-    return aggregate(numbered, ["record_no"], joined)
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Group a folder's listing by first record. Executors read just the start of each file."""
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    headed = files.withColumn("header", F.arrow_udf(_first_records, "array<string>")("path"))
-    layouts = defaultdict(list)
-    for path, header in headed.collect():
-        if header:
-            layouts[tuple(header)].append(path)
-    return layouts
+def _follow(steps: DataFrame, in_order: str) -> DataFrame:
+    """Carry the state of quoting, 0 outside and 1 within, through the steps of a window.
 
+    A step's ``ends`` lists its last state for each first one. In the result it does so for each
+    state at the window's start, as ``begins`` does for its first state. A step keeps the state,
+    swaps it or sets it, so the last that set it and the swaps since then decide.
+    """
+    settled = "IF(ends[0] = ends[1], ends[0] ^ swapped, NULL)"
+    carried = "array(coalesce(settled, 0) ^ swapped, coalesce(settled, 1) ^ swapped)"
+    return (
+        steps.selectExpr("*", f"int(count_if(ends[0] > ends[1]) {in_order} & 1) AS swapped")
+        .selectExpr("*", f"last({settled}) IGNORE NULLS {in_order} AS settled")
+        .selectExpr("* EXCEPT (ends, swapped, settled)", f"{carried} AS ends")
+        .selectExpr("*", f"coalesce(lag(ends) {in_order}, array(0, 1)) AS begins")
+    )
 
-def _first_records(paths: pa.Array) -> pa.Array:
-    def first_record(uri: str) -> list[str]:
-        file_system, path = open_in_task(uri)
-        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", newline="") as text:
-            return next(filter(None, csv.reader(text)), [])
 
-    return pa.array(map(first_record, paths.to_pylist()), pa.list_(pa.string()))
+def _by_header(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add ``columns`` and ``src_order`` to all records but each file's first, its ``header``."""
+    in_first_split = records.where("split = 0")
+    firsts = aggregate(in_first_split, ["file"], "min(place) AS place")
+    header = F.transform(raw_fields("record"), unquote).alias("header")
+    headers = lookup(in_first_split, firsts, ["file", "place"])
+    headers = stage(headers.select("file", F.col("place").alias("header_place"), header))
+    lacking = headers.where(F.size(F.array_except(F.lit(list(columns.values())), "header")) > 0)
+    if example := lacking.first():
+        require_columns(example.header, example.file, columns.values())
+
+    # Each file's columns are looked up once, and each record is cut into fields once.
+    at = F.array(*[F.array_position("header", title) - 1 for title in columns.values()])
+    rows = lookup(records, headers.withColumn("at", at.cast("array<int>")), ["file"])
+    rows = rows.where("split > 0 OR place != header_place")
+    texts = {name: unquote(F.get("fields", F.col("at")[n])) for n, name in enumerate(columns)}
+    return (
+        rows.withColumn("fields", once(raw_fields("record")))
+        .withColumns(texts)
+        .withColumns({name: unless_missing(name) for name in columns})
+        .withColumn("src_order", F.struct("file", "split", "place"))
+    )

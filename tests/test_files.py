@@ -3,14 +3,18 @@
 import csv
 import json
 import random
-from io import BytesIO
+from io import BytesIO, StringIO
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from groupmix.plans.bundles.inputs import CSV_HEADERS
-from groupmix.plans.reports.mapping_files import latest_in_csv_folder
+from groupmix.plans.reports.mapping_files import (
+    NUMBERED_HEADERS,
+    latest_in_csv_folder,
+    salvage_csv_folder,
+)
 from groupmix.sources import store as store_module
 from groupmix.sources.csv_files import (
     read_csv_folder,
@@ -68,6 +72,30 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     assert_same_rows(latest_in_csv_folder(spark, str(tmp_path)), expected)
 
 
+def test_one_large_file_with_line_breaks_and_stray_quotes_is_read_in_splits(spark, tmp_path):
+    draw = random.Random(9)
+    names = ['"St Mary" Surgery', '5" Lane', '"a\r\n""b"",\n\nc"', '"\n"', '",\n,"', "a", '""x"']
+    text = "\r\nCODE,NAME\r\n" + "".join(f"{n},{draw.choice(names)}\r\n" for n in range(900))
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    with settings(spark, {"files.maxPartitionBytes": 300}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
+        rows = read_csv_folder(spark, str(tmp_path), {"code": "CODE", "name": "NAME"})
+    expected = tuples(csv.reader(StringIO(text, newline="")))[2:]
+    assert tuples(rows.orderBy("src_order").select("code", "name")) == expected
+
+
+def test_a_bad_line_is_set_aside_and_affects_no_other(spark, tmp_path):
+    # The lines are made up for this test, and broken on purpose.
+    lines = ['1,A,"St Mary" Surgery,TPP', '2,B,"Open,TPP', '3,C,"a"", b",NA', '4,D,"a",b",TPP', "5"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([",".join(NUMBERED_HEADERS.values()), *lines]))
+    expected = [(1, "ok", "A", "St Mary Surgery", "TPP"), (3, "ok", "C", 'a", b', None)]
+    expected += [(*row, *[None] * 3) for row in [(2, "unclosed_quote"), (4, "too_long"), (5, "ok")]]
+    assert_same_rows(salvage_csv_folder(spark, str(tmp_path / "in"), tmp_path / "out"), expected)
+    set_aside = Store(spark, tmp_path / "out").current().read("quarantine")
+    assert_same_rows(set_aside, [(2, "unclosed_quote", lines[1]), (4, "too_long", lines[3])])
+
+
 def test_records_with_line_breaks_are_read_back_across_splits(spark, tmp_path):
     quoted = ['"' + text.replace('"', '""') + '"' for text in awkward_texts(600) + ["x\n" * 900]]
     records = list(enumerate(f"{n},{text}" for n, text in enumerate(quoted + quoted[:9])))
