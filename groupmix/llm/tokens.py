@@ -6,6 +6,7 @@ together again with Arrow. They are the ids of encoding each text whole.
 """
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,12 +22,12 @@ from groupmix.llm.corpus import slices
 # Large tasks meet fewer new words for their size.
 TASK_BYTES = 128 << 20
 
-_REMEMBERED_FRAGMENTS = 1 << 20
-_SLICE_BYTES = 8 << 20
+_REMEMBERED_FRAGMENTS = 500_000
+_SLICE_BYTES = 4 << 20
 _FRAGMENTS_PER_CALL = 512
 
-# The last UTF-8 bytes of the white space characters outside ASCII.
-_WIDE_SPACE_ENDS = {chr(code).encode()[-1] for code in range(0x80, 0x3001) if chr(code).isspace()}
+# The Latin, Greek and Cyrillic letters come before this code point.
+_END_OF_PLAIN_LETTERS = 0x530
 
 # A tokenizer is only given fragments if it encodes this text the same way whole and cut up.
 _PROBE = "It's one of the  best, i.e. U.S.A...\nNew York,\n\n  in the\tyear 2020.\r\nété\nx "
@@ -56,8 +57,10 @@ class Encoder:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For slices of ``(doc_id, text)``: the documents, their ids end to end, and the counts."""
         tokenizer = self._tokenizer()
-        in_pieces = _encode_each(tokenizer, _fragments(pa.array([_PROBE]), True)[0]).flatten()
-        may_cut = in_pieces.to_pylist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        spellings = _spellings(tokenizer)
+        in_pieces = _encode_each(tokenizer, spellings, _fragments(pa.array([_PROBE]), True)[0])
+        whole = tokenizer.encode(_PROBE, add_special_tokens=False)
+        may_cut = in_pieces.flatten().to_pylist() == whole.ids
 
         known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         for part in (part for batch in batches for part in slices(batch, _SLICE_BYTES, len(batch))):
@@ -66,7 +69,8 @@ class Encoder:
             new = fragments.filter(places < 0).dictionary_encode()
             places[places < 0] = len(known) + new.indices.to_numpy()
             known = pa.concat_arrays([known, new.dictionary])
-            known_ids = pa.concat_arrays([known_ids, _encode_each(tokenizer, new.dictionary)])
+            new_ids = _encode_each(tokenizer, spellings if may_cut else {}, new.dictionary)
+            known_ids = pa.concat_arrays([known_ids, new_ids])
 
             lists = known_ids.take(places)
             bounds = lists.offsets.to_numpy()[first_fragments].astype(np.int64)
@@ -86,31 +90,69 @@ def _fragments(texts: pa.Array, may_cut: bool) -> tuple[pa.Array, np.ndarray]:
     """The texts' fragments end to end, and where each text's fragments start."""
     bounds = offsets(pc.binary_length(texts).to_numpy())
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if may_cut:
-        is_cut[1:-1] = _safe_cuts().ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut = _word_borders(data) if may_cut else np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return fragments, np.searchsorted(cuts, bounds)
 
 
-def _safe_cuts() -> np.ndarray:
-    """For every two bytes, whether a word ends between them whatever stands around them."""
-    letters = [byte for byte in range(0x80) if chr(byte).isalpha()]
-    safe = np.zeros((256, 256), bool)
-    safe[0x21:, list(b" \n")] = True
-    safe[list(_WIDE_SPACE_ENDS)] = False
-    safe[np.ix_(letters, list(b".,;:!?"))] = True
-    return safe
-
-
-def _encode_each(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-        words = fragments.slice(start, _FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
-    bounds = offsets(np.concatenate(counts)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate(ids))
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """The places between UTF-8 bytes where a word ends, whatever stands further away."""
+    padded = np.pad(data, 2)
+    second_last, last, this, following = (padded[at : at + len(data) + 1] for at in range(4))
+
+    def ends_visible(byte: np.ndarray) -> np.ndarray:
+        return (byte > 0x20) & (byte < 0x7F)
+
+    def starts_visible(byte: np.ndarray) -> np.ndarray:
+        # White space outside ASCII starts with C2, E1, E2 or E3.
+        return (byte > 0x20) & (byte != 0xC2) & ((byte < 0xE1) | (byte > 0xE3))
+
+    # A-Z in either case, and all that starts with C3 but for the signs of times and division.
+    lower = last | 0x20
+    ends_letter = (lower >= 0x61) & (lower <= 0x7A) | (second_last == 0xC3) & (lower != 0xB7)
+    return (
+        (this == ord(" ")) & starts_visible(following)
+        | (this == ord("\n")) & ends_visible(last)
+        | (last == ord("\n")) & ends_visible(second_last) & starts_visible(this)
+        | ((this == ord(".")) | (this == ord(",")) | (this == ord("!"))) & ends_letter
+    )
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands its model for each common letter of a word, and a leading space."""
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or words("a") != ["a"] or not all(t.special for t in added):
+        return {}
+    letters = filter(str.isalpha, map(chr, range(_END_OF_PLAIN_LETTERS)))
+    within = {ord(letter): words(f"a{letter}a") for letter in letters}
+    spelled = {code: found[0][1:-1] for code, found in within.items() if len(found) == 1}
+    return spelled | {ord(" "): words(" a")[0][:-1]}
+
+
+def _encode_each(tokenizer: Tokenizer, spellings: dict[int, str], fragments: pa.Array) -> pa.Array:
+    """Each fragment's ids. Plain words go straight to the model, which is four times as fast."""
+    letters = "".join(map(chr, spellings)).replace(" ", "")
+    is_plain = np.zeros(len(fragments), bool)
+    if letters:
+        is_plain = np.array(pc.match_substring_regex(fragments, rf"\A ?[{letters}]+\z"))
+    texts, ids, counts = fragments.to_numpy(zero_copy_only=False), array("I"), []
+    words = "\n".join(texts[is_plain]).translate(spellings).splitlines()
+    for tokens in map(tokenizer.model.tokenize, words):
+        ids.extend([token.id for token in tokens])
+        counts.append(len(tokens))
+
+    others = texts[~is_plain].tolist()
+    for start in range(0, len(others), _FRAGMENTS_PER_CALL):
+        some = others[start : start + _FRAGMENTS_PER_CALL]
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.extend(encoded.ids)
+        counts.extend(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+    lists = pa.ListArray.from_arrays(offsets(counts).astype(np.int32), np.array(ids, np.uint32))
+    return lists.take(np.argsort(np.argsort(~is_plain, kind="stable")))
