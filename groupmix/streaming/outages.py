@@ -1,17 +1,20 @@
 """Failing fetches grouped into outages per source host."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.plans.acquisition.fetches import REFUSED, SUCCEEDED, all_tries
 from groupmix.sources.store import Store, Table, Version
 from groupmix.streaming.runner import start_stream
 
+# Both ends are part of the key, so that a filter on either reaches the files of the stored table.
 OUTAGES = Table(
     "outages",
     "host string, started_at timestamp, ended_at timestamp, n_failures bigint, n_refused bigint",
-    keys=("host", "started_at"),
+    keys=("host", "started_at", "ended_at"),
 )
 
 # A failure at most this long after the previous one continues its outage.
@@ -42,7 +45,8 @@ def _add_batch(failures: DataFrame, store: Store, version: Version) -> None:
         "count(*) AS n_failures",
         f"count_if({REFUSED}) AS n_refused",
     ).selectExpr("* EXCEPT (slot)", "true AS is_new")
-    stored = store.read(OUTAGES).selectExpr("*", "false AS is_new")
+    slots = version.write("slots", slots)
+    stored = outages_near(slots, store).selectExpr("*", "false AS is_new")
 
     in_order = "PARTITION BY host ORDER BY started_at"
     reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -52,23 +56,34 @@ def _add_batch(failures: DataFrame, store: Store, version: Version) -> None:
         .selectExpr("*", f"IF({continues}, NULL, started_at) AS opens")
         .selectExpr("*", f"max(opens) OVER ({in_order}) AS outage_start")
     )
-    # Each piece counts towards its outage. A stored outage that is absorbed also leaves its old key
-    # with no failures, which removes it.
-    entries = pieces.selectExpr(
-        "host",
-        "ended_at",
-        """stack(2,
-            outage_start, n_failures, n_refused, is_new,
-            started_at, 0L, 0L, NOT is_new AND started_at != outage_start
-        ) AS (started_at, n_failures, n_refused, changed)""",
-    )
     outages = aggregate(
-        entries,
-        OUTAGES.keys,
-        "max(ended_at) AS ended_at",
-        "sum(n_failures) AS n_failures",
-        "sum(n_refused) AS n_refused",
-        "bool_or(changed) AS changed",
+        pieces,
+        ["host", "outage_start"],
+        """struct(min(started_at) AS started_at, max(ended_at) AS ended_at,
+            sum(n_failures) AS n_failures, sum(n_refused) AS n_refused) AS outage""",
+        """collect_list(struct(started_at, ended_at, 0L AS n_failures, 0L AS n_refused))
+            FILTER (WHERE NOT is_new) AS absorbed""",
+        "bool_or(is_new) AS changed",
     )
-    changes = outages.where("changed").drop("changed")
+    # A stored outage that has grown leaves its old key with no failures, which removes it.
+    moved = "old.started_at != outage.started_at OR old.ended_at != outage.ended_at"
+    entries = f"inline(array_append(filter(absorbed, old -> {moved}), outage))"
+    changes = outages.where("changed").selectExpr("host", entries)
     store.merge(version, OUTAGES, changes, remove_if="n_failures = 0")
+
+
+def outages_near(spans: DataFrame, store: Store) -> DataFrame:
+    """The stored outages within the gap of the time that ``spans`` cover for their host."""
+    reach = (
+        f"unix_micros(min(started_at)) - {_GAP_MICROS} AS earliest",
+        f"unix_micros(max(ended_at)) + {_GAP_MICROS} AS latest",
+    )
+    earliest, latest = (F.timestamp_micros(F.lit(t)) for t in spans.selectExpr(*reach).first())
+    is_near = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+    stored = store.read(OUTAGES).where(is_near)
+    # Null is a host like any other, and a struct that holds it can be joined on.
+    own, wanted = (rows.withColumn("key", F.struct("host")) for rows in (stored, spans))
+    near = lookup(own, aggregate(wanted, ["key"], *reach), ["key"]).where(
+        "unix_micros(ended_at) >= earliest AND unix_micros(started_at) <= latest"
+    )
+    return near.select(*stored.columns)

@@ -1,9 +1,10 @@
 """A feed of supplier changes that corrects itself when records arrive out of order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groupmix.operators.joins import lookup
+from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate, last_per_key
 from groupmix.operators.ordered import with_previous
 from groupmix.sources.staging import side_by_side
@@ -23,9 +24,9 @@ _RECORD_SCHEMA = "src_order bigint, practice_code string, to_supplier string, lo
 
 # Each practice's last record.
 _LAST = Table("last", _RECORD_SCHEMA, keys=("practice_code",))
-# The records that each batch compared. Those marked as new are all records ever seen, once each;
-# they are kept because a late record can fall between any two.
-_COMPARED = Table("compared", f"{_RECORD_SCHEMA}, is_new boolean")
+# Every record seen, with the one before it, because a late record can fall between any two. A
+# record is added again whenever a late one comes directly before it.
+HISTORY = Table("history", f"{_RECORD_SCHEMA}, previous_order bigint, from_supplier string")
 
 
 def track_switches(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -36,39 +37,59 @@ def track_switches(records: DataFrame, store: Store, every: str | None = None) -
 
 
 def _add_batch(batch: DataFrame, store: Store, version: Version) -> None:
-    stored_last = store.read(_LAST, needed_for=batch).selectExpr(*_PRACTICE, "struct(*) AS last")
-    spans = aggregate(batch, _PRACTICE, "min(src_order) AS earliest", "max(src_order) AS latest")
-    practices = version.write("practices", spans.join(stored_last, _PRACTICE, "left"))
+    stored = store.read(_LAST, needed_for=batch)
+    stored_last = stored.select(*_PRACTICE, F.struct(_RECORD).alias("last"))
+    arrived = version.write("arrived", lookup(batch, stored_last, _PRACTICE, "left"))
+    ahead = arrived.where("last IS NULL OR last.src_order < src_order")
+    new, context = ahead.select(_RECORD), ahead.where("last IS NOT NULL").select("last.*")
+    if (late := _late_records(arrived, store, version)) is not None:
+        new, context = new.union(late), context.union(_neighbours(late, store))
 
-    arrived = batch.selectExpr(*_RECORD, "true AS is_new")
-    both = arrived.union(_stored_context(practices, store).selectExpr(*_RECORD, "false"))
-    records = version.write(_COMPARED.name, aggregate(both, _RECORD, "bool_and(is_new) AS is_new"))
+    both = new.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false"))
+    known = "max(loaded_at) AS loaded_at", "bool_or(is_new) AS is_new"
+    records = version.write("compared", aggregate(both, _RECORD[:3], *known))
+    steps = with_previous(
+        records,
+        _PRACTICE,
+        ["src_order"],
+        previous_order="src_order",
+        from_supplier="to_supplier",
+        follows_new="is_new",
+    )
+    # A stored record needs correcting only if a new one has come directly before it.
+    linked = version.write(HISTORY.name, steps.where("is_new OR follows_new"))
+    changes = linked.where("from_supplier != to_supplier OR NOT is_new")
+    entries = changes.select(*_RECORD, "from_supplier")
+    last = last_per_key(ahead.select(_RECORD), _PRACTICE, ["src_order"], steady=["to_supplier"])
+    side_by_side(
+        store.spark,
+        lambda: store.merge(version, SWITCHES, entries, remove_if="from_supplier = to_supplier"),
+        lambda: store.merge(version, _LAST, last),
+    )
 
-    def update_feed() -> None:
-        steps = with_previous(
-            records, _PRACTICE, ["src_order"], from_supplier="to_supplier", follows_new="is_new"
-        )
-        # A stored record needs correcting only if a new one has come directly before it.
-        changes = steps.where("IF(is_new, from_supplier != to_supplier, follows_new)")
-        entries = changes.drop("is_new", "follows_new")
-        store.merge(version, SWITCHES, entries, remove_if="from_supplier = to_supplier")
 
-    ends = practices.where("last IS NULL OR last.src_order < latest")
-    last = records.join(ends.selectExpr("latest AS src_order"), "src_order").select(_RECORD)
-    side_by_side(store.spark, update_feed, lambda: store.merge(version, _LAST, last))
+def _late_records(arrived: DataFrame, store: Store, version: Version) -> DataFrame | None:
+    """The records from before their practice's last that are not copies, if there are any."""
+    behind = arrived.where("src_order < last.src_order").select(_RECORD)
+    first, last = behind.selectExpr("min(src_order)", "max(src_order)").first()
+    if first is None:
+        return None
+    # Positions in the log mostly rise, so this range lets the scan skip most of the history.
+    seen = store.read(HISTORY).where(F.col("src_order").between(first, last))
+    unseen = behind.join(sieve(seen, behind, ["src_order"]), "src_order", "left_anti")
+    return version.write("late", unseen.select(_RECORD))
 
 
-def _stored_context(practices: DataFrame, store: Store) -> DataFrame:
-    """Per practice of a batch, the stored record before its earliest arrival and any later ones.
+def _neighbours(late: DataFrame, store: Store) -> DataFrame:
+    """The stored records on both sides of the gaps that late ones fall into.
 
-    The whole history is read only if some practice's records came out of order.
+    The record after a gap names the one before it, so nothing older than the late ones is read.
     """
-    in_order = practices.where("last.src_order < earliest").select("last.*")
-    disordered = practices.where("last.src_order >= earliest").select(*_PRACTICE, "earliest")
-    if disordered.isEmpty():
-        return in_order
-    history = lookup(store.read(_COMPARED).where("is_new"), disordered, _PRACTICE)
-    # All earlier records fall into one group, of which only the last is kept.
-    grouped = history.selectExpr("*", "IF(src_order < earliest, NULL, src_order) AS group")
-    around = last_per_key(grouped, [*_PRACTICE, "group"], ["src_order"])
-    return in_order.unionByName(around.select(_RECORD))
+    spans = aggregate(late, _PRACTICE, "min(src_order) AS earliest", "max(src_order) AS latest")
+    (first,) = late.selectExpr("min(src_order)").first()
+    recent = sieve(store.read(HISTORY).where(F.col("src_order") > first), late, _PRACTICE)
+    later = lookup(recent, spans, _PRACTICE).where("src_order > earliest")
+    after = last_per_key(later, ["src_order"], ["struct(previous_order)"])
+    after = after.where("previous_order IS NULL OR previous_order < latest")
+    before = after.selectExpr("previous_order", *_PRACTICE, "from_supplier", "NULL")
+    return after.select(_RECORD).union(before).where("src_order IS NOT NULL")

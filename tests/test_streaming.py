@@ -11,6 +11,7 @@ from groupmix.sources.tables import stream_table
 from groupmix.streaming import arrivals, outages, publication, supplier_counts, switches
 from groupmix.streaming.runner import start_stream
 from tests.support.builders import simple_bundle
+from tests.support.plans import final_plan, settings
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import SOME_TIME, assert_same_rows, write_rows, write_tables
 
@@ -83,6 +84,20 @@ def test_late_records_correct_the_feed_of_switches(log, store):
     assert_same_rows(run((50, "A", "x"), (51, "B", "y")), [*settled, (50, "y", "x")])
 
 
+def test_a_copy_or_a_late_record_reworks_only_its_neighbours(log, store):
+    def compared(*rows):
+        switches.track_switches(log.deliver(records(*rows)), store).awaitTermination()
+        return sorted(row.src_order for row in store.current().read("compared").collect())
+
+    compared(*[(order, "A", "x") for order in range(10, 5000, 10)])
+    assert compared((20, "A", "x")) == []
+    assert compared((2505, "A", "y")) == [2500, 2505, 2510]
+    assert compared((2507, "A", "x")) == [2505, 2507, 2510]
+    assert compared((1, "A", "z")) == [1, 10]
+    feed = store.read(switches.SWITCHES).select("src_order", "from_supplier", "to_supplier")
+    assert_same_rows(feed, [(10, "z", "x"), (2505, "x", "y"), (2507, "y", "x")])
+
+
 def test_redelivered_records_count_once(log, store):
     def run(*orders):
         loaded = datetime(2024, 3, 31, 23, tzinfo=UTC)
@@ -117,6 +132,14 @@ def test_a_late_failure_bridges_two_outages(spark, tmp_path, store):
     assert_same_rows(run({0: 403, 10: 200}, {20: None, 31: 500}), apart)
     assert_same_rows(run({-10: 404}, {10: 403}), [(None, at(-10), at(20), 4, 2), apart[2]])
 
+    # A later failure meets only the outage beside it, and the files are read for no other time.
+    schema = "host string, started_at timestamp, ended_at timestamp"
+    near = outages.outages_near(spark.createDataFrame([(None, at(41), at(41))], schema), store)
+    with settings(spark, {"maxMetadataStringLength": 1000}):
+        assert "GreaterThanOrEqual(ended_at" in final_plan(near)
+    assert_same_rows(near, apart[2:])
+    assert_same_rows(run({31: 403}, {}).where("n_failures = 2"), [(None, at(31), at(31), 2, 1)])
+
 
 def test_only_a_newer_accepted_bundle_replaces_a_report(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, "bundles")
