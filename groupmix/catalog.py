@@ -6,7 +6,7 @@ from groupmix.incremental.staged_bundles import load_new_bundles
 from groupmix.plans import refresh
 from groupmix.plans.acquisition import fetches, links, packing
 from groupmix.plans.bundles import archive_folder, contents, fallback, images, releases, reports
-from groupmix.plans.history import backfill, monthly, networks, sketches
+from groupmix.plans.history import backfill, monthly, networks, sketches, timeline
 from groupmix.plans.maps import coverage, layer, neighbours, premises, shapes, tiles
 from groupmix.plans.models import forecast, imputation, segments, switching
 from groupmix.plans.quality import memberships, records
@@ -20,6 +20,7 @@ from groupmix.streaming.switches import track_switches
 # Each takes (spark, data_dir) and returns its result.
 _JOBS = (
     refresh.weekly_refresh,
+    refresh.weekly_map_pictures,
     links.download_manifest,
     links.page_links,
     links.pages_without_link,
@@ -64,10 +65,13 @@ _JOBS = (
     coverage.coverage_raster,
     tiles.coverage_tiles,
     neighbours.pcn_neighbours,
+    neighbours.pcn_shape_overlaps,
     neighbours.share_hot_spots,
     neighbours.supplier_territories,
     premises.premises_in_pcn_shapes,
     premises.nearest_rival_practice,
+    premises.outline_pcns_from_premises,
+    timeline.practice_timeline,
     monthly.supplier_spells,
     monthly.supplier_transitions,
     monthly.monthly_supplier_share,
@@ -97,6 +101,7 @@ BATCH_JOBS = {job.__name__: job for job in _JOBS}
 FOLDER_JOBS = {
     "process_archive_folder": archive_folder.process_archive_folder,
     "csv_folder_latest_supplier": mapping_files.latest_in_csv_folder,
+    "salvage_csv_records": mapping_files.salvage_csv_folder,
 }
 
 # These keep a store up to date. Each is listed with the tables that it takes.

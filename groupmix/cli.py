@@ -18,7 +18,7 @@ _OPTIONS = {
     "run_id": {"help": "the run to start or resume; by default derived from the inputs"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these days"},
     "cut_off": {"type": date.fromisoformat, "help": "learn from records dated before this day"},
-    "pixels": {"type": int, "help": "the side of the map"},
+    "pixels": {"type": int, "help": "the side of the picture"},
 }
 
 

@@ -27,7 +27,7 @@ def complete_records(records: DataFrame) -> DataFrame:
 def monthly_records(records: DataFrame) -> DataFrame:
     """Each practice's last complete record about each month, however late it was loaded."""
     dated = complete_records(records).selectExpr("*", "trunc(extract_date, 'month') AS month_start")
-    return last_per_key(dated, ["practice_code", "month_start"], ["src_order"])
+    return last_per_key(dated, ["practice_code", "month_start"], ["src_order"], steady=["supplier"])
 
 
 def supplier_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -47,8 +47,9 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]
     ``0902`` and ``425E1`` look like numbers.
     """
     records = stage(split_records(spark, folder))
-    unended = records.withColumn("record", F.expr(r"rtrim('\r', record)")).where("record != ''")
-    return _by_header(unended, columns).select(*columns, "src_order")
+    text = r"trim(TRAILING '\r' FROM record) AS record"
+    placed = records.selectExpr("file", "0L AS split", "record_no AS place", text)
+    return _by_header(placed.where("record != ''"), columns).select(*columns, "src_order")
 
 
 def read_csv_lines(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
@@ -81,15 +82,14 @@ def write_single_file(records: DataFrame, file: str, order_by: Sequence[str]) ->
 
 def read_raw_records(spark: SparkSession, file: str) -> DataFrame:
     """``(record_no, record)``: the raw text of each record of a CSV file, numbered from 0."""
-    return split_records(spark, file).selectExpr("place AS record_no", "record")
+    return split_records(spark, file).drop("file")
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, split, place, record)`` for CSV files whose quoted fields may hold line breaks.
+    """``(file, record_no, record)`` for CSV files whose quoted fields may hold line breaks.
 
     Files are read in splits, by many tasks. A split may begin within quotes, so it follows its
-    lines both ways, and one row per split is then enough to settle which way holds. ``place``
-    numbers a file's records from 0, and ``split`` is 0.
+    lines both ways, and one row per split is then enough to settle which way holds.
     """
     line = F.col("line")
     ways = ends_within_quotes(line), ends_within_quotes(F.concat(F.lit('"'), line))
@@ -115,8 +115,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     key = ["file", "record_no"]
     joined = r"array_join(sort_array(collect_list(piece)).line, '\n') AS record"
     records = aggregate(numbered.where("NOT is_whole"), key, joined)
-    records = records.union(numbered.where("is_whole").select(*key, "piece.line"))
-    return records.selectExpr("file", "0L AS split", "record_no AS place", "record")
+    return records.union(numbered.where("is_whole").select(*key, "piece.line"))
 
 
 def _lines(text: DataFrame) -> DataFrame:
