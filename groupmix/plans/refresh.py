@@ -91,9 +91,9 @@ def refresh(
     """Acquire, check and publish, and return the run's log: one row per publisher.
 
     Calling again with the same ``run_id`` resumes that run. By default the id is derived from the
-    inputs, so unchanged inputs resume and newly fetched ones start a new run. Each map is drawn beside
-    its report, ``pixels`` wide, and drawn again by any later call that finds it absent or of
-    another size.
+    inputs, so unchanged inputs resume and newly fetched ones start a new run. Each map is drawn
+    beside its report, ``pixels`` wide, and drawn again by any later call that finds it absent or
+    of another size.
     """
     spark = publishers.sparkSession
     root = Store(spark, output_dir).folder

@@ -7,6 +7,7 @@ suppliers, and Spark cannot tell apart columns whose names differ only in case.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groupmix.functions.text import csv_field
 from groupmix.operators.joins import lookup
@@ -44,20 +45,23 @@ def crosstab(practices: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame
 
 
 def pivot_counts(practices: DataFrame) -> DataFrame:
-    """One data set's crosstab as a table: ``pcn_code``, a column per supplier, and ``sub_icb``."""
+    """One data set's crosstab as a table: ``pcn_code``, a column per supplier, and ``sub_icb``.
+
+    Suppliers beyond ``spark.sql.pivotMaxValues`` share a last column, the map ``more_suppliers``.
+    """
     columns, rows = crosstab(practices)
     most = int(practices.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    (suppliers,) = columns.selectExpr(f"IF(size(suppliers) <= {most}, suppliers, NULL)").first()
-    if suppliers is None:
-        raise ValueError(f"Over {most} suppliers are too many for a column each; publish as CSV")
-    names, taken = [], {"pcn_code", "sub_icb"}
+    suppliers, n_all = columns.selectExpr(f"slice(suppliers, 1, {most})", "size(suppliers)").first()
+    names, taken = [], {"pcn_code", "sub_icb", "more_suppliers"}
     for name in suppliers:
         while name.lower() in taken:
             name += CLASH_SUFFIX
         names.append(name)
         taken.add(name.lower())
-    cells = [f"counts[{place}]" for place in range(len(suppliers))]
-    return rows.selectExpr("pcn_code", *cells, "sub_icb").toDF("pcn_code", *names, "sub_icb")
+    cells = [F.col("counts")[place].alias(name) for place, name in enumerate(names)]
+    rest = f"slice(arrays_zip(suppliers, counts), {most + 1}, {n_all})"
+    more = F.expr(f"map_from_entries(filter({rest}, cell -> cell.counts > 0)) AS more_suppliers")
+    return rows.select("pcn_code", *cells, "sub_icb", *([more] if n_all > most else []))
 
 
 def csv_records(columns: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

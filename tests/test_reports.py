@@ -17,7 +17,7 @@ from groupmix.sources.store import Store
 from groupmix.sources.tables import MissingColumnsError
 from groupmix.streaming.supplier_counts import COUNTS
 from tests.support.builders import box
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, settings
 from tests.support.tables import assert_same_rows, write_rows, write_tables
 
 MEMBERSHIPS = [
@@ -150,6 +150,9 @@ def test_a_supplier_named_like_another_column_gets_a_suffix(spark):
     wide = pivot_counts(spark.createDataFrame(rows, schema))
     assert wide.columns == ["pcn_code", "EMIS", "PCN_CODE_supplier", "emis_supplier", "sub_icb"]
     assert_same_rows(wide, [("G1", 1, 1, 2, "B1")])
+    with settings(spark, {"pivotMaxValues": 2}):
+        narrow = pivot_counts(spark.createDataFrame(rows, schema))
+    assert tuple(narrow.first()) == ("G1", 1, 1, "B1", {"emis": 2})
 
 
 def test_the_command_line_runs_batch_and_streaming_jobs(spark, example, tmp_path, capsys):
