@@ -1,7 +1,7 @@
 """The first probe of the segment index, over every line of the corpus, on hashes alone.
 
 A line has a dozen keys and nearly none of them meets another line's. Keys are therefore made
-without cutting out any substring, and travel packed, a row per slice of text and range of keys.
+without cutting out any substring, and travel packed, a row per lot of lines and range of keys.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from groupmix.llm.arrays import binary_rows, code_points, offsets, owners, ranges, scramble
-from groupmix.llm.corpus import map_slices
+from groupmix.llm.corpus import slices
 
-# About the most keys that one task holds.
-_RANGE_KEYS = 1 << 19
+# About the most keys that a task holds at once, as a lot to deal out or as a range.
+_KEYS_AT_ONCE = 1 << 19
 
 # The base of the substring hashes, and its inverse in 64-bit arithmetic.
 _BASES = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -61,14 +61,14 @@ class EditBudget:
 
 def lines_that_meet(texts: DataFrame, n_lines: int, budget: EditBudget) -> DataFrame:
     """Some ``(doc_id, line_no)``, among them the first of every line that matches another."""
-    n_ranges = n_lines * len(list(budget.probes())) // _RANGE_KEYS + 1
+    n_ranges = n_lines * len(list(budget.probes())) // _KEYS_AT_ONCE + 1
 
-    def deal(part: pa.RecordBatch) -> dict:
-        entries = _thinned(_entries(part.sort_by("doc_id"), budget))
-        key_range = ((entries["key"] >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
-        numbers, counts = np.unique(key_range, return_counts=True)
-        in_order = entries.take(np.argsort(key_range, kind="stable"))
-        return {"key_range": numbers, "entries": binary_rows(in_order, counts)}
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in map(_thinned, _lots(batches, budget)):
+            entries = entries.take(np.argsort(entries["key"], kind="stable"))
+            key_range = ((entries["key"] >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
+            numbers, counts = np.unique(key_range, return_counts=True)
+            yield pa.record_batch({"key_range": numbers, "entries": binary_rows(entries, counts)})
 
     def meet(rows: pa.Table) -> pa.Table:
         entries = np.frombuffer(b"".join(rows["entries"].to_pylist()), _ENTRY)
@@ -76,10 +76,21 @@ def lines_that_meet(texts: DataFrame, n_lines: int, budget: EditBudget) -> DataF
         met = entries[order[np.repeat(is_mixed & is_indexed, sizes) | entries["is_met"][order]]]
         return pa.table({"doc_id": met["doc_id"].copy(), "line_no": met["line_no"].copy()})
 
-    dealt = map_slices(texts, deal, "key_range bigint, entries binary")
+    dealt = texts.mapInArrow(deal, "key_range bigint, entries binary")
     return dealt.groupBy("key_range").applyInArrow(meet, "doc_id bigint, line_no int")
 
 
+def _lots(batches: Iterator[pa.RecordBatch], budget: EditBudget) -> Iterator[np.ndarray]:
+    lot = []
+    for part in (part for batch in batches for part in slices(batch)):
+        lot.append(_entries(part, budget))
+        if sum(map(len, lot)) >= _KEYS_AT_ONCE:
+            yield np.concatenate(lot)
+            lot = []
+    if lot:
+        yield np.concatenate(lot)
+
+
 def _entries(part: pa.RecordBatch, budget: EditBudget) -> np.ndarray:
     """Every line's keys. A substring's hash is the difference of two running sums."""
     codes, n_chars = code_points(part["text"], "\n")
@@ -110,10 +121,11 @@ def _entries(part: pa.RecordBatch, budget: EditBudget) -> np.ndarray:
 
 
 def _thinned(entries: np.ndarray) -> np.ndarray:
-    """Leave one entry of each key, so that no range is flooded however common a segment is.
+    """Leave a lot one entry of each key, so that no common segment floods its range.
 
-    Copies of a line are dropped. Different lines have met, and go under keys of no meaning.
+    Later copies of a line are dropped. Different lines have met, and go under keys of no meaning.
     """
+    entries = entries.take(np.argsort(entries["doc_id"], kind="stable"))
     order, sizes, is_mixed, is_indexed = _by_key(entries)
     firsts = entries.take(np.minimum.reduceat(order, offsets(sizes)[:-1]))
     firsts["is_indexed"], firsts["is_met"] = is_indexed, is_mixed
