@@ -7,6 +7,7 @@ trees together (Curtin and Ram, *Dual-tree fast exact max-kernel search*, 2014).
 """
 
 import io
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,12 @@ _POINTS_PER_PRODUCT = 2048
 # Bounds are raised by this share of their size, so that rounding never prunes a tie.
 BOUND_SLACK = 1e-9
 
+# What stands for no score at all, by Spark's name for the scores' type.
+NO_SCORE = {"double": np.float64(-np.inf), "bigint": np.int64(1 - 2**63)}
+
+# Integer scores are held within this size.
+LARGEST_INTEGER = 2**63 - 2**32
+
 
 class CoverTree(NamedTuple):
     """Points in tree order. Per node: its centre, radius, range of points and range of children."""
@@ -82,7 +89,8 @@ class DualTreeSearch:
     """Each query's ``k`` greatest inner products in one data tree, ties to the smaller id.
 
     ``floors`` holds, in tree order, a score that each query is known to reach ``k`` times
-    elsewhere. Lower scores are not reported, and the search raises the floors as it goes.
+    elsewhere. Lower scores are not reported, and the search raises the floors as it goes. Scores
+    have the floors' type.
     """
 
     def __init__(
@@ -90,10 +98,14 @@ class DualTreeSearch:
     ):
         self.queries, self.data, self.k, self.skip_self = queries, data, k, skip_self
         self.floors = floors.copy()
-        self.scores = np.full((len(queries.ids), k), -np.inf)
+        is_whole = floors.dtype.kind == "i"
+        self.no_score = NO_SCORE["bigint" if is_whole else "double"]
+        self.scores = np.full((len(queries.ids), k), self.no_score)
         self.ids = np.zeros(self.scores.shape, np.int64)
         self.n_scored = 0
         self._norms = np.linalg.norm(data.centres, axis=1)
+        longest = (np.linalg.norm(tree.centres[0]) + tree.radii[0] for tree in (queries, data))
+        self._doubles_would_round = is_whole and math.prod(longest) > 2**52
         # Equal points lie in order of id, so only the first few of them can ever be reported.
         few = np.minimum(data.n_points, k + 1)
         self._n_rivals = np.where(data.radii == 0, few, data.n_points)
@@ -119,7 +131,7 @@ class DualTreeSearch:
         while True:
             outer = (norm + radius) * (self._norms[rivals] + data.radii[rivals])
             bounds = data.centres[rivals] @ centre - norm * self._norms[rivals]
-            bounds += outer * (1 + BOUND_SLACK)
+            bounds = np.maximum(bounds + outer * (1 + BOUND_SLACK), -LARGEST_INTEGER)
             rivals, bounds = rivals[bounds >= worst], bounds[bounds >= worst]
             is_wide = (data.n_children[rivals] > 0) & (data.radii[rivals] >= narrow_enough)
             if not is_wide.any():
@@ -138,13 +150,13 @@ class DualTreeSearch:
             order = order[n_leaves:]
 
     def _score(self, rows: slice, columns: np.ndarray) -> None:
-        scores = self.queries.points[rows] @ self.data.points[columns].T
+        scores = self._products(self.queries.points[rows], self.data.points[columns].T)
         ids = self.data.ids[columns]
         self.n_scored += scores.size
         if self.skip_self:
-            scores[self.queries.ids[rows, None] == ids] = -np.inf
+            scores[self.queries.ids[rows, None] == ids] = self.no_score
         floors = self.floors[rows]
-        if len(columns) > self.k and np.isinf(floors).any():
+        if len(columns) > self.k and floors.min() == self.no_score:
             floors = np.maximum(floors, np.partition(scores, -self.k, axis=1)[:, -self.k])
         row, column = np.nonzero(scores >= floors[:, None])
 
@@ -156,6 +168,14 @@ class DualTreeSearch:
         self.scores[rows], self.ids[rows] = all_scores[best], all_ids[best]
         self.floors[rows] = np.maximum(floors, self.scores[rows, -1])
 
+    def _products(self, queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+        products = queries @ data
+        if not self._doubles_would_round:
+            return products.astype(self.scores.dtype, copy=False)
+        held = np.clip(products, -LARGEST_INTEGER, LARGEST_INTEGER)
+        exact = queries.astype(np.int64) @ data.astype(np.int64)
+        return np.where(held == products, exact, held.astype(np.int64))
+
     def _rows(self, node: int) -> slice:
         start = self.queries.first_point[node]
         return slice(start, start + self.queries.n_points[node])

@@ -50,10 +50,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every twentieth vector's greatest inner products, on components rounded down to 1/64."""
     # Spark's floor gives an integer, which would hide values that are not finite.
-    rounded = "transform(embedding, x -> IF(abs(x) < 1E15, double(floor(64 * double(x))), 64D * x))"
+    rounded = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(64 * double(x)), NULL))"
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.expr(rounded))
-    found = top_k(vectors.where("vec_id % 20 = 0"), vectors, N_NEIGHBOURS)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, N_NEIGHBOURS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from groupmix.llm.arrays import owners, ranges
 from groupmix.llm.corpus import one_row_per_id
 from groupmix.llm.cover_tree import (
     BOUND_SLACK,
+    LARGEST_INTEGER,
+    NO_SCORE,
     CoverTree,
     DualTreeSearch,
     build_tree,
@@ -50,8 +53,8 @@ def top_k(
     """``(query_id, rank, vec_id, score)``: each query's ``k`` greatest inner products, or all.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller
-    ``vec_id``, and with ``skip_self`` a query never finds its own id. Scores are doubles, so those
-    of integer vectors are exact up to 2**53.
+    ``vec_id``, and with ``skip_self`` a query never finds its own id. Scores are doubles, or exact
+    integers if both tables hold integers of up to 53 bits; those stop short of overflowing.
 
     Rows without an id, and vectors that are null or hold a null or non-finite value, take no part.
     Of rows that share an id the greatest vector counts. A short or empty vector is padded with
@@ -59,6 +62,8 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    components = (side.schema["embedding"].dataType.elementType for side in (queries, data))
+    kind = "bigint" if all(isinstance(own, IntegralType) for own in components) else "double"
     queries, data = _usable(queries), _usable(data)
     n_vectors, width = data.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first()
     block_rows = max(block_values // width, 1)
@@ -71,11 +76,11 @@ def top_k(
     def search(pairs: DataFrame) -> DataFrame:
         trees = lookup(pairs, query_blocks.select("query_block", "query_tree"), ["query_block"])
         trees = lookup(trees, data_blocks.select("data_block", "data_tree"), ["data_block"])
-        return _search_pairs(trees, k, skip_self)
+        return _search_pairs(trees, k, skip_self, kind)
 
     homes = aggregate(data_blocks, ["cell"], "min(data_block) AS home")
     heads = lookup(query_blocks.drop("query_tree"), homes, ["cell"], "left").drop("cell")
-    unknown = "CAST(NULL AS array<double>) AS floors"
+    unknown = f"CAST(NULL AS array<{kind}>) AS floors"
     nearby = stage(search(heads.selectExpr("query_block", "home AS data_block", unknown)))
 
     floors = nearby.select("query_block", "floors")
@@ -144,11 +149,12 @@ def _open_pairs(heads: DataFrame, data_blocks: DataFrame, n_cells: int) -> DataF
         + (query_norm + query_radius) * (data_norm + data_radius) * (1 + {BOUND_SLACK})"""
     in_cells = heads.withColumn("cell", F.expr(f"explode(sequence(0L, {n_cells - 1}))"))
     pairs = lookup(in_cells, data_blocks.drop("data_tree"), ["cell"])
-    is_open = f"NOT data_block <=> home AND (worst IS NULL OR {bound} >= worst)"
-    return pairs.where(is_open).select("query_block", "data_block")
+    pairs = pairs.where("NOT data_block <=> home")
+    has_room = f"worst IS NULL OR greatest({bound}, {-LARGEST_INTEGER}D) >= worst"
+    return pairs.where(has_room).select("query_block", "data_block")
 
 
-def _search_pairs(pairs: DataFrame, k: int, skip_self: bool) -> DataFrame:
+def _search_pairs(pairs: DataFrame, k: int, skip_self: bool, kind: str) -> DataFrame:
     """Per pair of trees, the queries' raised ``floors`` and the scores ``found`` from there up."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +162,9 @@ def _search_pairs(pairs: DataFrame, k: int, skip_self: bool) -> DataFrame:
             queries = CoverTree.from_bytes(pair["query_tree"][0].as_py())
             data = CoverTree.from_bytes(pair["data_tree"][0].as_py())
             known = pair["floors"].flatten().to_numpy()
-            floors = known if len(known) else np.full(len(queries.ids), -np.inf)
+            floors = known if len(known) else np.full(len(queries.ids), NO_SCORE[kind])
             best = DualTreeSearch(queries, data, k, floors, skip_self).run()
-            at = np.nonzero(best.scores > -np.inf)
+            at = np.nonzero(best.scores > best.no_score)
             columns = [queries.ids[at[0]], best.ids[at], best.scores[at]]
             found = pa.StructArray.from_arrays(columns, ["query_id", "vec_id", "score"])
             lists = pa.ListArray.from_arrays([0, len(found)], found)
@@ -168,6 +174,6 @@ def _search_pairs(pairs: DataFrame, k: int, skip_self: bool) -> DataFrame:
 
     return pairs.mapInArrow(
         search,
-        "query_block bigint, floors array<double>, "
-        "found array<struct<query_id: bigint, vec_id: bigint, score: double>>",
+        f"query_block bigint, floors array<{kind}>, "
+        f"found array<struct<query_id: bigint, vec_id: bigint, score: {kind}>>",
     )

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from groupmix.llm.cover_tree import DualTreeSearch, build_tree
+from groupmix.llm.cover_tree import LARGEST_INTEGER, DualTreeSearch, build_tree
 from groupmix.llm.queries import nearest_embeddings
 from groupmix.llm.top_k import top_k
 from tests.llm.support import sample_dir, sample_rows
@@ -68,3 +68,11 @@ def test_rounding_does_not_hide_values_that_are_not_finite(spark, tmp_path):
     rows = [(0, [1.0]), (1, [float("nan")]), (2, [float("inf")]), (3, [None]), (4, [-0.001])]
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert_same_rows(nearest_embeddings(spark, str(tmp_path)), [(0, 1, 4, -64)])
+
+
+def test_integer_scores_are_exact_where_doubles_would_tie(spark, tmp_path):
+    rows = [(0, [2.0**23, 1 / 64]), (1, [2.0**23, 1 / 64]), (2, [2.0**23, 2 / 64])]
+    rows += [(3, [-1e30, 0.0])]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(0, 1, 2, 2**58 + 2), (0, 2, 1, 2**58 + 1), (0, 3, 3, -LARGEST_INTEGER)]
+    assert_same_rows(nearest_embeddings(spark, str(tmp_path)), expected)
