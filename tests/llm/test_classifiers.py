@@ -70,7 +70,7 @@ def test_disguised_insults_are_caught_and_odd_rows_get_a_score(spark):
     model = fit_toxicity_model(frame(spark, rows + rows[:3] + odd_rows()), labels)
 
     said = ["GROBNAST!!", "gr0bn4st", "s.n.e.r.l.i.t", "blatwicks,"]
-    docs = frame(spark, [(n, f"{prose.text(40)} {word}") for n, word in enumerate(said)] + odd_rows())
+    docs = frame(spark, [*enumerate(f"{prose.text(40)} {word}" for word in said), *odd_rows()])
     predicted = [row[0] for row in tuples(score_toxicity(docs, model).select("predicted"))]
     assert predicted == [1] * len(said) + [0] * len(odd_rows())
 

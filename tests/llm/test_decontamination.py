@@ -52,6 +52,11 @@ def test_reformatted_items_are_placed_and_odd_rows_are_clean(spark):
     assert find_leaks(frame(spark, rows), items_of(spark, [])).isEmpty()
 
 
+def test_a_rule_that_the_filter_cannot_guarantee_is_refused():
+    with pytest.raises(ValueError, match="error rate"):
+        MatchRule(error_rate=0.2)
+
+
 def test_the_sample_corpus(spark):
     texts = [(doc_id, plain(text)) for doc_id, text in sample_rows("documents", "doc_id", "text")]
     items = [(item, plain(text)) for item, text in sample_rows("benchmark", "item_id", "text")]

@@ -38,8 +38,8 @@ def test_groups_agree_with_all_pairs_around_the_threshold(spark):
     drifting = prose.words(260)
     texts += [drifting[start : start + 100] for start in range(0, 160, 7)]
     prose.shuffle(texts)
-    rows = [*enumerate(map(" ".join, texts)), (800, "Two WORDS"), (801, "two\n words"), (802, "two")]
-    rows += [(803, "ÉCOLE"), (804, "école"), *odd_rows()]
+    rows = [*enumerate(map(" ".join, texts)), (800, "Two WORDS"), (801, "two\n words")]
+    rows += [(802, "two"), (803, "ÉCOLE"), (804, "école"), *odd_rows()]
     found = near_duplicates(frame(spark, rows), Similarity(3, 85))
     assert_same_rows(found, brute_force(rows, 3, 85))
 

@@ -11,9 +11,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from groupmix.llm.__main__ import main
 from groupmix.llm.packing import assemble, cut_pieces, pack, sum_of_squares
 from groupmix.llm.perfect_hash import PerfectHash
-from groupmix.llm.queries import packed_pieces, stored_token_ids
+from groupmix.llm.queries import packed_pieces
 from groupmix.llm.token_store import TokenStore, write_token_store
 from groupmix.llm.tokens import Encoder
 from tests.llm.support import (
@@ -97,14 +98,17 @@ def test_a_store_gives_back_every_document_and_no_other(spark, tmp_path, end_id,
         write_token_store(frame(spark, rows), encoder, str(tmp_path))
 
 
-def test_the_stored_sample_corpus(spark):
+def test_the_sample_corpus_stored_from_the_command_line(spark, tmp_path, capsys):
     ids = plain_ids(documents(sample_rows("documents", "doc_id", "text")), WORDS, 1)
     starts = accumulate(map(len, ids.values()), initial=0)
     expected = [
         (doc_id, start, len(own), zlib.crc32(as_bytes(own)))
         for (doc_id, own), start in zip(ids.items(), starts)
     ]
-    assert_same_rows(stored_token_ids(spark, sample_dir()), expected)
+    main(["stored_token_ids", sample_dir(), str(tmp_path)])
+    output = capsys.readouterr().out.strip()
+    assert_same_rows(spark.read.parquet(f"{output}/result"), expected)
+    assert TokenStore(f"{output}/files").get(7).tolist() == ids[7]
 
 
 @given(st.lists(st.integers(1, 12), max_size=60))
