@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from groupmix.functions.geojson import parse_feature
 from groupmix.functions.sql import once
 from groupmix.operators.partitions import spread
-from groupmix.sources.archives import PART_BYTES, Member, open_members, select_member, unpack_rows
+from groupmix.sources.archives import (
+    HELD_BYTES,
+    PART_BYTES,
+    Member,
+    open_members,
+    select_member,
+    unpack_rows,
+)
 from groupmix.sources.feature_files import feature_texts
 from groupmix.sources.tables import read_table
 from groupmix.sources.tabular import by_header, csv_rows
@@ -159,11 +166,12 @@ def with_status(decoded: DataFrame) -> DataFrame:
 
 def _read_input(member: Member, role: str, wanted: list[str]) -> tuple[dict, Iterable[_Chunk]]:
     """What holds for a whole input, and its records. For that, a long input is read twice."""
-    facts, kept, practices = {"count": 0, "n_current": 0}, [], set()
+    facts, kept, n_bytes, practices = {"count": 0, "n_current": 0}, [], 0, set()
     try:
         headers, chunks = _open_input(member, role, wanted)
         for before, records, size in chunks:
-            kept = None if before else [(before, records, size)]
+            if (n_bytes := n_bytes + size) <= HELD_BYTES:
+                kept.append((before, records, size))
             facts["count"] += len(records)
             if role == "sheet":
                 current = [code for code, *_, end_date in records if end_date is None]
@@ -179,7 +187,7 @@ def _read_input(member: Member, role: str, wanted: list[str]) -> tuple[dict, Ite
     if set(wanted) - _OPTIONAL_HEADERS - set(headers):
         return {"problem": "missing_headers", "headers": headers}, []
     facts |= {"headers": headers, "n_practices": len(practices)}
-    return facts, _open_input(member, role, wanted)[1] if kept is None else kept
+    return facts, kept if n_bytes <= HELD_BYTES else _open_input(member, role, wanted)[1]
 
 
 def _open_input(member: Member, role: str, wanted: list[str]) -> tuple[list[str], Iterator[_Chunk]]:

@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 
 from groupmix.functions.sql import literal
 
-# About the most unpacked bytes that go into one row, and into one batch of rows.
-PART_BYTES = 8 << 20
+# About the most unpacked bytes in one value. Parquet readers hold some thousands of rows at once.
+PART_BYTES = 32 << 10
+
+# About the most unpacked bytes that a task holds, of one file or of the rows that it has made.
+HELD_BYTES = 8 << 20
 
 _ENTRY = pa.struct(
     {
@@ -42,7 +45,7 @@ class Member(NamedTuple):
 
     def open(self) -> BinaryIO:
         # Seeking back in a packed file unpacks it again, so a small one is held whole.
-        if self.info.file_size <= PART_BYTES:
+        if self.info.file_size <= HELD_BYTES:
             return io.BytesIO(self.archive.read(self.info))
         return self.archive.open(self.info)
 
@@ -86,7 +89,7 @@ def unpack_rows(
                 for row, size in unpack(content.as_py()):
                     origins.append(origin)
                     rows.append(row)
-                    if (n_bytes := n_bytes + size + 100) >= PART_BYTES:
+                    if (n_bytes := n_bytes + size + 100) >= HELD_BYTES:
                         yield joined(batch, origins, rows)
                         origins, rows, n_bytes = [], [], 0
             if rows:

@@ -192,6 +192,7 @@ def test_substituted_inputs_give_the_totals_of_a_bundle_made_of_them(spark, tabl
 def test_the_jobs_agree_on_a_bundle_of_many_parts(spark, tmp_path, monkeypatch):
     for module in ("sources.archives", "plans.bundles.inputs"):
         monkeypatch.setattr(f"groupmix.{module}.PART_BYTES", 1500)
+        monkeypatch.setattr(f"groupmix.{module}.HELD_BYTES", 4000)
     practices = [(f"P{n}", f"N{n % 70}", ["EMIS", "TPP"][n % 3 == 0]) for n in range(300)]
     sound = simple_bundle(*practices)
     without_csv = zip_of(*list(entries(sound).items())[1:])
