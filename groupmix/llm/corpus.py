@@ -14,6 +14,10 @@ from groupmix.operators.keyed import duplicate_keys
 # Working arrays are some tens of times the size of their text; this much keeps them near the cache.
 SLICE_BYTES = 1 << 20
 
+# A batch on its way to Python is held several times over, outside the executor's heap.
+BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_column() -> Column:
     """The column ``text``, with null as the empty text and broken UTF-8 replaced."""
@@ -21,7 +25,12 @@ def text_column() -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``(doc_id, text)`` of every row, so that no other column clashes with a working one."""
+    """Just ``(doc_id, text)`` of every row, so that no other column clashes with a working one.
+
+    Unless the session sets a size for its Arrow batches, this gives it one that suits texts.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_column().alias("text"))
 
 
