@@ -65,14 +65,18 @@ class Encoder:
         known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         for part in (part for batch in batches for part in slices(batch, _SLICE_BYTES, len(batch))):
             fragments, first_fragments = _fragments(part["text"], may_cut)
-            places = np.array(pc.index_in(fragments, known).fill_null(-1))
-            new = fragments.filter(places < 0).dictionary_encode()
-            places[places < 0] = len(known) + new.indices.to_numpy()
-            known = pa.concat_arrays([known, new.dictionary])
-            new_ids = _encode_each(tokenizer, spellings if may_cut else {}, new.dictionary)
+            coded = fragments.dictionary_encode()
+            # Looking the known fragments up among the slice's keeps the hash table small.
+            found = pc.index_in(known, coded.dictionary)
+            places = np.full(len(coded.dictionary), -1)
+            places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+            new = coded.dictionary.filter(places < 0)
+            places[places < 0] = len(known) + np.arange(len(new))
+            new_ids = _encode_each(tokenizer, spellings if may_cut else {}, new)
+            known = pa.concat_arrays([known, new])
             known_ids = pa.concat_arrays([known_ids, new_ids])
 
-            lists = known_ids.take(places)
+            lists = known_ids.take(places).take(coded.indices)
             bounds = lists.offsets.to_numpy()[first_fragments].astype(np.int64)
             ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self.end_id)
             yield part["doc_id"].to_numpy(), ids, np.diff(bounds) + 1
