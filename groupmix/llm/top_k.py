@@ -4,13 +4,14 @@ The top of both trees is shared and lives in Spark: vectors are grouped around p
 blocks of bounded size that each become a subtree. A block of queries first searches the data next
 to it, which gives every query a floor for its kth score. It then meets only those data blocks
 whose covering radius leaves room above the worst of its floors, and the same test goes on inside
-the pairs that remain.
+the pairs that remain. Subtrees are files in the shared folder, so pairing them shuffles no vector.
 
 How much is pruned depends on the data: much where vectors cluster, and little where they fill many
 dimensions evenly. The result is exact either way.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from groupmix.functions.sql import once
 from groupmix.llm.arrays import owners, ranges
 from groupmix.llm.corpus import one_row_per_id
 from groupmix.llm.cover_tree import (
@@ -32,6 +34,9 @@ from groupmix.llm.cover_tree import (
 )
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import shuffle_partitions
+from groupmix.sources.files import open_in_task, whole_file
+from groupmix.sources.folders import make_folder, scratch_folder
 from groupmix.sources.staging import stage, stage_all
 
 # A block has about this many components at most, which is 4 MB.
@@ -68,18 +73,18 @@ def top_k(
     n_vectors, width = data.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first()
     block_rows = max(block_values // width, 1)
     pivots = _pivots(data, width, min(-(-n_vectors // block_rows), _MAX_PIVOTS))
+    folder = make_folder(data.sparkSession, scratch_folder(data.sparkSession))
+    query_rows = max(min(block_rows // 4, block_values // k), 1)
     query_blocks, data_blocks = stage_all(
-        _blocks(queries, pivots, max(min(block_rows // 4, block_values // k), 1), "query"),
-        _blocks(data, pivots, block_rows, "data"),
+        _blocks(queries, pivots, query_rows, folder, "query"),
+        _blocks(data, pivots, block_rows, folder, "data"),
     )
 
     def search(pairs: DataFrame) -> DataFrame:
-        trees = lookup(pairs, query_blocks.select("query_block", "query_tree"), ["query_block"])
-        trees = lookup(trees, data_blocks.select("data_block", "data_tree"), ["data_block"])
-        return _search_pairs(trees, k, skip_self, kind)
+        return _search_pairs(pairs, folder, k, skip_self, kind)
 
     homes = aggregate(data_blocks, ["cell"], "min(data_block) AS home")
-    heads = lookup(query_blocks.drop("query_tree"), homes, ["cell"], "left").drop("cell")
+    heads = lookup(query_blocks, homes, ["cell"], "left").drop("cell")
     unknown = f"CAST(NULL AS array<{kind}>) AS floors"
     nearby = stage(search(heads.selectExpr("query_block", "home AS data_block", unknown)))
 
@@ -94,10 +99,11 @@ def top_k(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
-    )
-    finite = typed.where("forall(embedding, x -> abs(x) < double('infinity'))")
+    vector = once(F.col("embedding").cast("array<double>")).alias("embedding")
+    typed = vectors.select(F.col("vec_id").cast("bigint"), vector)
+    # Searching a list for an absent value gives null, and not false, if the list holds a null.
+    lacks = (f"NOT array_contains(embedding, double('{x}'))" for x in ("nan", "inf", "-inf"))
+    finite = typed.where(" AND ".join(lacks))
     return one_row_per_id(stage(finite), "vec_id", "embedding")
 
 
@@ -119,8 +125,10 @@ def _pivots(data: DataFrame, width: int, n_pivots: int) -> np.ndarray:
     return sample[farthest_first(sample, 0, 0, n_pivots)[0]]
 
 
-def _blocks(vectors: DataFrame, pivots: np.ndarray, block_rows: int, side: str) -> DataFrame:
-    """A row per block: its pivot's ``cell``, and ``<side>_block``, its centre, radius and tree."""
+def _blocks(
+    vectors: DataFrame, pivots: np.ndarray, block_rows: int, folder: str, side: str
+) -> DataFrame:
+    """Write each block's tree. Give its pivot's ``cell``, and ``<side>_block`` with its root."""
     width, half_squares = pivots.shape[1], (pivots**2).sum(axis=1) / 2
 
     def nearest_pivot(lists: pa.Array) -> pa.Array:
@@ -128,16 +136,19 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray, block_rows: int, side: str)
 
     def index(block: pa.Table) -> pa.Table:
         tree = build_tree(block["vec_id"].to_numpy(), _matrix(block["embedding"], width))
+        with whole_file(*open_in_task(folder), f"{side}-{block['block'][0]}") as file:
+            file.write(tree.to_bytes())
         root = {"centre": [tree.centres[0]], "norm": [np.linalg.norm(tree.centres[0])]}
         place = {name: block[name][:1] for name in ("cell", "block")}
-        return pa.table(place | root | {"radius": tree.radii[:1], "tree": [tree.to_bytes()]})
+        return pa.table(place | root | {"radius": tree.radii[:1]})
 
     placed = stage(vectors.withColumn("cell", F.arrow_udf(nearest_pivot, "bigint")("embedding")))
+    # One row per pivot, so it is small enough to broadcast.
     sizes = aggregate(placed, ["cell"], f"ceil(count(*) / {block_rows}) AS n_blocks")
     block = F.expr(f"pmod(xxhash64(vec_id), n_blocks) * {len(pivots)} + cell")
-    blocks = lookup(placed, sizes, ["cell"]).withColumn("block", block).groupBy("block")
+    blocks = placed.join(F.broadcast(sizes), "cell").withColumn("block", block).groupBy("block")
     root = "centre array<double>, norm double, radius double"
-    trees = blocks.applyInArrow(index, f"cell bigint, block bigint, {root}, tree binary")
+    trees = blocks.applyInArrow(index, f"cell bigint, block bigint, {root}")
     return trees.toDF("cell", *(f"{side}_{name}" for name in trees.columns[1:]))
 
 
@@ -148,19 +159,25 @@ def _open_pairs(heads: DataFrame, data_blocks: DataFrame, n_cells: int) -> DataF
         - query_norm * data_norm
         + (query_norm + query_radius) * (data_norm + data_radius) * (1 + {BOUND_SLACK})"""
     in_cells = heads.withColumn("cell", F.expr(f"explode(sequence(0L, {n_cells - 1}))"))
-    pairs = lookup(in_cells, data_blocks.drop("data_tree"), ["cell"])
+    pairs = lookup(in_cells, data_blocks, ["cell"])
     pairs = pairs.where("NOT data_block <=> home")
     has_room = f"worst IS NULL OR greatest({bound}, {-LARGEST_INTEGER}D) >= worst"
     return pairs.where(has_room).select("query_block", "data_block")
 
 
-def _search_pairs(pairs: DataFrame, k: int, skip_self: bool, kind: str) -> DataFrame:
+def _search_pairs(pairs: DataFrame, folder: str, k: int, skip_self: bool, kind: str) -> DataFrame:
     """Per pair of trees, the queries' raised ``floors`` and the scores ``found`` from there up."""
 
+    def load(name: str) -> CoverTree:
+        file_system, root = open_in_task(folder)
+        with file_system.open_input_file(f"{root}/{name}") as file:
+            return CoverTree.from_bytes(file.read())
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = lru_cache(maxsize=4)(load)
         for pair in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            queries = CoverTree.from_bytes(pair["query_tree"][0].as_py())
-            data = CoverTree.from_bytes(pair["data_tree"][0].as_py())
+            queries = recent(f"query-{pair['query_block'][0]}")
+            data = recent(f"data-{pair['data_block'][0]}")
             known = pair["floors"].flatten().to_numpy()
             floors = known if len(known) else np.full(len(queries.ids), NO_SCORE[kind])
             best = DualTreeSearch(queries, data, k, floors, skip_self).run()
@@ -172,7 +189,9 @@ def _search_pairs(pairs: DataFrame, k: int, skip_self: bool, kind: str) -> DataF
                 {"query_block": pair["query_block"], "floors": [best.floors], "found": lists}
             )
 
-    return pairs.mapInArrow(
+    # Pairs are small rows that stand for much work, so Spark is not left to size their partitions.
+    dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), "data_block")
+    return dealt.sortWithinPartitions("data_block").mapInArrow(
         search,
         f"query_block bigint, floors array<{kind}>, "
         f"found array<struct<query_id: bigint, vec_id: bigint, score: {kind}>>",
