@@ -34,7 +34,6 @@ def pages_by_id(pages: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Other pages are dropped at the scan, so that their HTML is not shuffled.
     """
-    chosen = stage(chosen)
     return distribute(sieve(pages, chosen, ["page_id"]), ["page_id"]).join(chosen, "page_id")
 
 

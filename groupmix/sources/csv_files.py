@@ -96,7 +96,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     lines = _lines(spark.read.text(path, lineSep="\n"))
     lines = lines.withColumn("ends", F.array(*ways).cast("array<int>"))
     starts = ", ".join(f"sum(1 - begins[{way}]) {_IN_SPLIT}" for way in (0, 1))
-    lines = stage(_follow(lines, _IN_SPLIT).selectExpr("*", f"array({starts}) AS starts"))
+    lines = _follow(lines, _IN_SPLIT).selectExpr("*", f"array({starts}) AS starts")
 
     last = "array(max_by({0}[0], place), max_by({0}[1], place)) AS {0}"
     splits = aggregate(lines, ["file", "split"], last.format("ends"), last.format("starts"))
@@ -106,7 +106,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
         "begins[0] AS way",
         f"sum(starts[begins[0]]) {_IN_FILE} - starts[begins[0]] AS earlier",
     )
-    numbered = lookup(lines, splits, ["file", "split"]).selectExpr(
+    numbered = lines.join(splits, ["file", "split"]).selectExpr(
         "file",
         "earlier + starts[way] - 1 AS record_no",
         "begins[way] + ends[way] = 0 AS is_whole",
