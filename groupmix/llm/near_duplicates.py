@@ -9,8 +9,9 @@ A bucket's members are not paired with each other, so a large group of copies co
 to its size:
 
 1. Documents with equal sets are reduced to one.
-2. Each is compared with one leader, the most typical document in any of its buckets. That settles
-   the buckets whose members all turn out to be linked to the same leader.
+2. A half key's leader is the most typical document that has it. Each document is compared with the
+   one leader that it meets in most tables. That settles the buckets whose members all turn out to
+   follow the same leader.
 3. The members of the other buckets are paired through their rarest shared shingles, as far as what
    is left of both sets can still reach the threshold (Xiao, Wang, Lin and Yu, 2008). That is exact,
    so no link that banding finds is lost.
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import gram_hashes, offsets, scramble, word_hashes
 from groupmix.llm.corpus import map_slices, one_row_per_id, texts_of
@@ -35,6 +37,9 @@ from groupmix.sources.staging import stage
 
 _HASHES_PER_HALF_KEY = 4
 
+# More documents than this, under one half key or one leader, are handled as a crowd.
+_CROWD = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -78,9 +83,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     signed = stage(_signatures(texts, similarity))
     worded = signed.where("n_shingles > 0")
     copies = stage(_copies(worded))
-    buckets = stage(_buckets(worded.join(copies, "doc_id", "left_anti"), similarity))
-    candidates = stage(sieve(texts, buckets, ["doc_id"]))
-    components = connected_components(_links(buckets, candidates, similarity))
+    halves = stage(_shared_halves(worded.join(copies, "doc_id", "left_anti"), similarity))
+    candidates = stage(sieve(texts, halves, ["doc_id"]))
+
+    tried = stage(_compare(_with_leaders(halves), candidates, similarity))
+    pairs = _possible_pairs(stage(_unsettled(halves, tried)), candidates, similarity)
+    links = tried.union(_compare(pairs, candidates, similarity)).where("is_linked")
+    components = connected_components(stage(links.selectExpr("doc_id AS src", "other_id AS dst")))
 
     nodes = signed.join(copies, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(first_id, doc_id) AS node"
@@ -140,49 +149,62 @@ def _shared(rows: DataFrame, *kinds: str) -> DataFrame:
     return lookup(sieve(rows, kept, ["key"]), kept, ["key"])
 
 
-def _buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(key, doc_id, standing)`` for the buckets of all tables that hold several documents.
+def _shared_halves(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared half keys of the documents that have some in both collections.
 
-    The more documents share its half keys, the lower a document's standing sorts.
+    The more documents share its half keys, the lower a document's ``standing`` sorts.
     """
     halves = signed.selectExpr("doc_id", "posexplode(half_keys) AS (place, key)").selectExpr(
         "doc_id", "key", f"place < {similarity.half_keys} AS is_left"
     )
-    collections = aggregate(
-        _shared(halves, "is_left"),
-        ["doc_id"],
-        "collect_list(key) FILTER (WHERE is_left) AS lefts",
-        "collect_list(key) FILTER (WHERE NOT is_left) AS rights",
-        "struct(-sum(size * weight) AS rarity, doc_id) AS standing",
-    )
-    keys = (
-        stage(collections.where("size(lefts) > 0 AND size(rights) > 0"))
-        .selectExpr("doc_id", "standing", "rights", "explode(lefts) AS left_key")
-        .selectExpr("doc_id", "standing", "left_key", "explode(rights) AS right_key")
-        .selectExpr("doc_id", "standing", "xxhash64(left_key, right_key) AS key")
+    per_doc = "OVER (PARTITION BY doc_id)"
+    standing = f"struct(-sum(size * weight) {per_doc} AS rarity, doc_id) AS standing"
+    has_both = f"min(is_left) {per_doc} != max(is_left) {per_doc} AS has_both"
+    return _shared(halves, "is_left").selectExpr("*", standing, has_both).where("has_both")
+
+
+def _with_leaders(halves: DataFrame) -> DataFrame:
+    """``(doc_id, other_id)``: the leader, if any, that a document shares the most tables with."""
+    leaders = aggregate(halves, ["key"], "min(standing).doc_id AS other_id")
+    met = aggregate(
+        lookup(halves, leaders, ["key"]).where("other_id != doc_id").repartition("doc_id"),
+        ["doc_id", "other_id"],
+        "sum(IF(is_left, weight, 0)) * sum(IF(is_left, 0, weight)) AS n_tables",
     )
-    return _shared(keys).select("key", "doc_id", "standing")
+    best = "max_by(other_id, struct(n_tables, other_id)) AS other_id"
+    return aggregate(met.where("n_tables > 0"), ["doc_id"], best)
 
 
-def _links(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed ``(src, dst)``, enough to connect all linked documents that share a bucket."""
-    leaders = aggregate(buckets, ["key"], "min(standing) AS leader")
-    led = aggregate(lookup(buckets, leaders, ["key"]), ["doc_id"], "min(leader).doc_id AS other_id")
-    tried = stage(_compare(led.where("other_id != doc_id"), texts, similarity))
+def _unsettled(halves: DataFrame, tried: DataFrame) -> DataFrame:
+    """``(doc_id, label)`` of the members of buckets that may still hide a link.
 
-    # Documents with the same label are known to be connected.
-    labelled = buckets.join(tried, "doc_id", "left").selectExpr(
-        "key", "doc_id", "standing", "other_id", "IF(is_linked, other_id, doc_id) AS label"
+    Documents with the same label are known to be connected. The buckets of two crowded half keys
+    are many and large, and are taken as unsettled without being formed.
+    """
+    labels = tried.selectExpr("doc_id", "other_id", "IF(is_linked, other_id, doc_id) AS label")
+    onward = tried.where("is_linked").selectExpr("doc_id AS label", "other_id AS onward")
+    collections = aggregate(
+        halves.selectExpr("*", f"size > {_CROWD} AS is_crowded"),
+        ["doc_id"],
+        "collect_list(struct(key, is_crowded)) FILTER (WHERE is_left) AS lefts",
+        "collect_list(key) FILTER (WHERE NOT is_left) AS rights",
+        "collect_list(key) FILTER (WHERE NOT is_left AND NOT is_crowded) AS quiet_rights",
+        "bool_or(is_crowded AND is_left) AND bool_or(is_crowded AND NOT is_left) AS in_crowd",
+    ).join(lookup(labels, onward, ["label"], "left"), "doc_id", "left")
+    members = stage(collections.withColumn("label", F.coalesce("onward", "label", "doc_id")))
+
+    buckets = (
+        members.selectExpr("*", "inline(lefts)")
+        .selectExpr("*", "explode(IF(is_crowded, quiet_rights, rights)) AS right_key")
+        .selectExpr("doc_id", "other_id", "label", "xxhash64(key, right_key) AS table_key")
     )
     is_settled = """
         min(label) = max(label) OR count(*) = 2 AND arrays_overlap(
             array(min(other_id), max(other_id)), array(min(doc_id), max(doc_id))
         ) AS is_settled"""
-    unsettled = aggregate(labelled, ["key"], is_settled).where("is_settled IS NOT TRUE")
-    rest = lookup(labelled, unsettled, ["key"]).select("doc_id", "standing", "label").distinct()
-    further = _compare(_possible_pairs(stage(rest), texts, similarity), texts, similarity)
-    links = tried.union(further).where("is_linked")
-    return stage(links.selectExpr("doc_id AS src", "other_id AS dst"))
+    unsettled = aggregate(buckets, ["table_key"], is_settled).where("is_settled IS NOT TRUE")
+    in_buckets = lookup(buckets, unsettled, ["table_key"]).select("doc_id", "label")
+    return in_buckets.union(members.where("in_crowd").select("doc_id", "label")).distinct()
 
 
 def _possible_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,27 +221,29 @@ def _possible_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity
     # If a shingle is the rarest that two sets share, they share at most the lesser of its reaches.
     reach = "sum(weight) OVER (PARTITION BY doc_id ORDER BY size DESC, key) AS reach"
     rarest = shared.selectExpr("*", reach).where(f"100 * reach >= {similarity.percent} * n")
-    rarest = stage(rarest.join(members, "doc_id"))
+    crowd = f"struct(IF(count(*) > {_CROWD}, label, NULL) AS label) AS crowd"
+    in_crowds = lookup(members, aggregate(members, ["label"], crowd), ["label"])
+    rarest = stage(rarest.join(in_crowds, "doc_id"))
     may_link = (
         f"{100 + similarity.percent} * least(reach, other_reach)"
         f" >= {similarity.percent} * (n + other_n)"
     )
 
-    # Members first meet the set sizes under a key, and only then the documents of fitting sizes.
-    # Those with the label of the most typical one, who may be very many, are only ever met.
-    sizes = aggregate(
-        rarest,
-        ["key", "n"],
-        "max(reach) AS other_reach",
-        "min(min(struct(standing, label))) OVER (PARTITION BY key) AS main",
-    ).selectExpr("key", "n AS other_n", "other_reach", "main.label AS main_label")
-    probes = lookup(rarest, sizes, ["key"]).where(f"label != main_label AND {may_link}")
+    # Members first meet the set sizes and crowds under a key, and only then the documents of those
+    # that fit. A crowd never meets itself, and is met by the documents outside crowds.
     others = rarest.selectExpr(
-        "key", "n AS other_n", "reach AS other_reach", "doc_id AS other_id", "label AS other_label"
+        "key",
+        "doc_id AS other_id",
+        *(f"{name} AS other_{name}" for name in ("n", "crowd", "reach", "label")),
+    )
+    kind = ["key", "other_n", "other_crowd"]
+    kinds = aggregate(others, kind, "max(other_reach) AS other_reach")
+    probes = lookup(rarest, kinds, ["key"]).where(
+        f"(crowd.label IS NULL OR other_crowd.label < crowd.label) AND {may_link}"
     )
-    met = lookup(probes.drop("other_reach"), others, ["key", "other_n"])
     return (
-        met.where(f"(other_label = main_label OR other_label < label) AND {may_link}")
+        lookup(probes.drop("other_reach"), others, kind)
+        .where(f"(other_crowd.label IS NOT NULL OR other_label < label) AND {may_link}")
         .selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
         .distinct()
     )

@@ -62,6 +62,7 @@ def test_large_groups_are_not_compared_in_all_pairs(spark, monkeypatch):
     prose = Prose(3)
     base, passage = prose.words(200), prose.words(80)
     texts = [prose.edited(base, prose.randrange(9), prose.words(9)) for _ in range(500)]
+    texts += [prose.edited(base[:120], 1, prose.words(9)) for _ in range(200)]
     texts += [passage + prose.words(30) for _ in range(500)]
     rows = list(enumerate(map(" ".join, texts)))
     assert_same_rows(near_duplicates(frame(spark, rows)), brute_force(rows, 5, 80))
