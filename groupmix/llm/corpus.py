@@ -12,10 +12,10 @@ from groupmix.llm.arrays import offsets
 from groupmix.operators.keyed import duplicate_keys
 
 # Working arrays are some tens of times the size of their text; this much keeps them near the cache.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # A batch on its way to Python is held several times over, outside the executor's heap.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -60,15 +60,21 @@ def slices(
         start += n_rows
 
 
+def task_slices(batches: Iterator[pa.RecordBatch], **limits: int) -> Iterator[pa.RecordBatch]:
+    """The slices of a task's batches. Workers are reused, so what others left is freed first."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    for batch in batches:
+        yield from slices(batch, **limits)
+
+
 def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, **limits: int
 ) -> DataFrame:
     """Map each slice of ``rows``, whose texts are not null, to the columns of ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, **limits):
-                yield pa.record_batch(function(part))
+        return (pa.record_batch(function(part)) for part in task_slices(batches, **limits))
 
     return rows.mapInArrow(run, schema)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from groupmix.llm.arrays import code_points, offsets, owners, ranges
-from groupmix.llm.corpus import map_slices, slices, text_column, texts_of
+from groupmix.llm.corpus import map_slices, task_slices, text_column, texts_of
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.staging import stage
@@ -27,7 +27,7 @@ from groupmix.sources.staging import stage
 BLOCK_WINDOWS = 50_000
 
 _Q = 8
-_HITS_AT_ONCE = 1 << 21
+_HITS_AT_ONCE = 1 << 19
 _BANDS_AT_ONCE = 1 << 14
 
 # A hit is one integer: the window's number, then the diagonal, raised so that it is not negative.
@@ -118,7 +118,7 @@ def _scan(texts: DataFrame, windows: pa.ChunkedArray, rule: MatchRule) -> DataFr
         index = _WindowIndex(shipped.value, rule)
         # No alignment can cross a fence of more characters than it may edit.
         fence = index.band + _Q
-        for part in (part for batch in batches for part in slices(batch)):
+        for part in task_slices(batches):
             codes, origins, bounds = _normalise(part["text"], fence)
             for window, diagonal in index.promising_bands(codes):
                 window, edits, start, end = index.align(codes, window, diagonal)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import code_points, offsets, owners
-from groupmix.llm.corpus import map_slices, one_row_per_id, per_text, slices, texts_of
+from groupmix.llm.corpus import map_slices, one_row_per_id, per_text, task_slices, texts_of
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.staging import stage
@@ -135,11 +135,10 @@ def _moments(examples: DataFrame, landmarks: np.ndarray, languages: tuple[str, .
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         basis, total = _unit_rows(np.unpackbits(landmarks, axis=1)), np.zeros(shape)
-        for batch in batches:
-            for part in slices(batch, max_rows=_ROWS_PER_PRODUCT):
-                kernels = (spectra(part["text"]) @ basis.T).astype(np.float64)
-                label = pc.index_in(part["lang"], pa.array(languages)).to_numpy()
-                total += kernels.T @ np.hstack([kernels, label[:, None] == range(len(languages))])
+        for part in task_slices(batches, max_rows=_ROWS_PER_PRODUCT):
+            kernels = (spectra(part["text"]) @ basis.T).astype(np.float64)
+            label = pc.index_in(part["lang"], pa.array(languages)).to_numpy()
+            total += kernels.T @ np.hstack([kernels, label[:, None] == range(len(languages))])
         yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = examples.select("text", "lang").mapInArrow(add_up, "total binary").collect()

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from groupmix.llm.arrays import binary_rows, code_points, offsets, owners, ranges, scramble
-from groupmix.llm.corpus import slices
+from groupmix.llm.corpus import task_slices
 
 # About the most keys that a task holds at once, as a lot to deal out or as a range.
-_KEYS_AT_ONCE = 1 << 19
+_KEYS_AT_ONCE = 1 << 17
 
 # The base of the substring hashes, and its inverse in 64-bit arithmetic.
 _BASES = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -82,7 +82,7 @@ def lines_that_meet(texts: DataFrame, n_lines: int, budget: EditBudget) -> DataF
 
 def _lots(batches: Iterator[pa.RecordBatch], budget: EditBudget) -> Iterator[np.ndarray]:
     lot = []
-    for part in (part for batch in batches for part in slices(batch)):
+    for part in task_slices(batches):
         lot.append(_entries(part, budget))
         if sum(map(len, lot)) >= _KEYS_AT_ONCE:
             yield np.concatenate(lot)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from groupmix.llm.arrays import offsets
-from groupmix.llm.corpus import slices
+from groupmix.llm.corpus import task_slices
 
 # Large tasks meet fewer new words for their size.
 TASK_BYTES = 128 << 20
@@ -63,7 +63,7 @@ class Encoder:
         may_cut = in_pieces.flatten().to_pylist() == whole.ids
 
         known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        for part in (part for batch in batches for part in slices(batch, _SLICE_BYTES, len(batch))):
+        for part in task_slices(batches, max_bytes=_SLICE_BYTES, max_rows=_SLICE_BYTES):
             fragments, first_fragments = _fragments(part["text"], may_cut)
             coded = fragments.dictionary_encode()
             # Looking the known fragments up among the slice's keeps the hash table small.

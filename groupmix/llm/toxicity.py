@@ -222,7 +222,7 @@ def _count_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
         return {"term": terms.dictionary} | dict(zip(cells, table.reshape(len(cells), n_terms)))
 
     schema = ", ".join(["term string", *(f"{cell} bigint" for cell in cells)])
-    per_slice = map_slices(examples, count, schema, max_bytes=2 << 20)
+    per_slice = map_slices(examples, count, schema)
     totals = aggregate(per_slice, ["term"], *(f"sum({cell}) AS {cell}" for cell in cells))
 
     # A term must be kept if it counts in any one fold's lexicon, whatever that fold says about it.
