@@ -11,6 +11,7 @@ Together the passes cover every seed of every exact repeat.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, groupby, pairwise
@@ -274,7 +275,13 @@ def _document_chains(
         matches = sorted(Match(start, start + shift, end - start) for shift, start, end in runs)
         for chain in chains(matches, max_gap):
             found.append((chain[0].start, chain[-1].start + chain[-1].length, source, chain))
-    return [entry[2:] for entry in cover(found)]
+
+    # A periodic text matches one place over and over. Each match is extended past the next few.
+    by_place = defaultdict(list)
+    for start, end, source, chain in cover(found):
+        place = source, chain[0].source_start, end - start
+        by_place[place].append((start, end + 2 * max_gap, source, chain))
+    return [entry[2:] for repeats in by_place.values() for entry in cover(repeats)]
 
 
 def _fewest(passages: DataFrame) -> DataFrame:
