@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _SIEVE_WORDS = 1 << 21
 
+# A broadcast row costs several words, so a row holds a page of them.
+_PAGE_WORDS = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a form whose oversized partitions adaptive execution can split.
@@ -29,13 +32,16 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     holds. No wanted row is lost. Of the others, about 1% pass with ten million wanted keys, and
     more beyond that. ``wanted`` is read for this, so stage it first if it is costly.
     """
-    word = f"pmod(_key_hash >> 18, {_SIEVE_WORDS}) AS _word"
+    page = f"pmod(_key_hash >> 24, {_SIEVE_WORDS // _PAGE_WORDS}) AS _page"
+    word = f"int(pmod(_key_hash >> 18, {_PAGE_WORDS}))"
     bits = " | ".join(f"shiftleft(1L, int((_key_hash >> {shift}) & 63))" for shift in (0, 6, 12))
     digest = _key_hash(rows, wanted, keys).alias("_key_hash")
-    marks = wanted.select(digest).groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    hashed = rows.select("*", digest).selectExpr("*", word)
-    passed = hashed.join(F.broadcast(marks), "_word").where(f"(({bits}) & ~_bits) = 0")
-    return passed.drop("_key_hash", "_word", "_bits")
+    words = ", ".join(f"bit_or(IF(word = {n}, bits, 0))" for n in range(_PAGE_WORDS))
+    marks = wanted.select(digest).selectExpr(page, f"{word} AS word", f"{bits} AS bits")
+    pages = marks.groupBy("_page").agg(F.expr(f"array({words}) AS _words"))
+    hashed = rows.select("*", digest).selectExpr("*", page)
+    passed = hashed.join(F.broadcast(pages), "_page").where(f"(({bits}) & ~_words[{word}]) = 0")
+    return passed.drop("_key_hash", "_page", "_words")
 
 
 def with_overall(rows: DataFrame, **aggregates: str) -> DataFrame:
