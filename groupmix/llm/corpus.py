@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import offsets
 from groupmix.operators.keyed import duplicate_keys
+from groupmix.sources.staging import stage
 
 # Working arrays are some tens of times the size of their text; this much keeps them near the cache.
 SLICE_BYTES = 1 << 19
@@ -18,6 +19,9 @@ SLICE_BYTES = 1 << 19
 BATCH_BYTES = 2_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The most repeated ids that are broadcast.
+BROADCAST_IDS = 1_000_000
+
 
 def text_column() -> Column:
     """The column ``text``, with null as the empty text and broken UTF-8 replaced."""
@@ -37,13 +41,25 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", value: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the greatest value.
 
-    Only the ids are shuffled unless one of them does repeat.
+    A tie goes to the row whose JSON text is greatest, so a task that is run again keeps the same
+    row. Only the rows of repeated ids are shuffled, unless over ``BROADCAST_IDS`` ids repeat.
     """
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct("*"), F.struct(value, F.to_json(F.struct("*"))))
+        return rivals.groupBy(id_column).agg(row.alias("row")).select("row.*")
+
     named = rows.where(F.col(id_column).isNotNull())
-    if duplicate_keys(named.select(id_column), [id_column]).isEmpty():
+    repeated = duplicate_keys(named.select(id_column), [id_column]).select(id_column)
+    n_repeated = repeated.count()
+    if not n_repeated:
         return named
-    greatest = F.max_by(F.struct("*"), F.struct(value)).alias("row")
-    return named.groupBy(id_column).agg(greatest).select("row.*")
+    if n_repeated > BROADCAST_IDS:
+        return stage(greatest(named))
+    ids = F.broadcast(stage(repeated))
+    is_repeated = named[id_column] == ids[id_column]
+    winners = stage(greatest(named.join(ids, is_repeated, "left_semi")))
+    return named.join(ids, is_repeated, "left_anti").union(winners)
 
 
 def slices(
