@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groupmix.operators.partitions import fits_broadcast
+
 _SIEVE_WORDS = 1 << 21
 
 # A broadcast row costs several words, so a row holds a page of them.
@@ -44,6 +46,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return passed.drop("_key_hash", "_page", "_words")
 
 
+def sieve_if_large(scan: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`sieve`, but leave alone a scan that costs less to move than the filter does."""
+    return scan if fits_broadcast(scan) else sieve(scan, wanted, keys)
+
+
 def with_overall(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Add SQL aggregates over the whole table to every row, without gathering it in one task.
 

@@ -39,6 +39,12 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the tables that ``rows`` is read from are within the broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.dates import utc_monday
 from groupmix.functions.urls import download_name, host
-from groupmix.operators.joins import lookup, sieve
+from groupmix.operators.joins import lookup, sieve_if_large
 from groupmix.operators.keyed import aggregate, last_per_key
 from groupmix.operators.ordered import with_previous, with_running
 from groupmix.operators.partitions import distribute
@@ -32,9 +32,10 @@ def current_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFram
 def pages_by_id(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """Join pages to a table with unique ``page_id``, dealt out over the cluster for parsing.
 
-    Other pages are dropped at the scan, so that their HTML is not shuffled.
+    The other pages of a large log are dropped at the scan, so that their HTML is not shuffled.
     """
-    return distribute(sieve(pages, chosen, ["page_id"]), ["page_id"]).join(chosen, "page_id")
+    likely = sieve_if_large(pages, chosen, ["page_id"])
+    return distribute(likely, ["page_id"]).join(chosen, "page_id")
 
 
 def current_downloads(downloads: DataFrame) -> DataFrame:
@@ -45,9 +46,12 @@ def current_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def with_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add the ``body`` of each row's successful ``download_id``. No other body is shuffled."""
+    """Add the ``body`` of each row's successful ``download_id``.
+
+    The other bodies of a large log are dropped at the scan, so that they are not shuffled.
+    """
     bodies = downloads.where(SUCCEEDED).select("download_id", "body")
-    return lookup(chosen, sieve(bodies, chosen, ["download_id"]), ["download_id"])
+    return lookup(chosen, sieve_if_large(bodies, chosen, ["download_id"]), ["download_id"])
 
 
 def all_tries(pages: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.functions.colors import color_index, color_ramp, pair_share
-from groupmix.operators.joins import lookup
+from groupmix.operators.joins import lookup, sieve_if_large
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.partitions import spread
 from groupmix.operators.shapes import reproject, with_shapes
@@ -57,14 +57,16 @@ def map_layer(
     """The features whose ``code`` is a counted network, with counts, ``color`` and ``shape``.
 
     The shape and its bounds are in grid metres. They are null, and the row stays, if the geometry
-    is not well-formed.
+    is not well-formed. The other shapes of a large table are dropped at the scan, unparsed.
     """
     ids, network = [*scope, feature_key], [*scope, "pcn_code"]
-    described = features.drop("geometry").withColumnRenamed("code", "pcn_code")
-    matched = with_share(lookup(described, mix.select(*network, "n_emis", "n_tpp"), network))
+    coded = features.withColumnRenamed("code", "pcn_code")
+    counts = mix.select(*network, "n_emis", "n_tpp")
+    matched = with_share(lookup(coded.drop("geometry"), counts, network))
+    shapes = reproject(sieve_if_large(coded, counts, network), ids)
     points = "flatten(flatten(shape.parts))"
     return (
-        matched.join(reproject(features, ids).hint("merge"), ids, "left")
+        matched.join(shapes.hint("merge"), ids, "left")
         .withColumn("color", color_ramp("color_index"))
         .selectExpr(
             "*",

@@ -17,7 +17,7 @@ from groupmix.sources.store import Store
 from groupmix.sources.tables import MissingColumnsError
 from groupmix.streaming.supplier_counts import COUNTS
 from tests.support.builders import box
-from tests.support.plans import final_plan, settings
+from tests.support.plans import final_plan, rows_shuffled_with, settings
 from tests.support.tables import assert_same_rows, write_rows, write_tables
 
 MEMBERSHIPS = [
@@ -109,6 +109,18 @@ def test_the_layer_needs_no_python_and_reads_only_its_columns(spark, example):
     assert "PushedFilters: [IsNull(end_date)]" in plan
 
 
+def test_the_layer_drops_uncounted_shapes_before_they_are_shuffled(spark):
+    point = json.dumps({"type": "Point", "coordinates": [-1, 52]})
+    features = spark.createDataFrame(
+        [(n, f"G{n}", point) for n in range(300)], "feature_id bigint, code string, geometry string"
+    )
+    mix = spark.createDataFrame([("G7", 1, 2)], "pcn_code string, n_emis bigint, n_tpp bigint")
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        layer = map_layer(mix, features, "feature_id")
+        assert rows_shuffled_with(layer, "geometry") == 1
+        assert_same_rows(layer.select("feature_id", "n_positions"), [(7, 1)])
+
+
 def test_rerunning_a_date_replaces_only_its_snapshot(inputs, tmp_path):
     memberships, records = inputs
     january, february = date(2024, 1, 1), date(2024, 2, 1)
