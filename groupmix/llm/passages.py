@@ -72,13 +72,13 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     anchors = shared.where("doc_id != source_doc_id")
     involved = shared.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id")
     words = stage(_words(sieve(texts, involved, ["doc_id"])))
-    found = stage(_aligned(_chains(anchors, rule.seed_words, rule.max_gap), words, rule))
+    found = _verified(_chains(anchors, rule.seed_words, rule.max_gap), words, rule)
 
     unexplained = stage(_uncovered(anchors, found, rule.seed_words))
     whole = _with_source(stage(_whole_runs(unexplained, shared, words, rule)))
     wanted = whole.where("is_wanted AND doc_id != source_doc_id")
     # These matches are passages as they stand, so none is chained to another.
-    further = _aligned(_chains(wanted, rule.min_words, max_gap=-1), words, rule)
+    further = _verified(_chains(wanted, rule.min_words, max_gap=-1), words, rule)
     return _fewest(found.union(further))
 
 
@@ -209,6 +209,16 @@ def _whole_runs(
     return runs.selectExpr("*", is_first)
 
 
+def _verified(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages of all chains. One that waits is skipped only if passages hold its matches."""
+    found = stage(_aligned(chained.where("NOT waits"), words, rule))
+    spans = aggregate(found, ["doc_id"], "collect_list(struct(start, end)) AS spans")
+    is_held = "forall(chain, m -> exists(spans, s -> m.start BETWEEN s.start AND s.end - m.length))"
+    waiting = lookup(chained.where("waits"), spans, ["doc_id"], "left")
+    left = stage(waiting.where(f"spans IS NULL OR NOT {is_held}").drop("spans"))
+    return found if left.isEmpty() else found.union(stage(_aligned(left, words, rule)))
+
+
 def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages along each chain, aligned on excerpts of its two texts."""
     margin = rule.min_words + rule.max_gap
@@ -246,25 +256,26 @@ def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFra
 
 
 def _chains(anchors: DataFrame, seed_words: int, max_gap: int) -> DataFrame:
-    """``(doc_id, source_doc_id, chain)``, from one row of anchors per document."""
+    """``(doc_id, source_doc_id, chain, waits)``, from one row of anchors per document."""
 
     def chained(lists: pa.Array) -> pa.Array:
         chain = pa.list_(_int_struct(Match._fields))
-        kind = pa.list_(pa.struct({"source_doc_id": pa.int64(), "chain": chain}))
+        kind = pa.list_(pa.struct({"source_doc_id": pa.int64(), "chain": chain, "waits": pa.bool_()}))
         found = [_document_chains(own, seed_words, max_gap) for own in _tuples(lists)]
         return pa.array(found, kind)
 
     anchor = "struct(source_doc_id, source_position - position AS diagonal, position)"
     per_document = aggregate(anchors, ["doc_id"], f"collect_list({anchor}) AS anchors")
-    kind = f"array<struct<source_doc_id: bigint, chain: array<{_int_struct_sql(Match._fields)}>>>"
+    match = _int_struct_sql(Match._fields)
+    kind = f"array<struct<source_doc_id: bigint, chain: array<{match}>, waits: boolean>>"
     return stage(per_document.select("doc_id", F.inline(F.arrow_udf(chained, kind)("anchors"))))
 
 
 def _document_chains(
     anchors: list[tuple[int, int, int]], seed_words: int, max_gap: int
-) -> list[tuple[int, list[Match]]]:
-    """A document's chains with each source, without those that other chains span."""
-    found = []
+) -> list[tuple[int, list[Match], bool]]:
+    """All of a document's chains with each source, and whether each waits for the others."""
+    by_place = defaultdict(list)
     for source, group in groupby(sorted(anchors), key=itemgetter(0)):
         runs: list[list[int]] = []
         for _, diagonal, position in group:
@@ -274,14 +285,16 @@ def _document_chains(
                 runs.append([diagonal, position, position + seed_words])
         matches = sorted(Match(start, start + shift, end - start) for shift, start, end in runs)
         for chain in chains(matches, max_gap):
-            found.append((chain[0].start, chain[-1].start + chain[-1].length, source, chain))
+            start, end = chain[0].start, chain[-1].start + chain[-1].length
+            place = source, chain[0].source_start, end - start
+            by_place[place].append((start, end + 2 * max_gap, source, chain))
 
     # A periodic text matches one place over and over. Each match is extended past the next few.
-    by_place = defaultdict(list)
-    for start, end, source, chain in cover(found):
-        place = source, chain[0].source_start, end - start
-        by_place[place].append((start, end + 2 * max_gap, source, chain))
-    return [entry[2:] for repeats in by_place.values() for entry in cover(repeats)]
+    found = []
+    for repeats in by_place.values():
+        leading = {start for start, *_ in cover(repeats)}
+        found += [(source, chain, start not in leading) for start, _, source, chain in repeats]
+    return found
 
 
 def _fewest(passages: DataFrame) -> DataFrame:

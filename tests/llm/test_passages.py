@@ -79,6 +79,17 @@ def test_a_repeat_is_found_though_every_part_of_it_first_occurs_elsewhere(spark)
     assert_sound_and_complete(passages, rows)
 
 
+def test_a_template_does_not_hide_an_edited_copy_of_what_fills_it(spark):
+    prose, texts, expected = Prose(7), [], []
+    for first in range(0, 60, 3):
+        header, footer, one, other = (prose.words(25) for _ in range(4))
+        edited = [*other[:12], "swapped", *other[13:]]
+        texts += [[*header, *body, *footer] for body in (one, other, edited)]
+        expected.append((first + 2, 0, 75, first + 1, 0, 75, 1))
+    rows = list(enumerate(map(" ".join, texts)))
+    assert sorted(tuples(repeated_passages(frame(spark, rows)))) == expected
+
+
 def test_the_sample_corpus(spark):
     passages = tuples(shared_passages(spark, sample_dir()))
     assert_sound_and_complete(passages, sample_rows("documents", "doc_id", "text"))
