@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, product, starmap
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
@@ -87,9 +87,12 @@ def cover(spans: Iterable[tuple]) -> list[tuple]:
 
 
 def align(
-    chain: Sequence[Match], words: Words, source: Words, edit_rate: float
+    chain: Sequence[Match], words: Words, source: Words, edit_rate: float, min_words: int = 0
 ) -> Iterator[Passage]:
-    """The stretches along a chain that have at most ``edit_rate`` edits a word, ends extended."""
+    """The stretches along a chain that have at most ``edit_rate`` edits a word, ends extended.
+
+    One that falls short of ``min_words`` may spend its spare edits on getting there.
+    """
     current = None
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
@@ -101,17 +104,46 @@ def align(
                 edits += current.edits
                 current = Passage(current.start, end, current.source_start, source_end, edits)
                 continue
-            yield _extended(current, words, source, edit_rate)
+            yield _extended(current, words, source, edit_rate, min_words)
         current = Passage(start, end, source_start, source_end, 0)
-    yield _extended(current, words, source, edit_rate)
+    yield _extended(current, words, source, edit_rate, min_words)
 
 
-def _extended(passage: Passage, words: Words, source: Words, edit_rate: float) -> Passage:
+def _extended(
+    passage: Passage, words: Words, source: Words, edit_rate: float, min_words: int
+) -> Passage:
     start, end, source_start, source_end, edits = passage
-    back = _extension(words[:start][::-1], source[:source_start][::-1], edit_rate)
-    on = _extension(words[end:], source[source_end:], edit_rate)
-    span = start - back[0], end + on[0], source_start - back[1], source_end + on[1]
-    return Passage(*span, edits + back[2] + on[2])
+    sides = (words[:start][::-1], source[:source_start][::-1]), (words[end:], source[source_end:])
+
+    def grown(back: tuple[int, int, int], on: tuple[int, int, int]) -> Passage:
+        span = start - back[0], end + on[0], source_start - back[1], source_end + on[1]
+        return Passage(*span, edits + back[2] + on[2])
+
+    def spare(option: Passage) -> float:
+        return edit_rate * (option.end - option.start) - option.edits
+
+    best = grown(*(_extension(*side, edit_rate) for side in sides))
+    if best.end - best.start >= min_words:
+        return best
+    # Most short stretches are set phrases, with too few common words around them for a passage.
+    reach = 2 * min_words
+    n_common = sum(sum(map({*b[:reach]}.__contains__, a[:reach])) for a, b in sides)
+    if end - start + n_common < min_words - edit_rate * min_words:
+        return best
+    stops = (_stops(*side, int(edit_rate * reach)) for side in sides)
+    options = [p for p in starmap(grown, product(*stops)) if p.end - p.start >= min_words]
+    return max((p for p in options if spare(p) >= 0), key=spare, default=best)
+
+
+def _stops(a: Words, b: Words, limit: int) -> Iterator[tuple[int, int, int]]:
+    """For up to ``limit`` edits, the longest beginnings that end in two equal words."""
+    for edits, front in enumerate(islice(_fronts(a, b), limit + 1)):
+        ends = [(at, at + diagonal) for diagonal, at in front.items()]
+        if edits:
+            ends = [(i, j) for i, j in ends if i > 1 and j > 1 and a[i - 1] == b[j - 1]]
+            ends = [(i, j) for i, j in ends if a[i - 2] == b[j - 2]]
+        if ends:
+            yield *max(ends), edits
 
 
 def _extension(a: Words, b: Words, edit_rate: float) -> tuple[int, int, int]:

@@ -3,7 +3,7 @@
 Seeds are the runs of a few words that winnowing picks (Schleimer, Wilkerson and Aiken, 2003). Each
 is joined to its first occurrence in the corpus and to no other, so a passage in n documents gives
 n - 1 matches and not all pairs. The matches of two documents are chained, and only the words around
-a chain are fetched and aligned.
+a chain are fetched and aligned. Edits may leave a passage just one seed, so that is a chain too.
 
 A seed's first occurrence may lie in a text that lacks the rest of the passage. So around the seeds
 that this leaves unexplained, a second pass takes every run of a whole passage's length as a seed.
@@ -44,8 +44,8 @@ class PassageRule:
 
     min_words: int = 50
     edit_rate: float = 0.2
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 5
+    window: int = 4
     max_gap: int = 48
 
     def __post_init__(self):
@@ -68,14 +68,15 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     ignored.
     """
     texts = texts_of(one_row_per_id(docs))
-    shared = stage(_in_long_runs(_with_source(stage(_winnow(texts, rule))), rule))
+    shared = stage(_with_source(stage(_winnow(texts, rule))))
     anchors = shared.where("doc_id != source_doc_id")
     involved = shared.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id")
     words = stage(_words(sieve(texts, involved, ["doc_id"])))
     found = _verified(_chains(anchors, rule.seed_words, rule.max_gap), words, rule)
 
-    unexplained = stage(_uncovered(anchors, found, rule.seed_words))
-    whole = _with_source(stage(_whole_runs(unexplained, shared, words, rule)))
+    dense = stage(_in_long_runs(shared, rule))
+    unexplained = stage(_uncovered(dense.where("doc_id != source_doc_id"), found, rule.seed_words))
+    whole = _with_source(stage(_whole_runs(unexplained, dense, words, rule)))
     wanted = whole.where("is_wanted AND doc_id != source_doc_id")
     # These matches are passages as they stand, so none is chained to another.
     further = _verified(_chains(wanted, rule.min_words, max_gap=-1), words, rule)
@@ -145,14 +146,14 @@ def _with_source(seeds: DataFrame) -> DataFrame:
 
 
 def _in_long_runs(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Drop shared seeds that stand too much alone to be part of a passage, as set phrases do."""
+    """The shared seeds that may be part of an exact repeat, which has one in every window."""
     in_order = "OVER (PARTITION BY doc_id ORDER BY position)"
     in_run = "OVER (PARTITION BY doc_id, run)"
     step = f"position - coalesce(lag(position) {in_order}, position)"
     # The seeds of an exact repeat begin and end less than a window from its ends.
-    least_span = min(rule.window, rule.min_words - rule.seed_words - 2 * (rule.window - 1))
+    least_span = rule.min_words - rule.seed_words - 2 * (rule.window - 1)
     return (
-        shared.selectExpr("*", f"int({step} > {rule.max_gap + rule.seed_words}) AS is_break")
+        shared.selectExpr("*", f"int({step} > {rule.window}) AS is_break")
         .selectExpr("*", f"sum(is_break) {in_order} AS run")
         .selectExpr("*", f"max(position) {in_run} - min(position) {in_run} AS span")
         .where(f"span >= {least_span}")
@@ -236,7 +237,7 @@ def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFra
         found = []
         for matches, *excerpts in zip(_tuples(chain), own, source):
             texts = (memoryview(excerpt.values.to_numpy()) for excerpt in excerpts)
-            passages = align(matches, *texts, rule.edit_rate)
+            passages = align(matches, *texts, rule.edit_rate, rule.min_words)
             found.append([p for p in passages if p.end - p.start >= rule.min_words])
         return pa.array(found, pa.list_(_int_struct(Passage._fields)))
 

@@ -90,6 +90,20 @@ def test_a_template_does_not_hide_an_edited_copy_of_what_fills_it(spark):
     assert sorted(tuples(repeated_passages(frame(spark, rows)))) == expected
 
 
+def test_passages_with_few_or_short_unedited_runs_are_found(spark):
+    prose, texts = Prose(8), []
+    every_tenth, one_run = (100, range(9, 100, 10)), (53, [4, 9, 14, 19, 28, 33, 38, 43, 48])
+    crowded_ends = 50, [2, 3, 4, 45, 46, 47]
+    for length, places in [every_tenth, one_run, crowded_ends] * 10:
+        passage = prose.words(length)
+        edited = ["swapped" if at in places else word for at, word in enumerate(passage)]
+        texts += [[*prose.words(20), *own, *prose.words(20)] for own in (passage, edited)]
+    rows = list(enumerate(map(" ".join, texts)))
+    passages = tuples(repeated_passages(frame(spark, rows)))
+    assert sorted((row[0], row[3]) for row in passages) == [(n + 1, n) for n in range(0, 60, 2)]
+    assert_sound_and_complete(passages, rows)
+
+
 def test_the_sample_corpus(spark):
     passages = tuples(shared_passages(spark, sample_dir()))
     assert_sound_and_complete(passages, sample_rows("documents", "doc_id", "text"))
