@@ -7,6 +7,8 @@ line as long or slightly shorter (Li, Deng, Wang and Feng, *Pass-Join*, 2011).
 Where very many lines share a segment, as lines from a template do, they are not compared with each
 other. Two lines within t edits are still so once that segment is taken out, so what is left of them
 is cut and indexed again, until the groups are small. No pair is lost.
+
+Without a ceiling on the edits, that serves the short lines, and ``long_lines`` matches the others.
 """
 
 from functools import reduce
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import code_points, offsets, owners
 from groupmix.llm.corpus import map_slices, one_row_per_id, per_text, text_column, texts_of
+from groupmix.llm.long_lines import similar_long_lines
 from groupmix.llm.segment_index import EditBudget, lines_that_meet
 from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate
@@ -26,6 +29,9 @@ from groupmix.sources.staging import stage
 # A segment that more distinct lines than this share is cut further.
 GROUP_LINES = 1024
 
+# A line that is allowed more edits than this is long.
+_SHORT_EDITS = 2
+
 _PLACE = ["doc_id", "line_no"]
 _SKETCH_WORDS = ("a", "b", "c", "d")
 
@@ -71,6 +77,29 @@ def similar_lines(
     lines: DataFrame, budget: EditBudget = EditBudget(), group_lines: int = GROUP_LINES
 ) -> DataFrame:
     """Every two distinct ``(doc_id, line_no, text)`` that match, the earlier one as the source."""
+    pairs = _probed_pairs(lines, _listed(budget), group_lines)
+    return _with_long_pairs(pairs, lines, lines.selectExpr("length(text) AS length"), budget)
+
+
+def _listed(budget: EditBudget) -> EditBudget:
+    """The part of a budget that is searched by listing its probes."""
+    return EditBudget(budget.max_edits or _SHORT_EDITS, budget.chars_per_edit)
+
+
+def _with_long_pairs(
+    pairs: DataFrame, lines: DataFrame, lengths: DataFrame, budget: EditBudget
+) -> DataFrame:
+    """Add the pairs that are allowed more edits than the listed probes cover."""
+    if budget.max_edits:
+        return pairs
+    least = (_SHORT_EDITS + 1) * budget.chars_per_edit
+    long = lines.select(*_PLACE, "text").where(F.length("text") >= least)
+    more = similar_long_lines(long, lengths.where(f"length >= {least}"), budget.chars_per_edit)
+    return pairs.union(more).distinct()
+
+
+def _probed_pairs(lines: DataFrame, budget: EditBudget, group_lines: int) -> DataFrame:
+    """The matching pairs under a budget with a ceiling."""
     sketch = per_text(_sketches, ", ".join(f"{word} bigint" for word in _SKETCH_WORDS))
     sketched = stage(lines.select(*_PLACE, "text", sketch.alias("sketch")))
     entries, pairs = _uncut(sketched, budget), []
@@ -93,11 +122,20 @@ def _repeated_lines(texts: DataFrame, budget: EditBudget, group_lines: int) -> D
     """A row for each line of ``(doc_id, text)`` that an earlier one matches."""
     lines = texts.selectExpr("doc_id", "posexplode_outer(split(text, '\\n')) AS (line_no, text)")
     lines = lines.where(F.col("text").rlike(r"\S"))
-    places = stage(lines.selectExpr(*_PLACE, "xxhash64(text) AS low", "xxhash64(1, text) AS high"))
-    copies = stage(_copies(places))
-    candidates = lines_that_meet(texts, places.count(), budget).join(copies, _PLACE, "left_anti")
+    digests = "xxhash64(text) AS low", "xxhash64(1, text) AS high"
+    places = stage(lines.selectExpr(*_PLACE, *digests, "length(text) AS length"))
+    copies = stage(_copies(places.drop("length")))
+    firsts, lengths = (rows.join(copies, _PLACE, "left_anti") for rows in (lines, places))
+    if not budget.max_edits:
+        # Lines too long to match a short one are blanked, so that the others keep their numbers.
+        limit = (_SHORT_EDITS + 1) * budget.chars_per_edit + _SHORT_EDITS
+        short = f"transform(split(text, '\\n'), line -> IF(length(line) < {limit}, line, ''))"
+        texts = stage(texts.selectExpr("doc_id", f"array_join({short}, '\\n') AS text"))
+        places = places.where(f"length < {limit}")
+    met = lines_that_meet(texts, places.count(), _listed(budget)).join(copies, _PLACE, "left_anti")
+    pairs = _probed_pairs(_fetch(met, texts), _listed(budget), group_lines)
     nearest = aggregate(
-        similar_lines(_fetch(candidates, texts), budget, group_lines),
+        _with_long_pairs(pairs, firsts, lengths, budget),
         _PLACE,
         "min(struct(source_doc_id, source_line_no, edits)) AS source",
         "count(*) AS n_links",

@@ -31,16 +31,17 @@ _ENTRY = np.dtype(
 
 @dataclass(frozen=True)
 class EditBudget:
-    """Two lines match within one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``.
+    """Two lines match within one edit per ``chars_per_edit`` of the shorter.
 
     An edit inserts, deletes or replaces a character. Lines too short for one match only if equal.
+    ``max_edits`` sets a ceiling, which only a budget whose probes are listed needs.
     """
 
-    max_edits: int = 2
+    max_edits: int | None = None
     chars_per_edit: int = 16
 
     def __post_init__(self):
-        if not 1 <= self.max_edits <= 30 or self.chars_per_edit < 2:
+        if self.max_edits not in (None, *range(1, 31)) or self.chars_per_edit < 2:
             raise ValueError(f"{self} is out of range")
 
     def sql(self, length: str) -> str:

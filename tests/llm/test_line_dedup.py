@@ -20,11 +20,12 @@ def brute_force(rows: list[tuple], budget: EditBudget) -> dict[int, tuple[str, l
     # DuckDB counts the edits of bytes, so each character is given a byte of its own.
     alphabet = {letter: chr(n + 1) for n, letter in enumerate({*"".join(first)})}
     spelled = ["".join(map(alphabet.get, line)) for line in first]
+    ceiling = budget.max_edits or max(map(len, spelled))
     pairs = connect().execute(
         f"""WITH lines AS (SELECT unnest($1) AS line, unnest(range(len($1))) AS n)
         SELECT a.n, b.n, levenshtein(a.line, b.line) AS edits FROM lines a, lines b
         WHERE b.n < a.n AND edits <= least(
-            {budget.max_edits}, least(len(a.line), len(b.line)) // {budget.chars_per_edit})""",
+            {ceiling}, least(len(a.line), len(b.line)) // {budget.chars_per_edit})""",
         [spelled],
     )
     places, links = list(first.values()), {}
@@ -71,6 +72,27 @@ def test_removed_lines_agree_with_all_pairs(spark, budget, group_lines):
     assert found == brute_force(rows, budget)
 
 
+def test_the_budget_grows_with_the_line(spark, monkeypatch):
+    monkeypatch.setattr("groupmix.llm.long_lines.BLOCK_CHARS", 2000)
+    prose, lines = Prose(3), []
+    for length in (46, 47, 48, 49, 64, 160, 290, 700):
+        for base in (prose.text(length)[:length], "".join(prose.choices("aé", k=length))):
+            allowed = length // 16
+            lines += [base, "x" * allowed + base, base + "x" * (allowed + 1), base[allowed:]]
+            counts = [prose.randrange(2 * allowed) for _ in range(8)]
+            lines += ["".join(prose.edited(base, n, "ab🙂")) for n in counts]
+    prose.shuffle(lines)
+    rows = [(n, "\n".join(lines[n::30])) for n in range(30)]
+
+    cleaned = dedup_lines(frame(spark, rows))
+    found = {
+        doc_id: (text, [tuple(entry.values()) for entry in removed])
+        for doc_id, text, removed in tuples(cleaned.select("doc_id", "text", "removed"))
+    }
+    assert max(entry[3] for _, removed in found.values() for entry in removed) >= 700 // 16
+    assert found == brute_force(rows, EditBudget())
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = frame(spark, [*odd_rows(), (1, "again\n\nagain\nAgain\n\nagain\n")])
     cleaned = dedup_lines(docs)

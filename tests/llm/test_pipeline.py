@@ -36,6 +36,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         303: texts[1],
         304: f"{texts[2]} and three more",
         305: f"{prose.text(40)} {item.upper().replace('SS', 'ß')} {prose.text(40)}",
+        306: texts[3][:200] + texts[3][200:].replace(" ", "\n", 1) + " and three more",
     }
     rows = [*texts.items(), *odd_rows()]
     docs = frame(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -45,7 +46,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
 
     expected, types = documents(rows), docs.dtypes
-    dropped = [set(range(0, 200, 4)), {303, 9003}, {304}, {305}]
+    dropped = [set(range(0, 200, 4)), {303, 304, 9003}, {306}, {305}]
     for (_, apply), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = stage(apply(spark, docs, str(tmp_path)))
         expected = {doc_id: text for doc_id, text in expected.items() if doc_id not in gone}
