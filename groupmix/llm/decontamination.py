@@ -1,10 +1,12 @@
 """Finding benchmark passages in documents, also where they were reformatted or lightly edited.
 
-Benchmark items are cut into overlapping windows of characters. A window of m characters that occurs
+Items are searched whole, and by their windows at every offset. A window of m characters that occurs
 with at most k edits leaves m + 1 - q(k + 1) of its q-grams whole, on k + 1 neighbouring diagonals
 (Jokinen and Ukkonen, 1991; Rasmussen, Stoye and Myers, *Efficient q-gram filters for finding all
 epsilon-matches over a given length*, 2006). Only bands with that many hits are aligned, and no
 occurrence is missed. Documents are scanned where they lie and never shuffled.
+
+Neighbouring windows share most of their q-grams, so they are indexed together, as one piece.
 """
 
 from collections.abc import Iterator
@@ -16,19 +18,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import code_points, offsets, owners, ranges
-from groupmix.llm.corpus import map_slices, task_slices, text_column, texts_of
+from groupmix.llm.corpus import SLICE_BYTES, map_slices, task_slices, text_column, texts_of
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.staging import stage
 
-# About the most windows that are broadcast at once. More take further passes over the documents.
+# About the most pieces that are broadcast at once. More take further passes over the documents.
 BLOCK_WINDOWS = 50_000
 
 _Q = 8
 _HITS_AT_ONCE = 1 << 19
-_BANDS_AT_ONCE = 1 << 14
+_BANDS_AT_ONCE = 1 << 12
+_LETTERS_AT_ONCE = 1 << 20
 
 # A hit is one integer: the window's number, then the diagonal, raised so that it is not negative.
 _DIAGONAL_BITS = 33
@@ -37,10 +41,10 @@ _DIAGONAL_BIAS = 1 << 31
 
 @dataclass(frozen=True)
 class MatchRule:
-    """What counts as a leak: a window of an item, with at most ``error_rate`` edits a character.
+    """What counts as a leak: an item or a window of it, within ``error_rate`` edits a character.
 
     Texts are compared in lower case, with every run of other characters than letters and digits as
-    one space. Windows overlap by half, so any shared stretch of one and a half windows holds one.
+    one space. Any ``window`` characters in a row of an item are a window.
     A shorter item is one window, unless it has under ``min_chars`` and so could occur by chance.
     """
 
@@ -51,8 +55,11 @@ class MatchRule:
     def __post_init__(self):
         if not _Q <= self.min_chars <= self.window:
             raise ValueError(f"min_chars must lie between {_Q} and the window")
-        lengths = np.arange(self.min_chars, self.window + 1)
-        if self.error_rate < 0 or (self.hits_needed(lengths) < 1).any():
+        if not 0 <= self.error_rate < 1 / _Q:
+            raise ValueError(f"The error rate must lie between 0 and 1/{_Q}")
+        # From this length on, a whole item always keeps a q-gram.
+        lengths = np.arange(self.min_chars, int(_Q / (1 - _Q * self.error_rate)) + 2)
+        if (self.hits_needed(lengths) < 1).any():
             raise ValueError(f"At this error rate a match need not share {_Q} characters in a row")
 
     def edits_allowed(self, lengths: np.ndarray) -> np.ndarray:
@@ -70,62 +77,72 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it has part of.
 
-    Columns: ``doc_id``; ``item_id``; ``coverage``, the share of the item's windows found; ``edits``
-    in the closest of them; and the characters from ``start`` up to ``end`` that span them all.
+    Columns: ``doc_id``; ``item_id``; ``coverage``, the share of the item's windows found, or 1 if
+    the whole item is; ``edits`` in the closest match; and the characters from ``start`` up to
+    ``end`` that span them all.
 
     Null and empty texts match nothing, and an empty table on either side gives no rows. Rows that
     share an id, null included, are reported together. Other columns are ignored.
     """
-    windows = stage(_windows(benchmark, rule))
-    n_blocks = windows.count() // block_windows + 1
+    pieces = stage(_pieces(benchmark, rule))
+    n_blocks = pieces.count() // block_windows + 1
     found = []
     for number in range(n_blocks):
-        block = windows.select("window").where(f"pmod(xxhash64(window), {n_blocks}) = {number}")
-        found.append(stage(_scan(texts_of(docs), block.distinct().toArrow()["window"], rule)))
+        block = pieces.where(f"pmod(xxhash64(piece), {n_blocks}) = {number}")
+        block = block.select("piece", "width").distinct().toArrow()
+        found.append(stage(_scan(texts_of(docs), block, rule)))
     spans = ["min(edits) AS edits", "min(start) AS start", "max(end) AS end"]
     per_window = aggregate(reduce(DataFrame.union, found), ["doc_id", "window"], *spans)
-    per_item = lookup(per_window, windows, ["window"])
-    coverage = "count(*) / max(n_windows) AS coverage"
+    per_item = lookup(per_window, _windows(pieces), ["window"])
+    coverage = "IF(bool_or(is_whole), 1D, try_divide(count(*), max(n_windows))) AS coverage"
     return aggregate(per_item, ["doc_id", "item_id"], coverage, *spans)
 
 
-def _windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The distinct ``(item_id, window)``, with the item's ``n_windows``."""
+def _pieces(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """``(item_id, piece, width, is_whole)``. Any ``width`` characters in a row are searched for."""
+    kinds = {"item_id": "int64", "piece": "string", "width": "int32", "is_whole": "bool"}
 
     def cut(part: pa.RecordBatch) -> dict:
         codes, _, _ = _normalise(part["text"], fence=1)
         items = [text.rstrip() for text in codes.tobytes().decode("utf-32-le").split("\0")]
-        rows, windows = [], []
-        for row, text in enumerate(items):
+        rows, step = [], rule.window // 2
+        for item_id, text in zip(part["item_id"].to_pylist(), items):
             if len(text) >= rule.min_chars:
-                last = max(len(text) - rule.window, 0)
-                for start in [*range(0, last, rule.window // 2), last]:
-                    rows.append(row)
-                    windows.append(text[start : start + rule.window])
-        item_ids = part["item_id"].take(pa.array(rows, pa.int64()))
-        return {"item_id": item_ids, "window": pa.array(windows, pa.string())}
+                rows.append((item_id, text, len(text), True))
+            if len(text) > rule.window:
+                for start in range(0, len(text) - rule.window + 1, step):
+                    piece = text[start : start + rule.window + step - 1]
+                    rows.append((item_id, piece, rule.window, False))
+        return dict(zip(kinds, pa.array(rows, pa.struct(kinds)).flatten()))
 
     items = benchmark.select(benchmark["item_id"].cast("bigint"), text_column().alias("text"))
-    windows = map_slices(items, cut, "item_id bigint, window string").distinct()
-    return windows.selectExpr("*", "count(*) OVER (PARTITION BY item_id) AS n_windows")
+    return map_slices(items, cut, "item_id bigint, piece string, width int, is_whole boolean")
+
 
+def _windows(pieces: DataFrame) -> DataFrame:
+    """The distinct ``(item_id, window)``, the whole item among them, with its ``n_windows``."""
+    placed = pieces.selectExpr("*", "explode(sequence(1, length(piece) - width + 1)) AS start")
+    cut = placed.withColumn("window", F.expr("substring(piece, start, width)"))
+    windows = aggregate(cut, ["item_id", "window"], "bool_or(is_whole) AS is_whole")
+    return windows.selectExpr("*", "count_if(!is_whole) OVER (PARTITION BY item_id) AS n_windows")
 
-def _scan(texts: DataFrame, windows: pa.ChunkedArray, rule: MatchRule) -> DataFrame:
-    """Every occurrence of one of ``windows`` in ``texts``."""
-    shipped = texts.sparkSession.sparkContext.broadcast(windows.combine_chunks())
+
+def _scan(texts: DataFrame, pieces: pa.Table, rule: MatchRule) -> DataFrame:
+    """Every occurrence in ``texts`` of a window of one of ``pieces``."""
+    shipped = texts.sparkSession.sparkContext.broadcast(pieces.combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _WindowIndex(shipped.value, rule)
         # No alignment can cross a fence of more characters than it may edit.
         fence = index.band + _Q
-        for part in task_slices(batches):
+        for part in task_slices(batches, max_rows=SLICE_BYTES // fence + 1):
             codes, origins, bounds = _normalise(part["text"], fence)
-            for window, diagonal in index.promising_bands(codes):
-                window, edits, start, end = index.align(codes, window, diagonal)
+            for piece, diagonal in index.promising_bands(codes):
+                window, edits, start, end = index.matches(codes, piece, diagonal)
                 row = np.searchsorted(bounds, origins[(start + end) // 2], "right") - 1
                 span = origins.take([start, end - 1], mode="clip") + [[0], [1]]
                 span = np.clip(span, bounds[row], bounds[row + 1] - fence) - bounds[row]
-                columns = [part["doc_id"].take(row), shipped.value.take(window), edits, *span]
+                columns = [part["doc_id"].take(row), window, edits, *span]
                 yield pa.record_batch(columns, names=["doc_id", "window", "edits", "start", "end"])
 
     schema = "doc_id bigint, window string, edits int, start bigint, end bigint"
@@ -149,25 +166,25 @@ def _normalise(texts: pa.Array, fence: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 class _WindowIndex:
-    """Where each q-gram stands in a block of windows. Grams that hash alike only add hits."""
+    """Where each q-gram stands in a block of pieces. Grams that hash alike only add hits."""
 
-    def __init__(self, windows: pa.Array, rule: MatchRule):
-        codes, self.lengths = code_points(windows)
-        self.allowed, self.needed = rule.edits_allowed(self.lengths), rule.hits_needed(self.lengths)
+    def __init__(self, pieces: pa.Table, rule: MatchRule):
+        self.letters, self.lengths = code_points(pieces["piece"])
+        self.text, self.firsts = "".join(pieces["piece"].to_pylist()), offsets(self.lengths)[:-1]
+        self.widths = pieces["width"].to_numpy().astype(np.int64)
+        self.allowed, self.needed = rule.edits_allowed(self.widths), rule.hits_needed(self.widths)
         self.band = int(self.allowed.max(initial=0))
-        self.letters = np.zeros((len(windows), rule.window), np.uint32)
-        self.letters[owners(self.lengths), ranges(0, self.lengths)] = codes
 
         n_grams = self.lengths - _Q + 1
         self.slot_bits = min(int(n_grams.sum()).bit_length() + 4, 23)
-        slots = self._slots(codes)[ranges(offsets(self.lengths)[:-1], n_grams)]
+        slots = self._slots(self.letters)[ranges(self.firsts, n_grams)]
         places = (owners(n_grams) << _DIAGONAL_BITS) + _DIAGONAL_BIAS - ranges(0, n_grams)
         self.postings = places[np.argsort(slots)]
         self.starts = offsets(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.is_used = np.diff(self.starts) > 0
 
     def promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The windows and lowest diagonals of the bands with enough hits, some at a time."""
+        """The pieces and lowest diagonals of the bands with enough hits, some at a time."""
         slots = self._slots(codes)
         at = np.flatnonzero(self.is_used[slots])
         first = self.starts[slots[at]]
@@ -176,42 +193,70 @@ class _WindowIndex:
         cuts = np.searchsorted(before, np.arange(0, before[-1], _HITS_AT_ONCE))
         for low, high in pairwise(np.unique([*cuts, len(at)])):
             # Take in a little more, so that a match across the cut is whole on this side.
-            high = np.searchsorted(at, at[high - 1] + self.letters.shape[1] + self.band)
+            high = np.searchsorted(at, at[high - 1] + self.widths.max() + self.band)
             counts = n_hits[low:high]
             hits = self.postings[ranges(first[low:high], counts)] + np.repeat(at[low:high], counts)
-            windows, raised = np.divmod(self._dense(np.sort(hits)), 1 << _DIAGONAL_BITS)
-            for start in range(0, len(windows), _BANDS_AT_ONCE):
+            pieces, raised = np.divmod(self._dense(np.sort(hits)), 1 << _DIAGONAL_BITS)
+            for start in range(0, len(pieces), _BANDS_AT_ONCE):
                 some = slice(start, start + _BANDS_AT_ONCE)
-                yield windows[some], raised[some] - _DIAGONAL_BIAS
-
-    def align(self, codes: np.ndarray, window: np.ndarray, lowest: np.ndarray) -> list[np.ndarray]:
-        """The window, edits, start and end of the best alignment in each band that has a match."""
+                yield pieces[some], raised[some] - _DIAGONAL_BIAS
+
+    def matches(self, codes: np.ndarray, piece: np.ndarray, lowest: np.ndarray) -> tuple:
+        """The text, edits, start and end of each window's best alignment in a band, if a match."""
+        # All windows of a piece hold its middle, so none can match where that does not.
+        last, allowed = self.lengths[piece] - self.widths[piece], self.allowed[piece]
+        middles = self.firsts[piece] + last, self.widths[piece] - last, lowest + last, allowed
+        n_windows, several = last + 1, last > 0
+        edits, _, _ = self._aligned(codes, np.stack(middles)[:, several])
+        n_windows[several] *= edits <= allowed[several]
+
+        band, shift = owners(n_windows), ranges(0, n_windows)
+        first, width = self.firsts[piece[band]] + shift, self.widths[piece[band]]
+        found = self._aligned(codes, np.stack([first, width, lowest[band] + shift, allowed[band]]))
+        is_match = found[0] <= allowed[band]
+        edits, start, end = found[:, is_match]
+        windows = [self.text[at : at + n] for at, n in zip(first[is_match], width[is_match])]
+        return pa.array(windows, pa.string()), edits.astype(np.int32), start, end
+
+    def _aligned(self, codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Edits, start and end for each column of first letter, length, diagonal and budget."""
+        found = np.zeros((3, wanted.shape[1]), np.int64)
+        for band in np.unique(wanted[3]).tolist():
+            alike = np.flatnonzero(wanted[3] == band)
+            step = _LETTERS_AT_ONCE // wanted[1, alike].max() + 1
+            for some in np.split(alike, range(step, len(alike), step)):
+                found[:, some] = self._align(codes, *wanted[:3, some], band)
+        return found
+
+    def _align(
+        self, codes: np.ndarray, first: np.ndarray, lengths: np.ndarray, low: np.ndarray, band: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # A cell holds its edits times the band's width, plus the lane that its path started in.
-        width = 2 * self.band + 1
-        lanes = np.arange(width, dtype=np.int32)
-        left = lowest - self.band
-        letters, lengths = self.letters[window].T, self.lengths[window]
+        width = 2 * band + 1
+        kind = np.int32 if width * (lengths.max() + width) < 1 << 31 else np.int64
+        lanes = np.arange(width, dtype=kind)
+        left = low - band
+        letters = self.letters.take(first + np.arange(lengths.max())[:, None], mode="clip")
         reach = left + np.arange(len(letters) + width)[:, None]
         text = np.where(reach < 0, 0, codes.take(reach, mode="clip"))
-        cells = np.repeat(lanes[:, None], len(window), axis=1)
+        cells = np.repeat(lanes[:, None], len(first), axis=1)
         ramp = width * lanes[:, None]
         for row, letter in enumerate(letters):
-            below = cells + np.int32(width) * (text[row : row + width] != letter)
+            below = cells + kind(width) * (text[row : row + width] != letter)
             below[:-1] = np.minimum(below[:-1], cells[1:] + width)
             cells = np.where(row < lengths, np.minimum.accumulate(below - ramp) + ramp, cells)
         edits, first_lane = np.divmod(cells.min(axis=0), width)
-        found = window, edits, left + first_lane, left + lengths + cells.argmin(axis=0)
-        return [column[edits <= self.allowed[window]] for column in found]
+        return edits, left + first_lane, left + lengths + cells.argmin(axis=0)
 
     def _dense(self, hits: np.ndarray) -> np.ndarray:
-        """The sorted hits that begin a band which meets its window's bound."""
+        """The sorted hits that begin a band which meets its piece's bound."""
         fewest = int(self.needed.min())
         ahead = hits[fewest - 1 :]
         first = np.flatnonzero(ahead - hits[: len(ahead)] <= self.band)
-        window = hits[first] >> _DIAGONAL_BITS
-        last = first + self.needed[window] - 1
+        piece = hits[first] >> _DIAGONAL_BITS
+        last = first + self.needed[piece] - 1
         spread = hits.take(last, mode="clip") - hits[first]
-        return np.unique(hits[first[(last < len(hits)) & (spread <= self.allowed[window])]])
+        return np.unique(hits[first[(last < len(hits)) & (spread <= self.allowed[piece])]])
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - _Q + 1, 0), np.uint32)

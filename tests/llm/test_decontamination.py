@@ -32,16 +32,28 @@ def test_the_filter_loses_no_window_within_the_edit_budget(spark, monkeypatch):
     expected = []
     for item_id, item in enumerate(map(plain, items)):
         last = max(len(item) - 64, 0)
-        windows = {item[at : at + 64] for at in [*range(0, last, 32), last] if len(item) >= 32}
+        windows = {item[at : at + 64] for at in range(last + 1) if len(item) >= 32}
         for doc_id, text in enumerate(texts):
-            edits = {w: edit_distance(w, plain(text) + " ", anywhere=True) for w in windows}
-            if close := [n for window, n in edits.items() if n <= len(window) // 10]:
-                expected.append((doc_id, item_id, len(close) / len(windows), min(close)))
+            sought = windows and windows | {item}
+            edits = {w: edit_distance(w, plain(text) + " ", anywhere=True) for w in sought}
+            if close := {window: n for window, n in edits.items() if n <= len(window) // 10}:
+                coverage = 1.0 if item in close else len(close) / len(windows)
+                expected.append((doc_id, item_id, coverage, min(close.values())))
     assert 20 < len(expected) < len(texts)
     docs, benchmark = frame(spark, [*enumerate(texts)]), items_of(spark, [*enumerate(items)])
     assert_same_rows(find_leaks(docs, benchmark, block_windows=8).drop("start", "end"), expected)
 
 
+def test_an_excerpt_at_any_offset_and_an_item_edited_in_the_middle_are_found(spark):
+    prose = Prose(16)
+    long, short = ("".join(prose.words(n))[:n] for n in (150, 80))
+    texts = [long[at : at + 64] for at in range(87)] + [f"{short[:36]}00000000{short[44:]}"]
+    benchmark = items_of(spark, [(1, long), (2, short)])
+    found = find_leaks(frame(spark, [*enumerate(texts)]), benchmark)
+    expected = [(doc_id, 1, 0) for doc_id in range(87)] + [(87, 2, 8)]
+    assert_same_rows(found.select("doc_id", "item_id", "edits"), expected)
+
+
 def test_reformatted_items_are_placed_and_odd_rows_are_clean(spark):
     item = "Which of the seven brass keys opens the lighthouse cellar, and who keeps it in winter?"
     shouted = " | ".join(item.upper().rstrip("?").split())
