@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groupmix.functions.sql import once
 from groupmix.llm.arrays import code_points, offsets, owners
 from groupmix.llm.corpus import map_slices, one_row_per_id, per_text, text_column, texts_of
-from groupmix.llm.long_lines import similar_long_lines
+from groupmix.llm.long_lines import long_line_links, similar_long_lines
 from groupmix.llm.segment_index import EditBudget, lines_that_meet
 from groupmix.operators.joins import lookup, sieve
 from groupmix.operators.keyed import aggregate
@@ -77,8 +78,11 @@ def similar_lines(
     lines: DataFrame, budget: EditBudget = EditBudget(), group_lines: int = GROUP_LINES
 ) -> DataFrame:
     """Every two distinct ``(doc_id, line_no, text)`` that match, the earlier one as the source."""
-    pairs = _probed_pairs(lines, _listed(budget), group_lines)
-    return _with_long_pairs(pairs, lines, lines.selectExpr("length(text) AS length"), budget)
+    pairs = _probed_pairs(lines, budget, group_lines)
+    if budget.max_edits:
+        return pairs
+    long = _long(lines.selectExpr(*_PLACE, "length(text) AS length", "text"), budget)
+    return pairs.union(similar_long_lines(long, budget.chars_per_edit))
 
 
 def _listed(budget: EditBudget) -> EditBudget:
@@ -86,25 +90,24 @@ def _listed(budget: EditBudget) -> EditBudget:
     return EditBudget(budget.max_edits or _SHORT_EDITS, budget.chars_per_edit)
 
 
-def _with_long_pairs(
-    pairs: DataFrame, lines: DataFrame, lengths: DataFrame, budget: EditBudget
-) -> DataFrame:
-    """Add the pairs that are allowed more edits than the listed probes cover."""
-    if budget.max_edits:
-        return pairs
-    least = (_SHORT_EDITS + 1) * budget.chars_per_edit
-    long = lines.select(*_PLACE, "text").where(F.length("text") >= least)
-    more = similar_long_lines(long, lengths.where(f"length >= {least}"), budget.chars_per_edit)
-    return pairs.union(more).distinct()
+def _least_long(budget: EditBudget) -> int:
+    """The length from which a line is allowed more edits than the listed probes cover."""
+    return (_SHORT_EDITS + 1) * budget.chars_per_edit
+
+
+def _long(rows: DataFrame, budget: EditBudget) -> DataFrame:
+    return rows.where(F.col("length") >= _least_long(budget))
 
 
 def _probed_pairs(lines: DataFrame, budget: EditBudget, group_lines: int) -> DataFrame:
-    """The matching pairs under a budget with a ceiling."""
+    """The matching pairs; for a budget without a ceiling, but for those of two long lines."""
     sketch = per_text(_sketches, ", ".join(f"{word} bigint" for word in _SKETCH_WORDS))
     sketched = stage(lines.select(*_PLACE, "text", sketch.alias("sketch")))
-    entries, pairs = _uncut(sketched, budget), []
+    entries, pairs = _uncut(sketched, _listed(budget)), []
+    if not budget.max_edits:
+        entries = entries.where(f"length(text) - surplus < {_least_long(budget)}")
     while True:
-        entries = _cut(entries, budget)
+        entries = _cut(entries, _listed(budget))
         sizes = aggregate(entries, ["key"], "count(*) AS size", "bool_or(is_indexed) AS is_live")
         sizes = stage(sizes.where("is_live AND size > 1"))
         is_crowded = F.expr(f"size > {group_lines} AND length(rest) - surplus > allowed")
@@ -121,27 +124,30 @@ def _probed_pairs(lines: DataFrame, budget: EditBudget, group_lines: int) -> Dat
 def _repeated_lines(texts: DataFrame, budget: EditBudget, group_lines: int) -> DataFrame:
     """A row for each line of ``(doc_id, text)`` that an earlier one matches."""
     lines = texts.selectExpr("doc_id", "posexplode_outer(split(text, '\\n')) AS (line_no, text)")
-    lines = lines.where(F.col("text").rlike(r"\S"))
+    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("length", once(F.length("text")))
     digests = "xxhash64(text) AS low", "xxhash64(1, text) AS high"
-    places = stage(lines.selectExpr(*_PLACE, *digests, "length(text) AS length"))
-    copies = stage(_copies(places.drop("length")))
-    firsts, lengths = (rows.join(copies, _PLACE, "left_anti") for rows in (lines, places))
+    places = short_places = stage(lines.selectExpr(*_PLACE, *digests, "length"))
+    copies = stage(_copies(places))
     if not budget.max_edits:
         # Lines too long to match a short one are blanked, so that the others keep their numbers.
-        limit = (_SHORT_EDITS + 1) * budget.chars_per_edit + _SHORT_EDITS
+        limit = _least_long(budget) + _SHORT_EDITS
         short = f"transform(split(text, '\\n'), line -> IF(length(line) < {limit}, line, ''))"
         texts = stage(texts.selectExpr("doc_id", f"array_join({short}, '\\n') AS text"))
-        places = places.where(f"length < {limit}")
-    met = lines_that_meet(texts, places.count(), _listed(budget)).join(copies, _PLACE, "left_anti")
-    pairs = _probed_pairs(_fetch(met, texts), _listed(budget), group_lines)
+        short_places = places.where(f"length < {limit}")
+    met = lines_that_meet(texts, short_places.count(), _listed(budget))
+    pairs = _probed_pairs(_fetch(met.join(copies, _PLACE, "left_anti"), texts), budget, group_lines)
+    links = pairs.selectExpr("*", "1L AS n_links")
+    if not budget.max_edits:
+        long = (_long(rows, budget) for rows in (lines, places, copies.select(*_PLACE, "length")))
+        links = links.union(long_line_links(*long, budget.chars_per_edit))
     nearest = aggregate(
-        _with_long_pairs(pairs, firsts, lengths, budget),
+        links,
         _PLACE,
         "min(struct(source_doc_id, source_line_no, edits)) AS source",
-        "count(*) AS n_links",
+        "sum(n_links) AS n_links",
     )
     near = nearest.select(*_PLACE, "source.*", "n_links")
-    return near.unionByName(copies.selectExpr("*", "0 AS edits", "0L AS n_links"))
+    return near.unionByName(copies.selectExpr("* EXCEPT (length)", "0 AS edits", "0L AS n_links"))
 
 
 def _copies(places: DataFrame) -> DataFrame:
@@ -149,10 +155,11 @@ def _copies(places: DataFrame) -> DataFrame:
     digest = ["low", "high"]
     firsts = aggregate(places, digest, "min(struct(doc_id, line_no)) AS first", "count(*) AS n")
     firsts = stage(firsts.where("n > 1"))
+    source = "first.doc_id AS source_doc_id", "first.line_no AS source_line_no"
     return (
         lookup(sieve(places, firsts, digest), firsts, digest)
         .where("struct(doc_id, line_no) != first")
-        .selectExpr(*_PLACE, "first.doc_id AS source_doc_id", "first.line_no AS source_line_no")
+        .selectExpr(*_PLACE, "length", *source)
     )
 
 

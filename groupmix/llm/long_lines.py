@@ -1,32 +1,49 @@
 """Matching lines whose edit budget grows with their length, however long they are.
 
 Listing the substrings that could be another line's segment costs the cube of the budget. Here lines
-are dealt into bands of length instead, so that a line can match only in its own band and the next.
-A task indexes the segments of one block of a band, and looks up every substring of the lines that
-stream past it. No pair is lost. A band of several blocks is read once for each of them.
+are dealt by length into blocks instead, each line shuffled and staged once. A task indexes the
+segments of one block, and looks up every substring of the staged lines that are as long or slightly
+longer. No pair is lost. A line is read once for each block that may hold a match for it.
 """
 
-from collections.abc import Iterator
-from itertools import count, groupby, pairwise
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from groupmix.llm.arrays import code_points, offsets, owners, ranges
 from groupmix.llm.corpus import task_slices
 from groupmix.operators.keyed import aggregate
-from groupmix.sources.staging import stage
+from groupmix.sources.files import open_in_task
+from groupmix.sources.folders import make_folder, scratch_folder
 
 # About the most characters that a task indexes at once.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 25
+
+# The longest line of a block is at most about so many times as long as its shortest.
+_BLOCK_SPAN = 1.25
 
 _AT_ONCE = 1 << 17
-_SKETCH_GRAM = 4
+_WIDEST_STEP = 1 << 12
+
+_PAIR = {
+    "doc_id": "bigint",
+    "line_no": "int",
+    "source_doc_id": "bigint",
+    "source_line_no": "int",
+    "edits": "int",
+}
+
+# Matrices with a row for each field of ``_PAIR`` and a column for each pair.
+_Pairs = Iterator[np.ndarray]
 
 
 class Texts(NamedTuple):
@@ -40,123 +57,230 @@ class Texts(NamedTuple):
         return Texts(self.codes, self.starts[rows], self.lengths[rows])
 
 
-def similar_long_lines(lines: DataFrame, lengths: DataFrame, chars_per_edit: int) -> DataFrame:
-    """Every two distinct ``(doc_id, line_no, text)`` within one edit per ``chars_per_edit``.
+class _Band(NamedTuple):
+    """The lines of some neighbouring grades of length, and the blocks that they are dealt to."""
+
+    grades: list[int]
+    shortest: int
+    longest: int
+    blocks: range
+
+
+def similar_long_lines(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Every two distinct ``(doc_id, line_no, length, text)`` within an edit per ``chars_per_edit``.
+
+    The shorter line sets the budget, and the earlier is the source.
+    """
+    return _matched(lines, lines, chars_per_edit, iter, _PAIR)
+
+
+def long_line_links(
+    lines: DataFrame, lengths: DataFrame, copies: DataFrame, chars_per_edit: int
+) -> DataFrame:
+    """Like :func:`similar_long_lines`, but each block gives only a line's first pair, ``n_links``.
 
-    The shorter line sets the budget, and the earlier is the source. ``lengths`` has the ``length``
-    of every line, which spares a pass over the texts.
+    ``n_links`` counts the line's pairs in that block, so lines that all match each other do not
+    give their square in rows. ``lengths`` has the ``length`` of every line, which spares a pass
+    over the texts. The lines at the ``(doc_id, line_no, length)`` of ``copies`` take no part.
     """
+    marked = lines.unionByName(copies, allowMissingColumns=True)
+    return _matched(marked, lengths, chars_per_edit, _first_links, _PAIR | {"n_links": "bigint"})
 
-    def band(length: str) -> str:
-        return f"int(log({1 + 1 / chars_per_edit}D, {length}))"
+
+def _matched(
+    lines: DataFrame,
+    lengths: DataFrame,
+    chars_per_edit: int,
+    report: Callable[[_Pairs], _Pairs],
+    fields: dict[str, str],
+) -> DataFrame:
+    """What ``report`` makes of each block's pairs. A row without text cancels its place's line."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(_by_role(batches), key=lambda entry: entry[0] >> 1):
-            block = None
-            for role, entries in groupby(parts, key=itemgetter(0)):
-                probes = map(itemgetter(1), entries)
-                if role % 2 == 0:
-                    probes = list(probes)
-                    block = _Block(probes, chars_per_edit)
-                for part in probes if block else ():
-                    yield from block.matches(part)
-
-    n_blocks = f"ceil(sum(length) / {BLOCK_CHARS}) AS n_blocks"
-    bands = stage(aggregate(lengths.withColumn("band", F.expr(band("length"))), ["band"], n_blocks))
-    shortest = f"bigint(length) * {chars_per_edit} DIV {chars_per_edit + 1}"
-    is_home = f"band = {band('length')} AND block = pmod(xxhash64(doc_id, line_no), n_blocks)"
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            for found in report(_block_pairs(folder, bands, number, chars_per_edit)):
+                kinds = (np.int32 if kind == "int" else np.int64 for kind in fields.values())
+                yield pa.record_batch(dict(zip(fields, map(np.ascontiguousarray, found, kinds))))
+
+    spark = lines.sparkSession
+    schema = ", ".join(map(" ".join, fields.items()))
+    # Grades rise with the logarithm of the length, so there are a few thousand at most.
+    grade = "int(256 * ln(length)) AS grade"
+    extent = "min(length) AS shortest", "max(length) AS longest", "sum(length) AS n_chars"
+    bands = _bands(aggregate(lengths.selectExpr("length", grade), ["grade"], *extent).collect())
+    if not bands:
+        return spark.createDataFrame([], schema).where("false")
+
+    n_blocks = bands[-1].blocks.stop
+    homes = [
+        {"grade": own, "first": band.blocks.start, "n": len(band.blocks)}
+        for band in bands
+        for own in band.grades
+    ]
+    block = "int(first + pmod(xxhash64(doc_id, line_no), n)) AS block"
     dealt = (
-        lines.withColumn("length", F.length("text"))
-        .selectExpr("*", f"explode(sequence({band(shortest)}, {band('length')})) AS band")
-        .join(F.broadcast(bands), "band")
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-        .selectExpr(*lines.columns, f"(bigint(band) << 32) + 2 * block + int(!({is_home})) AS role")
+        lines.selectExpr("*", grade)
+        .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(homes))), "grade", "left")
+        .selectExpr(block, "doc_id", "line_no", "length", "text")
+        .repartitionById(n_blocks, "block")
+        .selectExpr("*", "count(*) OVER (PARTITION BY block, doc_id, line_no) AS n_rows")
+        .where("n_rows = 1")
+        .drop("n_rows")
     )
-    n_tasks = bands.agg(F.sum(F.col("n_blocks") - 1)).first()[0] or 0
-    n_tasks += 4 * lines.sparkSession.sparkContext.defaultParallelism
-    ordered = dealt.repartition(n_tasks, F.expr("role >> 1")).sortWithinPartitions("role")
-    schema = "doc_id bigint, line_no int, source_doc_id bigint, source_line_no int, edits int"
-    return ordered.mapInArrow(match, schema)
-
-
-def _by_role(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Slices of one role: twice a block's number for its own lines, one more for its visitors."""
-    for part in task_slices(batches, max_bytes=_AT_ONCE):
-        roles, firsts = np.unique(part["role"].to_numpy(), return_index=True)
-        for role, (start, end) in zip(roles.tolist(), pairwise([*firsts, part.num_rows])):
-            yield role, part.slice(start, end - start)
+    folder = make_folder(spark, scratch_folder(spark))
+    dealt.write.parquet(folder, mode="append", partitionBy="block", compression="zstd")
+    return spark.range(n_blocks, numPartitions=n_blocks).mapInArrow(match, schema)
+
+
+def _bands(grades: list[Row]) -> list[_Band]:
+    """Gather neighbouring grades until they fill a block. A larger grade gets several blocks."""
+    groups: list[list[Row]] = []
+    for row in sorted(grades):
+        is_near = groups and row.longest <= _BLOCK_SPAN * groups[-1][0].shortest
+        if not is_near or sum(own.n_chars for own in [*groups[-1], row]) > BLOCK_CHARS:
+            groups.append([])
+        groups[-1].append(row)
+    sizes = [-(-sum(row.n_chars for row in group) // BLOCK_CHARS) for group in groups]
+    return [
+        _Band([row.grade for row in group], group[0].shortest, group[-1].longest, range(*blocks))
+        for group, blocks in zip(groups, pairwise(offsets(sizes).tolist()))
+    ]
+
+
+def _block_pairs(folder: str, bands: list[_Band], number: int, chars_per_edit: int) -> _Pairs:
+    """The pairs whose shorter line, or of equally long ones the earlier, is in one block."""
+    home = next(band for band in bands if number in band.blocks)
+    reach = home.longest + home.longest // chars_per_edit
+    near = (n for band in bands if home.shortest <= band.shortest <= reach for n in band.blocks)
+    if own := list(_read(folder, [number], reach)):
+        own = pa.concat_batches(own)
+        yield from _Block(own, chars_per_edit).matches(_read(folder, near, reach))
+
+
+def _read(folder: str, blocks: Iterable[int], longest: int) -> Iterator[pa.RecordBatch]:
+    """The staged lines of some blocks, up to a length."""
+    file_system, root = open_in_task(folder)
+    for number in blocks:
+        listed = file_system.get_file_info(fs.FileSelector(f"{root}/block={number}", True))
+        for path in (entry.path for entry in listed if entry.base_name.endswith(".parquet")):
+            with pq.ParquetFile(path, filesystem=file_system, buffer_size=1 << 20) as file:
+                for batch in file.iter_batches(8 * _AT_ONCE // longest + 1, use_threads=False):
+                    yield batch.filter(pc.less_equal(batch["length"], longest))
+
+
+def _first_links(pairs: _Pairs) -> _Pairs:
+    """Each line's pair with its first source, and below it how many pairs the line has."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        links = np.hstack(parts)
+        links = links[:, np.lexsort(links[3::-1])]
+        starts = np.flatnonzero(np.append(True, (links[:2, 1:] != links[:2, :-1]).any(axis=0)))
+        return np.vstack([links[:-1, starts], np.add.reduceat(links[-1], starts)])
+
+    held, n_new = [], 0
+    for found in pairs:
+        held.append(np.vstack([found, np.ones_like(found[0])]))
+        if (n_new := n_new + found.shape[1]) > max(_AT_ONCE, held[0].shape[1]):
+            held, n_new = [merged(held)], 0
+    if held:
+        yield merged(held)
 
 
 class _Block:
     """Lines of similar length, indexed by how each segment begins and where it may have moved."""
 
-    def __init__(self, parts: list[pa.RecordBatch], chars_per_edit: int):
-        table = pa.Table.from_batches(parts)
-        self.doc_ids, self.line_nos = table["doc_id"].to_numpy(), table["line_no"].to_numpy()
-        lengths = pc.utf8_length(table["text"]).to_numpy().astype(np.int64)
-        self.allowed = lengths // chars_per_edit
-        self.gram = int((lengths // (self.allowed + 1)).min())
+    def __init__(self, rows: pa.RecordBatch, chars_per_edit: int):
+        self.rows, self.lengths = rows, rows["length"].to_numpy().astype(np.int64)
+        self.places = _places(rows)
+        self.allowed = self.lengths // chars_per_edit
+        self.gram = int((self.lengths // (self.allowed + 1)).min())
         self.zone_bits = int(self.allowed.max()).bit_length() + 1
-        self.sketch_bits = min(max(int(3 * lengths.max()).bit_length(), 6), 24)
+        self.sketch_bits = min(max(int(3 * self.lengths.max()).bit_length(), 6), 24)
+        # Long texts have most of their short grams in common by chance.
+        self.sketch_gram = 4 if self.lengths.max() < 512 else 7
 
-        codes, sketches, postings = [], [], []
-        for first, part in zip(offsets([part.num_rows for part in parts]), parts):
+        self.absent = np.empty((len(rows), 1 << self.sketch_bits - 6), np.uint64)
+        first, postings = 0, []
+        for part in task_slices([rows], max_bytes=_AT_ONCE):
             texts = _texts(part)
-            codes.append(texts.codes.astype(np.min_scalar_type(texts.codes.max())))
-            sketches.append(self._sketches(texts))
+            self.absent[first : first + len(part)] = ~self._sketches(texts, 1)
             postings.append(self._postings(texts, first))
-        self.texts = Texts(np.concatenate(codes), offsets(lengths)[:-1], lengths)
-        self.sketches = np.concatenate(sketches)
-        del codes, sketches
-        postings = np.concatenate(postings, axis=1)
-        self.keys, self.lines, self.segments = postings[:, np.argsort(postings[0])]
-        self.slot_shift = max(31 - len(self.keys).bit_length(), 0)
-        sizes = np.bincount(self.keys >> self.slot_shift, minlength=1 << 32 - self.slot_shift)
-        self.slots = offsets(sizes).astype(np.int32)
-        # Three more bits of each key turn most strangers away without a look at the postings.
-        self.marks = np.zeros(len(sizes), np.uint8)
-        np.bitwise_or.at(self.marks, self.keys >> self.slot_shift, _mark(self.keys))
-
-    def matches(self, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            first += len(part)
+        self.postings = np.concatenate(postings)
+        del postings
+        self.postings.sort()
+        keys = (self.postings >> 32).astype(np.uint32)
+        self.slot_shift = 32 - len(keys).bit_length()
+        self.slots = np.zeros((1 << 32 - self.slot_shift) + 1, np.int32)
+        np.add.at(self.slots, (keys >> self.slot_shift) + 1, np.int32(1))
+        np.cumsum(self.slots, dtype=np.int32, out=self.slots)
+        # Four more bits of each key turn most strangers away without a look at the postings.
+        self.marks = np.zeros(len(self.slots), np.uint16)
+        np.bitwise_or.at(self.marks, keys >> self.slot_shift, _mark(keys))
+
+    def matches(self, batches: Iterator[pa.RecordBatch]) -> _Pairs:
         """The matches of some lines with those of the block that are shorter, or else earlier."""
-        texts, doc_ids = _texts(part), part["doc_id"].to_numpy()
-        sketches, line_nos = self._sketches(texts), part["line_no"].to_numpy()
+        rows, pairs, load = [], [], 0
+        for part in task_slices(batches, max_bytes=_AT_ONCE):
+            for own, other in self._close(part):
+                distinct, own = np.unique(own, return_inverse=True)
+                pairs.append([own + sum(map(len, rows)), other])
+                rows.append(part.take(distinct))
+                if (load := load + self.allowed[other].sum()) >= _AT_ONCE:
+                    yield from self._verified(pa.concat_batches(rows), *np.hstack(pairs))
+                    rows, pairs, load = [], [], 0
+        if rows:
+            yield from self._verified(pa.concat_batches(rows), *np.hstack(pairs))
+
+    def _close(self, part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The candidates that pass the sketches. Of grams that lie apart, an edit changes one."""
+        texts, places = _texts(part), _places(part)
+        sketches = self._sketches(texts, self.sketch_gram)
         for own, other in self._candidates(texts):
-            here = np.stack([doc_ids[own], line_nos[own]])
-            there = np.stack([self.doc_ids[other], self.line_nos[other]])
-            is_later = np.where(here[0] == there[0], here[1] > there[1], here[0] > there[0])
-            n_new = np.bitwise_count(sketches[own] & ~self.sketches[other]).sum(axis=1)
-            is_wanted = is_later | (texts.lengths[own] > self.texts.lengths[other])
-            close = np.flatnonzero(is_wanted & (n_new <= _SKETCH_GRAM * self.allowed[other]))
-            limits = self.allowed[other[close]]
-            edits = edit_distances(texts.take(own[close]), self.texts.take(other[close]), limits)
-            if len(found := close[edits <= limits]):
-                later, earlier = np.where(is_later, [here, there], [there, here])[:, :, found]
-                yield pa.record_batch(
-                    {
-                        "doc_id": later[0],
-                        "line_no": later[1].astype(np.int32),
-                        "source_doc_id": earlier[0],
-                        "source_line_no": earlier[1].astype(np.int32),
-                        "edits": edits[edits <= limits].astype(np.int32),
-                    }
-                )
+            new = sketches.take(own, axis=0) & self.absent.take(other, axis=0)
+            is_close = np.bitwise_count(new).sum(axis=1, dtype=np.int32) <= self.allowed[other]
+            own, other = own[is_close], other[is_close]
+            is_wanted = texts.lengths[own] > self.lengths[other]
+            is_wanted |= _is_later(places[:, own], self.places[:, other])
+            if is_wanted.any():
+                yield own[is_wanted], other[is_wanted]
+
+    def _verified(self, rows: pa.RecordBatch, own: np.ndarray, other: np.ndarray) -> _Pairs:
+        """Measure pairs, those of like difference in length together: they need the same band."""
+        distinct, index = np.unique(other, return_inverse=True)
+        longer, shorter = _texts(rows).take(own), _texts(self.rows.take(distinct)).take(index)
+        edits, limits = np.empty_like(own), self.allowed[other]
+        order = np.argsort(longer.lengths - shorter.lengths, kind="stable")
+        for some in np.array_split(order, 4 * limits.sum() // _AT_ONCE + 1):
+            edits[some] = edit_distances(shorter.take(some), longer.take(some), limits[some])
+        if len(found := np.flatnonzero(edits <= limits)):
+            here, there = _places(rows)[:, own[found]], self.places[:, other[found]]
+            later, earlier = np.where(_is_later(here, there), [here, there], [there, here])
+            yield np.vstack([later, earlier, edits[found]])
 
     def _candidates(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text with each indexed line of which it may hold a segment, some pairs at a time."""
-        keys = self._keys(_grams(texts.codes, self.gram), ranges(0, texts.lengths))
-        at = np.flatnonzero(self.marks.take(keys >> self.slot_shift) & _mark(keys))
-        slots, rows = keys[at] >> self.slot_shift, np.searchsorted(texts.starts, at, "right") - 1
-        first, n_hits = self.slots[slots], self.slots[slots + 1] - self.slots[slots]
+        n_zones = (texts.lengths >> self.zone_bits) + 1
+        zones = ranges(0, n_zones) << self.zone_bits
+        widths = np.minimum(np.repeat(texts.lengths, n_zones) - zones, 1 << self.zone_bits)
+        keys = _grams(texts.codes, self.gram)
+        keys += np.repeat(self._salt(zones), widths)
+        at = np.flatnonzero(self.marks.take(keys >> self.slot_shift) & _mark(keys) != 0)
+        keys, rows = keys[at], np.searchsorted(texts.starts, at, "right") - 1
+        first = self.slots.take(keys >> self.slot_shift)
+        n_hits = self.slots.take((keys >> self.slot_shift) + 1) - first
         before, seen = offsets(n_hits), np.zeros(0, np.int64)
         cuts = np.searchsorted(before, np.arange(0, before[-1], _AT_ONCE))
-        step = _AT_ONCE // int(self.allowed.max() + 1) + 1
+        most = int(self.allowed.max() + 1)
+        step = _AT_ONCE // most + 1
         for low, high in pairwise(np.unique([*cuts, len(at)])):
-            hit, posting = low + owners(n_hits[low:high]), ranges(first[low:high], n_hits[low:high])
-            is_equal = self.keys[posting] == keys[at[hit]]
-            hit, posting = hit[is_equal], posting[is_equal]
-            own, other, segment = rows[hit], self.lines[posting], self.segments[posting]
-            length, allowed = self.texts.lengths[other], self.allowed[other]
+            hit = low + owners(n_hits[low:high])
+            posting = self.postings[ranges(first[low:high], n_hits[low:high])]
+            is_equal = posting >> 32 == keys[hit]
+            hit, posting = hit[is_equal], posting[is_equal].astype(np.uint32).astype(np.int64)
+            own, other = rows[hit], posting // most
+            segment = posting - other * most
+            length, allowed = self.lengths[other], self.allowed[other]
             surplus = texts.lengths[own] - length
             shift = at[hit] - texts.starts[own] - length * segment // (allowed + 1)
             fits = (abs(shift) <= segment) & (abs(surplus - shift) <= allowed - segment)
@@ -168,68 +292,84 @@ class _Block:
                 yield np.divmod(pairs[start : start + step], 1 << 32)
 
     def _postings(self, texts: Texts, first: int) -> np.ndarray:
-        """Keys, lines and segment numbers. A segment can move within two zones at most."""
+        """Each key above its line's and segment's number. A segment moves within two zones."""
         n_segments = self.allowed[first : first + len(texts.lengths)] + 1
         row, segment = owners(n_segments), ranges(0, n_segments)
         start = texts.lengths[row] * segment // n_segments[row]
         grams = _grams(texts.codes, self.gram)[texts.starts[row] + start]
-        left = self._keys(grams, start - np.minimum(segment, n_segments[row] - 1 - segment))
-        right = self._keys(grams, start + segment)
-        both = [np.stack([keys, first + row, segment]) for keys in (left, right)]
-        return np.hstack([both[0], both[1][:, left != right]]).astype(np.uint32)
-
-    def _keys(self, grams: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        return grams + (positions.astype(np.uint32) >> self.zone_bits) * np.uint32(0x85EBCA6B)
-
-    def _sketches(self, texts: Texts) -> np.ndarray:
-        """Each text's set of hashed grams. An edit adds at most as many as a gram is long."""
-        cells = np.repeat(np.arange(len(texts.lengths)) << self.sketch_bits, texts.lengths)
-        cells += _grams(texts.codes, _SKETCH_GRAM) >> 32 - self.sketch_bits
-        n_cut = np.minimum(texts.lengths, _SKETCH_GRAM - 1)
-        cells[ranges(texts.starts + texts.lengths - n_cut, n_cut)] = -1
-        bits = np.zeros((len(texts.lengths) << self.sketch_bits) + 1, bool)
+        left = grams + self._salt(start - np.minimum(segment, n_segments[row] - 1 - segment))
+        right = grams + self._salt(start + segment)
+        number = ((first + row) * (self.allowed.max() + 1) + segment).astype(np.uint64)
+        both = [keys.astype(np.uint64) << 32 | number for keys in (left, right)]
+        return np.append(both[0], both[1][left != right])
+
+    def _salt(self, positions: np.ndarray) -> np.ndarray:
+        return (positions.astype(np.uint32) >> self.zone_bits) * np.uint32(0x85EBCA6B)
+
+    def _sketches(self, texts: Texts, stride: int) -> np.ndarray:
+        """Each text's set of hashed grams, of those that begin ``stride`` characters apart."""
+        ends = texts.starts + texts.lengths
+        last_whole = np.maximum(ends - self.sketch_gram + 1, texts.starts)
+        first, cut, stop = (-(-at // stride) for at in (texts.starts, last_whole, ends))
+        cells = np.repeat(np.arange(len(ends)) << self.sketch_bits, stop - first)
+        cells += _grams(texts.codes, self.sketch_gram)[::stride] >> 32 - self.sketch_bits
+        cells[ranges(cut, stop - cut)] = -1
+        bits = np.zeros((len(ends) << self.sketch_bits) + 1, bool)
         bits[cells] = True
-        return np.packbits(bits[:-1]).view(np.uint64).reshape(len(texts.lengths), -1)
+        return np.packbits(bits[:-1]).view(np.uint64).reshape(len(ends), -1)
 
 
 def edit_distances(a: Texts, b: Texts, limits: np.ndarray) -> np.ndarray:
     """The edit distance of each pair, or its limit plus one. No limit may exceed a text's length.
 
-    For 0, 1, 2, ... edits, it finds how far each diagonal reaches (Ukkonen, 1985).
+    For 0, 1, 2, ... edits, it finds how far each diagonal reaches (Ukkonen, 1985), of those from
+    which some pair can still get to its ends.
     """
-    found, live, front = limits + 1, np.arange(len(limits)), np.zeros((len(limits), 1), np.int64)
+    kind = np.min_scalar_type(max(a.codes.max(), b.codes.max()))
+    codes = [np.pad(texts.codes.astype(kind), (0, _WIDEST_STEP)) for texts in (a, b)]
+    found, live = limits + 1, np.flatnonzero(abs(b.lengths - a.lengths) <= limits)
+    facts = np.stack([a.starts, a.lengths, b.starts, b.lengths, limits]).astype(np.int32)[:, live]
+    front, low = np.zeros((1, len(live)), np.int32), 0
     for edits in count():
-        if not len(live):
-            return found
-        diagonals = np.arange(-edits, edits + 1)
-        stop = np.minimum(a.lengths[live, None], b.lengths[live, None] - diagonals)
+        a_start, a_length, b_start, b_length, limit = facts
+        diagonals = np.arange(low, low + len(front), dtype=np.int32)[:, None]
+        stop = np.minimum(a_length, b_length - diagonals)
         front = np.minimum(front, stop)
-        rests = a.starts[live, None] + front, b.starts[live, None] + front + diagonals, stop - front
-        front += _common(a.codes, b.codes, *map(np.ravel, rests)).reshape(front.shape)
-        at_ends = (front == a.lengths[live, None]) & (front + diagonals == b.lengths[live, None])
-        is_done = at_ends.any(axis=1)
+        rests = a_start + front, b_start + diagonals + front, stop - front
+        front += _common(*codes, *map(np.ravel, rests)).reshape(front.shape)
+        goal = b_length - a_length
+        is_done = ((front == a_length) & (diagonals == goal)).any(axis=0)
         found[live[is_done]] = edits
-        goes_on = ~is_done & (edits < limits[live])
-        live, padded = live[goes_on], np.full((goes_on.sum(), len(diagonals) + 4), -2)
-        padded[:, 2:-2] = front[goes_on]
-        front = np.maximum(padded[:, :-2], np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1)
+        goes_on = ~is_done & (edits < limit)
+        if not goes_on.any():
+            return found
+        live, facts = live[goes_on], facts.compress(goes_on, axis=1)
+        padded = np.full((len(front) + 4, len(live)), -2, np.int32)
+        padded[2:-2] = front.compress(goes_on, axis=1)
+        front = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
+        goal, spare = goal[goes_on], limit[goes_on] - edits - 1
+        lowest = max(low - 1, int((goal - spare).min()))
+        front, low = front[lowest - low + 1 : (goal + spare).max() - low + 2], lowest
 
 
 def _common(
     a: np.ndarray, b: np.ndarray, a_from: np.ndarray, b_from: np.ndarray, most: np.ndarray
 ) -> np.ndarray:
     """How many characters in a row are equal from each two places, up to ``most``."""
-    found, width = np.zeros(len(most), np.int64), 4
-    live = np.flatnonzero(a.take(a_from, mode="clip") == b.take(b_from, mode="clip"))
+    is_equal = (a.take(a_from, mode="clip") == b.take(b_from, mode="clip")) & (most > 0)
+    found, live, width = is_equal.astype(np.int32), np.flatnonzero(is_equal), 1
     while len(live):
-        steps = found[live, None] + np.arange(min(width, _AT_ONCE // len(live) + 4))
-        own = a.take(a_from[live, None] + steps, mode="clip")
-        other = b.take(b_from[live, None] + steps, mode="clip")
-        is_equal = (own == other) & (steps < most[live, None])
-        goes_on = is_equal.all(axis=1)
-        found[live] += np.where(goes_on, steps.shape[1], is_equal.argmin(axis=1))
-        live, width = live[goes_on], min(8 * width, _AT_ONCE)
-    return found
+        own, other = a_from[live] + found[live], b_from[live] + found[live]
+        if width == 1:
+            n_equal = a.take(own) == b.take(other)
+        else:
+            differs = sliding_window_view(a, width)[own] != sliding_window_view(b, width)[other]
+            n_equal = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+        found[live] += n_equal
+        live = live[n_equal == width]
+        live = live[found[live] < most[live]]
+        width = min(32 * width, _AT_ONCE // (len(live) + 1) + 32, _WIDEST_STEP)
+    return np.minimum(found, most)
 
 
 def _texts(part: pa.RecordBatch) -> Texts:
@@ -237,15 +377,27 @@ def _texts(part: pa.RecordBatch) -> Texts:
     return Texts(codes, offsets(lengths)[:-1], lengths)
 
 
+def _places(part: pa.RecordBatch) -> np.ndarray:
+    return np.stack([part["doc_id"].to_numpy(), part["line_no"].to_numpy()])
+
+
+def _is_later(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    return np.where(here[0] == there[0], here[1] > there[1], here[0] > there[0])
+
+
 def _grams(codes: np.ndarray, n: int) -> np.ndarray:
     """A hash of the ``n`` characters from each place, made by doubling their number."""
-    hashes, width = np.append(codes, np.zeros(n - 1, np.uint32)) * np.uint32(0x9E3779B1), 1
+    hashes, width = np.append(codes, np.zeros(n - 1, np.uint32)), 1
+    hashes *= np.uint32(0x9E3779B1)
+    later = np.empty_like(hashes)
     while width < n:
         step = min(width, n - width)
-        hashes = ((hashes ^ hashes >> 15)[:-step] + hashes[step:]) * np.uint32(0xC2B2AE35)
+        factor = np.uint32(pow(0xC2B2AE35, width, 1 << 32))
+        later = np.multiply(hashes[step:], factor, out=later[:-step])
+        hashes = np.add(hashes[:-step], later, out=hashes[:-step])
         width += step
     return hashes
 
 
 def _mark(keys: np.ndarray) -> np.ndarray:
-    return np.uint8(1) << (keys.astype(np.uint8) & 7)
+    return (np.uint32(1) << (keys >> 4 & 15)).astype(np.uint16)

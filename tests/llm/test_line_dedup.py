@@ -6,9 +6,11 @@ from duckdb import connect
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from groupmix.llm.line_dedup import banded_distance, dedup_lines
+from groupmix.llm.line_dedup import banded_distance, dedup_lines, similar_lines
+from groupmix.llm.long_lines import Texts, edit_distances
 from groupmix.llm.segment_index import EditBudget
 from tests.llm.support import Prose, documents, edit_distance, frame, odd_rows
+from tests.support.plans import work_done
 from tests.support.tables import tuples
 
 
@@ -93,6 +95,35 @@ def test_the_budget_grows_with_the_line(spark, monkeypatch):
     assert found == brute_force(rows, EditBudget())
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(*[st.text("ab東", min_size=1)] * 2, st.integers(0, 9)), min_size=1))
+def test_diagonals_give_the_edit_distance_up_to_each_limit(cases):
+    def texts(side: int) -> Texts:
+        lengths = np.array([len(case[side]) for case in cases])
+        codes = np.array([ord(letter) for case in cases for letter in case[side]], np.uint32)
+        return Texts(codes, np.cumsum(lengths) - lengths, lengths)
+
+    limits = [min(limit, len(a), len(b)) for a, b, limit in cases]
+    expected = [min(edit_distance(a, b), limit + 1) for (a, b, _), limit in zip(cases, limits)]
+    assert edit_distances(texts(0), texts(1), np.array(limits)).tolist() == expected
+
+
+def test_lines_that_all_match_are_counted_without_a_row_for_each_pair(spark):
+    line = Prose(1).text(40)
+    docs = frame(spark, [(n, f"{line} {n:03d}") for n in range(500)], clashing=False)
+    with work_done(spark) as work:
+        links = tuples(dedup_lines(docs).selectExpr("doc_id", "explode(removed.n_links)"))
+    assert sorted(links) == [(n, n) for n in range(1, 500)]
+    assert work.shuffled_rows < 20 * 500
+
+
+def test_a_pair_on_the_border_of_short_and_long_lines_is_listed_once(spark):
+    rows = [(n, 0, "a" * n) for n in (47, 48, 49, 52)]
+    lines = spark.createDataFrame(rows, "doc_id bigint, line_no int, text string")
+    pairs = tuples(similar_lines(lines).select("doc_id", "source_doc_id", "edits"))
+    assert sorted(pairs) == [(48, 47, 1), (49, 47, 2), (49, 48, 1), (52, 49, 3)]
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = frame(spark, [*odd_rows(), (1, "again\n\nagain\nAgain\n\nagain\n")])
     cleaned = dedup_lines(docs)

@@ -1,6 +1,9 @@
 """Looking at how Spark runs a query."""
 
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +42,32 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
             waiting.append(node.plan())
         waiting += [node.children().apply(n) for n in range(node.children().size())]
     return total
+
+
+@dataclass
+class Work:
+    """What some jobs wrote to shuffles, and the most tasks of a stage that read from one."""
+
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    most_reducers: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """Measure the jobs that run within the block. The figures are filled in when it ends."""
+    context, group, work = spark.sparkContext, uuid4().hex, Work()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
+        stage = store.lastStageAttempt(number)
+        work.shuffled_rows += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+        if stage.shuffleReadRecords():
+            work.most_reducers = max(work.most_reducers, stage.numTasks())
