@@ -124,6 +124,15 @@ def test_a_pair_on_the_border_of_short_and_long_lines_is_listed_once(spark):
     assert sorted(pairs) == [(48, 47, 1), (49, 47, 2), (49, 48, 1), (52, 49, 3)]
 
 
+def test_a_line_is_shuffled_once_however_many_blocks_it_may_match_in(spark, monkeypatch):
+    monkeypatch.setattr("groupmix.llm.long_lines.BLOCK_CHARS", 50_000)
+    prose = Prose(2)
+    docs = frame(spark, [(n, prose.text(400)[:1000]) for n in range(600)], clashing=False)
+    with work_done(spark) as work:
+        assert dedup_lines(docs).where("size(removed) > 0").count() == 0
+    assert work.shuffled_bytes < 3 * 600 * 1000
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = frame(spark, [*odd_rows(), (1, "again\n\nagain\nAgain\n\nagain\n")])
     cleaned = dedup_lines(docs)
