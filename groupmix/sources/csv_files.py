@@ -1,13 +1,15 @@
 """CSV files on the shared file system, with their order kept."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupmix.functions.csv_fields import ends_within_quotes, raw_fields, unless_missing, unquote
 from groupmix.functions.sql import once
-from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.folders import concatenate, list_folder, scratch_folder
 from groupmix.sources.staging import stage
@@ -22,20 +24,30 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_IN_SPLIT = "OVER (PARTITION BY file, split ORDER BY place)"
 _IN_FILE = "OVER (PARTITION BY file ORDER BY split)"
 
+# For a split that begins outside quotes (0) or within (1): the state in which a line begins and
+# ends, and how many records have started by then.
+_FOLLOWED = [f"{name}_{way}" for way in (0, 1) for name in ("begins", "ends", "starts")]
+
 
 def write_csv_folder(
-    rows: DataFrame, folder: str, columns: Mapping[str, str], order_by: Sequence[str], n_files: int
+    rows: DataFrame,
+    folder: str,
+    columns: Mapping[str, str],
+    order_by: Sequence[str],
+    n_files: int,
+    distinct: bool = False,
 ) -> None:
     """Write a new folder of CSV files in which file name, then position, follows ``order_by``.
 
-    ``columns`` maps each column to write to its header.
+    ``columns`` maps each column to write to its header. With ``distinct``, equal rows are written
+    once, which takes no further shuffle.
     """
     if n_files > 100_000:
         raise ValueError("Beyond 100,000 files, Spark's file names no longer sort by number")
-    in_order = rows.repartitionByRange(n_files, *order_by).sortWithinPartitions(*order_by)
+    by_file = rows.repartitionByRange(n_files, *order_by)
+    in_order = (by_file.distinct() if distinct else by_file).sortWithinPartitions(*order_by)
     in_order.select(*columns).toDF(*columns.values()).write.csv(folder, quoteAll=True, **_DIALECT)
 
 
@@ -46,7 +58,7 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]
     and then position. Missing markers become null. Types are not inferred, since codes such as
     ``0902`` and ``425E1`` look like numbers.
     """
-    records = stage(split_records(spark, folder))
+    records = split_records(spark, folder)
     text = r"trim(TRAILING '\r' FROM record) AS record"
     placed = records.selectExpr("file", "0L AS split", "record_no AS place", text)
     return _by_header(placed.where("record != ''"), columns).select(*columns, "src_order")
@@ -89,16 +101,18 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     """``(file, record_no, record)`` for CSV files whose quoted fields may hold line breaks.
 
     Files are read in splits, by many tasks. A split may begin within quotes, so it follows its
-    lines both ways, and one row per split is then enough to settle which way holds.
+    lines both ways, and one row per split is then enough to settle which way holds. Only the lines
+    of records that have several are shuffled.
     """
     line = F.col("line")
     ways = ends_within_quotes(line), ends_within_quotes(F.concat(F.lit('"'), line))
     lines = _lines(spark.read.text(path, lineSep="\n"))
-    lines = lines.withColumn("ends", F.array(*ways).cast("array<int>"))
-    starts = ", ".join(f"sum(1 - begins[{way}]) {_IN_SPLIT}" for way in (0, 1))
-    lines = _follow(lines, _IN_SPLIT).selectExpr("*", f"array({starts}) AS starts")
+    lines = lines.withColumns({f"ends_{way}": ends.cast("int") for way, ends in enumerate(ways)})
+    fields = ", ".join(f"{name} int" for name in _FOLLOWED)
+    schema = f"file string, split bigint, place bigint, line string, {fields}"
+    lines = stage(lines.mapInArrow(_follow_lines, schema))
 
-    last = "array(max_by({0}[0], place), max_by({0}[1], place)) AS {0}"
+    last = "array(max_by({0}_0, place), max_by({0}_1, place)) AS {0}"
     splits = aggregate(lines, ["file", "split"], last.format("ends"), last.format("starts"))
     splits = _follow(splits, _IN_FILE).selectExpr(
         "file",
@@ -106,10 +120,10 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
         "begins[0] AS way",
         f"sum(starts[begins[0]]) {_IN_FILE} - starts[begins[0]] AS earlier",
     )
-    numbered = lines.join(splits, ["file", "split"]).selectExpr(
+    numbered = lines.join(F.broadcast(stage(splits)), ["file", "split"]).selectExpr(
         "file",
-        "earlier + starts[way] - 1 AS record_no",
-        "begins[way] + ends[way] = 0 AS is_whole",
+        "earlier + IF(way = 0, starts_0, starts_1) - 1 AS record_no",
+        "IF(way = 0, begins_0 + ends_0, begins_1 + ends_1) = 0 AS is_whole",
         "struct(split, place, line) AS piece",
     )
     key = ["file", "record_no"]
@@ -127,6 +141,29 @@ def _lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _follow_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Do what :func:`_follow` does for the lines of each split, as they are read."""
+    split = None
+    for batch in batches:
+        files, splits = batch["file"].dictionary_encode().indices, batch["split"]
+        cuts = np.flatnonzero(np.diff(files, prepend=-1) | np.diff(splits, prepend=-1))
+        for part in (batch[start:end] for start, end in pairwise([*cuts, len(batch)])):
+            if split != (split := (part["file"][0].as_py(), part["split"][0].as_py())):
+                carried = [(0, 0), (1, 0)]
+            outside, within = part["ends_0"].to_numpy(), part["ends_1"].to_numpy()
+            swapped = np.cumsum(outside > within) & 1
+            setter = np.maximum.accumulate(np.where(outside == within, np.arange(len(part)), -1))
+            columns = []
+            for way, (state, n_started) in enumerate(carried):
+                ends = np.append(outside ^ swapped, state)[setter] ^ swapped
+                begins = np.append(state, ends[:-1])
+                starts = n_started + np.cumsum(1 - begins)
+                carried[way] = ends[-1], starts[-1]
+                columns += [begins, ends, starts]
+            passed = {name: part[name] for name in ("file", "split", "place", "line")}
+            yield pa.record_batch(passed | dict(zip(_FOLLOWED, np.array(columns, np.int32))))
+
+
 def _follow(steps: DataFrame, in_order: str) -> DataFrame:
     """Carry the state of quoting, 0 outside and 1 within, through the steps of a window.
 
@@ -145,11 +182,14 @@ def _follow(steps: DataFrame, in_order: str) -> DataFrame:
 
 
 def _by_header(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add ``columns`` and ``src_order`` to all records but each file's first, its ``header``."""
+    """Add ``columns`` and ``src_order`` to all records but each file's first, its ``header``.
+
+    What is broadcast has a row for each file, as the folder's listing does.
+    """
     in_first_split = records.where("split = 0")
     firsts = aggregate(in_first_split, ["file"], "min(place) AS place")
     header = F.transform(raw_fields("record"), unquote).alias("header")
-    headers = lookup(in_first_split, firsts, ["file", "place"])
+    headers = in_first_split.join(F.broadcast(firsts), ["file", "place"])
     headers = stage(headers.select("file", F.col("place").alias("header_place"), header))
     lacking = headers.where(F.size(F.array_except(F.lit(list(columns.values())), "header")) > 0)
     if example := lacking.first():
@@ -157,7 +197,7 @@ def _by_header(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     # Each file's columns are looked up once, and each record is cut into fields once.
     at = F.array(*[F.array_position("header", title) - 1 for title in columns.values()])
-    rows = lookup(records, headers.withColumn("at", at.cast("array<int>")), ["file"])
+    rows = records.join(F.broadcast(headers.withColumn("at", at.cast("array<int>"))), "file")
     rows = rows.where("split > 0 OR place != header_place")
     texts = {name: unquote(F.get("fields", F.col("at")[n])) for n, name in enumerate(columns)}
     return (

@@ -32,7 +32,7 @@ from groupmix.sources.tabular import csv_rows
 from groupmix.sources.workbooks import sheet_rows
 from tests.support.builders import SHEET, workbook_of, zip_of
 from tests.support.plain_bundles import entries
-from tests.support.plans import settings
+from tests.support.plans import settings, work_done
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import assert_same_rows, tuples
 
@@ -84,6 +84,17 @@ def test_one_large_file_with_line_breaks_and_stray_quotes_is_read_in_splits(spar
     assert tuples(rows.orderBy("src_order").select("code", "name")) == expected
 
 
+def test_records_of_one_line_are_read_without_being_shuffled(spark, tmp_path):
+    text = 'CODE,NAME\n0,"a\nb"\n' + "".join(f'{n},"a"\n' for n in range(1, 5000))
+    (tmp_path / "large.csv").write_text(text)
+    in_pieces = {"files.maxPartitionBytes": 9000, "execution.arrow.maxRecordsPerBatch": 2}
+    with settings(spark, in_pieces | {"autoBroadcastJoinThreshold": -1}), work_done(spark) as work:
+        rows = read_csv_folder(spark, str(tmp_path), {"code": "CODE", "name": "NAME"}).collect()
+    rows.sort(key=lambda row: row.src_order)
+    assert [row[:2] for row in rows] == [("0", "a\nb")] + [(str(n), "a") for n in range(1, 5000)]
+    assert work.shuffled_rows < 100
+
+
 def test_a_bad_line_is_set_aside_and_affects_no_other(spark, tmp_path):
     # The lines are made up for this test, and broken on purpose.
     lines = ['1,A,"St Mary" Surgery,TPP', '2,B,"Open,TPP', '3,C,"a"", b",NA', '4,D,"a",b",TPP', "5"]
