@@ -6,15 +6,26 @@ from pyspark.sql import DataFrame
 
 from groupmix.operators.partitions import distribute
 
+# About the most crossings of an edge and a line that a task sorts.
+TASK_CROSSINGS = 1 << 19
+
 _BAND = 64
 
 
-def scanline_spans(segments: DataFrame, ids: Sequence[str]) -> DataFrame:
+def scanline_tasks(segments: DataFrame) -> int:
+    """Enough tasks to fill ``segments``, or to sort their runs. Their bytes say little about it."""
+    (n_crossings,) = segments.selectExpr("sum(nanvl(abs(y1 - y0), 0) + 1)").first()
+    cores = segments.sparkSession.sparkContext.defaultParallelism
+    return max(int(n_crossings or 0) // TASK_CROSSINGS + 1, cores)
+
+
+def scanline_spans(segments: DataFrame, ids: Sequence[str], n_tasks: int = 0) -> DataFrame:
     """The runs of cells whose centres lie in each shape: ``ids, cell_y, first_x, last_x``.
 
     ``segments`` holds ``polygon_no, ring_no, x0, y0, x1, y1`` in units of one cell, so that cell
     ``(i, j)`` has its centre at ``(i + 0.5, j + 0.5)``. A centre is in a polygon if it is inside
     the first ring and inside no other. The work follows the length of the outline, not the area.
+    It is dealt to ``n_tasks``, or else by the size of the input.
     """
     crossing = segments.selectExpr(
         "*",
@@ -27,7 +38,8 @@ def scanline_spans(segments: DataFrame, ids: Sequence[str]) -> DataFrame:
     bands = f"explode(sequence(first_y - pmod(first_y, {_BAND}), last_y, {_BAND})) AS band"
     lines = f"sequence(greatest(first_y, band), least(last_y, band + {_BAND - 1}))"
     next_cell = "int(ceil(x0 + (cell_y + 0.5D - y0) / (y1 - y0) * (x1 - x0) - 0.5D)) AS first_x"
-    banded = distribute(crossing.selectExpr("*", bands), piece)
+    banded = crossing.selectExpr("*", bands)
+    banded = banded.repartition(n_tasks, *piece) if n_tasks else distribute(banded, piece)
     crossings = banded.selectExpr("*", f"explode({lines}) AS cell_y").selectExpr("*", next_cell)
 
     # Crossings of a ring alternately enter and leave it. Entering adds 1 for the first ring and 2

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from groupmix.functions.colors import N_COLORS
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
-from groupmix.operators.partitions import distribute
-from groupmix.operators.raster import scanline_spans
+from groupmix.operators.raster import scanline_spans, scanline_tasks
 from groupmix.operators.shapes import rings, segments
 from groupmix.plans.bundles.inputs import read_bundles
 from groupmix.plans.bundles.reports import (
@@ -90,18 +89,19 @@ def draw_maps(layer: DataFrame, totals: DataFrame, pixels: int = MAP_PIXELS) ->
         f"greatest({width}, {height}, 1) / {side} AS metres_per_pixel",
     )
     captions = totals.join(frames, key, "left").select(*_CAPTION).fillna(0)
-    strokes = _strokes(lookup(visible, frames, key), side)
-    steps = strokes.unionByName(captions, allowMissingColumns=True)
-    in_order = distribute(steps, key).sortWithinPartitions(*key, F.asc_nulls_last("feature_no"))
+    strokes, n_tasks = _strokes(lookup(visible, frames, key), side)
+    steps = strokes.unionByName(captions, allowMissingColumns=True).repartition(n_tasks, *key)
+    in_order = steps.sortWithinPartitions(*key, F.asc_nulls_last("feature_no"))
     schema = captions.selectExpr("*", "binary(NULL) AS content").schema.toNullable()
     pictures = in_order.mapInArrow(lambda batches: _paint(batches, pixels), schema)
     return pictures.selectExpr("*", "bundle_id || '.png' AS file_name")
 
 
-def _strokes(framed: DataFrame, pixels: int) -> DataFrame:
+def _strokes(framed: DataFrame, pixels: int) -> tuple[DataFrame, int]:
     """Runs of pixels, counted from the map's top left corner. A point is drawn as a diamond.
 
     A polygon too small to cover any pixel's centre still shows, by the pixel of its first corner.
+    With the runs comes the number of tasks that it takes to sort them.
     """
     reach = f"{_POINT_RADIUS} * metres_per_pixel"
     corners = ", ".join(
@@ -123,7 +123,8 @@ def _strokes(framed: DataFrame, pixels: int) -> DataFrame:
         f"int(floor({column.format('ring[0].x')} / metres_per_pixel)) AS first_x",
         "first_x AS last_x",
     )
-    return scanline_spans(in_pixels, ids).unionByName(first_corners)
+    n_tasks = scanline_tasks(in_pixels)
+    return scanline_spans(in_pixels, ids, n_tasks).unionByName(first_corners), n_tasks
 
 
 def _dot(pixels: int) -> int:

@@ -12,11 +12,13 @@ from hypothesis import strategies as st
 from groupmix.cli import main
 from groupmix.functions.colors import palette_bytes
 from groupmix.plain_sql import plain_sql
-from groupmix.plans.bundles.images import coverage_map_images
+from groupmix.plans.bundles.images import coverage_map_images, draw_maps
+from groupmix.plans.bundles.reports import publish_bundle_layers
 from groupmix.plans.maps.tiles import N_LEVELS, coverage_tiles
 from groupmix.sources.canvas import Canvas
 from groupmix.sources.store import Store
 from tests.support.builders import box, bundle_of, collection_of, csv_of, polygon, workbook_of
+from tests.support.plans import work_done
 from tests.support.tables import assert_same_rows, tuples, write_tables
 
 RED, BLUE, WHITE = "b40426", "3b4cc0", "ffffff"
@@ -64,6 +66,18 @@ def test_networks_smaller_than_a_pixel_show_on_a_national_map(spark, tmp_path):
     assert 1 + (np.diff(rows) > 5).sum() == 3
 
 
+def test_maps_with_more_strokes_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path, bundles=[{"content": bundle_of(SHEET, MAPPING, SHAPES)}] * 3)
+    layer = publish_bundle_layers(tables.frame(spark, "bundles"))
+    totals = layer.selectExpr("bundle_id", "1L AS emis_total", "1L AS tpp_total").distinct()
+    expected = sorted(draw_maps(layer, totals).collect())
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("groupmix.operators.raster.TASK_CROSSINGS", 1000 // cores)
+    with work_done(spark) as work:
+        assert sorted(draw_maps(layer, totals).collect()) == expected
+    assert work.most_reducers > 2 * cores
+
+
 @given(st.lists(st.tuples(*[st.integers(0, 5)] * 4), min_size=1))
 def test_later_runs_are_painted_over_earlier_ones(runs):
     runs = [(y, min(a, b), max(a, b), color) for y, a, b, color in runs]
