@@ -7,9 +7,13 @@ shapes to a single task.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BYTES_PER_TASK = 16 << 20
 
+# A narrow row takes some tens of times more room in a hash table than in Parquet.
+GROUPED_BYTES_PER_TASK = 4 << 20
+
 # A scan cannot be split more finely than its Parquet row groups, which are usually this large.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -39,6 +43,20 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
+def grouping_tasks(rows: DataFrame) -> int:
+    """Enough tasks for an aggregation that has nearly as many groups as ``rows`` has rows."""
+    return tasks_for(rows, GROUPED_BYTES_PER_TASK)
+
+
+def in_lots(rows: DataFrame, id_column: str, n_lots: int) -> DataFrame:
+    """Deal rows by id to a task per ``lot``. Grouping by it and other keys then needs no shuffle.
+
+    That reduces a large key's rows as a scan's tasks would, but in tables of a size that is known.
+    """
+    lot = F.pmod(F.xxhash64(id_column), F.lit(n_lots)).cast("int")
+    return rows.withColumn("lot", lot).repartitionById(n_lots, "lot")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the tables that ``rows`` is read from are within the broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

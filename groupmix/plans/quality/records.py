@@ -6,6 +6,7 @@ from groupmix.functions.text import spelling_key
 from groupmix.operators.fuzzy import close_names
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
+from groupmix.operators.partitions import grouping_tasks, in_lots
 from groupmix.sources.staging import stage, stage_all
 from groupmix.sources.tables import read_table, read_tables
 
@@ -35,18 +36,26 @@ def monthly_extract_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_extracts(records: DataFrame) -> DataFrame:
     """Only ``n_rows`` counts copies; every other figure counts a record once."""
     flagged = records.selectExpr("*", "(list_size > 0) IS NOT TRUE AS bad_size")
+    n_tasks, practice = grouping_tasks(records), ["practice_code", "extract_date"]
     distinct = aggregate(
-        flagged,
-        ["src_order", "extract_date", "practice_code", "supplier_name", "bad_size"],
+        in_lots(flagged, "src_order", n_tasks),
+        ["lot", "src_order", *practice, "supplier_name", "bad_size"],
         "count(*) AS n_rows",
     )
-    per_practice = aggregate(
+    per_lot = aggregate(
         distinct,
-        ["practice_code", "extract_date"],
+        ["lot", *practice, "supplier_name"],
         "sum(n_rows) AS n_rows",
         "count(*) AS n_records",
-        "count_if(supplier_name IS NULL) AS n_no_supplier",
         "count_if(bad_size) AS n_bad_size",
+    )
+    per_practice = aggregate(
+        per_lot.repartition(n_tasks, *practice),
+        practice,
+        "sum(n_rows) AS n_rows",
+        "sum(n_records) AS n_records",
+        "sum(IF(supplier_name IS NULL, n_records, 0)) AS n_no_supplier",
+        "sum(n_bad_size) AS n_bad_size",
         "min(supplier_name) != max(supplier_name) AS conflicts",
     )
     return aggregate(
