@@ -7,6 +7,7 @@ holds at most a row per calendar month, however many rows the practice sent.
 from pyspark.sql import DataFrame, SparkSession
 
 from groupmix.operators.keyed import aggregate, last_per_key
+from groupmix.operators.partitions import grouping_tasks, in_lots
 from groupmix.plans.members import MAIN_SUPPLIERS
 from groupmix.sources.store import Store
 from groupmix.sources.tables import read_table
@@ -27,7 +28,10 @@ def complete_records(records: DataFrame) -> DataFrame:
 def monthly_records(records: DataFrame) -> DataFrame:
     """Each practice's last complete record about each month, however late it was loaded."""
     dated = complete_records(records).selectExpr("*", "trunc(extract_date, 'month') AS month_start")
-    return last_per_key(dated, ["practice_code", "month_start"], ["src_order"], steady=["supplier"])
+    n_tasks, key = grouping_tasks(records), ["practice_code", "month_start"]
+    lots = in_lots(dated, "src_order", n_tasks)
+    per_lot = last_per_key(lots, ["lot", *key, "supplier"], ["src_order"]).drop("lot")
+    return last_per_key(per_lot.repartition(n_tasks, "practice_code"), key, ["src_order"])
 
 
 def supplier_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

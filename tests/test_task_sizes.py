@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from groupmix.operators.partitions import tasks_for
+from groupmix.plans.models.forecast import project_shares
 from groupmix.plans.quality.records import profile_extracts
 from tests.support.plans import work_done
 from tests.support.tables import assert_same_rows, write_tables
@@ -35,3 +36,10 @@ def test_extracts_are_profiled_in_tasks_of_bounded_size(spark, log):
         assert_same_rows(profile_extracts(log), expected)
     assert work.most_reducers >= N_TASKS
     assert work.shuffled_rows <= 900 + 450 + 2 * work.most_reducers
+
+
+def test_monthly_records_are_chosen_in_tasks_of_bounded_size(spark, log):
+    with work_done(spark) as work:
+        shares = project_shares(log, months_ahead=1).where("supplier_group = 'EMIS'")
+        assert_same_rows(shares, [(0, "EMIS", 0.75), (1, "EMIS", 0.5625)])
+    assert work.most_reducers >= N_TASKS
