@@ -1,5 +1,7 @@
 """The ground that two shapes share, for all shapes whose bounds meet in a grid of several sizes."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,12 +11,16 @@ from groupmix.operators.dissolve import UNITS_PER_METRE, in_units, matrices
 from groupmix.operators.joins import lookup
 from groupmix.operators.keyed import aggregate
 from groupmix.operators.partitions import distribute
-from groupmix.operators.planar import union_in_box
+from groupmix.operators.planar import shared_in_boxes
 from groupmix.operators.shapes import segments
 from groupmix.sources.staging import stage
 
 _BOX = ("west", "south", "east", "north")
 
+# Pairs are measured together up to about so many edges, and a height that floats hold exactly.
+_EDGES_AT_ONCE = 1 << 13
+_HEIGHT_AT_ONCE = 1 << 44
+
 
 def shared_areas(rings: DataFrame, more_than: float) -> DataFrame:
     """``(a, b, area)`` for the shapes ``a <= b`` that share more than so many square metres.
@@ -75,18 +81,11 @@ def _meeting_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def _shared_areas(first: pa.Array, second: pa.Array, boxes: pa.Array) -> pa.Array:
-    """Within their common bounds, what each of two shapes covers less what both together do."""
-
-    def ground(edges: np.ndarray, box: list[int]) -> np.ndarray:
-        edges = edges[np.argsort(edges[:, 0])]
-        return union_in_box(np.split(edges[:, 1:], np.flatnonzero(np.diff(edges[:, 0])) + 1), box)
-
-    def area(outline: np.ndarray, west: int) -> float:
-        _, x0, y0, x1, y1 = outline.T
-        return (x0 + x1 - 2 * west) / 2 @ (y1 - y0) / UNITS_PER_METRE**2
-
-    areas = []
-    for *shapes, box in zip(matrices(first), matrices(second), boxes.to_pylist()):
-        a, b = (ground(edges, box) for edges in shapes)
-        areas.append(area(a, box[0]) + area(b, box[0]) - area(union_in_box([a, b], box), box[0]))
-    return pa.array(areas, pa.float64())
+    """What each two shapes both cover within their common bounds, many pairs at a time."""
+    a, b, bounds = matrices(first), matrices(second), boxes.flatten().to_numpy().reshape(-1, 4)
+    n_edges = np.cumsum(np.add(first.value_lengths(), second.value_lengths()))
+    height = np.cumsum(bounds[:, 3] - bounds[:, 1], dtype=float)
+    lot = n_edges // _EDGES_AT_ONCE + height // _HEIGHT_AT_ONCE
+    cuts = pairwise([*np.flatnonzero(np.diff(lot, prepend=-1)), len(lot)])
+    areas = [shared_in_boxes(a[start:end], b[start:end], bounds[start:end]) for start, end in cuts]
+    return pa.array(np.concatenate(areas) / UNITS_PER_METRE**2)

@@ -1,4 +1,4 @@
-"""The two in-task steps of a dissolve: merging the polygons of one tile, and tracing rings.
+"""Steps within a task: merging the polygons of one tile, measuring overlaps, and tracing rings.
 
 Coordinates are integers. A polygon is a matrix of its edges, ``ring_no, x0, y0, x1, y1``, in any
 order; horizontal edges may be left out.
@@ -51,6 +51,31 @@ def union_in_box(polygons: list[np.ndarray], box: tuple[int, int, int, int]) ->
     return np.column_stack([np.ones(len(first)), np.rint(directed)]).astype(np.int64)
 
 
+def shared_in_boxes(a: list[np.ndarray], b: list[np.ndarray], boxes: np.ndarray) -> np.ndarray:
+    """The area that each two shapes share within their box. A shape's edges begin ``polygon_no``.
+
+    The boxes are stacked one above another, so that one pass through the slabs serves all pairs.
+    """
+    shapes = [_few_polygons(*own) for side in (a, b) for own in zip(side, boxes.tolist())]
+    edges, shape = np.vstack(shapes), np.repeat(np.arange(len(shapes)), list(map(len, shapes)))
+    pair = shape % len(boxes)
+    moves = np.column_stack([-boxes[:, 0], np.cumsum(boxes[:, 3] - boxes[:, 1]) - boxes[:, 3]])
+    moves = np.tile(moves, 2)
+    stacked = (boxes + moves)[pair]
+    source, lines = _rising_lines(edges[:, 2:] + moves[pair], stacked.T)
+    if not len(lines):
+        return np.zeros(len(boxes))
+    line, bottom, top, x_bottom, x_top = _slab_pieces(lines, stacked[source].T)
+
+    edge, is_shared = source[line], True
+    for is_own in (shape[edge] < len(boxes), shape[edge] >= len(boxes)):
+        covered = _covered_after(edges[edge[is_own], 0], edges[edge[is_own], 1])
+        is_shared &= np.append(False, covered)[np.cumsum(is_own)]
+    widths = np.diff(x_bottom + x_top) / 2
+    areas = np.where(is_shared[:-1] & (widths > _HAIRLINE), widths * (top - bottom)[:-1], 0)
+    return np.bincount(pair[edge[:-1]], areas, len(boxes))
+
+
 def trace_rings(edges: np.ndarray) -> list[np.ndarray]:
     """Chain directed ``x0, y0, x1, y1`` edges into closed rings that pass no corner twice."""
     onward = defaultdict(list)
@@ -80,6 +105,15 @@ def signed_area(ring: np.ndarray) -> float:
     return float((x[:-1] * y[1:] - x[1:] * y[:-1]).sum()) / 2
 
 
+def _few_polygons(shape: np.ndarray, box) -> np.ndarray:
+    """A shape as it is, or as its union if it has so many polygons that crossings would pile up."""
+    if shape[:, 0].max() <= _AT_ONCE:
+        return shape
+    shape = shape[np.argsort(shape[:, 0])]
+    union = union_in_box(np.split(shape[:, 1:], np.flatnonzero(np.diff(shape[:, 0])) + 1), box)
+    return np.insert(union, 0, 1, axis=1)
+
+
 def _rising_lines(edges: np.ndarray, box) -> tuple[np.ndarray, np.ndarray]:
     """Point edges upwards and flatten their parts beside the box onto its sides."""
     west, south, east, north = box
@@ -88,9 +122,9 @@ def _rising_lines(edges: np.ndarray, box) -> tuple[np.ndarray, np.ndarray]:
     slope = (y1 - y0) / np.where(x0 == x1, np.inf, x1 - x0)
     y_in, y_out = (np.clip(np.rint(y0 + (x - x0) * slope), y0, y1) for x in (x_in, x_out))
     thirds = [(x_in, y0, x_in, y_in), (x_in, y_in, x_out, y_out), (x_out, y_out, x_out, y1)]
-    lines = np.vstack([np.column_stack(third) for third in thirds])
-    useful = np.maximum(lines[:, 1], south) < np.minimum(lines[:, 3], north)
-    return np.tile(np.arange(len(edges)), 3)[useful], lines[useful]
+    lines = np.stack([np.column_stack(third) for third in thirds])
+    useful = np.maximum(lines[..., 1], south) < np.minimum(lines[..., 3], north)
+    return np.nonzero(useful)[1], lines[useful]
 
 
 def _slab_pieces(lines: np.ndarray, box) -> tuple[np.ndarray, ...]:

@@ -5,10 +5,13 @@ import math
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from groupmix.operators import overlaps, planar
 from groupmix.operators.dissolve import CROWDED_TILE, dissolve
 from groupmix.operators.hulls import convex_hulls
 from groupmix.operators.overlaps import shared_areas
@@ -127,6 +130,23 @@ def test_overlaps_agree_with_counting_unit_squares(spark):
     assert_same_rows(shared_areas(rings, 1), expected)
 
 
+def test_many_pairs_are_measured_in_one_pass_through_the_slabs():
+    def edges(*rings):
+        ends = [(n, (*a, *b)) for n, ring in enumerate(rings, 1) for a, b in pairwise(ring)]
+        return [(n, 1, *(value * 10**6 for value in own)) for n, own in ends]
+
+    diamond, bow_tie = [(0, -4), (4, 0), (0, 4), (-4, 0), (0, -4)], [(0, 0), (4, 4), (4, 0), (0, 4)]
+    shapes = [edges(diamond), edges([*bow_tie, (0, 0)]), edges(square(4, 0, 4))] * 100
+    shapes.append(edges(*[square(n % 2, 0, 2) for n in range(40)]))
+    kind = pa.list_(pa.struct(dict.fromkeys("abcdef", pa.int64())))
+    sides = pa.array(shapes, kind), pa.array([edges(square(0, 0, 4))] * len(shapes), kind)
+    boxes = pa.array([[0, 0, 4 * 10**6, 4 * 10**6]] * len(shapes))
+    with patch.object(planar, "_slab_pieces", wraps=planar._slab_pieces) as passes:
+        areas = overlaps._shared_areas(*sides, boxes)
+    assert areas.to_pylist() == [8, 8, 0] * 100 + [6]
+    assert passes.call_count < 10
+
+
 def test_the_sample_shapes_overlap_where_random_points_say_so(spark, tables):
     in_order = f"FROM ({plain_sql('grid_positions')}) WHERE type != 'Point' ORDER BY ALL"
     shapes, corners = defaultdict(lambda: defaultdict(lambda: defaultdict(list))), defaultdict(list)
