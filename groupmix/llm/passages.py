@@ -4,6 +4,7 @@ Seeds are the runs of a few words that winnowing picks (Schleimer, Wilkerson and
 is joined to its first occurrence in the corpus and to no other, so a passage in n documents gives
 n - 1 matches and not all pairs. The matches of two documents are chained, and only the words around
 a chain are fetched and aligned. Edits may leave a passage just one seed, so that is a chain too.
+Most such chains are chance, and four bits of each word around them prove that they hold no passage.
 
 A seed's first occurrence may lie in a text that lacks the rest of the passage. So around the seeds
 that this leaves unexplained, a second pass takes every run of a whole passage's length as a seed.
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
@@ -24,15 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from groupmix.llm.arrays import gram_hashes, offsets, owners, ranges, word_hashes
+from groupmix.llm.arrays import binary_rows, gram_hashes, offsets, owners, ranges, word_hashes
 from groupmix.llm.chaining import Match, Passage, align, chains, cover
 from groupmix.llm.corpus import map_slices, one_row_per_id, texts_of
-from groupmix.operators.joins import lookup, sieve
+from groupmix.llm.seeds import SEED, map_shared_seeds
+from groupmix.operators.joins import lookup, sieve, sieve_if_large
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.staging import stage
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
+_CHAINS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -68,13 +73,15 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     ignored.
     """
     texts = texts_of(one_row_per_id(docs))
-    shared = stage(_with_source(stage(_winnow(texts, rule))))
-    anchors = shared.where("doc_id != source_doc_id")
-    involved = shared.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id")
+    seeded = stage(_seeded(texts, rule))
+    chained = stage(_promising(seeded, rule))
+    involved = chained.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id")
+    involved = involved.union(seeded.where("size(dense.position) > 0").select("doc_id"))
     words = stage(_words(sieve(texts, involved, ["doc_id"])))
-    found = _verified(_chains(anchors, rule.seed_words, rule.max_gap), words, rule)
+    found = _verified(chained, words, rule)
 
-    dense = stage(_in_long_runs(shared, rule))
+    seed = "xxhash64(source_doc_id, source_position) AS seed"
+    dense = seeded.selectExpr("doc_id", "inline(dense)").selectExpr("*", seed)
     unexplained = stage(_uncovered(dense.where("doc_id != source_doc_id"), found, rule.seed_words))
     whole = _with_source(stage(_whole_runs(unexplained, dense, words, rule)))
     wanted = whole.where("is_wanted AND doc_id != source_doc_id")
@@ -107,29 +114,107 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
-def _winnow(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``(doc_id, position, seed, is_first)``; the last marks a seed's first place in a document."""
+def _seeded(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each document's ``marks``, its ``chains``, and as ``dense`` its seeds in long shared runs."""
+
+    def describe(documents: pa.Table, shared: np.ndarray) -> pa.Table:
+        def bounds(anchors: np.ndarray) -> np.ndarray:
+            starts = np.searchsorted(anchors["doc_id"], documents["doc_id"].to_numpy())
+            return np.append(starts, len(anchors)).astype(np.int32)
+
+        later = shared.compress(shared["doc_id"] != shared["source_doc_id"])
+        diagonals = later["source_position"] - later["position"]
+        fields = later["source_doc_id"], diagonals, later["position"]
+        anchors = pa.StructArray.from_arrays(fields, ["source_doc_id", "diagonal", "position"])
+        lists = pa.ListArray.from_arrays(bounds(later), anchors)
+        chained = documents.append_column("chains", _chained(lists, rule.seed_words, rule.max_gap))
+        dense, names = _in_long_runs(shared, rule), shared.dtype.names[1:]
+        seeds = pa.StructArray.from_arrays([dense[name] for name in names], names)
+        return chained.append_column("dense", pa.ListArray.from_arrays(bounds(dense), seeds))
+
+    seed = "struct<position: int, source_doc_id: bigint, source_position: int>"
+    schema = f"doc_id bigint, marks binary, chains {_chains_sql()}, dense array<{seed}>"
+    return map_shared_seeds(texts, lambda part: _winnow(part, rule), describe, schema)
+
+
+def _winnow(part: pa.RecordBatch, rule: PassageRule) -> tuple[np.ndarray, pa.Array]:
+    """Some texts' seeds, and their marks: four bits of each word's hash, two words to a byte."""
+    words, n_words = word_hashes(part["text"])
+    grams, n_grams = gram_hashes(words, n_words, rule.seed_words)
+    first_gram = offsets(n_grams)[:-1]
+    n_windows = np.where(n_words >= rule.min_words, n_grams - rule.window + 1, 0)
+    starts = ranges(first_gram, n_windows)
+    least = sliding_window_view(np.pad(grams, (0, rule.window)), rule.window).argmin(axis=1)
+    picked = starts + least[starts]
+    is_new = np.diff(picked, prepend=-1) > 0
+    picked, row = picked[is_new], owners(n_windows)[is_new]
+    seeds = np.zeros(len(picked), SEED)
+    seeds["seed"], seeds["position"] = grams[picked], picked - first_gram[row]
+    seeds["doc_id"] = part["doc_id"].to_numpy()[row]
+    marks = np.insert(words.astype(np.uint8) & 15, offsets(n_words)[1:][n_words % 2 == 1], 0)
+    return seeds, binary_rows(marks[::2] << 4 | marks[1::2], (n_words + 1) // 2)
+
+
+def _promising(seeded: DataFrame, rule: PassageRule) -> DataFrame:
+    """The chains, less the short ones around which the marks rule out a passage."""
+    margin = rule.min_words + rule.max_gap
+
+    def extent(side: str) -> tuple[str, str]:
+        last = "element_at(chain, -1)"
+        return f"chain[0].{side}start", f"{last}.{side}start + {last}.length"
+
+    def around(side: str) -> str:
+        start, end = extent(side)
+        first = f"(greatest({start} - {margin}, 0) >> 1)"
+        return f"substring(marks, {first} + 1, (({end} + {margin} + 1) >> 1) - {first})"
+
+    def may_align(own: pa.Array, source: pa.Array) -> pa.Array:
+        parts = [slice(at, at + _CHAINS_AT_ONCE) for at in range(0, len(own), _CHAINS_AT_ONCE)]
+        return pa.array(np.concatenate([_may_align(own[at], source[at], rule) for at in parts]))
 
-    def winnow(part: pa.RecordBatch) -> dict:
-        words, n_words = word_hashes(part["text"])
-        grams, n_grams = gram_hashes(words, n_words, rule.seed_words)
-        first_gram = offsets(n_grams)[:-1]
-        n_windows = np.where(n_words >= rule.min_words, n_grams - rule.window + 1, 0)
-        starts = ranges(first_gram, n_windows)
-        least = sliding_window_view(np.pad(grams, (0, rule.window)), rule.window).argmin(axis=1)
-        picked = starts + least[starts]
-        is_new = np.diff(picked, prepend=-1) > 0
-        picked, row = picked[is_new], owners(n_windows)[is_new]
-        is_first = np.zeros(len(picked), bool)
-        is_first[np.unique(grams[picked] + row.astype(np.uint64), return_index=True)[1]] = True
-        return {
-            "doc_id": part["doc_id"].take(row),
-            "position": (picked - first_gram[row]).astype(np.int32),
-            "seed": grams[picked].view(np.int64),
-            "is_first": is_first,
-        }
+    columns = "doc_id", "source_doc_id", "chain", "waits"
+    chained = seeded.selectExpr("doc_id", "marks", "inline(chains)")
+    spans = ", ".join(f"{end} - {start}" for start, end in map(extent, ("", "source_")))
+    is_short = F.expr(f"greatest({spans}) < {rule.min_words}")
+    short = chained.where(is_short).selectExpr(*columns, f"{around('')} AS own")
+    paired = lookup(short, seeded.selectExpr("doc_id AS source_doc_id", "marks"), ["source_doc_id"])
+    passed = paired.where(F.arrow_udf(may_align, "boolean")("own", F.expr(around("source_"))))
+    return passed.select(*columns).union(chained.where(~is_short).select(*columns))
 
-    return map_slices(texts, winnow, "doc_id bigint, position int, seed bigint, is_first boolean")
+
+def _may_align(own: pa.Array, source: pa.Array, rule: PassageRule) -> np.ndarray:
+    """Whether each two rows of marks may hold a passage. No pair that does is refused.
+
+    An edit spoils at most three runs of three words. So in a passage, no more such runs than three
+    for each edit allowed are missing from the source.
+    """
+
+    def runs(marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's runs as cells of one table, and which of them lie past the row's end."""
+        pairs = marks.to_numpy(zero_copy_only=False)
+        sizes = np.fromiter(map(len, pairs), np.int32, len(pairs))
+        width = max(int(sizes.max()), rule.min_words // 2) + 2
+        pairs = pairs.astype(f"S{width}").view(np.uint8).reshape(-1, width).astype(np.uint16)
+        fours = pairs[:, :-1] << 8 | pairs[:, 1:]
+        threes = np.stack([fours >> 4, fours & 4095], axis=2).reshape(len(sizes), -1)
+        is_past = np.arange(threes.shape[1], dtype=np.int32) >= 2 * sizes[:, None] - 2
+        return threes + (np.arange(len(sizes))[:, None] << 12), is_past
+
+    def missing(wanted: tuple, present: tuple) -> np.ndarray:
+        is_absent = np.ones(len(own) << 12, bool)
+        is_absent[present[0][~present[1]]] = False
+        return is_absent.take(wanted[0]) | wanted[1]
+
+    sides = runs(own), runs(source)
+    is_missing = missing(*sides)
+    # Runs are aligned one to one, so it does not help a periodic text that all of its are found.
+    n_found = np.minimum((~is_missing).sum(axis=1), (~missing(*sides[::-1])).sum(axis=1))
+    per_word, least = 3 * rule.edit_rate + 1e-9, max(rule.min_words - 2, 0)
+    is_open = n_found >= least - per_word * (least + 2)
+    spare = np.pad(np.cumsum(per_word - is_missing[is_open], axis=1), ((0, 0), (1, 0)))
+    lowest = np.minimum.accumulate(spare[:, : spare.shape[1] - least], axis=1)
+    is_open[is_open] = (spare[:, least:] - lowest).max(axis=1) + 2 * per_word >= 0
+    return is_open
 
 
 def _with_source(seeds: DataFrame) -> DataFrame:
@@ -145,20 +230,18 @@ def _with_source(seeds: DataFrame) -> DataFrame:
     return lookup(sieve(seeds.drop("is_first"), firsts, ["seed"]), firsts, ["seed"])
 
 
-def _in_long_runs(shared: DataFrame, rule: PassageRule) -> DataFrame:
+def _in_long_runs(shared: np.ndarray, rule: PassageRule) -> np.ndarray:
     """The shared seeds that may be part of an exact repeat, which has one in every window."""
-    in_order = "OVER (PARTITION BY doc_id ORDER BY position)"
-    in_run = "OVER (PARTITION BY doc_id, run)"
-    step = f"position - coalesce(lag(position) {in_order}, position)"
+    if not len(shared):
+        return shared
+    doc_ids, positions = shared["doc_id"], shared["position"]
+    is_break = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(positions) > rule.window)
+    starts = np.flatnonzero(np.append(True, is_break))
+    sizes = np.diff(starts, append=len(shared))
     # The seeds of an exact repeat begin and end less than a window from its ends.
     least_span = rule.min_words - rule.seed_words - 2 * (rule.window - 1)
-    return (
-        shared.selectExpr("*", f"int({step} > {rule.window}) AS is_break")
-        .selectExpr("*", f"sum(is_break) {in_order} AS run")
-        .selectExpr("*", f"max(position) {in_run} - min(position) {in_run} AS span")
-        .where(f"span >= {least_span}")
-        .select(*shared.columns)
-    )
+    is_long = positions[starts + sizes - 1] - positions[starts] >= least_span
+    return shared.compress(np.repeat(is_long, sizes))
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -227,18 +310,23 @@ def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFra
     def excerpt(rows: DataFrame, side: str) -> DataFrame:
         first = f"greatest(chain[0].{side}start - {margin}, 0)"
         last = f"element_at(chain, -1).{side}start + element_at(chain, -1).length + {margin}"
-        return lookup(rows, words.toDF(f"{side}doc_id", "words"), [f"{side}doc_id"]).selectExpr(
+        key = [f"{side}doc_id"]
+        wanted = sieve_if_large(words.toDF(*key, "words"), chained, key)
+        return lookup(rows, wanted, key).selectExpr(
             *rows.columns,
             f"{first} AS {side}base",
             f"slice(words, {first} + 1, {last} - {first}) AS {side}excerpt",
         )
 
     def aligned(chain: pa.Array, own: pa.Array, source: pa.Array) -> pa.Array:
-        found = []
-        for matches, *excerpts in zip(_tuples(chain), own, source):
-            texts = (memoryview(excerpt.values.to_numpy()) for excerpt in excerpts)
+        # A periodic text asks for the same alignment over and over.
+        @cache
+        def along(matches: tuple, *excerpts: bytes) -> list[Passage]:
+            texts = (memoryview(excerpt).cast("i") for excerpt in excerpts)
             passages = align(matches, *texts, rule.edit_rate, rule.min_words)
-            found.append([p for p in passages if p.end - p.start >= rule.min_words])
+            return [p for p in passages if p.end - p.start >= rule.min_words]
+
+        found = list(map(along, map(tuple, _tuples(chain)), _bytes(own), _bytes(source)))
         return pa.array(found, pa.list_(_int_struct(Passage._fields)))
 
     rows = excerpt(excerpt(chained, ""), "source_")
@@ -258,18 +346,22 @@ def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFra
 
 def _chains(anchors: DataFrame, seed_words: int, max_gap: int) -> DataFrame:
     """``(doc_id, source_doc_id, chain, waits)``, from one row of anchors per document."""
-
-    def chained(lists: pa.Array) -> pa.Array:
-        chain = pa.list_(_int_struct(Match._fields))
-        kind = pa.list_(pa.struct({"source_doc_id": pa.int64(), "chain": chain, "waits": pa.bool_()}))
-        found = [_document_chains(own, seed_words, max_gap) for own in _tuples(lists)]
-        return pa.array(found, kind)
-
     anchor = "struct(source_doc_id, source_position - position AS diagonal, position)"
     per_document = aggregate(anchors, ["doc_id"], f"collect_list({anchor}) AS anchors")
+    chained = F.arrow_udf(lambda lists: _chained(lists, seed_words, max_gap), _chains_sql())
+    return stage(per_document.select("doc_id", F.inline(chained("anchors"))))
+
+
+def _chained(lists: pa.ListArray, seed_words: int, max_gap: int) -> pa.Array:
+    """The chains of each document, from its list of ``(source_doc_id, diagonal, position)``."""
+    chain = pa.list_(_int_struct(Match._fields))
+    kind = pa.list_(pa.struct({"source_doc_id": pa.int64(), "chain": chain, "waits": pa.bool_()}))
+    return pa.array([_document_chains(own, seed_words, max_gap) for own in _tuples(lists)], kind)
+
+
+def _chains_sql() -> str:
     match = _int_struct_sql(Match._fields)
-    kind = f"array<struct<source_doc_id: bigint, chain: array<{match}>, waits: boolean>>"
-    return stage(per_document.select("doc_id", F.inline(F.arrow_udf(chained, kind)("anchors"))))
+    return f"array<struct<source_doc_id: bigint, chain: array<{match}>, waits: boolean>>"
 
 
 def _document_chains(
@@ -285,7 +377,7 @@ def _document_chains(
             else:
                 runs.append([diagonal, position, position + seed_words])
         matches = sorted(Match(start, start + shift, end - start) for shift, start, end in runs)
-        for chain in chains(matches, max_gap):
+        for chain in chains(matches, max_gap) if len(matches) > 1 else [matches]:
             start, end = chain[0].start, chain[-1].start + chain[-1].length
             place = source, chain[0].source_start, end - start
             by_place[place].append((start, end + 2 * max_gap, source, chain))
@@ -293,7 +385,7 @@ def _document_chains(
     # A periodic text matches one place over and over. Each match is extended past the next few.
     found = []
     for repeats in by_place.values():
-        leading = {start for start, *_ in cover(repeats)}
+        leading = {start for start, *_ in (cover(repeats) if len(repeats) > 1 else repeats)}
         found += [(source, chain, start not in leading) for start, _, source, chain in repeats]
     return found
 
@@ -317,6 +409,13 @@ def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
         yield list(zip(*(field[start:end].tolist() for field in fields)))
 
 
+def _bytes(lists: pa.ListArray) -> Iterator[bytes]:
+    """Each list of integers as their bytes."""
+    values = lists.flatten().to_numpy()
+    for start, end in pairwise(offsets(lists.value_lengths().to_numpy())):
+        yield values[start:end].tobytes()
+
+
 def _int_struct(names: tuple[str, ...]) -> pa.StructType:
     return pa.struct(dict.fromkeys(names, pa.int32()))
 

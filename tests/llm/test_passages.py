@@ -16,6 +16,8 @@ from tests.llm.support import (
     sample_dir,
     sample_rows,
 )
+from tests.support.plans import settings as sql_settings
+from tests.support.plans import work_done
 from tests.support.tables import tuples
 
 
@@ -104,6 +106,28 @@ def test_passages_with_few_or_short_unedited_runs_are_found(spark):
     assert_sound_and_complete(passages, rows)
 
 
+def test_seeds_that_occur_once_or_by_chance_cost_few_rows(spark):
+    prose = Prose(9)
+    phrase, passage = prose.words(9), prose.words(60)
+    texts = [[*prose.words(400), *phrase, *prose.words(400)] for _ in range(200)] + [passage] * 2
+    docs = frame(spark, list(enumerate(map(" ".join, texts))), clashing=False)
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": -1}), work_done(spark) as work:
+        assert tuples(repeated_passages(docs)) == [(201, 0, 60, 200, 0, 60, 0)]
+    assert work.shuffled_rows < 20 * len(texts)
+
+
+def test_passages_do_not_depend_on_how_seeds_are_dealt(spark, monkeypatch):
+    prose = Prose(10)
+    parts = [prose.words(prose.randrange(20, 120)) for _ in range(25)]
+    edited = (prose.edited(prose.choice(parts), prose.randrange(12), ["new"]) for _ in range(240))
+    rows = [(n - 40, " ".join(sum(three, []))) for n, three in enumerate(zip(*[edited] * 3))]
+    expected = sorted(tuples(repeated_passages(frame(spark, rows).coalesce(1))))
+    assert_sound_and_complete(expected, rows)
+    monkeypatch.setattr("groupmix.llm.seeds.RANGE_BYTES", 9000)
+    docs = stage(frame(spark, rows).repartition(8, "text"))
+    assert sorted(tuples(repeated_passages(docs))) == expected
+
+
 def test_the_sample_corpus(spark):
     passages = tuples(shared_passages(spark, sample_dir()))
     assert_sound_and_complete(passages, sample_rows("documents", "doc_id", "text"))
