@@ -23,9 +23,9 @@ from groupmix.llm.arrays import code_points, offsets, owners
 from groupmix.llm.corpus import map_slices, one_row_per_id, per_text, text_column, texts_of
 from groupmix.llm.long_lines import long_line_links, similar_long_lines
 from groupmix.llm.segment_index import EditBudget, lines_that_meet
-from groupmix.operators.joins import lookup, sieve
+from groupmix.operators.joins import lookup, sieve, sift
 from groupmix.operators.keyed import aggregate
-from groupmix.sources.staging import stage
+from groupmix.sources.staging import freeing_shuffles, stage
 
 # A segment that more distinct lines than this share is cut further.
 GROUP_LINES = 1024
@@ -56,8 +56,10 @@ def dedup_lines(
     """
     docs = one_row_per_id(docs)
     entry = "struct(line_no, source_doc_id, source_line_no, edits, n_links)"
-    repeats = _repeated_lines(texts_of(docs), budget, group_lines)
-    removals = aggregate(repeats, ["doc_id"], f"sort_array(collect_list({entry})) AS removed")
+    with freeing_shuffles(docs.sparkSession):
+        repeats = _repeated_lines(texts_of(docs), budget, group_lines)
+        listed = f"sort_array(collect_list({entry})) AS removed"
+        removals = stage(aggregate(repeats, ["doc_id"], listed))
 
     # Naming the lines through a lambda splits the text once, however many stretches are kept.
     kept = """
@@ -67,7 +69,9 @@ def dedup_lines(
             (before, after) -> slice(lines, before + 2, after - before - 1)
         )), '\\n'))[0]"""
     wrapped = docs.select("doc_id", F.struct("*").alias("doc"))
-    joined = wrapped.join(stage(removals), "doc_id", "left").select("doc", "doc.text", "removed")
+    touched, intact = sift(wrapped, removals, ["doc_id"])
+    joined = touched.join(removals, "doc_id", "left").union(intact.selectExpr("*", "NULL"))
+    joined = joined.select("doc", "doc.text", "removed")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.expr(kept))
     doc = F.col("doc").withField("text", text)
     doc = doc.withField(report_as, F.coalesce("removed", F.array()))

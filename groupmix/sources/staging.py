@@ -1,7 +1,8 @@
 """Computing a DataFrame once, for several later uses."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -12,6 +13,8 @@ from groupmix.sources.folders import scratch_folder
 
 T = TypeVar("T")
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and return the written table.
@@ -30,6 +33,21 @@ def stage_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, *[partial(stage, rows) for rows in tables])
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free each query's shuffle files as soon as that query ends.
+
+    Otherwise they stay until the driver happens to collect its garbage, and those of staged steps
+    pile up although nothing will read them again.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

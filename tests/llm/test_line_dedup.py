@@ -10,7 +10,8 @@ from groupmix.llm.line_dedup import banded_distance, dedup_lines, similar_lines
 from groupmix.llm.long_lines import Texts, edit_distances
 from groupmix.llm.segment_index import EditBudget
 from tests.llm.support import Prose, documents, edit_distance, frame, odd_rows
-from tests.support.plans import work_done
+from tests.support.plans import rows_shuffled_with, shuffle_files, work_done
+from tests.support.plans import settings as sql_settings
 from tests.support.tables import tuples
 
 
@@ -133,6 +134,20 @@ def test_a_line_is_shuffled_once_however_many_blocks_it_may_match_in(spark, monk
     assert work.shuffled_bytes < 3 * 600 * 1000
 
 
+def test_only_documents_that_lose_a_line_are_shuffled_and_no_lines_stay_shuffled(spark):
+    prose = Prose(5)
+    rows = [(n, prose.text(400)[:1000]) for n in range(600)]
+    rows += [(600 + n, f"{n}\n{text}") for n, text in rows[:5]]
+    before = shuffle_files(spark)
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        cleaned = dedup_lines(frame(spark, rows, clashing=False))
+        left = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+        assert rows_shuffled_with(cleaned, "doc_id") == 5 + 5
+    assert left < 600 * 1000 / 10
+    expected = rows[:600] + [(600 + n, str(n)) for n in range(5)]
+    assert sorted(tuples(cleaned.select("doc_id", "text"))) == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = frame(spark, [*odd_rows(), (1, "again\n\nagain\nAgain\n\nagain\n")])
     cleaned = dedup_lines(docs)

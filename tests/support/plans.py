@@ -1,8 +1,9 @@
 """Looking at how Spark runs a query."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,17 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
     return total
 
 
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The size of each shuffle file that a local session now has on disk."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in disk.localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+    return sizes
+
+
 @dataclass
 class Work:
     """What some jobs wrote to shuffles, and the most tasks of a stage that read from one."""
