@@ -4,7 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
+# The most items in a row that are compared in one step.
+WIDEST_STEP = 1 << 12
+
+_AT_ONCE = 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -24,6 +29,29 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def equal_runs(
+    a: np.ndarray, b: np.ndarray, a_from: np.ndarray, b_from: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """How many items in a row are equal from each two places, up to ``most``.
+
+    Both arrays must end in ``WIDEST_STEP`` items of padding.
+    """
+    is_equal = (a.take(a_from, mode="clip") == b.take(b_from, mode="clip")) & (most > 0)
+    found, live, width = is_equal.astype(np.int32), np.flatnonzero(is_equal), 1
+    while len(live):
+        own, other = a_from[live] + found[live], b_from[live] + found[live]
+        if width == 1:
+            n_equal = a.take(own) == b.take(other)
+        else:
+            differs = sliding_window_view(a, width)[own] != sliding_window_view(b, width)[other]
+            n_equal = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+        found[live] += n_equal
+        live = live[n_equal == width]
+        live = live[found[live] < most[live]]
+        width = min(32 * width, _AT_ONCE // (len(live) + 1) + 32, WIDEST_STEP)
+    return np.minimum(found, most)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix 64-bit values one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -2,15 +2,17 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, product, starmap
+from itertools import islice, starmap
 from typing import NamedTuple
 
+import numpy as np
+
+from groupmix.llm.arrays import offsets, owners, ranges
+from groupmix.llm.extension import PATIENCE, Runs, extended
+
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
 _GAP_COST = 0.1
 
-# An end stops growing this many edits after it last gained.
-_PATIENCE = 6
-
 # Words as integers. Slices of a memory view cost nothing, however long the text.
 Words = Sequence[int]
 
@@ -93,70 +95,51 @@ def align(
 
     One that falls short of ``min_words`` may spend its spare edits on getting there.
     """
+    codes = np.split(np.unique_inverse([*words, *source]).inverse_indices, [len(words)])
+    runs = ((items, np.array([len(items)])) for items in (np.array(chain), *codes))
+    _, passages = align_all(*runs, edit_rate, min_words)
+    return starmap(Passage, passages.T.tolist())
+
+
+def align_all(
+    chained: Runs, words: Runs, sources: Runs, edit_rate: float, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`align` for many chains, whose matches are the rows of one matrix.
+
+    Gives the number of each passage's chain, in order, and a row for each field of ``Passage``.
+    """
+    matches, n_matches = chained
+    firsts, *bounds = (offsets(counts) for _, counts in (chained, words, sources))
+    start, source_start, length = matches.T.astype(np.int64)
+    found = np.stack([start, start + length, source_start, source_start + length, 0 * length])
+    # A lone match is a stretch as it stands. Longer chains put theirs in place of their matches.
+    n_found = n_matches.copy()
+    for n in np.flatnonzero(n_matches > 1):
+        texts = (own[0][at[n] : at[n + 1]].data for own, at in zip((words, sources), bounds))
+        joined = list(_stretches(matches[firsts[n] : firsts[n + 1]].tolist(), *texts, edit_rate))
+        found.T[firsts[n] : firsts[n] + len(joined)], n_found[n] = joined, len(joined)
+    numbers, found = owners(n_found), found[:, ranges(firsts[:-1], n_found)]
+    return numbers, extended(found, numbers, words, sources, edit_rate, min_words)
+
+
+def _stretches(
+    chain: Sequence[Match], words: Words, source: Words, edit_rate: float
+) -> Iterator[Passage]:
+    """A chain's matches, joined across each gap that the rate of edits allows."""
     current = None
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
         if current:
             gaps = words[current.end : start], source[current.source_end : source_start]
             spare = int(edit_rate * (end - current.start)) - current.edits
-            edits = _distance(*gaps, min(spare, 2 * _PATIENCE))
+            edits = _distance(*gaps, min(spare, 2 * PATIENCE))
             if edits is not None:
                 edits += current.edits
                 current = Passage(current.start, end, current.source_start, source_end, edits)
                 continue
-            yield _extended(current, words, source, edit_rate, min_words)
+            yield current
         current = Passage(start, end, source_start, source_end, 0)
-    yield _extended(current, words, source, edit_rate, min_words)
-
-
-def _extended(
-    passage: Passage, words: Words, source: Words, edit_rate: float, min_words: int
-) -> Passage:
-    start, end, source_start, source_end, edits = passage
-    sides = (words[:start][::-1], source[:source_start][::-1]), (words[end:], source[source_end:])
-
-    def grown(back: tuple[int, int, int], on: tuple[int, int, int]) -> Passage:
-        span = start - back[0], end + on[0], source_start - back[1], source_end + on[1]
-        return Passage(*span, edits + back[2] + on[2])
-
-    def spare(option: Passage) -> float:
-        return edit_rate * (option.end - option.start) - option.edits
-
-    best = grown(*(_extension(*side, edit_rate) for side in sides))
-    if best.end - best.start >= min_words:
-        return best
-    # Most short stretches are set phrases, with too few common words around them for a passage.
-    reach = 2 * min_words
-    n_common = sum(sum(map({*b[:reach]}.__contains__, a[:reach])) for a, b in sides)
-    if end - start + n_common < min_words - edit_rate * min_words:
-        return best
-    stops = (_stops(*side, int(edit_rate * reach)) for side in sides)
-    options = [p for p in starmap(grown, product(*stops)) if p.end - p.start >= min_words]
-    return max((p for p in options if spare(p) >= 0), key=spare, default=best)
-
-
-def _stops(a: Words, b: Words, limit: int) -> Iterator[tuple[int, int, int]]:
-    """For up to ``limit`` edits, the longest beginnings that end in two equal words."""
-    for edits, front in enumerate(islice(_fronts(a, b), limit + 1)):
-        ends = [(at, at + diagonal) for diagonal, at in front.items()]
-        if edits:
-            ends = [(i, j) for i, j in ends if i > 1 and j > 1 and a[i - 1] == b[j - 1]]
-            ends = [(i, j) for i, j in ends if a[i - 2] == b[j - 2]]
-        if ends:
-            yield *max(ends), edits
-
-
-def _extension(a: Words, b: Words, edit_rate: float) -> tuple[int, int, int]:
-    """The words of each, and the edits, of the beginnings that gain most over the allowed rate."""
-    best, best_gain = (0, 0, 0), 0.0
-    for edits, front in enumerate(_fronts(a, b)):
-        if edits > best[2] + _PATIENCE:
-            break
-        diagonal = max(front, key=front.__getitem__)
-        gain = edit_rate * front[diagonal] - edits
-        if gain >= best_gain:
-            best, best_gain = (front[diagonal], front[diagonal] + diagonal, edits), gain
-    return best
+    yield current
 
 
 def _distance(a: Words, b: Words, limit: int) -> int | None:

@@ -15,7 +15,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from groupmix.llm.arrays import binary_rows, gram_hashes, offsets, owners, ranges, word_hashes
-from groupmix.llm.chaining import Match, Passage, align, chains, cover
+from groupmix.llm.chaining import Match, Passage, align_all, chains, cover
 from groupmix.llm.corpus import map_slices, one_row_per_id, texts_of
 from groupmix.llm.seeds import SEED, map_shared_seeds
 from groupmix.operators.joins import lookup, sieve, sieve_if_large
@@ -319,15 +318,14 @@ def _aligned(chained: DataFrame, words: DataFrame, rule: PassageRule) -> DataFra
         )
 
     def aligned(chain: pa.Array, own: pa.Array, source: pa.Array) -> pa.Array:
-        # A periodic text asks for the same alignment over and over.
-        @cache
-        def along(matches: tuple, *excerpts: bytes) -> list[Passage]:
-            texts = (memoryview(excerpt).cast("i") for excerpt in excerpts)
-            passages = align(matches, *texts, rule.edit_rate, rule.min_words)
-            return [p for p in passages if p.end - p.start >= rule.min_words]
-
-        found = list(map(along, map(tuple, _tuples(chain)), _bytes(own), _bytes(source)))
-        return pa.array(found, pa.list_(_int_struct(Passage._fields)))
+        matches = np.column_stack([field.to_numpy() for field in chain.flatten().flatten()])
+        items = matches, own.flatten().to_numpy(), source.flatten().to_numpy()
+        counts = (lists.value_lengths().to_numpy() for lists in (chain, own, source))
+        rows, found = align_all(*zip(items, counts), rule.edit_rate, rule.min_words)
+        is_long = found[1] - found[0] >= rule.min_words
+        fields = [field[is_long].astype(np.int32) for field in found]
+        bounds = offsets(np.bincount(rows[is_long], minlength=len(chain))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, Passage._fields))
 
     rows = excerpt(excerpt(chained, ""), "source_")
     within = "transform(chain, m -> struct(m.start - base, m.source_start - source_base, m.length))"
@@ -409,13 +407,6 @@ def _tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
         yield list(zip(*(field[start:end].tolist() for field in fields)))
 
 
-def _bytes(lists: pa.ListArray) -> Iterator[bytes]:
-    """Each list of integers as their bytes."""
-    values = lists.flatten().to_numpy()
-    for start, end in pairwise(offsets(lists.value_lengths().to_numpy())):
-        yield values[start:end].tobytes()
-
-
 def _int_struct(names: tuple[str, ...]) -> pa.StructType:
     return pa.struct(dict.fromkeys(names, pa.int32()))
 

@@ -1,12 +1,15 @@
 """Repeated passages, against listing every run of fifty words."""
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from groupmix.llm.chaining import Match, align, chains, cover
+from groupmix.llm.chaining import Match, Passage, align, align_all, chains, cover
 from groupmix.llm.passages import remove_passages, repeated_passages
 from groupmix.llm.queries import shared_passages
 from groupmix.sources.staging import stage
+from tests.llm.plain_extension import plainly_extended
 from tests.llm.support import (
     Prose,
     documents,
@@ -159,5 +162,33 @@ def test_a_gap_costs_its_edit_distance(own, other):
     assert passage == (0, 100 + len(own), 0, 100 + len(other), edit_distance(own, other))
 
 
+@pytest.mark.parametrize("edit_rate, min_words", [(0.2, 50), (0.45, 12), (0, 20)])
+def test_matches_grow_together_just_as_each_would_alone(monkeypatch, edit_rate, min_words):
+    def stammered() -> list[int]:
+        runs = ([prose.randrange(30)] * prose.choice([1, 1, 1, 2, 20]) for _ in range(20))
+        return sum(runs, [])[: prose.choice([0, 3, 20, 40, 120])]
+
+    def altered(text: list[int]) -> list[int]:
+        if len(text) < 20 or prose.random() < 0.3:
+            return stammered()
+        return prose.edited(text, prose.randrange(12), [30, 31])
+
+    prose, cases, expected = Prose(11), [], []
+    for _ in range(500):
+        before, after = stammered(), stammered()
+        other = altered(before)
+        texts = before + [7] * 5 + after, other + [7] * 5 + altered(after)
+        cases.append(([Match(len(before), len(other), 5)], *texts))
+        stretch = Passage(len(before), len(before) + 5, len(other), len(other) + 5, 0)
+        expected.append(list(plainly_extended(stretch, *texts, edit_rate, min_words)))
+
+    monkeypatch.setattr("groupmix.llm.chaining._fronts", None)
+    monkeypatch.setattr("groupmix.llm.extension._CELLS_AT_ONCE", 50_000)
+    runs = [(np.array(sum(own, [])), np.array([*map(len, own)])) for own in zip(*cases)]
+    numbers, passages = align_all(*runs, edit_rate, min_words)
+    assert numbers.tolist() == list(range(500))
+    assert passages.T.tolist() == expected
+
+
 def test_a_cover_drops_what_its_neighbours_span():
     assert cover([(0, 9), (1, 4), (3, 12), (9, 20), (30, 31)]) == [(0, 9), (9, 20), (30, 31)]
