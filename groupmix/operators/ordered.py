@@ -25,15 +25,27 @@ _DRAWS_PER_SLICE = 24
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **columns: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    copies_by: Sequence[str] = (),
+    **columns: str,
 ) -> DataFrame:
-    """Add, for each ``new_name=column``, the column's value on the key's preceding row."""
+    """Add, for each ``new_name=column``, the column's value on the key's preceding row.
+
+    With ``copies_by``, a key's rows may be equal in ``order_by``. Of those, only the first in that
+    further order is kept, which takes no shuffle or sort of its own.
+    """
     sliced, was_cut = _slice(rows, keys, order_by)
     if was_cut:
         # The row at a cut ends one slice, and a copy of it leads the next.
         copies = sliced.selectExpr("*", "explode(IF(_at_cut, array(0, 1), array(0))) AS _copy")
         sliced = copies.withColumn("_slice", F.expr("_slice + _copy"))
-    lags = [f"lag({old}) OVER ({_window(keys, order_by)}) AS {new}" for new, old in columns.items()]
+    over = f"OVER ({_window(keys, [*order_by, *copies_by])})"
+    if copies_by:
+        repeats = " AND ".join(f"lag({name}) {over} <=> {name}" for name in ["_slice", *order_by])
+        sliced = sliced.selectExpr("*", f"{repeats} AS _repeats").where("NOT _repeats")
+    lags = [f"lag({old}) {over} AS {new}" for new, old in columns.items()]
     result = sliced.selectExpr("*", *lags)
     return (result.where("_copy = 0") if was_cut else result).selectExpr(*rows.columns, *columns)
 
@@ -114,5 +126,5 @@ def _cuts(places: DataFrame, draw_rate: float) -> DataFrame:
             sequence({_DRAWS_PER_SLICE}, size(_drawn), {_DRAWS_PER_SLICE}),
             n -> element_at(_drawn, n)
         ) AS _cuts"""
-    per_key = aggregate(drawn, ["_key"], "sort_array(collect_list(_place)) AS _drawn")
+    per_key = aggregate(drawn, ["_key"], "sort_array(collect_set(_place)) AS _drawn")
     return per_key.where(f"size(_drawn) >= {_DRAWS_PER_SLICE}").selectExpr("_key", every_nth)

@@ -18,6 +18,9 @@ SWITCHES = Table(
     keys=("src_order",),
 )
 
+# A history of up to so many rows for each of a batch is cheaper to sort with it than to search.
+SORTED_HISTORY = 8
+
 _PRACTICE = ["practice_code"]
 _RECORD = ["src_order", "practice_code", "to_supplier", "loaded_at"]
 _RECORD_SCHEMA = "src_order bigint, practice_code string, to_supplier string, loaded_at timestamp"
@@ -25,8 +28,10 @@ _RECORD_SCHEMA = "src_order bigint, practice_code string, to_supplier string, lo
 # Each practice's last record.
 _LAST = Table("last", _RECORD_SCHEMA, keys=("practice_code",))
 # Every record seen, with the one before it, because a late record can fall between any two. A
-# record is added again whenever a late one comes directly before it.
-HISTORY = Table("history", f"{_RECORD_SCHEMA}, previous_order bigint, from_supplier string")
+# record is added again, no longer as new, whenever a late one comes directly before it.
+HISTORY = Table(
+    "history", f"{_RECORD_SCHEMA}, previous_order bigint, from_supplier string, is_new boolean"
+)
 
 
 def track_switches(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -37,21 +42,18 @@ def track_switches(records: DataFrame, store: Store, every: str | None = None) -
 
 
 def _add_batch(batch: DataFrame, store: Store, version: Version) -> None:
-    stored = store.read(_LAST, needed_for=batch)
-    stored_last = stored.select(*_PRACTICE, F.struct(_RECORD).alias("last"))
-    arrived = version.write("arrived", lookup(batch, stored_last, _PRACTICE, "left"))
-    ahead = arrived.where("last IS NULL OR last.src_order < src_order")
-    new, context = ahead.select(_RECORD), ahead.where("last IS NOT NULL").select("last.*")
-    if (late := _late_records(arrived, store, version)) is not None:
-        new, context = new.union(late), context.union(_neighbours(late, store))
-
-    both = new.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false"))
-    known = "max(loaded_at) AS loaded_at", "bool_or(is_new) AS is_new"
-    records = version.write("compared", aggregate(both, _RECORD[:3], *known))
+    history = store.read(HISTORY)
+    if history.count() <= SORTED_HISTORY * batch.count():
+        # The stored records are read where they lie.
+        stored = history.where("is_new").selectExpr(*_RECORD, "false")
+        records = version.write("compared", batch.selectExpr("*", "true AS is_new")).union(stored)
+    else:
+        records = version.write("compared", _with_neighbours(batch, store, version))
     steps = with_previous(
         records,
         _PRACTICE,
         ["src_order"],
+        copies_by=["is_new", "loaded_at DESC"],
         previous_order="src_order",
         from_supplier="to_supplier",
         follows_new="is_new",
@@ -60,14 +62,29 @@ def _add_batch(batch: DataFrame, store: Store, version: Version) -> None:
     linked = version.write(HISTORY.name, steps.where("is_new OR follows_new"))
     changes = linked.where("from_supplier != to_supplier OR NOT is_new")
     entries = changes.select(*_RECORD, "from_supplier")
-    last = last_per_key(ahead.select(_RECORD), _PRACTICE, ["src_order"], steady=["to_supplier"])
+    # If a stored record comes after a practice's new ones, one such is among these.
+    last = last_per_key(linked, _PRACTICE, ["src_order"], steady=["to_supplier"])
     side_by_side(
         store.spark,
         lambda: store.merge(version, SWITCHES, entries, remove_if="from_supplier = to_supplier"),
-        lambda: store.merge(version, _LAST, last),
+        lambda: store.merge(version, _LAST, last.where("is_new").select(_RECORD)),
     )
 
 
+def _with_neighbours(batch: DataFrame, store: Store, version: Version) -> DataFrame:
+    """A batch's unseen records, marked ``is_new``, and the stored ones that may be next to them."""
+    stored = store.read(_LAST, needed_for=batch)
+    stored_last = stored.select(*_PRACTICE, F.struct(_RECORD).alias("last"))
+    arrived = version.write("arrived", lookup(batch, stored_last, _PRACTICE, "left"))
+    ahead = arrived.where("last IS NULL OR last.src_order < src_order")
+    new, context = ahead.select(_RECORD), ahead.where("last IS NOT NULL").select("last.*")
+    if (late := _late_records(arrived, store, version)) is not None:
+        new, context = new.union(late), context.union(_neighbours(late, store))
+
+    both = new.selectExpr("*", "true AS is_new").union(context.selectExpr("*", "false"))
+    return aggregate(both, _RECORD[:3], "max(loaded_at) AS loaded_at", "bool_or(is_new) AS is_new")
+
+
 def _late_records(arrived: DataFrame, store: Store, version: Version) -> DataFrame | None:
     """The records from before their practice's last that are not copies, if there are any."""
     behind = arrived.where("src_order < last.src_order").select(_RECORD)

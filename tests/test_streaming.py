@@ -2,6 +2,8 @@
 
 import time
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
+from random import Random
 from uuid import uuid4
 
 import pytest
@@ -11,7 +13,7 @@ from groupmix.sources.tables import stream_table
 from groupmix.streaming import arrivals, outages, publication, supplier_counts, switches
 from groupmix.streaming.runner import start_stream
 from tests.support.builders import simple_bundle
-from tests.support.plans import final_plan, settings
+from tests.support.plans import final_plan, settings, work_done
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import SOME_TIME, assert_same_rows, write_rows, write_tables
 
@@ -98,6 +100,27 @@ def test_a_copy_or_a_late_record_reworks_only_its_neighbours(log, store):
     assert_same_rows(feed, [(10, "z", "x"), (2505, "x", "y"), (2507, "y", "x")])
 
 
+def test_a_large_batch_out_of_order_is_shuffled_once_with_the_history(spark, store):
+    def add(rows):
+        schema = "src_order bigint, practice_code string, to_supplier string, loaded_at timestamp"
+        batch = spark.createDataFrame([(*row, SOME_TIME) for row in rows], schema)
+        with work_done(spark) as work, store.new_version() as version:
+            switches._add_batch(batch, store, version)
+        seen.update(rows)
+        steps = pairwise(sorted(seen, key=lambda row: (row[1], row[0])))
+        expected = [(b[0], a[2], b[2]) for a, b in steps if a[1] == b[1] and a[2] != b[2]]
+        feed = store.read(switches.SWITCHES).select("src_order", "from_supplier", "to_supplier")
+        assert_same_rows(feed, expected)
+        return work.shuffled_rows
+
+    random, seen = Random(1), set()
+    rows = [(n, random.choice("AAABCD"), random.choice("x" * 29 + "y")) for n in range(4020)]
+    random.shuffle(rows)
+    add(rows[:2000] + rows[:20] * 200)
+    assert add(rows[1900:4000]) < 1.5 * 4100
+    add(rows[3990:] + [(5000 + n, code, "z") for n, code in enumerate("ABCD")])
+
+
 def test_redelivered_records_count_once(log, store):
     def run(*orders):
         loaded = datetime(2024, 3, 31, 23, tzinfo=UTC)
