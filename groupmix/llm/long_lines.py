@@ -4,6 +4,9 @@ Listing the substrings that could be another line's segment costs the cube of th
 are dealt by length into blocks instead, each line shuffled and staged once. A task indexes the
 segments of one block, and looks up every substring of the staged lines that are as long or slightly
 longer. No pair is lost. A line is read once for each block that may hold a match for it.
+
+In a crowd of near copies, every two lines share most of their segments. There a line is compared
+with all lines of a fitting length instead, and its many pairs are measured by bit vectors.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,12 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from groupmix.llm.arrays import code_points, offsets, owners, ranges
+from groupmix.llm.arrays import WIDEST_STEP, code_points, equal_runs, offsets, owners, ranges
 from groupmix.llm.corpus import task_slices
 from groupmix.operators.keyed import aggregate
 from groupmix.sources.files import open_in_task
@@ -28,11 +30,18 @@ from groupmix.sources.folders import make_folder, scratch_folder
 # About the most characters that a task indexes at once.
 BLOCK_CHARS = 1 << 25
 
+# A small corpus gets smaller blocks, down to this size, so that several tasks share a crowd.
+_SMALL_BLOCK_CHARS = 1 << 20
+_BLOCKS_PER_CORE = 4
+
 # The longest line of a block is at most about so many times as long as its shortest.
 _BLOCK_SPAN = 1.25
 
+# A line with so many likely matches in a block is part of a crowd.
+_CROWD = 32
+
 _AT_ONCE = 1 << 17
-_WIDEST_STEP = 1 << 12
+_BAND_BITS = 64
 
 _PAIR = {
     "doc_id": "bigint",
@@ -107,7 +116,8 @@ def _matched(
     # Grades rise with the logarithm of the length, so there are a few thousand at most.
     grade = "int(256 * ln(length)) AS grade"
     extent = "min(length) AS shortest", "max(length) AS longest", "sum(length) AS n_chars"
-    bands = _bands(aggregate(lengths.selectExpr("length", grade), ["grade"], *extent).collect())
+    grades = aggregate(lengths.selectExpr("length", grade), ["grade"], *extent).collect()
+    bands = _bands(grades, spark.sparkContext.defaultParallelism)
     if not bands:
         return spark.createDataFrame([], schema).where("false")
 
@@ -132,15 +142,17 @@ def _matched(
     return spark.range(n_blocks, numPartitions=n_blocks).mapInArrow(match, schema)
 
 
-def _bands(grades: list[Row]) -> list[_Band]:
+def _bands(grades: list[Row], cores: int) -> list[_Band]:
     """Gather neighbouring grades until they fill a block. A larger grade gets several blocks."""
+    share = sum(row.n_chars for row in grades) // (_BLOCKS_PER_CORE * cores)
+    block_chars = min(max(share, _SMALL_BLOCK_CHARS), BLOCK_CHARS)
     groups: list[list[Row]] = []
     for row in sorted(grades):
         is_near = groups and row.longest <= _BLOCK_SPAN * groups[-1][0].shortest
-        if not is_near or sum(own.n_chars for own in [*groups[-1], row]) > BLOCK_CHARS:
+        if not is_near or sum(own.n_chars for own in [*groups[-1], row]) > block_chars:
             groups.append([])
         groups[-1].append(row)
-    sizes = [-(-sum(row.n_chars for row in group) // BLOCK_CHARS) for group in groups]
+    sizes = [-(-sum(row.n_chars for row in group) // block_chars) for group in groups]
     return [
         _Band([row.grade for row in group], group[0].shortest, group[-1].longest, range(*blocks))
         for group, blocks in zip(groups, pairwise(offsets(sizes).tolist()))
@@ -193,6 +205,9 @@ class _Block:
         self.rows, self.lengths = rows, rows["length"].to_numpy().astype(np.int64)
         self.places = _places(rows)
         self.allowed = self.lengths // chars_per_edit
+        self.by_length = np.argsort(self.lengths, kind="stable")
+        self.fit_from = self.lengths[self.by_length]
+        self.fit_to = self.fit_from + self.allowed[self.by_length]
         self.gram = int((self.lengths // (self.allowed + 1)).min())
         self.zone_bits = int(self.allowed.max()).bit_length() + 1
         self.sketch_bits = min(max(int(3 * self.lengths.max()).bit_length(), 6), 24)
@@ -226,7 +241,9 @@ class _Block:
                 distinct, own = np.unique(own, return_inverse=True)
                 pairs.append([own + sum(map(len, rows)), other])
                 rows.append(part.take(distinct))
-                if (load := load + self.allowed[other].sum()) >= _AT_ONCE:
+                # Most of the room is taken by the texts, which the pairs of a crowd share.
+                weight = 1 if len(own) >= _CROWD * len(distinct) else 4
+                if (load := load + weight * self.allowed[other].sum()) >= 4 * _AT_ONCE:
                     yield from self._verified(pa.concat_batches(rows), *np.hstack(pairs))
                     rows, pairs, load = [], [], 0
         if rows:
@@ -236,7 +253,9 @@ class _Block:
         """The candidates that pass the sketches. Of grams that lie apart, an edit changes one."""
         texts, places = _texts(part), _places(part)
         sketches = self._sketches(texts, self.sketch_gram)
-        for own, other in self._candidates(texts):
+        # A text that repeats itself has so few grams that its sketch turns nothing away.
+        is_varied = np.bitwise_count(sketches).sum(axis=1) * self.sketch_gram > 0.8 * texts.lengths
+        for own, other in self._candidates(texts, is_varied):
             new = sketches.take(own, axis=0) & self.absent.take(other, axis=0)
             is_close = np.bitwise_count(new).sum(axis=1, dtype=np.int32) <= self.allowed[other]
             own, other = own[is_close], other[is_close]
@@ -250,15 +269,22 @@ class _Block:
         distinct, index = np.unique(other, return_inverse=True)
         longer, shorter = _texts(rows).take(own), _texts(self.rows.take(distinct)).take(index)
         edits, limits = np.empty_like(own), self.allowed[other]
+        in_crowd = (np.bincount(own)[own] >= _CROWD) & (limits < _BAND_BITS)
+        in_crowd &= in_crowd.sum() >= _CROWD**2
+        if len(some := np.flatnonzero(in_crowd)):
+            edits[some] = crowd_distances(shorter.take(some), longer.take(some), limits[some])
         order = np.argsort(longer.lengths - shorter.lengths, kind="stable")
-        for some in np.array_split(order, 4 * limits.sum() // _AT_ONCE + 1):
+        order = order[~in_crowd[order]]
+        for some in filter(len, np.array_split(order, 4 * limits[order].sum() // _AT_ONCE + 1)):
             edits[some] = edit_distances(shorter.take(some), longer.take(some), limits[some])
         if len(found := np.flatnonzero(edits <= limits)):
             here, there = _places(rows)[:, own[found]], self.places[:, other[found]]
             later, earlier = np.where(_is_later(here, there), [here, there], [there, here])
             yield np.vstack([later, earlier, edits[found]])
 
-    def _candidates(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(
+        self, texts: Texts, is_varied: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text with each indexed line of which it may hold a segment, some pairs at a time."""
         n_zones = (texts.lengths >> self.zone_bits) + 1
         zones = ranges(0, n_zones) << self.zone_bits
@@ -269,10 +295,22 @@ class _Block:
         keys, rows = keys[at], np.searchsorted(texts.starts, at, "right") - 1
         first = self.slots.take(keys >> self.slot_shift)
         n_hits = self.slots.take((keys >> self.slot_shift) + 1) - first
-        before, seen = offsets(n_hits), np.zeros(0, np.int64)
-        cuts = np.searchsorted(before, np.arange(0, before[-1], _AT_ONCE))
         most = int(self.allowed.max() + 1)
         step = _AT_ONCE // most + 1
+
+        # Comparing two sketches costs about as much as following a sixteenth of a line's segments.
+        lowest = np.searchsorted(self.fit_to, texts.lengths)
+        n_fitting = np.searchsorted(self.fit_from, texts.lengths, "right") - lowest
+        is_crowded = np.bincount(rows, n_hits, len(lowest)) > most * (n_fitting // 16 + _CROWD)
+        is_crowded &= is_varied
+        for own in np.flatnonzero(is_crowded):
+            fitting = self.by_length[lowest[own] :][: n_fitting[own]]
+            for other in np.split(fitting, range(step, len(fitting), step)):
+                yield np.full_like(other, own), other
+        n_hits[is_crowded[rows]] = 0
+
+        before, seen = offsets(n_hits), np.zeros(0, np.int64)
+        cuts = np.searchsorted(before, np.arange(0, before[-1], _AT_ONCE))
         for low, high in pairwise(np.unique([*cuts, len(at)])):
             hit = low + owners(n_hits[low:high])
             posting = self.postings[ranges(first[low:high], n_hits[low:high])]
@@ -326,7 +364,7 @@ def edit_distances(a: Texts, b: Texts, limits: np.ndarray) -> np.ndarray:
     which some pair can still get to its ends.
     """
     kind = np.min_scalar_type(max(a.codes.max(), b.codes.max()))
-    codes = [np.pad(texts.codes.astype(kind), (0, _WIDEST_STEP)) for texts in (a, b)]
+    codes = [np.pad(texts.codes.astype(kind), (0, WIDEST_STEP)) for texts in (a, b)]
     found, live = limits + 1, np.flatnonzero(abs(b.lengths - a.lengths) <= limits)
     facts = np.stack([a.starts, a.lengths, b.starts, b.lengths, limits]).astype(np.int32)[:, live]
     front, low = np.zeros((1, len(live)), np.int32), 0
@@ -336,7 +374,7 @@ def edit_distances(a: Texts, b: Texts, limits: np.ndarray) -> np.ndarray:
         stop = np.minimum(a_length, b_length - diagonals)
         front = np.minimum(front, stop)
         rests = a_start + front, b_start + diagonals + front, stop - front
-        front += _common(*codes, *map(np.ravel, rests)).reshape(front.shape)
+        front += equal_runs(*codes, *map(np.ravel, rests)).reshape(front.shape)
         goal = b_length - a_length
         is_done = ((front == a_length) & (diagonals == goal)).any(axis=0)
         found[live[is_done]] = edits
@@ -352,24 +390,46 @@ def edit_distances(a: Texts, b: Texts, limits: np.ndarray) -> np.ndarray:
         front, low = front[lowest - low + 1 : (goal + spare).max() - low + 2], lowest
 
 
-def _common(
-    a: np.ndarray, b: np.ndarray, a_from: np.ndarray, b_from: np.ndarray, most: np.ndarray
-) -> np.ndarray:
-    """How many characters in a row are equal from each two places, up to ``most``."""
-    is_equal = (a.take(a_from, mode="clip") == b.take(b_from, mode="clip")) & (most > 0)
-    found, live, width = is_equal.astype(np.int32), np.flatnonzero(is_equal), 1
-    while len(live):
-        own, other = a_from[live] + found[live], b_from[live] + found[live]
-        if width == 1:
-            n_equal = a.take(own) == b.take(other)
-        else:
-            differs = sliding_window_view(a, width)[own] != sliding_window_view(b, width)[other]
-            n_equal = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-        found[live] += n_equal
-        live = live[n_equal == width]
-        live = live[found[live] < most[live]]
-        width = min(32 * width, _AT_ONCE // (len(live) + 1) + 32, _WIDEST_STEP)
-    return np.minimum(found, most)
+def crowd_distances(a: Texts, b: Texts, limits: np.ndarray) -> np.ndarray:
+    """Like :func:`edit_distances`, for limits under 64 and many pairs to each text of ``b``.
+
+    That text is the longer one, by no more than the limit. A column of the band of diagonals is
+    held as bits of its rises and falls (Hyyrö, 2003), so the cost does not depend on the edits.
+    """
+    one, surplus, width = np.uint64(1), b.lengths - a.lengths, int(a.lengths.max())
+    # A band begins so many diagonals early. That is rounded up, so that pairs share their windows.
+    slack = _BAND_BITS - limits.max()
+    lead = -(-((limits - surplus) // 2) // slack) * slack
+    _, first, window, _ = np.unique_all(b.starts * _BAND_BITS + lead)
+    lengths = b.lengths[first]
+    alphabet, letters = np.unique(b.codes[ranges(b.starts[first], lengths)], return_inverse=True)
+
+    # Per window and letter, where in the band it stands. Letter 0 is foreign and 1 is padding.
+    n_letters = len(alphabet) + 2
+    masks = np.zeros(len(first) * n_letters, np.uint64)
+    entering = np.ones((lengths.max() + _BAND_BITS, len(first)), np.int64)
+    entering[ranges(lead[first], lengths), owners(lengths)] = letters + 2
+    entering += np.arange(len(first)) * n_letters
+    numbers = np.zeros(max(a.codes.max(), alphabet[-1]) + 1, np.min_scalar_type(n_letters))
+    numbers[alphabet] = np.arange(2, n_letters)
+    spelled, own_masks, shortest = numbers[a.codes], window * n_letters, a.lengths.min()
+
+    falls, goal = (one << lead.astype(np.uint64)) - one, one << (lead + surplus).astype(np.uint64)
+    rises, n_free = ~falls, np.zeros(len(limits), np.min_scalar_type(width))
+    for column, cells in zip(range(1 - _BAND_BITS, width), entering):
+        masks >>= one
+        masks[cells] |= one << _BAND_BITS - 1
+        if column < 0:
+            continue
+        if column >= shortest:
+            goal[a.lengths == column] = 0
+        equal = masks.take(own_masks + spelled[column:].take(a.starts, mode="clip"))
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        n_free += level & goal != 0
+        up, down = falls | ~(level | rises), level & rises
+        level >>= one
+        rises, falls = down | ~(level | up), level & up
+    return np.minimum(b.lengths - n_free, limits + 1)
 
 
 def _texts(part: pa.RecordBatch) -> Texts:

@@ -1,13 +1,15 @@
 """Line deduplication, against measuring every pair of lines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from duckdb import connect
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from groupmix.llm import long_lines
 from groupmix.llm.line_dedup import banded_distance, dedup_lines, similar_lines
-from groupmix.llm.long_lines import Texts, edit_distances
+from groupmix.llm.long_lines import Texts, crowd_distances, edit_distances
 from groupmix.llm.segment_index import EditBudget
 from tests.llm.support import Prose, documents, edit_distance, frame, odd_rows
 from tests.support.plans import rows_shuffled_with, shuffle_files, work_done
@@ -109,6 +111,51 @@ def test_diagonals_give_the_edit_distance_up_to_each_limit(cases):
     assert edit_distances(texts(0), texts(1), np.array(limits)).tolist() == expected
 
 
+@pytest.mark.parametrize("most", [1, 9, 40, 63])
+def test_bit_vectors_give_the_edit_distance_up_to_each_limit(most):
+    def texts(side: int) -> Texts:
+        lengths = np.array([len(pair[side]) for pair in pairs])
+        codes = np.array([ord(letter) for pair in pairs for letter in pair[side]], np.uint32)
+        return Texts(codes, np.cumsum(lengths) - lengths, lengths)
+
+    prose, pairs = Prose(most), []
+    for n in range(200):
+        base, cut = prose.choices("abcdefé東", k=prose.randrange(130, 300)), n % (most + 1)
+        moved = base[cut // 2 :] + ["x"] * (n % 2 * cut // 2)
+        for other in (prose.edited(base, cut, "ab🙂"), base[cut:], moved):
+            pairs += [sorted(pair, key=len) for pair in ((base, other), (other, base))]
+    limits = np.array([min(prose.randint(len(b) - len(a), 2 * most), most) for a, b in pairs])
+    found = crowd_distances(texts(0), texts(1), limits)
+    assert found.tolist() == edit_distances(texts(0), texts(1), limits).tolist()
+
+
+def test_a_crowd_of_near_copies_is_linked_exactly_without_following_diagonals(monkeypatch):
+    def counted(a: Texts, b: Texts, limits: np.ndarray) -> np.ndarray:
+        followed.append(len(limits))
+        return edit_distances(a, b, limits)
+
+    prose, followed = Prose(6), []
+    base = prose.text(160)[:160]
+    edited = ("".join(prose.edited(base, prose.randrange(10), "ab🙂")) for _ in range(250))
+    lines = list(dict.fromkeys(edited))
+    places = {"doc_id": range(len(lines)), "line_no": [0] * len(lines)}
+    rows = pa.record_batch(places | {"length": list(map(len, lines)), "text": lines})
+    monkeypatch.setattr(long_lines, "edit_distances", counted)
+    (links,) = long_lines._first_links(long_lines._Block(rows, 16).matches([rows]))
+
+    expected = brute_force(list(enumerate(lines)), EditBudget())
+    assert links.T.tolist() == [[n, *entry] for n, (_, own) in expected.items() for entry in own]
+    assert sum(followed) < links[-1].sum() / 10
+
+
+def test_a_line_that_repeats_one_word_is_not_measured_against_strangers():
+    prose = Prose(7)
+    lines = ["ha " * 200, "ha " * 199 + "ho!"] + [prose.text(400)[:600] for _ in range(50)]
+    rows = {"doc_id": range(52), "line_no": [0] * 52, "length": [600] * 52, "text": lines}
+    rows = pa.record_batch(rows)
+    assert np.hstack([*long_lines._Block(rows, 16)._close(rows)]).T.tolist() == [[1, 0]]
+
+
 def test_lines_that_all_match_are_counted_without_a_row_for_each_pair(spark):
     line = Prose(1).text(40)
     docs = frame(spark, [(n, f"{line} {n:03d}") for n in range(500)], clashing=False)
